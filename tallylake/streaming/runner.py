@@ -55,6 +55,11 @@ class Run:
     def total(self, name: str) -> int:
         return sum(counts.get(name, 0) for counts in self.batches())
 
+    def __repr__(self) -> str:
+        batches = self.batches()
+        totals = {name: self.total(name) for name in sorted(set().union(*batches))}
+        return f"Run(batches={len(batches)}, totals={totals})"
+
 
 def stream_files(
     spark: SparkSession,
