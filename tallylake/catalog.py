@@ -1,4 +1,4 @@
-"""Everything that can be run by name: the queries over a data folder, and the jobs over locations."""
+"""Everything that can be run by name: queries over a data folder, and jobs over locations."""
 
 import importlib
 import inspect

@@ -6,7 +6,7 @@ import logging
 import re
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ def duration(text: str) -> timedelta:
 def pace(text: str) -> Pace:
     """Fields of a ``Pace``, such as ``every=10 seconds,max_files=100``."""
     fields = dict(field.split("=") for field in text.split(","))
-    return Pace(**{name: value if name == "every" else int(value) for name, value in fields.items()})
+    return Pace(fields.pop("every", None), **{name: int(value) for name, value in fields.items()})
 
 
 _PARSERS = {

@@ -1,4 +1,8 @@
-"""Times and days. Every time is a ``timestamp_ntz`` that holds UTC."""
+"""Times and days. Every time is a ``timestamp_ntz`` that holds UTC.
+
+Spark does not use Parquet statistics for that type, so only a condition on a folder key or a date
+lets a scan skip data.
+"""
 
 from datetime import date, datetime, time, timedelta
 
@@ -28,7 +32,7 @@ def business_day(at: ColumnOrName, offset_hours: float = BUSINESS_OFFSET_HOURS)
 def on_business_day(
     at: ColumnOrName, day: date, offset_hours: float = BUSINESS_OFFSET_HOURS
 ) -> Column:
-    """Whether ``at`` falls on ``day``, as a plain range that Parquet statistics can answer."""
+    """Whether ``at`` falls on ``day``, as a plain range that needs no conversion per row."""
     start = datetime.combine(day, time()) - timedelta(hours=offset_hours)
     return within(at, start, start + timedelta(days=1))
 

@@ -1,6 +1,6 @@
 """The gateway route: events from browsers, which are outside the circle of trust.
 
-The sender is screened first, then its quota, then the entry itself. Only accepted entries use quota.
+The sender is screened first, then its quota, then the entry. Only accepted entries use quota.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,9 @@ from tallylake.functions.text import longer_than
 from tallylake.ingest import landing
 from tallylake.operators.quotas import grant_quota
 from tallylake.session import cached, work_folder
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.commits import Batch
+from tallylake.sources.files import TEXT, add_files_once
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches
 
@@ -124,18 +126,13 @@ def gateway_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land_batch(entries: DataFrame, output: str, batch: Batch) -> Counts:
-    """Write under each day a folder of this batch's own, so that a replay adds nothing twice."""
+    counts = Observation()
     lines = landing.as_lines(
         entries,
-        folders={
-            "dt": F.col("received_at").cast("date"),
-            "batch": F.lit(f"{batch.number}-of-{batch.writer}"),
-        },
+        folders={"dt": F.col("received_at").cast("date")},
         identity=["insertId"],
         stamps={"receivedAt": iso_text("received_at")},
-    )
-    folders, counts = landing.folders_of(lines), Observation()
-    lines.hint("rebalance", *folders).observe(counts, *landing.status_counts()).write.save(
-        output, "text", "overwrite", folders, partitionOverwriteMode="dynamic"
-    )
-    return counts.get
+    ).observe(counts, *landing.status_counts())
+    name = f"batch={batch.number}-of-{batch.writer}"
+    is_first_attempt = add_files_once(lines, output, name, TEXT, landing.folders_of(lines))
+    return counts.get if is_first_attempt else {}

@@ -23,8 +23,9 @@ from tallylake.ingest import archive, landing
 from tallylake.ingest.collector import run_collector
 from tallylake.operators.picks import first_per_key
 from tallylake.session import cached, cut_lineage, work_folder
+from tallylake.sources.commits import Batch
 from tallylake.sources.lines import read_lines, stream_lines
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches
 

@@ -130,7 +130,7 @@ def forecast_volume(
 def order_cancel_risk(
     spark: SparkSession, data_dir: str, dumped_at: datetime = LAST_DUMP_AT
 ) -> DataFrame:
-    """The risk that each order paid in the snapshot is cancelled next, to discount stale revenue."""
+    """The risk that each paid order of the dump is cancelled next, to discount stale revenue."""
     return cancel_risk(*snapshot_and_changes(spark, data_dir), dumped_at)
 
 

@@ -45,10 +45,11 @@ def measure_summary_costs(spark: SparkSession, lake: str, summary: str, day: dat
     lookup = read_footers(spark, summary).agg(
         or_zero(F.sum(bytes_of_columns(F.lit(["dt", "name", "events"]))))
     )
-    return read_footers(spark, lake).agg(
+    of_lake = read_footers(spark, lake).agg(
         sum_where(F.col("dt") == day, bytes_of_columns(F.lit(["name"]))).alias("direct_bytes"),
         or_zero(F.sum(bytes_of_columns(F.lit(["name", "amount"])))).alias("build_bytes"),
-    ).withColumn("lookup_bytes", lookup.scalar())
+    )
+    return of_lake.withColumn("lookup_bytes", lookup.scalar())
 
 
 def break_even(costs: DataFrame, query_counts: Sequence[int] = QUERY_COUNTS) -> DataFrame:
@@ -93,7 +94,7 @@ def folder_inventory(files: DataFrame, **sums: Column) -> DataFrame:
 
 
 def projection_scan_bytes(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The compressed bytes that one day's query scans for all columns, three, or a count by name."""
+    """The compressed bytes that a day's query scans for all columns, three, or a count by name."""
     lake = f"{work_folder(spark, 'projections')}/lake"
     store_by_day(read_table(spark, data_dir, "lake_events"), lake)
     projections = {
@@ -115,9 +116,10 @@ def summary_break_even(spark: SparkSession, data_dir: str, day: date = REPORT_DA
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, lines and bytes per folder of the landing area: what scanning each folder costs."""
+    with_line_feed = F.octet_length("line_text") + 1
     files = (
         read_table(spark, data_dir, "landing_lines")
         .groupBy(F.col("file_path").alias("path"))
-        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line_text") + 1).alias("size_bytes"))
+        .agg(F.count("*").alias("lines"), F.sum(with_line_feed).alias("size_bytes"))
     )
     return folder_inventory(files, line_count=F.sum("lines"))

@@ -13,7 +13,7 @@ from tallylake.functions.clock import business_day, on_business_day
 from tallylake.functions.columns import or_zero, sum_where
 from tallylake.session import side_by_side, work_folder
 from tallylake.sources import schemas
-from tallylake.sources.files import JSON_LINES, PARQUET, read_files, write_files
+from tallylake.sources.files import JSON_LINES, PARQUET, read_files, replace_files
 from tallylake.sources.footers import bytes_of_columns, list_files, read_footers
 from tallylake.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def write_layout(events: DataFrame, location: str, layout: Layout) -> DataFrame:
     if layout.dated:
         rows = rows.withColumn("dt", business_day("received_at"))
         folders, schema = ["dt"], schemas.LAKE_EVENTS
-    write_files(rows, location, layout.file_format, folders, replace=True)
+    replace_files(rows, location, layout.file_format, folders)
     return read_files(events.sparkSession, location, schema, layout.file_format)
 
 
@@ -71,7 +71,7 @@ def compare_file_counts(
 
     def measure(chunks: int) -> DataFrame:
         location = f"{root}/in-{chunks}-files"
-        write_files(events.repartition(chunks), location, replace=True)
+        replace_files(events.repartition(chunks), location)
         answer = read_files(spark, location, schemas.EVENT).agg(
             F.lit(chunks).alias("chunks"),
             F.count("*").alias("events"),

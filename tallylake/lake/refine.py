@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from tallylake.functions.clock import business_day
 from tallylake.session import work_folder
 from tallylake.sources import schemas
-from tallylake.sources.files import JSON_LINES, observed, read_files, require_apart, write_files
+from tallylake.sources.files import (
+    JSON_LINES,
+    observed,
+    read_files,
+    replace_files,
+    require_apart,
+    write_files,
+)
 from tallylake.sources.tables import read_table
 
 
@@ -41,7 +48,7 @@ def refine(spark: SparkSession, raw: str, refined: str) -> Refined:
         .drop("_corrupt_record", "dt")
         .withColumn("dt_kst", business_day("received_at"))
     )
-    rows = write_files(events, refined, folders=["dt_kst"], replace=True)
+    rows = replace_files(events, refined, folders=["dt_kst"])
     return Refined(rows, observed(left_behind, "rows"))
 
 

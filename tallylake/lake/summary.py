@@ -9,8 +9,9 @@ from tallylake.defaults import CHECKOUT_VIEW, REPORT_DAY
 from tallylake.functions.columns import or_zero
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
+from tallylake.sources.commits import Batch
 from tallylake.sources.files import read_files
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 
 # refresh_no is the refresh that last wrote the row's day, 0 for a full build.

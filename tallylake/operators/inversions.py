@@ -75,7 +75,7 @@ def _across_runs_and_bands(rows: DataFrame, keys: Sequence[str], last_run: int)
 
 
 def inversions_per_list(lists: pa.Array) -> pa.Array:
-    """Merge-sort many non-empty lists at once; a value overtakes one greater value per step left."""
+    """Merge-sort many non-empty lists at once; each step left overtakes one greater value."""
     lengths = lists.value_lengths().to_numpy().astype(np.int64)
     starts = np.cumsum(lengths) - lengths
     ranks = np.unique(lists.flatten().to_numpy(zero_copy_only=False), return_inverse=True)[1]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.columns import ColumnOrName, as_column, or_zero
 from tallylake.operators.running import Running, running, total
+from tallylake.session import cut_lineage
 
 
 def rank_percentiles(
@@ -24,8 +25,10 @@ def rank_percentiles(
     Spark's exact ``percentile`` interpolates and holds a group's values in one task. Here they are
     reduced to a histogram, whose running total is spread over slices.
     """
-    histogram = rows.groupBy(*keys, as_column(value).alias("_value")).agg(
-        F.count(value).alias("_count"), *(column.alias(name) for name, column in sums.items())
+    histogram = cut_lineage(
+        rows.groupBy(*keys, as_column(value).alias("_value")).agg(
+            F.count(value).alias("_count"), *(column.alias(name) for name, column in sums.items())
+        )
     )
     ranked = running(histogram, keys, ["_value"], _up_to=total("_count"), _n=_group_sum("_count"))
 

@@ -11,8 +11,9 @@ from tallylake.functions.clock import parse_iso
 from tallylake.functions.columns import computed_once
 from tallylake.functions.text import parse_integer
 from tallylake.session import work_folder
+from tallylake.sources.commits import Batch
 from tallylake.sources.lines import stream_lines
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import Counts, Pace, Run, run_batches
 

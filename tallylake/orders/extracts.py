@@ -16,8 +16,9 @@ from tallylake.functions.clock import moment
 from tallylake.orders.versions import ORDER_COLUMNS, VERSION, as_versions, is_delete
 from tallylake.session import work_folder
 from tallylake.sources import schemas
-from tallylake.sources.files import JSON_LINES, read_files, write_files
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.commits import Batch
+from tallylake.sources.files import JSON_LINES, read_files, replace_files
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
 
@@ -33,10 +34,10 @@ class Poll(NamedTuple):
 def dump_orders(
     source: DataFrame, destination: str, label: str, rows_per_file: int = ROWS_PER_FILE
 ) -> int:
-    """Replace the extract called ``label`` with all of ``source``, and return its number of rows."""
+    """Replace the extract called ``label`` with all of ``source``; return its number of rows."""
     rows = source.select(*ORDER_COLUMNS, F.lit(False).alias("deleted"))
     folder = extract_folder(destination, label)
-    return write_files(rows, folder, JSON_LINES, replace=True, maxRecordsPerFile=rows_per_file)
+    return replace_files(rows, folder, JSON_LINES, maxRecordsPerFile=rows_per_file)
 
 
 def poll_orders(
@@ -99,8 +100,8 @@ def read_versions(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     def read(location: str) -> DataFrame:
         if location.rstrip("/").endswith(".parquet"):
             return read_files(spark, location, f"{VERSION}, op string")
-        if StoredTable.exists(spark, location):
-            return changes_table(spark, location).read()
+        if not (captured := changes_table(spark, location)).is_new:
+            return captured.read()
         return read_files(spark, location, VERSION, JSON_LINES, mode="FAILFAST")
 
     return as_versions(*map(read, locations))

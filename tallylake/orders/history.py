@@ -70,7 +70,8 @@ def paid_by_hour(entries: DataFrame, dumped_at: datetime, hours: int) -> DataFra
         F.when(is_paid(), F.col("amount")).otherwise(0).alias("amount"),
     )
     # Both windows hold at most one row per hour.
-    order_so_far, hours_so_far = Window.partitionBy("order_id").orderBy("hour"), Window.orderBy("hour")
+    order_so_far = Window.partitionBy("order_id").orderBy("hour")
+    hours_so_far = Window.orderBy("hour")
     measures = ("paid_orders", "amount")
 
     def change_in(measure: str) -> Column:

@@ -89,7 +89,7 @@ def freshness_error(viewers: DataFrame, snapshot: DataFrame, changes: DataFrame)
 
 
 def checkout_viewer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day's checkout viewers, the number and amount of their orders that are still paid."""
+    """For each day's checkout viewers, the number and amount of their still paid orders."""
     extracts = [table_path(data_dir, name) for name in ("order_snapshot", "order_changes")]
     return viewer_revenue(spark, table_path(data_dir, "lake_events"), extracts)
 

@@ -40,9 +40,9 @@ class PolicyError(ValueError):
 
 def validate_policy(policy: Policy) -> None:
     """Refuse a type that nobody may publish, and a shared queue, whose workers would split it."""
-    types_on_queue = Counter(rule.queue for rule in policy.values())
+    queues = Counter(rule.queue for rule in policy.values())
     problems = [f"{name} has no publisher" for name, rule in policy.items() if not rule.publishers]
-    problems += [f"{n} types share the queue {queue}" for queue, n in types_on_queue.items() if n > 1]
+    problems += [f"{n} types share the queue {queue}" for queue, n in queues.items() if n > 1]
     if problems:
         raise PolicyError("; ".join(problems))
 
@@ -89,8 +89,9 @@ def find_repeats(outbox: DataFrame, policy: Policy = POLICY) -> DataFrame:
     )
     keys = (
         with_fields(outbox.where(event_type.isin(list(keyed))), "payload")
-        .select("outbox_id", key.alias("dedup_key"))
-        .withColumn("dedup_key", F.when(F.length("dedup_key") <= MAX_KEY_LENGTH, F.col("dedup_key")))
+        .withColumn("key", key)
+        .withColumn("dedup_key", F.when(F.length("key") <= MAX_KEY_LENGTH, F.col("key")))
+        .select("outbox_id", "dedup_key")
     )
     has_key, first = F.col("dedup_key").isNotNull(), F.col("first_outbox_id")
     outcome = first_that_applies(

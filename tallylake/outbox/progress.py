@@ -51,10 +51,11 @@ def delivery_progress(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataF
         .select("outbox_id", *RECORD_COLUMNS, or_false(is_delivery()).alias("delivered"))
         .distinct()
     )
-    decisive = top_per_key(records, ["outbox_id", "step", "delivered"], ["record_seq"], max_attempts)
+    same_kind = ["outbox_id", "step", "delivered"]
+    decisive = top_per_key(records, same_kind, ["record_seq"], max_attempts)
     tried = F.filter("records", lambda record: record["step"] == "attempt")
     settles = F.transform(
-        tried, lambda record, i: was_accepted(record) | was_refused(record) | (i + 1 == max_attempts)
+        tried, lambda each, index: was_accepted(each) | was_refused(each) | (index + 1 == max_attempts)
     )
     return (
         decisive.groupBy("outbox_id")

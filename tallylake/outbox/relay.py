@@ -12,7 +12,8 @@ from tallylake.operators.picks import first_per_key
 from tallylake.outbox.progress import is_delivery
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas, store
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.commits import Batch
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
 

@@ -1,6 +1,6 @@
 """How much of each benefit's budget the payments have consumed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from tallylake.functions.clock import within
 from tallylake.functions.columns import or_zero
 from tallylake.operators.running import running, total
 from tallylake.plans.scans import run_through, scans_of
-from tallylake.session import side_by_side
+from tallylake.session import side_by_side, work_folder
+from tallylake.sources.files import read_files, replace_files
 from tallylake.sources.tables import literal_table, read_table
 
 PERIOD_START = datetime(2026, 6, 1)
@@ -36,6 +37,23 @@ def consumption_in_period(
     return consumption(benefits, payments.where(within("paid_at", start, end)))
 
 
+def file_by_month(payments: DataFrame, location: str) -> DataFrame:
+    """Store what the report needs of the payments in one folder per month, and open the result."""
+    needed = payments.select("benefit_id", "discount", "refunded", "paid_at")
+    filed = charged(needed).withColumn("paid_month", F.trunc("paid_at", "month"))
+    replace_files(filed, location, folders=["paid_month"])
+    return read_files(payments.sparkSession, location, filed.schema.toDDL())
+
+
+def consumption_from_months(
+    benefits: DataFrame, filed: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
+    """``consumption_in_period`` that opens only the period's folders of ``file_by_month``."""
+    last_day = (end - timedelta.resolution).date()
+    months = filed.where(F.col("paid_month").between(start.date().replace(day=1), last_day))
+    return consumption_in_period(benefits, months, start, end)
+
+
 def consumption_by_subquery(benefits: DataFrame, payments: DataFrame) -> DataFrame:
     """``consumption`` written as one subquery per benefit, which Spark turns into a single join."""
     own = F.col("payment.benefit_id") == F.col("benefit.benefit_id").outer()
@@ -46,9 +64,9 @@ def consumption_by_subquery(benefits: DataFrame, payments: DataFrame) -> DataFra
 
 
 def account_for_rows(
-    benefits: DataFrame, payments: DataFrame, start: datetime, end: datetime
+    benefits: DataFrame, payments: DataFrame, filed: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
-    """Run the three forms of the report, and set the rows they scan against the tables' sizes.
+    """Run each form of the report, and set the rows it scans against the tables' sizes.
 
     ``nested_loop_rows`` is what one scan of the payments per benefit would read. A form
     ``outgrows_data`` if it reads more rows than the two tables hold.
@@ -60,6 +78,7 @@ def account_for_rows(
         "per_benefit": consumption_by_subquery(benefits, payments),
         "pre_aggregated": consumption(benefits, payments),
         "period": consumption_in_period(benefits, payments, start, end),
+        "period_by_month": consumption_from_months(benefits, filed, start, end),
     }
 
     def measure(form: str) -> tuple:
@@ -124,7 +143,9 @@ def benefit_rows_read(
     spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
     """The rows that each form of the benefit report reads, to catch one that outgrows its data."""
-    return account_for_rows(*_benefits_and_payments(spark, data_dir), start, end)
+    benefits, payments = _benefits_and_payments(spark, data_dir)
+    filed = file_by_month(payments, f"{work_folder(spark, 'payments')}/by-month")
+    return account_for_rows(benefits, payments, filed, start, end)
 
 
 def benefit_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallylake.defaults import NOW
 from tallylake.functions.clock import moment
 from tallylake.session import work_folder
-from tallylake.sources.stored import ConcurrentWrite, StoredTable
+from tallylake.sources.commits import ConcurrentWrite
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ def reevaluate(
 
 
 def repair_duplicates(links: StoredTable) -> DataFrame:
-    """Keep the earliest link of each item and condition, and report per condition what there was."""
+    """Keep the earliest link of each item and condition, and report the copies per condition."""
     pairs = (
         links.read()
         .groupBy(_PAIR)

@@ -23,7 +23,7 @@ def reconcile_counts(
 ) -> DataFrame:
     """Counts per business day and funnel name on both sides, for one ``day`` or for all.
 
-    ``day_missing`` adds only the shortfalls, so a surplus in one name cannot hide a loss in another.
+    ``day_missing`` adds only the shortfalls, so a surplus in one name hides no loss in another.
     """
     if day is not None:
         lake = lake.where(on_business_day("received_at", day))

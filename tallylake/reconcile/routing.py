@@ -18,8 +18,9 @@ from tallylake.functions.columns import or_zero
 from tallylake.operators.picks import first_per_key
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
+from tallylake.sources.commits import Batch
 from tallylake.sources.files import JSON_LINES, read_files
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import read_table, table_path
 from tallylake.streaming.runner import (
     CATCH_UP,
@@ -117,7 +118,7 @@ def resend(
     days: Sequence[date] | None = None,
     funnel: Sequence[str] = FUNNEL,
 ) -> Resend:
-    """Send the funnel events of some business days, or of all, again; only missing ids are added."""
+    """Resend the funnel events of some business days, or of all. Only missing ids are added."""
     if days is not None:
         events = events.where(business_day("received_at").isin(list(days)))
     before = store.read().count()

@@ -22,6 +22,9 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lets streams, each of which gets a session of its own, share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # On one machine Hadoop starts a process for every file it creates, checksum files included.

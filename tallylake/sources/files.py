@@ -1,5 +1,6 @@
-"""Reading and writing folders of Parquet or JSON-lines files."""
+"""Reading and writing folders of Parquet or JSON-lines files. No write ever removes a file."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from tallylake.sources import store
 
 PARQUET = "parquet"
 JSON_LINES = "json"
+TEXT = "text"
 
 # Times in JSON lines are ISO 8601 UTC text. Producers may leave out the fraction or shorten it.
 _WRITE_OPTIONS = {JSON_LINES: {"timestampNTZFormat": ISO_UTC_FORMAT}}
@@ -34,27 +36,64 @@ def write_files(
     location: str,
     file_format: str = PARQUET,
     folders: Sequence[str] = (),
-    replace: bool = False,
     **options: str | int,
 ) -> int:
-    """Write ``rows`` with a level of folders per column of ``folders``, and return their number.
+    """Write ``rows`` to a new ``location``, and return their number.
 
-    The write fails if ``location`` exists, unless it is asked to ``replace`` that output. Rows are
-    rebalanced first, so that a small folder gets one file and a huge one gets many writers.
+    Each column of ``folders`` makes a level of folders. Rows are then rebalanced first, so that a
+    small folder gets one file and a huge one gets many writers.
     """
     if folders:
         rows = rows.hint("rebalance", *folders)
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.save(
-        location,
-        file_format,
-        mode="overwrite" if replace else "errorifexists",
-        partitionBy=list(folders) or None,
-        **{**_WRITE_OPTIONS.get(file_format, {}), **options},
-    )
+    options = {**_WRITE_OPTIONS.get(file_format, {}), **options}
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer.save(location, file_format, partitionBy=list(folders) or None, **options)
     return observed(written, "rows")
 
 
+def replace_files(
+    rows: DataFrame,
+    location: str,
+    file_format: str = PARQUET,
+    folders: Sequence[str] = (),
+    **options: str | int,
+) -> int:
+    """``write_files`` in place of whatever ``location`` holds.
+
+    The earlier output stays readable until the new one is complete. It is then set aside in the
+    folder ``_replaced`` next to it, which readers skip, for its owner to expire.
+    """
+    spark = rows.sparkSession
+    if not store.exists(spark, location):
+        return write_files(rows, location, file_format, folders, **options)
+    parent, name = store.qualified(spark, location).rsplit("/", 1)
+    swap = f"{parent}/_replaced/{name}-{uuid.uuid4().hex}"
+    count = write_files(rows, f"{swap}/new", file_format, folders, **options)
+    store.move(spark, location, f"{swap}/old")
+    store.move(spark, f"{swap}/new", location)
+    return count
+
+
+def add_files_once(
+    rows: DataFrame, location: str, name: str, file_format: str, folders: Sequence[str]
+) -> bool:
+    """Add ``rows`` to their ``folders`` under ``location``, each time in a subfolder ``name``.
+
+    The rows are staged whole and then moved in. A second call with the same name writes nothing
+    and only finishes the moves; the result tells whether this call was the one that wrote.
+    """
+    spark, staged = rows.sparkSession, f"{location}/_staged/{name}"
+    is_first = not store.exists(spark, staged)
+    if is_first:
+        attempt = f"{staged}.{uuid.uuid4().hex}"
+        write_files(rows, attempt, file_format, folders)
+        store.move(spark, attempt, staged)
+    for folder in store.matches(spark, staged, "/".join(f"{column}=*" for column in folders)):
+        store.move(spark, f"{staged}/{folder}", f"{location}/{folder}/{name}")
+    return is_first
+
+
 def observed(observation: Observation, name: str) -> int:
     """A count taken during a write; 0 if Spark found the input empty and skipped the counting."""
     return observation.get.get(name, 0)

@@ -38,6 +38,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match ``pattern``, relative to it."""
+    system, path = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in system.globStatus(path) or ())
+    return ["/".join(location.split("/")[-depth:]) for location in found]
+
+
 def count_data_files(spark: SparkSession, folder: str) -> int:
     """How many entries directly under ``folder`` are visible to Spark's readers."""
     system, pattern = _locate(spark, f"{folder}/[!_.]*")

@@ -1,20 +1,14 @@
-"""Stored tables that jobs can insert into, update and delete from without a table format.
+"""Stored tables that jobs can insert into, update and delete from, on plain files.
 
-Every write is an ordinary Spark write into a folder of its own. It becomes visible when a small
-commit file that lists the table's current folders is created under the next version number. So:
-
-* a stopped write leaves the previous table readable;
-* a replayed micro-batch is recognised and skipped;
-* of two overlapping writers only one commits, and a failed one holds no lock.
+Every write is an ordinary Spark write into a folder of its own, which becomes visible when a commit
+lists it. So a stopped write leaves the previous table readable, a replayed micro-batch is skipped,
+and of two overlapping writers only one commits, without any lock.
 
 Nothing is rewritten in place or removed. Expire ``unused_folders()`` once no reader needs them.
 """
 
-import dataclasses
-import json
-import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,35 +17,15 @@ from pyspark.sql.types import StructType
 from tallylake.operators.joins import join_on_keys, key_filter
 from tallylake.operators.picks import last_per_key
 from tallylake.session import cached
-from tallylake.sources import store
+from tallylake.sources.commits import Batch, CommitLog, Folders
 from tallylake.sources.files import PARQUET, read_files, write_files
 from tallylake.sources.tables import literal_table
 
-# Updates are resolved on reading until this many have piled up; then they are folded in.
-MAX_PENDING_UPDATES = 64
-
-
-class ConcurrentWrite(RuntimeError):
-    """Another writer committed after this one had read the table."""
-
-
-class Batch(NamedTuple):
-    """Names a write so that it happens once: a writer, and a number that only ever grows."""
-
-    writer: str
-    number: int
-
+# Beyond this many folders of inserts, or of updates, the small ones are merged.
+MAX_FOLDERS = 48
 
-@dataclasses.dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    inserts: Sequence[str] = ()
-    updates: Sequence[str] = ()
-    written: Sequence[str] = ()
-    last_batches: dict[str, int] = dataclasses.field(default_factory=dict)
 
-
-@dataclasses.dataclass
+@dataclass
 class StoredTable:
     """A table as it stood when it was opened, plus the writes made through this object.
 
@@ -67,44 +41,49 @@ class StoredTable:
 
     def __post_init__(self) -> None:
         self._struct = StructType.fromDDL(self.schema)
-        self._commit = self._latest_commit()
-
-    @staticmethod
-    def exists(spark: SparkSession, location: str) -> bool:
-        return store.exists(spark, f"{location}/_commits")
+        self._log = CommitLog(self.spark, self.location)
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return self._commit.version == 0
+        return self._log.version == 0
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self._commit.last_batches.get(batch.writer, -1)
+        return self._log.has_applied(batch)
+
+    def unused_folders(self) -> list[str]:
+        return self._log.unused_folders()
 
     def read(self) -> DataFrame:
         return self._current(lambda rows: rows)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return self._current(key_filter(rows, self.key)) if self._has_files else self.read()
+        return self.read() if self._log.is_empty else self._current(key_filter(rows, self.key))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
-        return self._scan(self._commit.written).select(self._struct.names)
+        return self._scan(self._log.written).select(self._struct.names)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        return self._write(self._conform(rows), batch, lambda new: (new, []))
+        if self.has_applied(batch):
+            return 0
+        new = self._write(rows)
+        return self._log.commit(new, batch, inserts=new, updates={})
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows. In a table that has had upserts, their keys must be new."""
-        if self._commit.updates:
+        if self.has_applied(batch):
+            return 0
+        if self._log.updates:
             return self.upsert(rows, batch)
-        inserts = self._commit.inserts
-        return self._write(self._conform(rows), batch, lambda new: ([*inserts, *new], []))
+        self._merge_small_inserts()
+        new = self._write(rows)
+        return self._log.commit(new, batch, inserts=self._log.inserts | new, updates={})
 
     def insert_missing(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add those of ``rows``, one per key, whose key the table lacks."""
-        if self.has_applied(batch) or not self._has_files:
+        if self.has_applied(batch) or self._log.is_empty:
             return self.append(rows, batch)
         with cached(rows):
             return self.append(join_on_keys(rows, self.lookup(rows), self.key, "left_anti"), batch)
@@ -114,90 +93,69 @@ class StoredTable:
     ) -> int:
         """Store ``rows``, one per key, in place of the stored rows with those keys.
 
-        Rows that meet ``delete_where`` remove their key instead.
+        Rows that meet ``delete_where`` remove their key instead. Only ``rows`` are written; the
+        rows that they replace are passed over on reading.
         """
         if self.has_applied(batch):
             return 0
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        if not self._has_files:
+        if self._log.is_empty:
             return self.replace(rows.where(~deleted), batch)
-        if len(self._commit.updates) >= MAX_PENDING_UPDATES:
-            self.compact()
-        inserts, updates = self._commit.inserts, self._commit.updates
-        marked = self._conform(rows, deleted.alias("_deleted"))
-        return self._write(marked, batch, lambda new: (inserts, [*updates, *new]))
+        self._merge_updates()
+        new = self._write(rows, deleted.alias("_deleted"))
+        return self._log.commit(new, batch, self._log.inserts, updates=self._log.updates | new)
 
     def compact(self, retain_where: Column | None = None) -> int:
         """Rewrite the table, or its rows that meet ``retain_where``, as well-sized files."""
         rows = self.read() if retain_where is None else self.read().where(retain_where)
         return self.replace(rows.hint("rebalance"))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes."""
-        used = {*self._commit.inserts, *self._commit.updates}
-        newest = _folder_prefix(self._commit.version + 1)
-        names = store.child_names(self.spark, self.location)
-        return [f"{self.location}/{n}" for n in names if "commit=" < n < newest and n not in used]
-
-    @property
-    def _has_files(self) -> bool:
-        return bool(self._commit.inserts or self._commit.updates)
+    def _merge_small_inserts(self) -> None:
+        """Merge the latest folders, leaving each older one that outweighs all after it."""
+        if len(self._log.inserts) < MAX_FOLDERS:
+            return
+        kept, small = {}, dict(self._log.inserts)
+        for name, count in list(small.items())[:-2]:
+            if 2 * count <= sum(small.values()):
+                break
+            kept[name] = small.pop(name)
+        merged = self._write(self._scan(small).hint("rebalance"))
+        self._log.commit(merged, None, inserts=kept | merged, updates={})
+
+    def _merge_updates(self) -> None:
+        """Rewrite the whole table only once its updates amount to a quarter of it."""
+        inserts, updates = self._log.inserts, self._log.updates
+        if len(updates) < MAX_FOLDERS:
+            return
+        if 4 * sum(updates.values()) >= sum(inserts.values()):
+            self.compact()
+            return
+        merged = self._write(self._newest(self._scan(updates)), F.col("_deleted"))
+        self._log.commit(merged, None, inserts, updates=merged)
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         columns = self._struct.names
-        inserted = narrow(self._scan(self._commit.inserts)).select(columns)
-        if not self._commit.updates:
+        inserted = narrow(self._scan(self._log.inserts)).select(columns)
+        if not self._log.updates:
             return inserted
-        updates = narrow(self._scan(self._commit.updates))
-        updated = last_per_key(updates, self.key, ["commit"]).where(~F.col("_deleted"))
-        untouched = join_on_keys(inserted, updates, self.key, "left_anti")
-        return untouched.unionByName(updated.select(columns))
+        updates = narrow(self._scan(self._log.updates))
+        updated = self._newest(updates).where(~F.col("_deleted")).select(columns)
+        return join_on_keys(inserted, updates, self.key, "left_anti").unionByName(updated)
+
+    def _newest(self, updates: DataFrame) -> DataFrame:
+        if len(self._log.updates) == 1:
+            return updates
+        return last_per_key(updates, self.key, ["commit"])
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Folders) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, commit string"
-        if not names:
+        if not folders:
             return literal_table(self.spark, [], schema)
-        paths = [f"{self.location}/{name}" for name in names]
+        paths = [f"{self.location}/{name}" for name in folders]
         return read_files(self.spark, paths, schema, self.file_format, basePath=self.location)
 
-    def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._struct), *extra)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        batch: Batch | None,
-        inserts_and_updates: Callable[[list[str]], tuple[Sequence[str], Sequence[str]]],
-    ) -> int:
-        if self.has_applied(batch):
-            return 0
-        version = self._commit.version + 1
-        name = f"{_folder_prefix(version)}-{uuid.uuid4().hex[:12]}"
-        count = write_files(rows, f"{self.location}/{name}", self.file_format, self.folders)
-        written = [name] if count else []
-        last_batches = self._commit.last_batches | dict([batch] if batch else [])
-        commit = _Commit(version, *inserts_and_updates(written), written, last_batches)
-        text = json.dumps(dataclasses.asdict(commit))
-        if not store.create_if_absent(self.spark, self._commit_file(version), text):
-            raise ConcurrentWrite(f"another writer made version {version} of {self.location}")
-        self._commit = commit
-        return count
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self.location}/_commits/{version:010d}.json"
-
-    def _latest_commit(self) -> _Commit:
-        # Versions have no gaps, so doubling steps find the last one without listing them all.
-        version, step = 0, 1
-        while step:
-            if store.exists(self.spark, self._commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if not version:
-            return _Commit()
-        return _Commit(**json.loads(store.read_text(self.spark, self._commit_file(version))))
-
-
-def _folder_prefix(version: int) -> str:
-    return f"commit={version:010d}"
+    def _write(self, rows: DataFrame, *extra: Column) -> Folders:
+        name = self._log.new_folder()
+        declared = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._struct), *extra)
+        count = write_files(declared, f"{self.location}/{name}", self.file_format, self.folders)
+        return {name: count} if count else {}

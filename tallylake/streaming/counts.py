@@ -14,8 +14,9 @@ from tallylake.functions.json_fields import as_string, field
 from tallylake.ingest import archive
 from tallylake.session import work_folder
 from tallylake.sources import schemas
+from tallylake.sources.commits import Batch
 from tallylake.sources.lines import stream_lines
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_updates, stream_files
 

@@ -14,7 +14,8 @@ from tallylake.functions.columns import or_false
 from tallylake.operators.running import previous, running
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.commits import Batch
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
 

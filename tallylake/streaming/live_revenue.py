@@ -12,7 +12,8 @@ from tallylake.orders.merge import orders_table, superseding
 from tallylake.orders.versions import PAID, as_versions
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.commits import Batch
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
 
@@ -51,7 +52,7 @@ def track_revenue(
 
 
 def stream_live_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's paid order count and amount, with cancelled, deleted and moved orders taken back."""
+    """Each user's paid order count and amount, net of cancelled, deleted and moved orders."""
     folder = work_folder(spark, "live-revenue")
     snapshot, changes = (table_path(data_dir, name) for name in ("order_snapshot", "order_changes"))
     track_revenue(spark, snapshot, changes, f"{folder}/revenue", f"{folder}/state")

@@ -7,7 +7,8 @@ from tallylake.functions.clock import minute_start
 from tallylake.ingest import gateway, landing
 from tallylake.operators.quotas import grant_quota
 from tallylake.session import cached, work_folder
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.commits import Batch
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches
 
@@ -35,7 +36,7 @@ def limit_devices(
     quota: int = ENTRIES_PER_MINUTE,
     pace: Pace = CATCH_UP,
 ) -> Run:
-    """Admit each request's entries until the quota is used up. Batches report their ``requests``."""
+    """Admit each request's entries until the quota is used up. Batches report ``requests``."""
     admissions, counters = admissions_table(spark, output), counters_table(spark, state)
 
     def step(requests: DataFrame, batch: Batch) -> Counts:

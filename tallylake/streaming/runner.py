@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylake.session import cached, configure
 from tallylake.sources import store
+from tallylake.sources.commits import Batch
 from tallylake.sources.files import PARQUET
-from tallylake.sources.stored import Batch
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ def run_batches(
     def handle(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint: a restart keeps it, a new checkpoint gets another.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        counts[number] = step(rows, Batch(query_id or state, number))
+        counts[number] = step(rows, Batch(query_id, number))
         log.info("batch %d of %s: %s", number, state, counts[number])
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)

@@ -1,7 +1,7 @@
 """Continuous reconciliation: funnel events that the analytics tool has not confirmed in time.
 
 Both streams arrive in the order of their own clocks, and either may run ahead. A send is overdue
-once the tool's clock has passed its deadline; a confirmation is of no more use once the lake's clock
+once the tool's clock has passed its deadline; a confirmation is useless once the lake's clock
 has passed it. Whatever is neither waits in the state. Matching is an as-of join, as a join of the
 two streams would pair every send of a much-repeated id with every one of its confirmations.
 """
@@ -18,7 +18,8 @@ from tallylake.operators.asof import asof_join
 from tallylake.reconcile.routing import funnel_events
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
-from tallylake.sources.stored import Batch, StoredTable
+from tallylake.sources.commits import Batch
+from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
 
@@ -28,7 +29,8 @@ _SEND = "event_id string, received_at timestamp_ntz, name string"
 
 
 def alerts_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, _SEND, key=["received_at", "event_id"])
+    """The alerts. ``dt``, their UTC day, lets the check for a repeat skip earlier days' files."""
+    return StoredTable(spark, location, f"{_SEND}, dt date", key=["dt", "received_at", "event_id"])
 
 
 def waiting_table(spark: SparkSession, state: str) -> StoredTable:
@@ -67,7 +69,7 @@ def watch_confirmations(
             lake_clock = rows.agg(F.max("received_at")).scalar()
             tool_clock = rows.agg(F.max("logged_at")).scalar()
             overdue = or_false(F.col("received_at") + F.lit(deadline) < tool_clock)
-            count = alerts.insert_missing(unconfirmed.where(overdue), batch)
+            count = _alert(alerts, unconfirmed.where(overdue), batch)
             useful = rows.where(F.col("logged_at") >= F.coalesce(lake_clock, "logged_at"))
             waiting.replace(useful.unionByName(unconfirmed.where(~overdue), True), batch)
         return {"alerts": count}
@@ -83,7 +85,7 @@ def watch_confirmations(
 def close_out(spark: SparkSession, output: str, state: str) -> int:
     """Once both streams have ended for good, alert on the sends that are still waiting."""
     open_sends = waiting_table(spark, state).read().dropna(subset="received_at")
-    return alerts_table(spark, output).insert_missing(open_sends)
+    return _alert(alerts_table(spark, output), open_sends)
 
 
 def stream_unconfirmed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +95,8 @@ def stream_unconfirmed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     output, state = f"{folder}/alerts", f"{folder}/state"
     watch_confirmations(spark, lake, tool, output, state)
     close_out(spark, output, state)
-    return alerts_table(spark, output).read()
+    return alerts_table(spark, output).read().drop("dt")
+
+
+def _alert(alerts: StoredTable, sends: DataFrame, batch: Batch | None = None) -> int:
+    return alerts.insert_missing(sends.withColumn("dt", F.col("received_at").cast("date")), batch)

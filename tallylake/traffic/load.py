@@ -63,7 +63,7 @@ def arrival_peaks(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFrame
 
 
 def retry_outcomes(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFrame:
-    """Per endpoint: the load its calls caused, how they ended, and the sharpest burst of retries."""
+    """Per endpoint: the load its calls caused, how they ended, and the sharpest retry burst."""
     requests = distinct_requests(log, "label", "arrived_at", "latency_ms", "outcome")
     outcome = F.col("outcome")
     successful_no = F.when(outcome == "ok", F.col("attempt_no"))

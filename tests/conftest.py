@@ -9,11 +9,18 @@ from tallylake.sources import schemas
 from tests.odd_rows import odd_table
 from tests.support import Feed
 
+# Tiny inputs never repay the optimising compiler, which would take half of the suite's CPU time.
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.default.parallelism": "4",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "4"}
-    session = local_session(os.cpu_count(), settings)
+    session = local_session(os.cpu_count(), SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -52,7 +52,7 @@ def _lake_events(rng: random.Random) -> Iterator[dict]:
             amount=rng.choice([None, -5, 2**40]),
         )
     for n, name in enumerate(name for name in reversed(FUNNEL) for _ in range(40)):
-        yield dict(event_id=f"r-{n}", name=name, session_id="backwards", received_at=after(seconds=n))
+        yield dict(event_id=f"r-{n}", name=name, session_id="back", received_at=after(seconds=n))
     moment = datetime(2026, 9, 5)
     for gap in [timedelta(days=1), timedelta(days=1) + TICK] * 2 + [timedelta(minutes=7)] * 150:
         moment += gap
@@ -95,8 +95,8 @@ def _collector_texts() -> Iterator[str | None]:
     payloads = [None, 5, "text", [{"itemId": 5}], {}, {"a.b": 1.5, "A": [], "": None, "ü": {}}]
     payloads += [{"itemId": value, "items": value} for value in items]
     for n, payload in enumerate(payloads):
-        for version in (1, 2):
-            yield collector_event(eventId=f"p-{n}-{version}", schemaVersion=version, payload=payload)
+        yield collector_event(eventId=f"old-{n}", payload=payload)
+        yield collector_event(eventId=f"new-{n}", payload=payload, schemaVersion=2)
     times = ["2026-09-12T03:00:00Z", "2026-09-13T08:59:59.5+09:00", "2026-02-30T00:00:00Z", "", 5]
     for n, value in enumerate([*times, "2026-09-12T03:00:00"]):
         yield collector_event(eventId=f"t-{n}", receivedAt=value, schemaVersion=9)
@@ -140,7 +140,8 @@ def _ingest_requests(rng: random.Random) -> Iterator[dict]:
         )
     for _ in range(60):
         across_the_hour = after(minutes=59, seconds=rng.randrange(40, 80, 2))
-        requests.append(dict(received_at=across_the_hour, event_texts=["1"] * rng.choice([1, 1, 250])))
+        texts = ["1"] * rng.choice([1, 1, 250])
+        requests.append(dict(received_at=across_the_hour, event_texts=texts))
     return (request | {"request_id": n} for n, request in enumerate(requests))
 
 
@@ -246,8 +247,8 @@ def _catalog_items(_: random.Random) -> Iterator[dict]:
 
 
 def _request_log(rng: random.Random) -> Iterator[dict]:
-    versions = [None, "", ".", "4", "04.7", "3..9", "3.4.0.x", "3.8.0", "3.10.0", "3.4.x", "3.4.0\n"]
-    versions += ["999999999.0.0", "1000000000.0.0", "٣.4.0", "-1.0.0", " 5.0.0"]
+    versions = [None, "", ".", "4", "04.7", "3..9", "3.4.0.x", "3.8.0", "3.10.0", "3.4.x"]
+    versions += ["999999999.0.0", "1000000000.0.0", "٣.4.0", "-1.0.0", " 5.0.0", "3.4.0\n"]
     latencies = [None, float("nan"), float("inf"), float("-inf"), -1.0, 0.0]
     for n in range(700):
         request = dict(

@@ -76,9 +76,10 @@ class Feed:
 
     def add_table(self, rows: pa.Table) -> "Feed":
         self._files += 1
-        file = f"{self.path}/part-{self._files:03d}.parquet"
-        pq.write_table(rows, file)
-        os.utime(file, (self._opened + self._files,) * 2)
+        hidden = f"{self.path}/.arriving"
+        pq.write_table(rows, hidden)
+        os.utime(hidden, (self._opened + self._files,) * 2)
+        os.rename(hidden, f"{self.path}/part-{self._files:03d}.parquet")
         return self
 
 
