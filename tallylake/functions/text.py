@@ -1,5 +1,7 @@
 """Text as browsers and web services measure, escape and parse it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,12 +18,17 @@ def longer_than(text: ColumnOrName, utf16_units: int) -> Column:
     return (F.octet_length(text) > utf16_units) & (units > utf16_units)
 
 
+def replace_all(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
+    """Apply plain ``replacements`` one after another, which is far cheaper than ``translate``."""
+    text = as_column(text)
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def uri_component(text: ColumnOrName) -> Column:
     """Percent-encode everything but ASCII letters, digits and ``-_.!~*'()``."""
-    encoded = F.url_encode(text)
-    for form, component in _FORM_TO_COMPONENT.items():
-        encoded = F.replace(encoded, F.lit(form), F.lit(component))
-    return encoded
+    return replace_all(F.url_encode(text), _FORM_TO_COMPONENT)
 
 
 def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:

@@ -24,12 +24,13 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFram
     step = F.array_position(F.lit(list(steps)), F.col("name"))
     moments = (
         events.dropna(subset="session_id")
-        .groupBy(
+        .select(
             "session_id",
             F.when(step > 0, F.coalesce("occurred_at", "received_at")).alias("at"),
             step.alias("step"),
+            business_day("received_at").alias("business_day"),
         )
-        .agg(F.min("received_at").alias("received_at"))
+        .distinct()
     )
     view, cart, checkout, purchase = (
         F.when(F.col("step") == number, F.col("at")) for number in range(1, len(steps) + 1)
@@ -47,7 +48,7 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFram
     return (
         so_far.groupBy("session_id")
         .agg(
-            business_day(F.min("received_at")).alias("business_day"),
+            F.min("business_day").alias("business_day"),
             *(condition.alias(name) for name, condition in reached.items()),
         )
         .where("viewed")

@@ -1,8 +1,6 @@
 """Joins on keys that may be null, and broadcasts that are measured before they are made."""
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +16,32 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def key_filter(
-    wanted: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows of a large table whose keys occur in ``wanted``.
+class KeyFilter:
+    """Narrows a large table to the keys that occur in ``wanted``.
 
     The keys are measured first. Their range lets the scan skip folders and row groups. A short
     list is broadcast, so that the large table is not shuffled; a long one is joined by shuffle.
     """
-    wanted = wanted.select(*keys)
-    row_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ROW
-    size, *ranges = wanted.agg(
-        F.sum(row_bytes), *(F.array(F.min(k), F.max(k)).cast("array<string>") for k in keys)
-    ).first()
-    in_range = [
-        F.col(key).isNull() | F.col(key).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        for (key, kind), (low, high) in zip(wanted.dtypes, ranges, strict=True)
-    ]
-    listed = F.broadcast(wanted) if (size or 0) <= max_broadcast_bytes else wanted.distinct()
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        return join_on_keys(rows.where(reduce(operator.and_, in_range)), listed, keys, "left_semi")
-
-    return narrow
+
+    def __init__(
+        self, wanted: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ):
+        self._keys, self._wanted = keys, wanted.select(*keys)
+        row_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ROW
+        size, *ranges = self._wanted.agg(
+            F.sum(row_bytes), *(F.array(F.min(k), F.max(k)).cast("array<string>") for k in keys)
+        ).first()
+        self._is_short = (size or 0) <= max_broadcast_bytes
+        self._in_range = F.lit(True)
+        for (key, kind), ends in zip(self._wanted.dtypes, ranges, strict=True):
+            low, high = (F.lit(end).cast(kind) for end in ends)
+            self._in_range &= F.col(key).isNull() | F.col(key).between(low, high)
+
+    def matches(self, rows: DataFrame) -> DataFrame:
+        """Exactly the ``rows`` with a wanted key."""
+        listed = F.broadcast(self._wanted) if self._is_short else self._wanted.distinct()
+        return join_on_keys(rows.where(self._in_range), listed, self._keys, "left_semi")
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The matches and whatever only a shuffle could rule out, for a join that follows."""
+        return self.matches(rows) if self._is_short else rows.where(self._in_range)

@@ -1,13 +1,18 @@
-"""Exact percentiles that are always values which were observed."""
+"""Exact percentiles that are always values which were observed.
 
-from collections.abc import Mapping, Sequence
+Spark's exact ``percentile`` interpolates and holds a group's values in one task. Here a hot group
+is cut into slices by value and each slice is counted. Only the few slices that hold a wanted rank
+are shuffled value by value; each of the others travels as its count.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import ColumnOrName, as_column, or_zero
-from tallylake.operators.running import Running, running, total
-from tallylake.session import cut_lineage
+from tallylake.operators.joins import join_on_keys
+from tallylake.operators.slices import slice_hot_groups
 
 
 def rank_percentiles(
@@ -21,33 +26,59 @@ def rank_percentiles(
 
     Percent p is the value at position ``floor(p / 100 * n)`` from 0, the last at most, so 100 is
     the greatest; all are 0 if n is 0. ``sums`` are counts or sums to compute in the same pass.
-
-    Spark's exact ``percentile`` interpolates and holds a group's values in one task. Here they are
-    reduced to a histogram, whose running total is spread over slices.
+    ``rows`` are read up to three times, so cut the lineage of costly ones first.
     """
-    histogram = cut_lineage(
-        rows.groupBy(*keys, as_column(value).alias("_value")).agg(
-            F.count(value).alias("_count"), *(column.alias(name) for name, column in sums.items())
-        )
+    sliced, last_slice = slice_hot_groups(
+        rows.withColumn("_value", as_column(value)), keys, ["_value"], "_slice"
+    )
+    listed = F.col("_value")
+    if last_slice:
+        # One row per slice, of which the cuts allow only a bounded number.
+        passed_over = F.broadcast(_slices_without_a_rank(sliced, keys, percents.values()))
+        sliced = join_on_keys(sliced, passed_over, [*keys, "_slice"], "left")
+        listed = F.when(F.col("_passed_over").isNull(), listed)
+    histogram = sliced.groupBy(*keys, "_slice", listed.alias("_listed")).agg(
+        F.count("_value").alias("_count"), *(column.alias(name) for name, column in sums.items())
     )
-    ranked = running(histogram, keys, ["_value"], _up_to=total("_count"), _n=_group_sum("_count"))
 
     def pick(percent: float) -> Column:
-        position = F.least(F.floor(F.lit(percent / 100) * F.col("_n")), F.col("_n") - 1)
-        return or_zero(F.min(F.when(F.col("_up_to") > position, F.col("_value"))))
+        return or_zero(F.min(F.when(F.col("_up_to") > _position(percent), F.col("_listed"))))
+
+    return (
+        _accumulate(histogram, keys, ["_slice", "_listed"])
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            or_zero(F.sum("_count")).alias("measured"),
+            *(pick(percent).alias(name) for name, percent in percents.items()),
+        )
+    )
+
 
-    return ranked.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in sums),
-        or_zero(F.sum("_count")).alias("measured"),
-        *(pick(percent).alias(name) for name, percent in percents.items()),
+def _slices_without_a_rank(
+    sliced: DataFrame, keys: Sequence[str], percents: Iterable[float]
+) -> DataFrame:
+    counts = (
+        sliced.dropna(subset="_slice")
+        .groupBy(*keys, "_slice")
+        .agg(F.count("_value").alias("_count"))
+    )
+    first, last = F.col("_up_to") - F.col("_count"), F.col("_up_to") - 1
+    holds_a_rank = F.exists(F.array(*map(_position, percents)), lambda at: at.between(first, last))
+    return (
+        _accumulate(counts, keys, ["_slice"])
+        .where(~holds_a_rank)
+        .select(*keys, "_slice", F.lit(True).alias("_passed_over"))
     )
 
 
-def _group_sum(value: str) -> Running:
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    return Running(
-        lambda window: F.sum(value).over(window.rowsBetween(*everything)),
-        lambda _: F.sum(value),
-        lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*everything)),
-        lambda own, of_all_slices: F.coalesce(of_all_slices, own),
+def _accumulate(counts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumns(
+        {"_up_to": F.sum("_count").over(so_far), "_n": F.sum("_count").over(group)}
     )
+
+
+def _position(percent: float) -> Column:
+    return F.least(F.floor(F.lit(percent / 100) * F.col("_n")), F.col("_n") - 1)

@@ -1,4 +1,7 @@
-"""Choosing rows within groups. Each task reduces its own rows before the shuffle."""
+"""Choosing rows within groups. Each task reduces its own rows before the shuffle.
+
+When one row is picked, its other columns break ties, so a task that runs again picks the same row.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -12,14 +15,14 @@ def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Each key's row with the least ``order``, nulls first, and any ``aggregates`` of the key."""
-    return _pick(rows, keys, order, F.min_by, aggregates)
+    return _pick(rows, keys, order, F.min, aggregates)
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Each key's row with the greatest ``order``, and any ``aggregates`` of the key."""
-    return _pick(rows, keys, order, F.max_by, aggregates)
+    return _pick(rows, keys, order, F.max, aggregates)
 
 
 def top_per_key(
@@ -38,12 +41,12 @@ def _pick(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
+    others = (name for name in rows.columns if name not in (*keys, *order))
     picked = rows.groupBy(*keys).agg(
-        choose(others, F.struct(*order)).alias("_row"),
+        choose(F.struct(*order, *others)).alias("_row"),
         *(value.alias(name) for name, value in aggregates.items()),
     )
     columns = (name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns)

@@ -2,23 +2,26 @@
 
 Salting cannot spread a group whose rows have to be taken in order. Cutting the order itself can:
 the slices are handled by different tasks, and only a summary passes from one to the next. The cuts
-come from a sample of the rows, so bursts are cut as finely as calm stretches.
+come from a sample of the rows, so bursts are cut as finely as calm stretches. The sample decides
+only which task a row goes to, never what the result is.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import computed_once
 
 ROWS_PER_SLICE = "spark.tallylake.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
 
 # Bounds the broadcast of the cuts. Beyond it slices grow; no row is left out.
-MAX_CUTS = 500_000
+MAX_CUTS = 100_000
+
+# Cutting at every sampled row would make some slices ten times as long as others.
+_SAMPLES_PER_CUT = 10
 
 
 class Sliced(NamedTuple):
@@ -27,7 +30,9 @@ class Sliced(NamedTuple):
 
 
 def rows_per_slice(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
+    """The size aimed at. The default keeps the sample under 2% of one shuffle partition."""
+    default = max(100_000, 500 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return int(spark.conf.get(ROWS_PER_SLICE, str(default)))
 
 
 def slice_hot_groups(
@@ -36,28 +41,21 @@ def slice_hot_groups(
     """Add the column ``name``: a slice number from 0 that never falls along ``order``.
 
     It is null in groups small enough for one task, and ``last_slice`` is 0 if all are. Rows equal
-    in keys and order share a slice, so remove or count copies first. Runs one sampling job.
+    in keys and order share a slice and count as one, so merge them before a shuffle by slice.
+    Runs one sampling job.
     """
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(*order)
-    draw = F.xxhash64(*keys, *order)
-    cuts = (
-        rows.where(F.pmod(draw, F.lit(rows_per_slice(rows.sparkSession))) == 0)
-        .select(draw.alias("draw"), group.alias("_group"), position.alias("cut"))
-        .orderBy("draw")
-        .limit(MAX_CUTS)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
-    )
+    cuts = _draw_cuts(rows, keys, order)
     drawn = cuts.toArrow()
     if not drawn.num_rows:
         return Sliced(rows.withColumn(name, F.lit(None).cast("int")), 0)
 
     last_slice = pc.max(pc.list_value_length(drawn["_cuts"])).as_py()
     pinned = F.broadcast(rows.sparkSession.createDataFrame(drawn, cuts.schema))
-    searched = rows.join(pinned, group.eqNullSafe(F.col("_group")), "left").withColumns(
-        {"_position": position, "_passed": F.when(F.col("_cuts").isNotNull(), 0)}
+    searched = (
+        rows.withColumn("_group", computed_once(_group_of(keys)))
+        .join(pinned, "_group", "left")
+        .withColumn("_position", F.struct(*order))
+        .withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
     )
     # A binary search for the number of cuts at or before the row, one projection per step.
     passed = F.col("_passed")
@@ -66,3 +64,27 @@ def slice_hot_groups(
         reached = F.get("_cuts", further - 1) <= F.col("_position")
         searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
     return Sliced(searched.select(*rows.columns, computed_once(passed).alias(name)), last_slice)
+
+
+def _group_of(keys: Sequence[str]) -> Column:
+    """Two groups with the same hash merely share their cuts."""
+    return F.xxhash64(*keys) if keys else F.lit(0)
+
+
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per ``_group`` of at least two slices, the sorted positions at which it is cut."""
+    draw = F.xxhash64(*keys, *order)
+    one_in = max(1, rows_per_slice(rows.sparkSession) // _SAMPLES_PER_CUT)
+    sampled = F.sort_array(F.collect_list("position"))
+    cuts = F.filter(sampled, lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0)
+    return (
+        rows.where(F.pmod(draw, F.lit(one_in)) == 0)
+        .select(draw, _group_of(keys), F.struct(*order))
+        .toDF("draw", "_group", "position")
+        .distinct()
+        .orderBy("draw")
+        .limit(MAX_CUTS * _SAMPLES_PER_CUT)
+        .groupBy("_group")
+        .agg(cuts.alias("_cuts"))
+        .where(F.size("_cuts") > 1)
+    )

@@ -20,7 +20,7 @@ def orders_table(spark: SparkSession, location: str) -> StoredTable:
 
 def superseding(orders: StoredTable, versions: DataFrame) -> DataFrame:
     """The newest of ``versions`` that are newer than the stored row, with that row as ``old``."""
-    stored = orders.lookup(versions).select("order_id", F.struct("*").alias("old"))
+    stored = orders.candidates(versions).select("order_id", F.struct("*").alias("old"))
     is_newer = F.struct(*RECENCY) > F.struct(*(f"old.{name}" for name in RECENCY))
     return (
         newest_versions(versions)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.defaults import CHECKOUT_VIEW, REPORT_DAY
 from tallylake.functions.columns import or_zero, sum_where
-from tallylake.operators.joins import key_filter
+from tallylake.operators.joins import KeyFilter
 from tallylake.orders.extracts import read_versions
 from tallylake.orders.versions import as_versions, is_paid, newest_versions, snapshot_and_changes
 from tallylake.session import cut_lineage
@@ -61,7 +61,8 @@ def revenue_of_users(users: DataFrame, orders: DataFrame) -> DataFrame:
     """
     users = cut_lineage(users)
     return (
-        key_filter(users, ["user_id"])(orders)
+        KeyFilter(users, ["user_id"])
+        .matches(orders)
         .agg(F.count("*").alias("paid_orders"), *_sums("amount"))
         .select(users.agg(F.count("*")).scalar().alias("viewers"), "paid_orders", "amount")
     )

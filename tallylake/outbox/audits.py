@@ -18,6 +18,7 @@ from tallylake.operators.percentiles import rank_percentiles
 from tallylake.orders.versions import as_versions, snapshot_and_changes
 from tallylake.outbox.progress import ENQUEUED, is_delivery
 from tallylake.outbox.upkeep import STALE_AFTER, is_stale
+from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
 
 OUTBOX_KEPT_SINCE = NOW - timedelta(days=5)
@@ -79,10 +80,12 @@ def total_deliveries(audit: DataFrame) -> DataFrame:
 def delivery_lags(outbox: DataFrame, log: DataFrame) -> DataFrame:
     """Per business day and type, the microseconds from commit to first delivery."""
     first = log.where(is_delivery()).groupBy("outbox_id").agg(F.min("logged_at").alias("first_at"))
-    lags = outbox.join(first, "outbox_id", "left").select(
-        business_day("created_at").alias("business_day"),
-        "event_type",
-        micros_between("created_at", "first_at").alias("lag"),
+    lags = cut_lineage(
+        outbox.join(first, "outbox_id", "left").select(
+            business_day("created_at").alias("business_day"),
+            "event_type",
+            micros_between("created_at", "first_at").alias("lag"),
+        )
     )
     group = ["business_day", "event_type"]
     percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99, "worst_us": 100}

@@ -12,6 +12,7 @@ from tallylake.functions.json_fields import as_integer_text, as_string, field, w
 from tallylake.functions.text import uri_component
 from tallylake.operators.running import least, running
 from tallylake.outbox.progress import is_enqueue
+from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
 
 
@@ -87,7 +88,7 @@ def find_repeats(outbox: DataFrame, policy: Policy = POLICY) -> DataFrame:
             for name, identity in keyed.items()
         )
     )
-    keys = (
+    keys = cut_lineage(
         with_fields(outbox.where(event_type.isin(list(keyed))), "payload")
         .withColumn("key", key)
         .withColumn("dedup_key", F.when(F.length("key") <= MAX_KEY_LENGTH, F.col("key")))

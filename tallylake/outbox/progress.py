@@ -55,7 +55,7 @@ def delivery_progress(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataF
     decisive = top_per_key(records, same_kind, ["record_seq"], max_attempts)
     tried = F.filter("records", lambda record: record["step"] == "attempt")
     settles = F.transform(
-        tried, lambda each, index: was_accepted(each) | was_refused(each) | (index + 1 == max_attempts)
+        tried, lambda one, index: was_accepted(one) | was_refused(one) | (index + 1 == max_attempts)
     )
     return (
         decisive.groupBy("outbox_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.defaults import NOW
 from tallylake.functions.clock import moment, whole_spans_between
 from tallylake.functions.columns import first_that_applies
+from tallylake.operators.joins import KeyFilter
 from tallylake.operators.turns import assign_turns
 from tallylake.outbox.progress import (
     COMPLETED,
@@ -110,9 +111,10 @@ def status_changes(outbox: DataFrame, log: DataFrame) -> DataFrame:
         }
     )
     changed_at = F.coalesce(settled_by["logged_at"], "enqueued_at")
+    unfinished = outbox.where(~F.col("status").isin(COMPLETED, FAILED))
+    records = KeyFilter(unfinished, ["outbox_id"]).candidates(log)
     return (
-        outbox.where(~F.col("status").isin(COMPLETED, FAILED))
-        .join(delivery_progress(log), "outbox_id")
+        unfinished.join(delivery_progress(records), "outbox_id")
         .withColumns({"status": status, "updated_at": changed_at})
         .dropna(subset="status")
         .select(outbox.columns)

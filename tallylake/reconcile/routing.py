@@ -5,8 +5,10 @@ their own, so nothing that happens to the tool can hold up or undo a write to th
 """
 
 import logging
+import operator
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +18,7 @@ from tallylake.defaults import FUNNEL
 from tallylake.functions.clock import ISO_UTC_FORMAT, business_day
 from tallylake.functions.columns import or_zero
 from tallylake.operators.picks import first_per_key
-from tallylake.session import cached, work_folder
+from tallylake.session import side_by_side, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.files import JSON_LINES, read_files
@@ -89,11 +91,14 @@ def route_events(
 ) -> Routes:
     """Run both routes. Failed sends are counted in ``sends_table`` and left for ``resend``."""
     events = stream_files(spark, source, schemas.LAKE_EVENTS, pace).drop("dt")
-    to_lake = _route_to_lake(events, lake, f"{state}/lake", pace)
     sends = funnel_events(events, funnel).select(
         "event_id", "name", "received_at", tool_is_down(F.col("received_at")).alias("failed")
     )
-    return Routes(to_lake, _route_to_tool(sends, tool, state, pace))
+    routes = (
+        partial(_route_to_lake, events, lake, f"{state}/lake", pace),
+        partial(_route_to_tool, sends, tool, state, pace),
+    )
+    return Routes(*side_by_side(spark, operator.call, routes))
 
 
 def route_report(spark: SparkSession, lake: str, tool: str, state: str) -> DataFrame:
@@ -167,7 +172,6 @@ def funnel_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def _route_to_lake(events: DataFrame, lake: str, state: str, pace: Pace) -> Run:
     writer = (
         events.withColumn("business_day", business_day("received_at"))
-        .hint("rebalance", "business_day")
         .observe(COUNTS, F.count("*").alias("to_lake"))
         .writeStream.format(JSON_LINES)
         .partitionBy("business_day")
@@ -183,17 +187,16 @@ def _route_to_tool(stream: DataFrame, tool: str, state: str, pace: Pace) -> Run:
     def step(sends: DataFrame, batch: Batch) -> Counts:
         if record.has_applied(batch):
             return {}
-        with cached(sends):
-            failed, stored = F.col("failed"), 0
-            try:
-                stored = send(tool_store(spark, tool), sends.where(~failed), batch)
-            except Exception:
-                log.exception("the tool did not take batch %d", batch.number)
-                failed = F.lit(True)
-            per_day = sends.groupBy(business_day("received_at").alias("business_day")).agg(
-                F.count_if(~failed).alias("to_tool"), F.count_if(failed).alias("tool_failed")
-            )
-            record.append(per_day.withColumn("batch_no", F.lit(batch.number)), batch)
+        failed, stored = F.col("failed"), 0
+        try:
+            stored = send(tool_store(spark, tool), sends.where(~failed), batch)
+        except Exception:
+            log.exception("the tool did not take batch %d", batch.number)
+            failed = F.lit(True)
+        per_day = sends.groupBy(business_day("received_at").alias("business_day")).agg(
+            F.count_if(~failed).alias("to_tool"), F.count_if(failed).alias("tool_failed")
+        )
+        record.append(per_day.withColumn("batch_no", F.lit(batch.number)), batch)
         return {"tool_stored": stored}
 
     return run_batches(stream, step, f"{state}/tool", pace)

@@ -20,6 +20,7 @@ REQUIRED_SETTINGS = {
 # Results do not depend on these.
 TUNING = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Lets streams, each of which gets a session of its own, share generated code.
@@ -84,7 +85,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block, unless the caller already does."""
+    """Keep ``rows`` cached for the length of a ``with`` block, unless the caller already does.
+
+    This pays after a shuffle or a JSON parse. A plain Parquet scan is cheaper to repeat.
+    """
     if rows.is_cached:
         yield rows
         return

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tallylake.functions.clock import ISO_UTC_FORMAT
 from tallylake.session import configure
@@ -14,9 +15,8 @@ PARQUET = "parquet"
 JSON_LINES = "json"
 TEXT = "text"
 
-# Times in JSON lines are ISO 8601 UTC text. Producers may leave out the fraction or shorten it.
+# Times in JSON lines are ISO 8601 UTC text.
 _WRITE_OPTIONS = {JSON_LINES: {"timestampNTZFormat": ISO_UTC_FORMAT}}
-_READ_OPTIONS = {JSON_LINES: {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'"}}
 
 
 def read_files(
@@ -27,8 +27,15 @@ def read_files(
     **options: str,
 ) -> DataFrame:
     """Read under ``schema``, matching columns by name; one that a file lacks is null."""
-    options = {**_READ_OPTIONS.get(file_format, {}), **options}
-    return configure(spark).read.load(locations, file_format, schema, **options)
+    reader = configure(spark).read.format(file_format).options(**options)
+    if file_format != JSON_LINES:
+        return reader.load(locations, schema=schema)
+    # Read as instants, times need no pattern: that is faster, and takes any fraction or offset.
+    declared = StructType.fromDDL(schema)
+    times = [field.name for field in declared if field.dataType == TimestampNTZType()]
+    zoned = [StructField(f.name, TimestampType()) if f.name in times else f for f in declared]
+    rows = reader.load(locations, schema=StructType(zoned))
+    return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
 
 
 def write_files(
@@ -40,10 +47,11 @@ def write_files(
 ) -> int:
     """Write ``rows`` to a new ``location``, and return their number.
 
-    Each column of ``folders`` makes a level of folders. Rows are then rebalanced first, so that a
-    small folder gets one file and a huge one gets many writers.
+    Each column of ``folders`` makes a level of folders. Parquet, which is kept and queried, is then
+    rebalanced first, so that a small folder gets one file and a huge one gets many writers. Text is
+    raw data on its way there, and is written without a shuffle by the tasks that hold it.
     """
-    if folders:
+    if folders and file_format == PARQUET:
         rows = rows.hint("rebalance", *folders)
     written = Observation()
     options = {**_WRITE_OPTIONS.get(file_format, {}), **options}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.operators.joins import join_on_keys, key_filter
+from tallylake.operators.joins import KeyFilter, join_on_keys
 from tallylake.operators.picks import last_per_key
 from tallylake.session import cached
 from tallylake.sources.commits import Batch, CommitLog, Folders
@@ -59,7 +59,15 @@ class StoredTable:
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return self.read() if self._log.is_empty else self._current(key_filter(rows, self.key))
+        if self._log.is_empty:
+            return self.read()
+        return self._current(KeyFilter(rows, self.key).matches)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """A cheaper ``lookup`` that may return other rows too, to be joined with ``rows``."""
+        if self._log.is_empty:
+            return self.read()
+        return self._current(KeyFilter(rows, self.key).candidates)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
@@ -86,7 +94,8 @@ class StoredTable:
         if self.has_applied(batch) or self._log.is_empty:
             return self.append(rows, batch)
         with cached(rows):
-            return self.append(join_on_keys(rows, self.lookup(rows), self.key, "left_anti"), batch)
+            missing = join_on_keys(rows, self.candidates(rows), self.key, "left_anti")
+            return self.append(missing, batch)
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, delete_where: Column | None = None

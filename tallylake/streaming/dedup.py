@@ -6,13 +6,13 @@ the first arrival instead, and its result depends on where batches are cut.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import moment
+from tallylake.functions.clock import moment, whole_spans_between
 from tallylake.functions.columns import or_false
-from tallylake.operators.running import previous, running
-from tallylake.session import cached, work_folder
+from tallylake.operators.picks import first_per_key
+from tallylake.session import work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
@@ -24,6 +24,7 @@ MEMORY = timedelta(hours=24)
 # Expired ids change no result, so the memory is rewritten only once they are this far overdue.
 _EXPIRY_SLACK = timedelta(hours=1)
 
+_FIRST_PERIOD = datetime(1970, 1, 1)
 _ARRIVAL = "event_id string, received_at timestamp_ntz"
 
 
@@ -37,12 +38,24 @@ def memory_table(spark: SparkSession, state: str) -> StoredTable:
 
 
 def drop_repeats(arrivals: DataFrame, remembered: DataFrame, memory: timedelta) -> DataFrame:
-    """Those of the distinct ``arrivals`` whose id had been silent for longer than ``memory``."""
+    """One copy of each of the ``arrivals`` whose id had been silent for longer than ``memory``.
+
+    Within a period as long as the memory, only an id's first arrival can pass, and only its last
+    matters to the next period. So even the busiest id is down to one row per period when it is
+    shuffled.
+    """
+    period = whole_spans_between(moment(_FIRST_PERIOD), "received_at", memory)
     timeline = arrivals.withColumn("is_new", F.lit(True)).unionByName(remembered, True)
-    is_repeat = or_false(F.col("before") >= F.col("received_at") - F.lit(memory))
+    openings = first_per_key(
+        timeline.withColumn("period", period),
+        ["event_id", "period"],
+        ["received_at", "is_new"],
+        last_arrival=F.max("received_at"),
+    )
+    before = F.lag("last_arrival").over(Window.partitionBy("event_id").orderBy("period"))
     return (
-        running(timeline, ["event_id"], ["received_at", "is_new"], before=previous("received_at"))
-        .where(F.col("is_new") & ~is_repeat)
+        openings.withColumn("is_repeat", or_false(before >= F.col("received_at") - F.lit(memory)))
+        .where(F.col("is_new") & ~F.col("is_repeat"))
         .select(arrivals.columns)
     )
 
@@ -59,15 +72,14 @@ def deduplicate(
     passed, seen = passed_table(spark, output), memory_table(spark, state)
     received_at = F.col("received_at")
 
-    def step(events: DataFrame, batch: Batch) -> Counts:
-        with cached(events.distinct()) as arrivals:
-            (newest,) = arrivals.agg(F.max(received_at)).first()
-            if newest is None:
-                return {"passed": 0}
-            count = passed.append(drop_repeats(arrivals, seen.lookup(arrivals), memory), batch)
-            recent = received_at >= moment(newest - memory)
-            renewed = arrivals.where(recent).groupBy("event_id")
-            seen.upsert(renewed.agg(F.max(received_at).alias("received_at")), batch)
+    def step(arrivals: DataFrame, batch: Batch) -> Counts:
+        (newest,) = arrivals.agg(F.max(received_at)).first()
+        if newest is None:
+            return {"passed": 0}
+        count = passed.append(drop_repeats(arrivals, seen.candidates(arrivals), memory), batch)
+        recent = received_at >= moment(newest - memory)
+        renewed = arrivals.where(recent).groupBy("event_id")
+        seen.upsert(renewed.agg(F.max(received_at).alias("received_at")), batch)
         if not seen.read().where(received_at < moment(newest - memory - _EXPIRY_SLACK)).isEmpty():
             seen.compact(retain_where=recent)
         return {"passed": count}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.orders.extracts import read_versions
 from tallylake.orders.merge import orders_table, superseding
-from tallylake.orders.versions import PAID, as_versions
+from tallylake.orders.versions import PAID, as_versions, is_paid
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
@@ -36,17 +36,14 @@ def track_revenue(
         with cached(superseding(orders, versions)) as moved:
             both = F.array(_contribution(F.struct("*"), 1), _contribution(F.col("old"), -1))
             differences = moved.select(F.inline(F.array_compact(both)))
-            totals = (
-                differences.unionByName(revenue.lookup(differences))
-                .groupBy("user_id")
-                .agg(F.sum("paid_orders").alias("paid_orders"), F.sum("amount").alias("amount"))
-            )
+            totals = _per_user(differences.unionByName(revenue.lookup(differences)))
             users = revenue.upsert(totals, batch, delete_where=F.col("paid_orders") == 0)
             return {"users": users, "orders": orders.upsert(moved, batch)}
 
-    start = Batch("snapshot", 0)
-    if not orders.has_applied(start):
-        step(read_versions(spark, [snapshot]), start)
+    if orders.is_new:
+        dumped = read_versions(spark, [snapshot])
+        revenue.replace(_per_user(dumped.where(is_paid()).withColumn("paid_orders", F.lit(1))))
+        orders.replace(dumped)
     stream = as_versions(stream_files(spark, changes, schemas.ORDER_CHANGES, pace))
     return run_batches(stream, step, state, pace)
 
@@ -59,6 +56,12 @@ def stream_live_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_table(spark, f"{folder}/revenue").read()
 
 
+def _per_user(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("user_id").agg(
+        F.sum("paid_orders").alias("paid_orders"), F.sum("amount").alias("amount")
+    )
+
+
 def _contribution(version: Column, sign: int) -> Column:
     share = F.struct(
         version["user_id"].alias("user_id"),

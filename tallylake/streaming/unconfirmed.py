@@ -7,13 +7,13 @@ two streams would pair every send of a much-repeated id with every one of its co
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.defaults import FUNNEL
-from tallylake.functions.columns import or_false
+from tallylake.functions.clock import moment
 from tallylake.operators.asof import asof_join
 from tallylake.reconcile.routing import funnel_events
 from tallylake.session import cached, work_folder
@@ -40,8 +40,8 @@ def waiting_table(spark: SparkSession, state: str) -> StoredTable:
 
 def without_confirmation(rows: DataFrame, deadline: timedelta) -> DataFrame:
     """The sends among ``rows`` that no confirmation among them follows within ``deadline``."""
-    sends = rows.dropna(subset="received_at").drop("logged_at")
-    confirmations = rows.select("event_id", "logged_at")
+    sends = rows.dropna(subset="received_at").drop("logged_at").distinct()
+    confirmations = rows.select("event_id", "logged_at").distinct()
     matched = asof_join(
         sends, confirmations, ["event_id"], "received_at", "logged_at", deadline, forward=True
     )
@@ -62,15 +62,13 @@ def watch_confirmations(
     alerts, waiting = alerts_table(spark, output), waiting_table(spark, state)
 
     def step(arrived: DataFrame, batch: Batch) -> Counts:
-        with (
-            cached(arrived.unionByName(waiting.read()).distinct()) as rows,
-            cached(without_confirmation(rows, deadline)) as unconfirmed,
-        ):
-            lake_clock = rows.agg(F.max("received_at")).scalar()
-            tool_clock = rows.agg(F.max("logged_at")).scalar()
-            overdue = or_false(F.col("received_at") + F.lit(deadline) < tool_clock)
+        rows = arrived.unionByName(waiting.read())
+        clocks = rows.agg(F.max("received_at"), F.max("logged_at")).first()
+        lake_clock, tool_clock = (moment(clock or datetime.min) for clock in clocks)
+        overdue = F.col("received_at") + F.lit(deadline) < tool_clock
+        useful = rows.where(F.col("logged_at") >= lake_clock).distinct()
+        with cached(without_confirmation(rows, deadline)) as unconfirmed:
             count = _alert(alerts, unconfirmed.where(overdue), batch)
-            useful = rows.where(F.col("logged_at") >= F.coalesce(lake_clock, "logged_at"))
             waiting.replace(useful.unionByName(unconfirmed.where(~overdue), True), batch)
         return {"alerts": count}
 

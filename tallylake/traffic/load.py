@@ -10,6 +10,7 @@ from tallylake.functions.columns import if_finite, or_zero
 from tallylake.operators.joins import join_on_keys
 from tallylake.operators.peaks import sliding_peak
 from tallylake.operators.percentiles import rank_percentiles
+from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
 
 BURST_WINDOW = timedelta(milliseconds=10)
@@ -78,14 +79,15 @@ def retry_outcomes(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFram
         *(count.alias(name) for name, count in load.items()), (waited + served).alias("success_ms")
     )
     report = rank_percentiles(
-        calls,
+        cut_lineage(calls.drop("call_id")),
         ["label"],
         "success_ms",
         {"p50_ms": 50, "p99_ms": 99},
         gave_up=F.count_if(F.col("success_ms").isNull()),
         **{name: F.sum(name) for name in load},
     )
-    bursts = sliding_peak(requests.where(F.col("attempt_no") > 1), ["label"], "arrived_at", window)
+    retries = distinct_requests(log.where(F.col("attempt_no") > 1), "label", "arrived_at")
+    bursts = sliding_peak(retries, ["label"], "arrived_at", window)
     return join_on_keys(report, bursts, ["label"], "left").select(
         "label",
         *load,

@@ -15,7 +15,7 @@ from tallylake.operators import running
 from tallylake.operators.asof import asof_join
 from tallylake.operators.batching import cut_batches
 from tallylake.operators.inversions import count_inversions, inversions_per_list
-from tallylake.operators.joins import key_filter
+from tallylake.operators.joins import KeyFilter
 from tallylake.operators.peaks import sliding_peak
 from tallylake.operators.percentiles import rank_percentiles
 from tallylake.operators.quotas import grant_quota
@@ -188,6 +188,8 @@ def test_a_quota_continues_from_what_was_used(spark):
 def test_a_key_list_is_broadcast_only_while_it_is_short(spark, limit, is_broadcast):
     wanted = literal_table(spark, [(3,), (3,), (None,), (70,)], "id bigint")
     rows = literal_table(spark, [(None,), (1,), (3,), (5,)], "id bigint")
-    kept = key_filter(wanted, ["id"], max_broadcast_bytes=limit)(rows)
+    narrow = KeyFilter(wanted, ["id"], max_broadcast_bytes=limit)
+    kept = narrow.matches(rows)
     assert rows_of(kept) == [(None,), (3,)]
+    assert rows_of(narrow.candidates(rows)) == rows_of(kept) + ([] if is_broadcast else [(5,)])
     assert ("broadcast" in kept._jdf.queryExecution().analyzed().toString()) == is_broadcast
