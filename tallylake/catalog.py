@@ -4,10 +4,12 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 import tallylake
+import tallylake.jobs
 from tallylake.ingest import collector, gateway, server, warehouse
 from tallylake.lake import compaction, drift, refine, summary
 from tallylake.orders import csv_load, extracts, merge, revenue
@@ -15,11 +17,13 @@ from tallylake.outbox import relay
 from tallylake.reconcile import routing
 from tallylake.streaming import counts, dead_letters, dedup, live_revenue, minute_quota, unconfirmed
 
+# The jobs outside ``tallylake.jobs``.
 _JOBS = (
     collector.run_collector,
     gateway.run_gateway,
     server.run_server_route,
     warehouse.load_archive,
+    warehouse.load_collected,
     warehouse.reload_archive,
     warehouse.collect_and_report,
     refine.refine,
@@ -47,23 +51,28 @@ _JOBS = (
 
 def jobs() -> dict[str, Callable]:
     """The functions that take the locations of their input, output and state."""
-    return {job.__name__: job for job in _JOBS}
+    return {job.__name__: job for job in _JOBS} | _public_functions(tallylake.jobs)
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions that need only ``(spark, data_dir)`` and return a DataFrame."""
-    found = {}
-    for module in pkgutil.walk_packages(tallylake.__path__, "tallylake."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        found |= {name: member for name, member in members if _is_query(member)}
-    return found
+    functions = (
+        function
+        for module in pkgutil.walk_packages(tallylake.__path__, "tallylake.")
+        for function in _public_functions(importlib.import_module(module.name)).values()
+    )
+    return {function.__name__: function for function in functions if _is_query(function)}
+
+
+def _public_functions(module: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]
-    return (
-        not function.__name__.startswith("_")
-        and required == ["spark", "data_dir"]
-        and signature.return_annotation is DataFrame
-    )
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -6,15 +6,16 @@ import logging
 import re
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake import catalog
+from tallylake.functions.clock import in_utc
 from tallylake.session import build_session
 from tallylake.sources.files import write_files
-from tallylake.streaming.runner import Pace
+from tallylake.sources.streams import LIVE, Pace
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -28,19 +29,36 @@ def duration(text: str) -> timedelta:
 
 
 def pace(text: str) -> Pace:
-    """Fields of a ``Pace``, such as ``every=10 seconds,max_files=100``."""
-    fields = dict(field.split("=") for field in text.split(","))
+    """``live``, or fields of a ``Pace``, such as ``every=1 minute,max_files=100``."""
+    if text == "live":
+        return LIVE
+    fields = _pairs(text)
     return Pace(fields.pop("every", None), **{name: int(value) for name, value in fields.items()})
 
 
+def numbers(text: str) -> dict[int, int]:
+    """Pairs of whole numbers, such as ``1=10000,2=30000``."""
+    return {int(key): int(value) for key, value in _pairs(text).items()}
+
+
+def utc_time(text: str) -> datetime:
+    """An ISO 8601 time, which is UTC unless it names another offset."""
+    return in_utc(datetime.fromisoformat(text))
+
+
+def _pairs(text: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in text.split(","))
+
+
 _PARSERS = {
     str: str,
     int: int,
     float: float,
     date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
+    datetime: utc_time,
     timedelta: duration,
     Pace: pace,
+    Mapping[int, int]: numbers,
 }
 
 
@@ -72,6 +90,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"{write_files(result, save_to)} rows written to {save_to}")
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif result is not None:
         print(result)
 

@@ -17,11 +17,14 @@ ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 _ISO_WITH_ZONE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
+def in_utc(value: datetime) -> datetime:
+    """``value`` as a UTC time without a zone. One that has no zone is taken to be UTC already."""
+    return (value - (value.utcoffset() or timedelta())).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A UTC time as a literal, whatever the zone of the machine that builds the query."""
-    if value.tzinfo is not None:
-        value = (value - value.utcoffset()).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(in_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def business_day(at: ColumnOrName, offset_hours: float = BUSINESS_OFFSET_HOURS) -> Column:

@@ -15,8 +15,9 @@ from tallylake.functions.json_fields import as_string, field, is_filled_string,
 from tallylake.ingest import landing
 from tallylake.operators.batching import cut_batches
 from tallylake.session import work_folder
+from tallylake.sources.streams import CATCH_UP, Pace
 from tallylake.sources.tables import read_table, table_path
-from tallylake.streaming.runner import CATCH_UP, Pace, Run
+from tallylake.streaming.runner import Run
 
 ROUTE = "collector"
 MAX_BATCH_AGE = timedelta(seconds=10)

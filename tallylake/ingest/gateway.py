@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import iso_text, parse_iso
-from tallylake.functions.columns import first_that_applies, or_false
+from tallylake.functions.columns import computed_once, first_that_applies, or_false
 from tallylake.functions.json_fields import as_string, field, is_filled_string, is_number
 from tallylake.functions.text import longer_than
 from tallylake.ingest import landing
@@ -19,8 +19,9 @@ from tallylake.session import cached, work_folder
 from tallylake.sources.commits import Batch
 from tallylake.sources.files import TEXT, add_files_once
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 ROUTE = "gateway"
 
@@ -43,18 +44,24 @@ def sender_refusal(allowed_origins: Sequence[str]) -> Column:
     )
 
 
-def entry_flaw() -> Column:
+def field_flaw() -> Column:
     event_type = field("eventType")
     type_too_long = longer_than(as_string(event_type), MAX_EVENT_TYPE_LENGTH)
-    occurred_at = parse_iso(as_string(field("occurredAt")))
     return first_that_applies(
         {
             "insert_id": ~or_false(as_string(field("insertId")).rlike(UUID_V4)),
             "event_type": ~is_filled_string(event_type) | type_too_long,
             "source_app": ~is_filled_string(field("sourceApp")),
             "schema_version": ~is_number(field("schemaVersion")),
-            "bad_time": occurred_at.isNull(),
-            "future": occurred_at > F.col("received_at") + F.lit(MAX_CLOCK_LEAD),
+        }
+    )
+
+
+def time_or_size_flaw() -> Column:
+    return first_that_applies(
+        {
+            "bad_time": F.col("occurred_at").isNull(),
+            "future": F.col("occurred_at") > F.col("received_at") + F.lit(MAX_CLOCK_LEAD),
             "too_large": longer_than("text", MAX_ENTRY_LENGTH),
         }
     )
@@ -62,12 +69,13 @@ def entry_flaw() -> Column:
 
 def screen(requests: DataFrame, allowed_origins: Sequence[str] = ALLOWED_ORIGINS) -> DataFrame:
     """The requests' entries with the checks that need no memory: ``refusal`` and ``flaw``."""
-    checks = {"refusal": sender_refusal(allowed_origins), "flaw": entry_flaw()}
+    judged = requests.withColumn("refusal", sender_refusal(allowed_origins))
     return (
-        landing.entries_of(requests)
-        .withColumns(checks)
-        .withColumn("demand", F.coalesce(*checks).isNull().cast("bigint"))
-        .drop("route", "user_agent", "origin")
+        landing.entries_of(judged.drop("route", "user_agent", "origin"))
+        .withColumn("occurred_at", computed_once(parse_iso(as_string(field("occurredAt")))))
+        .withColumn("flaw", F.coalesce(field_flaw(), time_or_size_flaw()))
+        .withColumn("demand", F.coalesce("refusal", "flaw").isNull().cast("bigint"))
+        .drop("occurred_at")
     )
 
 

@@ -7,8 +7,9 @@ from tallylake.functions.clock import business_day, parse_iso
 from tallylake.functions.json_fields import as_string, field, is_present
 from tallylake.ingest import landing
 from tallylake.session import work_folder
+from tallylake.sources.streams import CATCH_UP, Pace
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Pace, Run
+from tallylake.streaming.runner import Run
 
 ROUTE = "server"
 _NO_LIMIT = 0

@@ -26,8 +26,9 @@ from tallylake.session import cached, cut_lineage, work_folder
 from tallylake.sources.commits import Batch
 from tallylake.sources.lines import read_lines, stream_lines
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 EVENTS = """
     event_id string, name string, occurred_at string, received_at string, schema_version int,
@@ -69,13 +70,26 @@ def insert_events(events: StoredTable, rows: DataFrame, batch: Batch | None = No
 
 
 def load_archive(spark: SparkSession, source: str, warehouse: str, pace: Pace = CATCH_UP) -> Run:
-    """Load the archive's files that have appeared since the last run.
+    """Load the archive's ``.jsonl`` files that have appeared since the last run.
 
     Each batch reports the events ``inserted`` and the lines ``quarantined``.
     """
     return _load(warehouse_rows(stream_lines(spark, source, archive.SUFFIX, pace)), warehouse, pace)
 
 
+def load_collected(spark: SparkSession, landed: str, warehouse: str, pace: Pace = CATCH_UP) -> Run:
+    """``load_archive`` for the events that ``run_collector`` has accepted into ``landed``."""
+    accepted = F.col("file_path").contains(f"/status={landing.ACCEPTED}/")
+    # File names are random, so the order of arrival is taken from what the collector stamped.
+    arrival = [
+        as_string(field("receivedAt")),
+        as_integer(field("requestId")),
+        as_integer(field("entryNo")),
+    ]
+    lines = stream_lines(spark, landed, suffix="", pace=pace, numbered=False).where(accepted)
+    return _load(warehouse_rows(lines, arrival), warehouse, pace)
+
+
 def reload_archive(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     """Run the whole archive through the loader again, and tell what each file added."""
     events = events_table(spark, warehouse)
@@ -112,15 +126,7 @@ def collect_and_report(spark: SparkSession, requests: str, root: str) -> DataFra
     """Collect new requests, archive and load them under ``root``, and report per schema version."""
     landed, warehouse = f"{root}/archive", f"{root}/warehouse"
     run_collector(spark, requests, landed, f"{root}/collector-state")
-    accepted = F.col("file_path").contains(f"/status={landing.ACCEPTED}/")
-    # File names are random, so the order of arrival is taken from what the collector stamped.
-    arrival = [
-        as_string(field("receivedAt")),
-        as_integer(field("requestId")),
-        as_integer(field("entryNo")),
-    ]
-    lines = stream_lines(spark, landed, suffix="", numbered=False).where(accepted)
-    _load(warehouse_rows(lines, arrival), warehouse, CATCH_UP)
+    load_collected(spark, landed, warehouse)
     return version_report(events_table(spark, warehouse).read())
 
 

@@ -1,19 +1,23 @@
 """Logistic regression in one pass over the data.
 
-Features are rounded onto a bounded grid, and Spark counts rows and positives per grid cell. Those
-counts are all that the fit needs, so it never reads the data again, and since they are whole
+Features are rounded onto a bounded grid, and Spark counts the rows per grid cell and label. MLlib
+is fitted to those counts, so its iterations never read the data again, and since they are whole
 numbers it gives the same model however the data is partitioned. Scoring is a column expression.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INTERCEPT_PENALTY = 0.01
-_MAX_STEPS = 100
+from tallylake.session import cut_lineage, side_by_side
+
+# The ridge penalty against the summed loss. It holds back rare levels and fades as data grows.
+_PENALTY = 2.0
 
 
 class Measure(NamedTuple):
@@ -23,7 +27,6 @@ class Measure(NamedTuple):
     low: float
     high: float
     step: float
-    penalty: float = 1.0
 
     @property
     def width(self) -> int:
@@ -32,8 +35,8 @@ class Measure(NamedTuple):
     def cell(self) -> Column:
         return F.round(self._clamped() / self.step).cast("int")
 
-    def encode(self, cells: np.ndarray) -> np.ndarray:
-        return cells[:, None] * self.step
+    def encode(self, cell: Column) -> Column:
+        return F.array(cell * float(self.step))
 
     def effect(self, weights: list[float]) -> Column:
         return self._clamped() * weights[0]
@@ -47,7 +50,6 @@ class Category(NamedTuple):
 
     value: Column
     levels: Sequence[str]
-    penalty: float = 2.0
 
     @property
     def width(self) -> int:
@@ -57,8 +59,8 @@ class Category(NamedTuple):
         levels = F.lit(list(self.levels)).cast("array<string>")
         return F.coalesce(F.array_position(levels, self.value), F.lit(0)).cast("int")
 
-    def encode(self, cells: np.ndarray) -> np.ndarray:
-        return np.eye(self.width)[cells]
+    def encode(self, cell: Column) -> Column:
+        return F.array_insert(F.array_repeat(F.lit(0.0), self.width - 1), cell + 1, F.lit(1.0))
 
     def effect(self, weights: list[float]) -> Column:
         return F.lit(weights)[self.cell()]
@@ -76,48 +78,38 @@ def cross_fit(
     rows: DataFrame, features: Sequence[Feature], label: str, key: str, folds: int = 5
 ) -> Column:
     """The probability of ``label``, learned for each row from the other folds of ``key``."""
-    fold = F.pmod(F.xxhash64(key), F.lit(folds)).cast("int")
+    fold = F.pmod(F.xxhash64(key), F.lit(folds))
     cells = _count_cells(rows, features, label, fold)
-    models = (_model(features, cells[cells[:, 0] != held_out]) for held_out in range(folds))
-    return F.coalesce(*(F.when(fold == number, model) for number, model in enumerate(models)))
+
+    def for_fold(held_out: int) -> Column:
+        return F.when(fold == held_out, _model(features, cells.where(F.col("fold") != held_out)))
+
+    return F.coalesce(*side_by_side(rows.sparkSession, for_fold, range(folds)))
 
 
 def _count_cells(
     rows: DataFrame, features: Sequence[Feature], label: str, fold: Column
-) -> np.ndarray:
-    """One line per occupied cell: its fold, its place on each feature, its rows and positives."""
-    places = (feature.cell().alias(f"_feature_{n}") for n, feature in enumerate(features))
-    counted = rows.groupBy(fold.alias("_fold"), *places).agg(F.count("*"), F.count_if(label))
-    return np.array(sorted(counted.collect()), np.int64).reshape(-1, len(features) + 3)
-
-
-def _model(features: Sequence[Feature], cells: np.ndarray) -> Column:
-    _, *places, rows, positives = cells.T
-    design = np.hstack([feature.encode(place) for feature, place in zip(features, places)])
-    centre = rows @ design / max(rows.sum(), 1)
-    penalties = [_INTERCEPT_PENALTY, *(f.penalty for f in features for _ in range(f.width))]
-    centred = np.hstack([np.ones((len(rows), 1)), design - centre])
-    fitted = _newton(centred, rows, positives, np.array(penalties))
-
-    log_odds = F.lit(float(fitted[0] - fitted[1:] @ centre))
-    weights = np.split(fitted[1:], np.cumsum([feature.width for feature in features]))
-    for feature, own in zip(features, weights):
-        log_odds += feature.effect(own.tolist())
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _newton(
-    design: np.ndarray, rows: np.ndarray, positives: np.ndarray, penalties: np.ndarray
-) -> np.ndarray:
-    """The weights of greatest penalised likelihood. Steps are held short so as not to overshoot."""
-    weights = np.zeros(len(penalties))
-    for _ in range(_MAX_STEPS):
-        chance = (1 + np.tanh(design @ weights / 2)) / 2
-        slope = design.T @ (positives - rows * chance) - penalties * weights
-        curvature = (design.T * (rows * chance * (1 - chance))) @ design + np.diag(penalties)
-        step = np.linalg.solve(curvature, slope)
-        reach = np.abs(design @ step).max(initial=0)
-        weights += step / max(reach / 2, 1)
-        if reach < 1e-9:
-            break
-    return weights
+) -> DataFrame:
+    """The occupied cells in a fixed order. The grid bounds their number, whatever the data."""
+    places = {f"place_{number}": feature.cell() for number, feature in enumerate(features)}
+    cell = {"fold": fold, "label": F.col(label).cast("double"), **places}
+    encoded = (feature.encode(F.col(name)) for feature, name in zip(features, places, strict=True))
+    return cut_lineage(
+        rows.groupBy(*(value.alias(name) for name, value in cell.items()))
+        .count()
+        .repartition(1)
+        .sortWithinPartitions(*cell)
+        .select("fold", "label", "count", array_to_vector(F.concat(*encoded)).alias("features"))
+    )
+
+
+def _model(features: Sequence[Feature], cells: DataFrame) -> Column:
+    (row_count,) = cells.agg(F.sum("count")).first()
+    if not row_count:
+        return F.lit(0.5)
+    model = LogisticRegression(
+        family="binomial", weightCol="count", regParam=_PENALTY / row_count, standardization=False
+    ).fit(cells)
+    weights = iter(model.coefficients.toArray().tolist())
+    effects = (feature.effect(list(islice(weights, feature.width))) for feature in features)
+    return 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))

@@ -8,16 +8,19 @@ every folder. Opening the neighbouring folders and then filtering on time gives
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.defaults import BUSINESS_OFFSET_HOURS, REPORT_DAY
 from tallylake.functions.clock import business_day, on_business_day
+from tallylake.functions.columns import or_zero
 from tallylake.lake.refine import store_by_day
 from tallylake.plans.scans import scans_of
 from tallylake.session import side_by_side, work_folder
 from tallylake.sources.tables import literal_table, read_table
 
+VIEW_COLUMNS = ("event_id", "name", "user_id", "amount", "received_at", "dt")
+
 
 def read_business_day(
     lake: DataFrame,
@@ -73,6 +76,24 @@ def count_misfiled(lake: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by_reach(lake: DataFrame) -> DataFrame:
+    """What ``read_business_day`` finds over all days, for each ``neighbours`` that finds more."""
+    neighbours = F.abs(F.datediff(business_day("received_at"), "dt")).alias("neighbours")
+    # One row per distance in days, which bounds these windows.
+    nearer = Window.orderBy("neighbours")
+    further = nearer.rowsBetween(1, Window.unboundedFollowing)
+    return (
+        lake.groupBy(neighbours)
+        .count()
+        .select(
+            "neighbours",
+            (2 * F.col("neighbours") + 1).alias("folders_read"),
+            F.sum("count").over(nearer).alias("events_found"),
+            or_zero(F.sum("count").over(further)).alias("events_missed"),
+        )
+    )
+
+
 def utc_folder_loss(events: DataFrame) -> DataFrame:
     """Per business day, what one UTC folder holds of it and what three do."""
     day = business_day("received_at")
@@ -88,10 +109,15 @@ def utc_folder_loss(events: DataFrame) -> DataFrame:
     )
 
 
-def business_day_view(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+def business_day_view(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = REPORT_DAY,
+    columns: Sequence[str] = VIEW_COLUMNS,
+    offset_hours: float = BUSINESS_OFFSET_HOURS,
+) -> DataFrame:
     """The events of one business day, read from its folder and the two beside it."""
-    columns = ["event_id", "name", "user_id", "amount", "received_at", "dt"]
-    return read_business_day(read_table(spark, data_dir, "lake_events"), day, columns)
+    return read_business_day(read_table(spark, data_dir, "lake_events"), day, columns, offset_hours)
 
 
 def day_count_forms(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -105,6 +131,11 @@ def partition_boundary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_misfiled(read_table(spark, data_dir, "lake_events"))
 
 
+def day_read_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many neighbouring folders a day read has to open before it misses no event."""
+    return coverage_by_reach(read_table(spark, data_dir, "lake_events"))
+
+
 def utc_partition_day_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events a business-day report loses if it reads one folder of a lake cut at UTC."""
     return utc_folder_loss(read_table(spark, data_dir, "lake_events"))

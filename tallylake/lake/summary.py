@@ -34,11 +34,10 @@ def rebuild_summary(summary: StoredTable, events: DataFrame) -> int:
     return summary.replace(summarise(events).withColumns(built))
 
 
-def build_summary(spark: SparkSession, lake: str, summary: str) -> StoredTable:
-    """``rebuild_summary`` from one location into another."""
-    table = summary_table(spark, summary)
-    rebuild_summary(table, read_files(spark, lake, schemas.LAKE_EVENTS))
-    return table
+def build_summary(spark: SparkSession, lake: str, summary: str) -> int:
+    """Replace the summary with that of the whole lake, and return its number of rows."""
+    events = read_files(spark, lake, schemas.LAKE_EVENTS)
+    return rebuild_summary(summary_table(spark, summary), events)
 
 
 def refresh_summary(summary: StoredTable, arrivals: DataFrame, refresh_no: int) -> int:
@@ -70,9 +69,9 @@ def look_up(summary: DataFrame, day: date, name: str) -> DataFrame:
 
 def daily_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of event counts and amounts per day and name, and return it."""
-    lake = table_path(data_dir, "lake_events")
-    summary = build_summary(spark, lake, work_folder(spark, "summary"))
-    return summary.read().select("dt", "name", "events", "amount")
+    location = work_folder(spark, "summary")
+    build_summary(spark, table_path(data_dir, "lake_events"), location)
+    return summary_table(spark, location).read().select("dt", "name", "events", "amount")
 
 
 def daily_summary_lookup(

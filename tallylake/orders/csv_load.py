@@ -14,8 +14,9 @@ from tallylake.session import work_folder
 from tallylake.sources.commits import Batch
 from tallylake.sources.lines import stream_lines
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import Pace
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import Counts, Pace, Run, run_batches
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 EXPORTED_ORDER = """
     id bigint, user_id bigint, sku string, qty int, amount bigint, status string,

@@ -19,8 +19,9 @@ from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.files import JSON_LINES, read_files, replace_files
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 EXTRACT = f"{schemas.ORDER}, deleted boolean"
 ROWS_PER_FILE = 50_000
@@ -63,7 +64,7 @@ def capture_changes(
 ) -> Run:
     """Append every record of the change log once. Each batch reports the changes ``captured``."""
     changes = changes_table(spark, output)
-    records = stream_files(spark, source, schemas.ORDER_CHANGES, pace).select(
+    records = read_stream(spark, source, schemas.ORDER_CHANGES, pace).select(
         *ORDER_COLUMNS,
         is_delete().alias("deleted"),
         "change_seq",

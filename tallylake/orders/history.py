@@ -30,11 +30,11 @@ def timeline(snapshot: DataFrame, changes: DataFrame, dumped_at: datetime) -> Da
     later = changes.where(F.col("logged_at") > moment(dumped_at)).select(
         *state, is_delete().alias("deleted"), F.col("logged_at").alias("valid_from"), "change_seq"
     )
-    return dumped.unionByName(later.distinct(), allowMissingColumns=True)
+    return dumped.unionByName(later, allowMissingColumns=True)
 
 
 def history_intervals(entries: DataFrame) -> DataFrame:
-    """The versions in a ``timeline``, each valid until the next entry. A delete only ends one."""
+    """The versions in a ``timeline`` without copies, each valid until the next or a delete."""
     return (
         running(
             entries,
@@ -58,6 +58,14 @@ def history_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, HISTORY, key=["order_id", "version_no"])
 
 
+def rebuild_history(
+    history: StoredTable, snapshot: DataFrame, changes: DataFrame, dumped_at: datetime
+) -> int:
+    """Replace the history with that of a dump and the log since; return its number of versions."""
+    records = changes.drop("created_at", "updated_at").distinct()
+    return history.replace(history_intervals(timeline(snapshot, records, dumped_at)))
+
+
 def paid_by_hour(entries: DataFrame, dumped_at: datetime, hours: int) -> DataFrame:
     """Paid orders and their amount as of the dump and of each full hour after it.
 
@@ -122,7 +130,7 @@ def order_history_intervals(
 ) -> DataFrame:
     """Write the table that tells what each order looked like at any moment, and return it."""
     history = history_table(spark, work_folder(spark, "order-history"))
-    history.replace(history_intervals(timeline(*snapshot_and_changes(spark, data_dir), dumped_at)))
+    rebuild_history(history, *snapshot_and_changes(spark, data_dir), dumped_at)
     return history.read()
 
 

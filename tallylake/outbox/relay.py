@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tallylake.operators.picks import first_per_key
 from tallylake.outbox.progress import is_delivery
 from tallylake.session import work_folder
-from tallylake.sources import schemas, store
+from tallylake.sources import schemas, store, topics
 from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 MESSAGES = "outbox_id bigint, message_key string, message_value string"
 RECEIPTS = """
@@ -49,13 +50,21 @@ def as_messages(outbox: DataFrame) -> DataFrame:
 def run_relay(
     spark: SparkSession, source: str, topic: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
-    """Publish each inserted outbox row once. Each batch reports the messages ``published``."""
-    messages = topic_table(spark, topic)
+    """Publish each inserted outbox row once. Each batch reports the messages ``published``.
+
+    ``topic`` is a stored table or a Kafka topic. Kafka gets a batch again if the relay stops while
+    sending it, and the table of what was published is then part of the state.
+    """
+    to_kafka = topics.is_topic(topic)
+    messages = topic_table(spark, f"{state}/published" if to_kafka else topic)
 
     def step(rows: DataFrame, batch: Batch) -> Counts:
-        return {"published": messages.insert_missing(as_messages(rows.distinct()), batch)}
+        published = messages.insert_missing(as_messages(rows.distinct()), batch)
+        if to_kafka:
+            topics.publish(messages.last_written().toDF("outbox_id", "key", "value"), topic)
+        return {"published": published}
 
-    inserts = stream_files(spark, source, schemas.EVENT_OUTBOX, pace)
+    inserts = read_stream(spark, source, schemas.EVENT_OUTBOX, pace)
     return run_batches(inserts.select("outbox_id", "aggregate_id"), step, state, pace)
 
 
@@ -74,7 +83,7 @@ def consume(spark: SparkSession, log: str, consumer: str, max_files: int | None
         return {"messages": messages.count()}
 
     pace = Pace(max_files=max_files)
-    stream = stream_files(spark, log, schemas.DELIVERY_LOG, pace).select(
+    stream = read_stream(spark, log, schemas.DELIVERY_LOG, pace).select(
         "outbox_id",
         "record_seq",
         F.col("logged_at").alias("delivered_at"),

@@ -23,17 +23,9 @@ from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.files import JSON_LINES, read_files
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import read_table, table_path
-from tallylake.streaming.runner import (
-    CATCH_UP,
-    COUNTS,
-    Counts,
-    Pace,
-    Run,
-    run_batches,
-    run_stream,
-    stream_files,
-)
+from tallylake.streaming.runner import COUNTS, Counts, Run, run_batches, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +82,7 @@ def route_events(
     pace: Pace = CATCH_UP,
 ) -> Routes:
     """Run both routes. Failed sends are counted in ``sends_table`` and left for ``resend``."""
-    events = stream_files(spark, source, schemas.LAKE_EVENTS, pace).drop("dt")
+    events = read_stream(spark, source, schemas.LAKE_EVENTS, pace).drop("dt")
     sends = funnel_events(events, funnel).select(
         "event_id", "name", "received_at", tool_is_down(F.col("received_at")).alias("failed")
     )
@@ -101,10 +93,16 @@ def route_events(
     return Routes(*side_by_side(spark, operator.call, routes))
 
 
+def read_routed(spark: SparkSession, lake: str, days: Sequence[date] | None = None) -> DataFrame:
+    """The events that ``route_events`` wrote to the lake, from the folders of some days or all."""
+    events = read_files(spark, lake, f"{schemas.EVENT}, business_day date", JSON_LINES)
+    return events if days is None else events.where(F.col("business_day").isin(list(days)))
+
+
 def route_report(spark: SparkSession, lake: str, tool: str, state: str) -> DataFrame:
     """Per business day: the rows in the lake, the sends by outcome, and the events in the tool."""
     one = F.lit(1).cast("bigint")
-    in_lake = read_files(spark, lake, f"{schemas.EVENT}, business_day date", JSON_LINES)
+    in_lake = read_routed(spark, lake)
     in_tool = tool_store(spark, tool).read().withColumnRenamed("event_day", "business_day")
     counts = ("to_lake", "to_tool", "tool_failed", "tool_stored")
     return (

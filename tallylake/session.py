@@ -59,6 +59,12 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**LOCAL_TUNING, **sizing, **(settings or {})})
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that begin with ``prefix``, named without it."""
+    settings = spark.conf.getAll.items()
+    return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

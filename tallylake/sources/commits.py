@@ -1,4 +1,4 @@
-"""The numbered commit files that say which folders make up a stored table."""
+"""The numbered commits that say which folders make up a stored table."""
 
 import json
 import uuid
@@ -24,13 +24,18 @@ class Batch(NamedTuple):
 
 
 class CommitLog:
-    """The latest commit at the time of opening, and the way to add the next."""
+    """The latest commit at the time of opening, and the way to add the next.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Every commit also holds the table's ``definition``. Without one, that of the latest is used.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, definition: dict | None = None):
         self._spark, self._location = spark, location
         self.version = self._find_last_version()
-        text = store.read_text(spark, self._file(self.version)) if self.version else "{}"
-        self._take(json.loads(text))
+        text = store.read_text(spark, self._path(self.version)) if self.version else "{}"
+        record = json.loads(text)
+        self.definition = definition or record.get("definition")
+        self._take(record)
 
     @property
     def is_empty(self) -> bool:
@@ -47,10 +52,15 @@ class CommitLog:
         self, written: Folders, batch: Batch | None, inserts: Folders, updates: Folders
     ) -> int:
         """Make ``inserts`` and ``updates`` the table, and return the rows just ``written``."""
-        batches = self._batches | dict([batch] if batch else [])
-        record = {"inserts": inserts, "updates": updates, "written": written, "batches": batches}
-        next_file = self._file(self.version + 1)
-        if not store.create_if_absent(self._spark, next_file, json.dumps(record)):
+        record = {
+            "definition": self.definition,
+            "inserts": inserts,
+            "updates": updates,
+            "written": written,
+            "batches": self._batches | dict([batch] if batch else []),
+        }
+        next_path = self._path(self.version + 1)
+        if not store.create_if_absent(self._spark, next_path, json.dumps(record)):
             raise ConcurrentWrite(f"another writer has changed {self._location}")
         self.version += 1
         self._take(record)
@@ -71,14 +81,14 @@ class CommitLog:
     def _next_prefix(self) -> str:
         return f"commit={self.version + 1:010d}"
 
-    def _file(self, version: int) -> str:
-        return f"{self._location}/_commits/{version:010d}.json"
+    def _path(self, version: int) -> str:
+        return f"{self._location}/_commits/{version:010d}"
 
     def _find_last_version(self) -> int:
         # Versions have no gaps, so doubling steps find the last one without listing them all.
         version, step = 0, 1
         while step:
-            if store.exists(self._spark, self._file(version + step)):
+            if store.exists(self._spark, self._path(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2

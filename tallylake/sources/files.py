@@ -28,13 +28,24 @@ def read_files(
 ) -> DataFrame:
     """Read under ``schema``, matching columns by name; one that a file lacks is null."""
     reader = configure(spark).read.format(file_format).options(**options)
-    if file_format != JSON_LINES:
-        return reader.load(locations, schema=schema)
-    # Read as instants, times need no pattern: that is faster, and takes any fraction or offset.
-    declared = StructType.fromDDL(schema)
-    times = [field.name for field in declared if field.dataType == TimestampNTZType()]
-    zoned = [StructField(f.name, TimestampType()) if f.name in times else f for f in declared]
-    rows = reader.load(locations, schema=StructType(zoned))
+    if file_format == JSON_LINES:
+        return with_utc_times(reader.load(locations, schema=zoned(schema)))
+    return reader.load(locations, schema=schema)
+
+
+def zoned(schema: str) -> StructType:
+    """``schema`` for parsing JSON. Read as instants, times may have any fraction and offset."""
+    return StructType(
+        [
+            StructField(f.name, TimestampType()) if f.dataType == TimestampNTZType() else f
+            for f in StructType.fromDDL(schema)
+        ]
+    )
+
+
+def with_utc_times(rows: DataFrame) -> DataFrame:
+    """Rows that were parsed under ``zoned``, with the types that had been declared."""
+    times = (name for name, kind in rows.dtypes if kind == "timestamp")
     return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
 
 

@@ -3,6 +3,7 @@
 No row of data is read, and the footers are opened by executors.
 """
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -58,7 +59,8 @@ def bytes_of_columns(names: ColumnOrName) -> Column:
 
 
 def _footer(uri: str) -> dict:
-    footer = pq.read_metadata(uri)
+    # Hadoop has its own name for S3's scheme.
+    footer = pq.read_metadata(re.sub("^s3a:", "s3:", uri))
     types = {
         column.name: from_arrow_type(column.type, prefer_timestamp_ntz=True).simpleString()
         for column in footer.schema.to_arrow_schema()

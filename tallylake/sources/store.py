@@ -1,13 +1,10 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
-import threading
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-# A local rename replaces its target, so threads of one application take turns.
-_CREATE_LOCK = threading.Lock()
-
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -52,30 +49,30 @@ def count_data_files(spark: SparkSession, folder: str) -> int:
     return len(system.globStatus(pattern) or ())
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    system, path = _locate(spark, location)
-    stream = system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
 def create_if_absent(spark: SparkSession, location: str, text: str) -> bool:
-    """Create a small file in one step, and tell whether this call was the one that did."""
-    folder, name = location.rsplit("/", 1)
-    system, target = _locate(spark, location)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
+    """Store a short ``text`` at ``location`` in one step; tell whether this call was the first.
+
+    The text goes into a folder that is then renamed. Renaming a file would replace a rival's on a
+    mounted file system, whereas a folder that comes second is refused or ends up inside the first.
+    """
+    parent, token = location.rsplit("/", 1)[0], uuid.uuid4().hex
+    system, file = _locate(spark, f"{parent}/.{token}/{token}")
+    with closing(system.create(file, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    with _CREATE_LOCK:
-        created = not system.exists(target) and system.rename(draft, target)
-    if not created:
-        system.delete(draft, False)
-    return created
+    system.rename(file.getParent(), _locate(spark, location)[1])
+    if exists(spark, f"{location}/{token}"):
+        return True
+    for own_draft in (f"{parent}/.{token}", f"{location}/.{token}"):
+        system.delete(_locate(spark, own_draft)[1], True)
+    return False
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The text that ``create_if_absent`` stored."""
+    (name,) = matches(spark, location, "[!.]*")
+    system, path = _locate(spark, f"{location}/{name}")
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -9,6 +9,7 @@ Nothing is rewritten in place or removed. Expire ``unused_folders()`` once no re
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from tallylake.sources.tables import literal_table
 # Beyond this many folders of inserts, or of updates, the small ones are merged.
 MAX_FOLDERS = 48
 
+_DEFINITION = ("schema", "key", "file_format", "folders")
+
 
 @dataclass
 class StoredTable:
@@ -41,7 +44,15 @@ class StoredTable:
 
     def __post_init__(self) -> None:
         self._struct = StructType.fromDDL(self.schema)
-        self._log = CommitLog(self.spark, self.location)
+        definition = {name: getattr(self, name) for name in _DEFINITION}
+        self._log = CommitLog(self.spark, self.location, definition)
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Self:
+        """An existing table, as its last writer defined it."""
+        if definition := CommitLog(spark, location).definition:
+            return cls(spark, location, **definition)
+        raise FileNotFoundError(f"there is no stored table at {location}")
 
     @property
     def is_new(self) -> bool:

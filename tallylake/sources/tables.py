@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallylake.sources import schemas
+from tallylake.sources import databases, schemas
 from tallylake.sources.files import read_files
 
 
@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def read_source(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A table that lies anywhere: in a Parquet file or folder, or in a database."""
+    read = databases.read_database if databases.is_database(location) else read_files
+    return read(spark, location, schema)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held in the plan itself, such as rules or measurements."""
     struct = StructType.fromDDL(schema)

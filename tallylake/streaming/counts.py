@@ -17,8 +17,9 @@ from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.lines import stream_lines
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_updates, stream_files
+from tallylake.streaming.runner import Counts, Run, run_updates
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def count_hourly(
     """Keep events and amounts per hour of receipt and name. Batches report the rows ``changed``."""
     table = hourly_table(spark, output)
     hours = (
-        stream_files(spark, source, schemas.LAKE_EVENTS, pace)
+        read_stream(spark, source, schemas.LAKE_EVENTS, pace)
         .groupBy(hour_start("received_at").alias("hour_start"), "name")
         .agg(F.count("*").alias("events"), F.sum("amount").alias("amount"))
     )

@@ -16,8 +16,9 @@ from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 DEAD_LETTERS = """
     outbox_id bigint, cause string, attempts int, http_status int, failed_at timestamp_ntz,
@@ -66,7 +67,7 @@ def collect_dead_letters(
             known.upsert(progress, batch)
         return {"dead_letters": count}
 
-    log = stream_files(spark, source, schemas.DELIVERY_LOG, pace).where(is_attempt())
+    log = read_stream(spark, source, schemas.DELIVERY_LOG, pace).where(is_attempt())
     return run_batches(log.select("outbox_id", *RECORD_COLUMNS), step, state, pace)
 
 

@@ -4,7 +4,7 @@ Every arrival, dropped or not, renews its id. Spark's ``dropDuplicatesWithinWate
 the first arrival instead, and its result depends on where batches are cut.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from tallylake.session import work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 MEMORY = timedelta(hours=24)
 
@@ -84,7 +85,7 @@ def deduplicate(
             seen.compact(retain_where=recent)
         return {"passed": count}
 
-    events = stream_files(spark, source, schemas.LAKE_EVENTS, pace)
+    events = read_stream(spark, source, schemas.LAKE_EVENTS, pace)
     columns = ["event_id", "received_at", "name", "user_id", "amount"]
     return run_batches(events.select(columns), step, state, pace)
 

@@ -14,8 +14,9 @@ from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 REVENUE = "user_id string, paid_orders bigint, amount bigint"
 
@@ -44,7 +45,7 @@ def track_revenue(
         dumped = read_versions(spark, [snapshot])
         revenue.replace(_per_user(dumped.where(is_paid()).withColumn("paid_orders", F.lit(1))))
         orders.replace(dumped)
-    stream = as_versions(stream_files(spark, changes, schemas.ORDER_CHANGES, pace))
+    stream = as_versions(read_stream(spark, changes, schemas.ORDER_CHANGES, pace))
     return run_batches(stream, step, state, pace)
 
 

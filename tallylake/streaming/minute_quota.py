@@ -9,8 +9,9 @@ from tallylake.operators.quotas import grant_quota
 from tallylake.session import work_folder
 from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 ENTRIES_PER_MINUTE = 5
 

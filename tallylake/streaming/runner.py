@@ -1,16 +1,15 @@
-"""Reading files as a stream and running a stream, either to the end of its input or live."""
+"""Running a stream, either to the end of its input or live."""
 
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallylake.session import cached, configure
-from tallylake.sources import store
+from tallylake.session import cached
 from tallylake.sources.commits import Batch
-from tallylake.sources.files import PARQUET
+from tallylake.sources.streams import Pace
 
 log = logging.getLogger(__name__)
 
@@ -21,24 +20,6 @@ type Counts = Mapping[str, int]
 type Step = Callable[[DataFrame, Batch], Counts]
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input.
-
-    Without ``every`` it works off what has arrived and stops; with it, it keeps running and cuts a
-    batch at that interval. One of ``max_files`` and ``max_bytes`` may bound a batch, and the next
-    is read only once the last is stored. Files are taken in the order of their arrival.
-    """
-
-    every: str | None = None
-    max_files: int | None = None
-    max_bytes: int | None = None
-
-
-CATCH_UP = Pace()
-LIVE = Pace(every="10 seconds")
-
-
 @dataclass
 class Run:
     """A started stream, and what its batches have reported since."""
@@ -61,23 +42,6 @@ class Run:
         return f"Run(batches={len(batches)}, totals={totals})"
 
 
-def stream_files(
-    spark: SparkSession,
-    location: str,
-    schema: str,
-    pace: Pace = CATCH_UP,
-    file_format: str = PARQUET,
-    **options: str,
-) -> DataFrame:
-    """The files that appear under ``location``, or the one file it names, as a stream."""
-    if store.is_file(spark, location):
-        # The source accepts a folder or a pattern, so a file is named by a pattern of its own.
-        location = f"{location[:-1]}[{location[-1]}]"
-    bounds = {"maxFilesPerTrigger": pace.max_files, "maxBytesPerTrigger": pace.max_bytes}
-    options |= {name: str(bound) for name, bound in bounds.items() if bound}
-    return configure(spark).readStream.load(location, file_format, schema, **options)
-
-
 def run_stream(writer: DataStreamWriter, state: str, pace: Pace) -> Run:
     """Start a stream that keeps its position in ``state``, and wait for it unless it is live."""
     return _start(writer, state, pace, {})

@@ -20,8 +20,9 @@ from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
+from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import CATCH_UP, Counts, Pace, Run, run_batches, stream_files
+from tallylake.streaming.runner import Counts, Run, run_batches
 
 DEADLINE = timedelta(minutes=10)
 
@@ -72,8 +73,8 @@ def watch_confirmations(
             waiting.replace(useful.unionByName(unconfirmed.where(~overdue), True), batch)
         return {"alerts": count}
 
-    sends = funnel_events(stream_files(spark, lake, schemas.LAKE_EVENTS, pace), funnel)
-    confirmations = stream_files(spark, tool, schemas.TOOL_EVENTS, pace)
+    sends = funnel_events(read_stream(spark, lake, schemas.LAKE_EVENTS, pace), funnel)
+    confirmations = read_stream(spark, tool, schemas.TOOL_EVENTS, pace)
     both = sends.select("event_id", "received_at", "name").unionByName(
         confirmations.select("event_id", "logged_at"), allowMissingColumns=True
     )

@@ -5,12 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import hour_start, micros_between
-from tallylake.functions.columns import if_finite, or_zero
-from tallylake.operators.joins import join_on_keys
+from tallylake.functions.clock import hour_start
+from tallylake.functions.columns import if_finite
 from tallylake.operators.peaks import sliding_peak
 from tallylake.operators.percentiles import rank_percentiles
-from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
 
 BURST_WINDOW = timedelta(milliseconds=10)
@@ -63,42 +61,6 @@ def arrival_peaks(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFrame
     )
 
 
-def retry_outcomes(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFrame:
-    """Per endpoint: the load its calls caused, how they ended, and the sharpest retry burst."""
-    requests = distinct_requests(log, "label", "arrived_at", "latency_ms", "outcome")
-    outcome = F.col("outcome")
-    successful_no = F.when(outcome == "ok", F.col("attempt_no"))
-    waited = micros_between(F.min("arrived_at"), F.min_by("arrived_at", successful_no)) / 1000
-    served = F.min_by(or_zero(if_finite("latency_ms")), successful_no)
-    load = {
-        "requests": F.count("*"),
-        "rejected": F.count_if(outcome == "rejected"),
-        "timed_out": F.count_if(outcome == "timeout"),
-    }
-    calls = requests.groupBy("label", "call_id").agg(
-        *(count.alias(name) for name, count in load.items()), (waited + served).alias("success_ms")
-    )
-    report = rank_percentiles(
-        cut_lineage(calls.drop("call_id")),
-        ["label"],
-        "success_ms",
-        {"p50_ms": 50, "p99_ms": 99},
-        gave_up=F.count_if(F.col("success_ms").isNull()),
-        **{name: F.sum(name) for name in load},
-    )
-    retries = distinct_requests(log.where(F.col("attempt_no") > 1), "label", "arrived_at")
-    bursts = sliding_peak(retries, ["label"], "arrived_at", window)
-    return join_on_keys(report, bursts, ["label"], "left").select(
-        "label",
-        *load,
-        F.col("measured").alias("succeeded"),
-        "gave_up",
-        "p50_ms",
-        "p99_ms",
-        or_zero("peak").alias("retry_peak"),
-    )
-
-
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail latencies per endpoint."""
     return exact_latencies(read_table(spark, data_dir, "request_log"))
@@ -112,8 +74,3 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most requests within any 10 milliseconds, per endpoint and for the whole server."""
     return arrival_peaks(read_table(spark, data_dir, "request_log"))
-
-
-def retry_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each endpoint's retry behaviour: load, calls given up, time to success and sharpest burst."""
-    return retry_outcomes(read_table(spark, data_dir, "request_log"))

@@ -264,6 +264,9 @@ def _request_log(rng: random.Random) -> Iterator[dict]:
         request["attempt_no"] = n + 1 if request["call_id"] == 1 else n % 3 + 1
         yield from [request] * rng.choice([1, 2])
     yield dict(call_id=-1, label="never measured")
+    for n, latency in enumerate([3.0, 3.001, 0.0, None, 1e300]):
+        started = after(milliseconds=7 * n - 18)
+        yield dict(call_id=-2 - n, label="report.export", arrived_at=started, latency_ms=latency)
 
 
 _ROUTES = ("collector", "gateway", "server", "Gateway")

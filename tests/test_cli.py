@@ -1,27 +1,102 @@
+"""The command line, and the batch jobs as a scheduler would chain them through it."""
+
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallylake import cli
-from tallylake.streaming.runner import Pace
-from tests.support import Feed, after
+from tallylake.jobs import read_stored
+from tallylake.sources.streams import LIVE, Pace
+from tests.support import DAY, NOON, Feed, after, rows_of
+
+
+@pytest.fixture
+def run(spark, capsys):
+    def command(*arguments) -> str:
+        cli.main(list(map(str, arguments)), spark)
+        return capsys.readouterr().out.strip()
+
+    return command
+
+
+@pytest.fixture
+def stored(spark):
+    return lambda location, *columns: rows_of(read_stored(spark, str(location)), *columns)
 
 
 def test_arguments_are_parsed_by_the_types_of_the_parameters():
-    arguments = cli.build_parser().parse_args(
+    parse = cli.build_parser().parse_args
+    arguments = parse(
         ["watch_confirmations", "lake", "tool", "alerts", "state", "--deadline", "90s"]
         + ["--funnel", "a", "b", "--pace", "every=10 seconds,max_files=3"]
     )
     assert (arguments.tool, arguments.funnel) == ("tool", ["a", "b"])
     assert arguments.deadline == timedelta(seconds=90)
     assert arguments.pace == Pace(every="10 seconds", max_files=3)
+    assert parse(["run_collector", "in", "out", "state", "--pace", "live"]).pace == LIVE
+    assert parse(["clean_outbox", "outbox", "2026-09-16T12:00+09:00"]).now == NOON
 
 
-def test_a_query_is_saved_and_a_job_reports_its_counts(spark, tmp_path, capsys):
+def test_a_query_is_saved_and_a_job_reports_its_counts(run, tmp_path):
     events = Feed(tmp_path, "lake_events").add({}, dict(event_id="next", received_at=after(days=1)))
-    saved = str(tmp_path / "saved")
-    cli.main(["business_day_view", str(tmp_path), "--day", "2026-09-17", "--save-to", saved], spark)
+    saved = tmp_path / "saved"
+    run("business_day_view", tmp_path, "--day", "2026-09-17", "--save-to", saved)
     assert pq.read_table(saved)["event_id"].to_pylist() == ["next"]
 
-    cli.main(["count_hourly", events.path, str(tmp_path / "hours"), str(tmp_path / "state")], spark)
-    assert "{'changed': 2}" in capsys.readouterr().out
+    report = run("count_hourly", events.path, tmp_path / "hours", tmp_path / "state")
+    assert "{'changed': 2}" in report
+
+
+def test_the_summary_is_built_and_refreshed(run, stored, tmp_path):
+    lake, summary = Feed(tmp_path, "lake_events").add({}, {}).path, tmp_path / "summary"
+    with pytest.raises(FileNotFoundError):
+        run("read_stored", summary)
+    assert [run("build_summary", lake, summary) for _ in range(2)] == ["1", "1"]
+    assert [run("refresh_daily_summary", lake, summary, 1) for _ in range(2)] == ["1", "0"]
+    assert stored(summary, "dt", "events") == [(DAY, 4)]
+    assert run("list_expirable", summary) == str(min(summary.glob("commit=*")))
+
+
+def test_orders_are_dumped_polled_and_given_a_history(run, stored, tmp_path):
+    orders = Feed(tmp_path, "order_snapshot").add(dict(order_id=1), dict(order_id=2)).path
+    delete = dict(change_seq=1, order_id=2, op="DELETE", logged_at=after(hours=1))
+    changes, history = Feed(tmp_path, "order_changes").add(delete).path, tmp_path / "history"
+    assert run("dump_order_table", orders, tmp_path / "extracts", "nightly") == "2"
+    assert "rows=2" in run("poll_order_table", orders, tmp_path / "extracts", "first")
+    assert "rows=0" in run("poll_order_table", orders, tmp_path / "extracts", "second")
+    assert run("build_order_history", orders, changes, history, NOON) == "2"
+    assert stored(history, "order_id", "valid_to") == [(1, None), (2, after(hours=1))]
+
+
+def test_an_outbox_row_is_loaded_swept_completed_and_cleaned_up(run, stored, tmp_path):
+    source = Feed(tmp_path, "event_outbox").add(dict(outbox_id=1), dict(outbox_id=2)).path
+    log = Feed(tmp_path, "delivery_log").add(dict(record_seq=1, outbox_id=1, http_status=200)).path
+    outbox, queue = tmp_path / "outbox", tmp_path / "queue"
+    assert run("load_outbox", source, outbox) == "2"
+    assert "outbox-1" in run("sweep_outbox", outbox, queue, after(hours=1), "--batch-size", 1)
+    assert run("update_outbox", outbox, log) == "1"
+    assert run("clean_outbox", outbox, after(days=2), "--retention", "1d") == "1"
+    assert stored(outbox, "outbox_id", "status") == [(2, "PENDING")]
+
+
+def test_discount_links_are_loaded_added_and_repaired(run, stored, tmp_path):
+    item = dict(item_id=7, price=50, discounts=[dict(condition_id=1, created_at=NOON)] * 2)
+    catalog, links = Feed(tmp_path, "catalog_items").add(item).path, tmp_path / "links"
+    assert run("load_discount_links", catalog, links) == "2"
+    report = run("link_discounts", catalog, links, NOON, "--conditions", "1=10,2=50,3=51")
+    assert "inserted=1" in report
+    run("repair_discount_links", links)
+    assert stored(links) == [(7, 1, NOON), (7, 2, NOON)]
+
+
+def test_a_loss_between_the_routes_is_found_and_repaired(run, stored, tmp_path):
+    in_downtime = dict(event_id="lost", name="purchase", received_at=after(hours=-2))
+    next_day = dict(event_id="later", name="purchase", received_at=after(hours=22))
+    source = Feed(tmp_path, "lake_events").add(in_downtime, next_day).path
+    lake, tool, gaps = (tmp_path / name for name in ("lake", "tool", "gaps"))
+    run("route_events", source, lake, tool, tmp_path / "state")
+    run("reconcile_routes", lake, tool, "--day", DAY, "--save-to", gaps)
+    assert pq.read_table(gaps)["missing"].to_pylist() == [1]
+    assert run("resend_to_tool", lake, tool, DAY) == "Resend(before=0, after=1)"
+    assert stored(tool / "events", "event_id") == [("lost",)]

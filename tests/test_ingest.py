@@ -5,7 +5,7 @@ import time
 from datetime import date
 
 from tallylake.ingest import collector, gateway, server, warehouse
-from tallylake.streaming.runner import Pace
+from tallylake.sources.streams import Pace
 from tests.odd_rows import collector_event, gateway_event
 from tests.support import NOON, Feed, after, data_files, rows_of
 

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallylake.orders import coverage, csv_load, extracts, merge, revenue
-from tallylake.streaming.runner import Pace
+from tallylake.sources.streams import Pace
 from tests.support import DAY, NOON, Feed, after, data_files, rows_of, table
 
 

@@ -12,6 +12,9 @@ from tests.support import assert_same_rows, expected_of, started_ahead
 
 QUERIES = catalog.queries()
 
+# Joins without a key, and Python that is called row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.fixture(scope="module")
 def inputs(spark, sliced_spark, sample_dir, odd_dir, empty_dir):
@@ -25,7 +28,8 @@ def inputs(spark, sliced_spark, sample_dir, odd_dir, empty_dir):
 @pytest.fixture(scope="module")
 def results(request, inputs):
     def run(name, data):
-        return QUERIES[name](*inputs[data]).toArrow()
+        result = QUERIES[name](*inputs[data])
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     with started_ahead(request, test_query_returns_what_its_sql_states, run) as started:
         yield started
@@ -34,6 +38,7 @@ def results(request, inputs):
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_what_its_sql_states(request, results, inputs, name, data):
-    actual = results[request.node.nodeid].result()
+    actual, plan = results[request.node.nodeid].result()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if statement_of(QUERIES[name]):
         assert_same_rows(actual, expected_of(QUERIES[name], inputs[data][1]))

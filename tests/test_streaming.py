@@ -1,7 +1,7 @@
 """What the live jobs remember, and that they let go of it."""
 
+from tallylake.sources.streams import Pace
 from tallylake.streaming import counts, dedup, live_revenue, minute_quota, unconfirmed
-from tallylake.streaming.runner import Pace
 from tests.odd_rows import collector_event
 from tests.support import NOON, Feed, after, rows_of
 
