@@ -29,7 +29,10 @@ _JOBS = (
     refine.refine,
     summary.build_summary,
     compaction.compact_finished_days,
+    compaction.compact_and_report,
     drift.find_drift,
+    drift.compare_readers,
+    drift.totals_across_types,
     extracts.capture_changes,
     merge.merge_orders,
     revenue.viewer_revenue,

@@ -7,7 +7,7 @@ import re
 import types
 import typing
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,9 @@ from tallylake.functions.clock import in_utc
 from tallylake.session import build_session
 from tallylake.sources.files import write_files
 from tallylake.sources.streams import LIVE, Pace
+from tallylake.streaming.runner import Run
 
+_SECONDS_BETWEEN_REPORTS = 60
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -55,6 +57,7 @@ _PARSERS = {
     int: int,
     float: float,
     date: date.fromisoformat,
+    time: time.fromisoformat,
     datetime: utc_time,
     timedelta: duration,
     Pace: pace,
@@ -85,7 +88,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     result = function(spark, **arguments)
     if arguments.get("pace", Pace()).every:
-        spark.streams.awaitAnyTermination()
+        _follow([result] if isinstance(result, Run) else result)
     elif save_to:
         print(f"{write_files(result, save_to)} rows written to {save_to}")
     elif isinstance(result, DataFrame):
@@ -96,6 +99,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(result)
 
 
+def _follow(runs: Sequence[Run]) -> None:
+    """Report on live streams until one of them ends, and fail if it did."""
+    while not any(run.query.awaitTermination(_SECONDS_BETWEEN_REPORTS) for run in runs):
+        print(*runs, flush=True)
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Parameters that text cannot express, such as tables and functions, keep their defaults."""
     kind, options = parameter.annotation, {}
@@ -103,9 +112,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         kind = typing.get_args(kind)[0]
     if typing.get_origin(kind) is Sequence:
         kind, options = typing.get_args(kind)[0], {"nargs": "+"}
+    if kind not in _PARSERS:
+        return
+    parse = _PARSERS[kind]
+    form = inspect.getdoc(parse).replace("``", "") if inspect.isfunction(parse) else ""
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=_PARSERS[kind], **options)
-    elif kind in _PARSERS:
-        flag = f"--{parameter.name.replace('_', '-')}"
-        options |= {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument(flag, type=_PARSERS[kind], **options)
+        command.add_argument(parameter.name, type=parse, help=form or None, **options)
+    else:
+        options |= {"default": parameter.default, "help": f"{form} Default: %(default)s"}
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", type=parse, **options)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 type ColumnOrName = Column | str
 
+_MERGE_GROUPS = 256
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -21,6 +23,14 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def merge_group() -> Column:
+    """An extra grouping key that has the tasks' sketches merged in two steps.
+
+    In one step, a single task would receive a hot group's sketch from every task of the scan.
+    """
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that is true, or null if none is."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))

@@ -69,9 +69,9 @@ def time_or_size_flaw() -> Column:
 
 def screen(requests: DataFrame, allowed_origins: Sequence[str] = ALLOWED_ORIGINS) -> DataFrame:
     """The requests' entries with the checks that need no memory: ``refusal`` and ``flaw``."""
-    judged = requests.withColumn("refusal", sender_refusal(allowed_origins))
+    checked = requests.withColumn("refusal", sender_refusal(allowed_origins))
     return (
-        landing.entries_of(judged.drop("route", "user_agent", "origin"))
+        landing.entries_of(checked.drop("route", "user_agent", "origin"))
         .withColumn("occurred_at", computed_once(parse_iso(as_string(field("occurredAt")))))
         .withColumn("flaw", F.coalesce(field_flaw(), time_or_size_flaw()))
         .withColumn("demand", F.coalesce("refusal", "flaw").isNull().cast("bigint"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.columns import merge_group
 from tallylake.sources.tables import read_table
 
 # A sketch keeps the 2**15 least hashes: exact up to that many ids, about 0.6% off beyond.
@@ -14,7 +15,6 @@ TRAILING_DAYS = 7
 # With 8,192 counters a count is off by at most 0.05% of the rows.
 FREQUENCY_COUNTERS = 8192
 FREQUENT_SHARE = 0.01
-_MERGE_GROUPS = 256
 
 
 def active_users(events: DataFrame, trailing_days: int = TRAILING_DAYS) -> DataFrame:
@@ -25,21 +25,29 @@ def active_users(events: DataFrame, trailing_days: int = TRAILING_DAYS) -> DataF
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
 
+    def merged(name: str) -> Column:
+        return F.theta_union_agg(name, DISTINCT_SKETCH_BITS)
+
     own_day = F.col("counts_for") == F.col("dt")
-    trailing_users = F.theta_sketch_estimate(F.theta_union_agg("user_sketch", DISTINCT_SKETCH_BITS))
     return (
-        events.groupBy("dt")
+        events.groupBy("dt", merge_group())
         .agg(
             F.count("*").alias("events"),
-            F.theta_sketch_estimate(sketch("user_id")).alias("users"),
-            F.theta_sketch_estimate(sketch("session_id")).alias("sessions"),
             sketch("user_id").alias("user_sketch"),
+            sketch("session_id").alias("session_sketch"),
+        )
+        .groupBy("dt")
+        .agg(
+            F.sum("events").alias("events"),
+            F.theta_sketch_estimate(merged("user_sketch")).alias("users"),
+            F.theta_sketch_estimate(merged("session_sketch")).alias("sessions"),
+            merged("user_sketch").alias("day_sketch"),
         )
         .withColumn("counts_for", F.explode(F.sequence("dt", F.date_add("dt", trailing_days - 1))))
         .groupBy("counts_for")
         .agg(
             *(F.max(F.when(own_day, F.col(n))).alias(n) for n in ("events", "users", "sessions")),
-            trailing_users.alias(f"users_{trailing_days}d"),
+            F.theta_sketch_estimate(merged("day_sketch")).alias(f"users_{trailing_days}d"),
         )
         .dropna(subset="events")
         .withColumnRenamed("counts_for", "dt")
@@ -52,7 +60,7 @@ def frequent_values(
     """Per text column, every value that makes up at least ``share`` of its non-null rows.
 
     Values down to three quarters of that share may appear too, which leaves room for the sketch's
-    error. The tasks' sketches are merged in two steps, so that no one task receives them all.
+    error.
     """
     reported_share = 0.75 * share
     most_values = int(1 / reported_share) + 1
@@ -63,7 +71,7 @@ def frequent_values(
     return (
         rows.unpivot([], list(columns), "dimension", "key_value")
         .dropna()
-        .groupBy("dimension", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("dimension", merge_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("total_events"))
         .groupBy("dimension")
         .agg(merged.alias("sketch"), F.sum("total_events").alias("total_events"))

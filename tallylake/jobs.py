@@ -8,14 +8,17 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.defaults import FUNNEL
+from tallylake.lake import costs
 from tallylake.lake.summary import refresh_summary, summary_table
 from tallylake.orders import extracts, history
 from tallylake.outbox import upkeep
 from tallylake.promotions import discounts
 from tallylake.reconcile import gaps, routing
 from tallylake.sources import schemas
+from tallylake.sources.footers import list_files, read_footers
 from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import read_source
 
@@ -26,6 +29,17 @@ def refresh_daily_summary(spark: SparkSession, arrivals: str, summary: str, refr
     return refresh_summary(summary_table(spark, summary), events, refresh_no)
 
 
+def measure_scan(spark: SparkSession, lake: str, day: date, columns: Sequence[str]) -> DataFrame:
+    """The bytes that reading some columns of one day scans in a Parquet lake, from its footers."""
+    footers = read_footers(spark, lake, F.col("dt") == day)
+    return costs.projection_costs(footers, {", ".join(columns): columns})
+
+
+def inventory_folder(spark: SparkSession, location: str) -> DataFrame:
+    """The files and bytes under every folder of ``location``, from its listing alone."""
+    return costs.folder_inventory(list_files(spark, location))
+
+
 def dump_order_table(spark: SparkSession, source: str, destination: str, label: str) -> int:
     """Replace the dump called ``label`` with the whole order table; return its number of rows."""
     return extracts.dump_orders(read_source(spark, source, schemas.ORDER), destination, label)

@@ -1,20 +1,21 @@
 """Merging the small files of finished days into few large ones.
 
-The merged files are written beside the lake's folders, under ``_compaction``, which readers skip.
-Each day is then swapped by two renames. Its old files are set aside there, never removed, for the
-lake's owner to expire. A run that stops between the renames is undone by the next.
+Each task joins a file's worth of small files, so nothing is shuffled. The merged files are written
+beside the lake's folders, under ``_compaction``, which readers skip. Each day is then swapped by
+two renames. Its old files are set aside there, never removed, for the lake's owner to expire. A run
+that stops between the renames is undone by the next.
 """
 
 import math
 import uuid
-from collections.abc import Mapping
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.sources import store
+from tallylake.session import cut_lineage, side_by_side
+from tallylake.sources import schemas, store
+from tallylake.sources.files import read_files
 from tallylake.sources.footers import list_files
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -37,36 +38,41 @@ def compact_finished_days(
     One compaction may run on a lake at a time. A day that gains a file meanwhile is left as it is.
     """
     _undo_stopped_swaps(spark, lake)
-    found, needed = {}, {}
-    for day, files, size in sorted(files_per_day(spark, lake).where(F.col("dt") < today).collect()):
-        if files > (enough := math.ceil(size / target_bytes)):
-            found[day], needed[day] = files, enough
-    if not needed:
-        return []
     run = f"{lake}/_compaction/{uuid.uuid4().hex}"
-    _write_merged(spark, lake, needed, f"{run}/merged")
-    return [day for day, files in found.items() if _swap(spark, lake, run, f"dt={day}", files)]
 
+    def compact(day: Row) -> date | None:
+        folder, needed = f"dt={day.dt}", math.ceil(day.size_bytes / target_bytes)
+        if day.files <= needed:
+            return None
+        # The files' own schemas are used, so that no column is lost, expected or not.
+        rows = spark.read.parquet(f"{lake}/{folder}", mergeSchema=True)
+        rows.coalesce(needed).write.parquet(f"{run}/merged/{folder}")
+        return day.dt if _swap(spark, lake, run, folder, day.files) else None
 
-def _write_merged(spark: SparkSession, lake: str, needed: Mapping[date, int], merged: str) -> None:
-    # The files' own schemas are used, so that no column is lost, expected or not.
-    rows = spark.read.options(basePath=lake, mergeSchema=True).parquet(
-        *(f"{lake}/dt={day}" for day in needed)
-    )
-    first_file = dict(zip(needed, accumulate(needed.values(), initial=0)))
-    # A row's place in its old file spreads copies too, and is the same if a task is run again.
-    spread = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    file_no = _of_day(first_file) + F.pmod(spread, _of_day(needed)).cast("int")
-    (
-        rows.withColumn("_file_no", file_no)
-        .repartitionById(sum(needed.values()), "_file_no")
-        .drop("_file_no")
-        .write.parquet(merged, partitionBy="dt")
-    )
+    finished = sorted(files_per_day(spark, lake).where(F.col("dt") < today).collect())
+    return [day for day in side_by_side(spark, compact, finished) if day]
+
+
+def compact_and_report(spark: SparkSession, lake: str, today: date) -> DataFrame:
+    """Compact an event lake, and tell per day what it holds afterwards and in how many files."""
 
+    def file_counts(name: str) -> DataFrame:
+        return files_per_day(spark, lake).select("dt", F.col("files").alias(name))
 
-def _of_day(values: Mapping[date, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("dt")]
+    before = cut_lineage(file_counts("files_before"))
+    compact_finished_days(spark, lake, today)
+    return (
+        read_files(spark, lake, schemas.LAKE_EVENTS)
+        .groupBy("dt")
+        .agg(
+            (F.col("dt") < today).alias("compacted"),
+            F.count("*").alias("events"),
+            F.count_distinct("event_id").alias("event_ids"),
+            F.sum("amount").alias("amount"),
+        )
+        .join(before, "dt")
+        .join(file_counts("files_after"), "dt")
+    )
 
 
 def _swap(spark: SparkSession, lake: str, run: str, folder: str, files_merged: int) -> bool:

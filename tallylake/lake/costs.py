@@ -96,20 +96,21 @@ def folder_inventory(files: DataFrame, **sums: Column) -> DataFrame:
 def projection_scan_bytes(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The compressed bytes that a day's query scans for all columns, three, or a count by name."""
     lake = f"{work_folder(spark, 'projections')}/lake"
-    store_by_day(read_table(spark, data_dir, "lake_events"), lake)
+    store_by_day(read_table(spark, data_dir, "lake_events").where(F.col("dt") == day), lake)
     projections = {
         "all_columns": StructType.fromDDL(schemas.EVENT).names,
         "three_columns": ["name", "user_id", "amount"],
         "count": ["name"],
     }
-    return projection_costs(read_footers(spark, lake, F.col("dt") == day), projections)
+    return projection_costs(read_footers(spark, lake), projections)
 
 
 def summary_break_even(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """After how many queries the daily summary has saved the bytes that building it scanned."""
     folder = work_folder(spark, "break-even")
     lake, summary = f"{folder}/lake", f"{folder}/summary"
-    store_by_day(read_table(spark, data_dir, "lake_events"), lake)
+    # Parquet stores each column apart, so those that no question reads need not be written.
+    store_by_day(read_table(spark, data_dir, "lake_events").select("name", "amount", "dt"), lake)
     build_summary(spark, lake, summary)
     return break_even(measure_summary_costs(spark, lake, summary, day))
 

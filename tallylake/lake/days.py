@@ -22,6 +22,12 @@ from tallylake.sources.tables import literal_table, read_table
 VIEW_COLUMNS = ("event_id", "name", "user_id", "amount", "received_at", "dt")
 
 
+def filed_near(days: Sequence[date], neighbours: int) -> Column:
+    """Whether a row's folder is at most ``neighbours`` away from one of the ``days``."""
+    offsets = range(-neighbours, neighbours + 1)
+    return F.col("dt").isin(sorted({day + timedelta(days=n) for day in days for n in offsets}))
+
+
 def read_business_day(
     lake: DataFrame,
     day: date,
@@ -31,7 +37,7 @@ def read_business_day(
 ) -> DataFrame:
     """The rows received on ``day`` that are filed at most ``neighbours`` folders away from it."""
     received = on_business_day("received_at", day, offset_hours)
-    return lake.where(_folders_around(day, neighbours) & received).select(*columns)
+    return lake.where(filed_near([day], neighbours) & received).select(*columns)
 
 
 def day_conditions(day: date) -> dict[str, Column]:
@@ -45,7 +51,7 @@ def day_conditions(day: date) -> dict[str, Column]:
         "timestamp_only": on_business_day("received_at", day),
         "timestamp_cast": received,
         "both_narrow": (folder == day) & received,
-        "both_wide": _folders_around(day, 1) & received,
+        "both_wide": filed_near([day], 1) & received,
     }
 
 
@@ -139,7 +145,3 @@ def day_read_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def utc_partition_day_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events a business-day report loses if it reads one folder of a lake cut at UTC."""
     return utc_folder_loss(read_table(spark, data_dir, "lake_events"))
-
-
-def _folders_around(day: date, neighbours: int) -> Column:
-    return F.col("dt").between(day - timedelta(days=neighbours), day + timedelta(days=neighbours))

@@ -13,7 +13,6 @@ from tallylake.session import work_folder
 from tallylake.sources import schemas
 from tallylake.sources.files import (
     JSON_LINES,
-    observed,
     read_files,
     replace_files,
     require_apart,
@@ -35,8 +34,9 @@ def land_raw(events: DataFrame, raw: str) -> int:
 def refine(spark: SparkSession, raw: str, refined: str) -> Refined:
     """Replace ``refined`` with the raw events, filed under the business day of their receipt.
 
-    The folder key is called ``dt_kst``, so that nobody takes it for a UTC date. A line that is torn
-    or has no time of receipt is counted and stays behind in its raw file.
+    The folder key is called ``dt_kst``, so that nobody takes it for a UTC date. Files are sorted by
+    name, which most questions filter on. A line that is torn or has no time of receipt is counted
+    and stays behind in its raw file.
     """
     require_apart(spark, raw, refined)
     lines = read_files(spark, raw, f"{schemas.EVENT}, _corrupt_record string", JSON_LINES)
@@ -48,8 +48,9 @@ def refine(spark: SparkSession, raw: str, refined: str) -> Refined:
         .drop("_corrupt_record", "dt")
         .withColumn("dt_kst", business_day("received_at"))
     )
-    rows = replace_files(events, refined, folders=["dt_kst"])
-    return Refined(rows, observed(left_behind, "rows"))
+    rows = replace_files(events, refined, folders=["dt_kst"], sort_by=["name"])
+    # Spark drops a stage that gave no rows from the plan, and with it what was counted there.
+    return Refined(rows, left_behind.get["rows"] if rows else lines.count())
 
 
 def read_refined(spark: SparkSession, refined: str) -> DataFrame:

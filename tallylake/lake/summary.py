@@ -59,6 +59,13 @@ def refresh_summary(summary: StoredTable, arrivals: DataFrame, refresh_no: int)
         return summary.upsert(days.withColumn("refresh_no", F.lit(refresh_no)), batch)
 
 
+def refresh_report(summary: DataFrame, refresh_no: int) -> DataFrame:
+    """The summary after its latest refresh, with the days that it touched and what it added."""
+    touched = F.col("refresh_no") == refresh_no
+    added = F.when(touched, F.col("added_events")).otherwise(0)
+    return summary.withColumns({"added_events": added, "day_refreshed": touched}).drop("refresh_no")
+
+
 def look_up(summary: DataFrame, day: date, name: str) -> DataFrame:
     """One row with the ``events`` of one day and name, 0 if there were none."""
     found = summary.where((F.col("dt") == day) & (F.col("name") == name))

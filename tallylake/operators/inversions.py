@@ -1,14 +1,16 @@
 """Counting the pairs of rows in which the earlier has the greater value, without forming them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import or_zero, sum_where
 from tallylake.operators.slices import slice_hot_groups
+from tallylake.session import shuffle_partitions
 
 
 def count_inversions(rows: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
@@ -21,14 +23,18 @@ def count_inversions(rows: DataFrame, keys: Sequence[str], position: str, value:
     in_runs, last_run = slice_hot_groups(
         rows.select(*keys, position, value), keys, [position], "_run"
     )
-    counts = _within_lists(in_runs, keys, "_run", [position, value])
-    if last_run:
-        banded, _ = slice_hot_groups(in_runs, keys, [value, position], "_band")
-        hot = banded.where(F.col("_run").isNotNull())
-        # Sorting each run's part of a band by value leaves only the pairs across runs.
-        in_one_band = _within_lists(hot, keys, "_band", ["_run", value]).drop("rows")
-        for part in (in_one_band, _across_runs_and_bands(hot, keys, last_run)):
-            counts = counts.unionByName(part, allowMissingColumns=True)
+    by_run = in_runs.repartition(*keys, "_run")
+    counts = _within_lists(by_run, keys, "_run", [position, value])
+    if not last_run:
+        return counts
+    banded, _ = slice_hot_groups(in_runs, keys, [value, position], "_band")
+    hot = banded.where(F.col("_run").isNotNull())
+    # Left to itself, Spark would merge these narrow rows into a few long tasks.
+    by_band = hot.repartition(shuffle_partitions(rows.sparkSession), *keys, "_band")
+    # Sorting each run's part of a band by value leaves only the pairs across runs.
+    in_one_band = _within_lists(by_band, keys, "_band", ["_run", value]).drop("rows")
+    for part in (in_one_band, _across_runs_and_bands(hot, keys, last_run)):
+        counts = counts.unionByName(part, allowMissingColumns=True)
     return counts.groupBy(*keys).agg(
         F.sum("rows").alias("rows"), F.sum("inversions").alias("inversions")
     )
@@ -37,14 +43,49 @@ def count_inversions(rows: DataFrame, keys: Sequence[str], position: str, value:
 def _within_lists(
     rows: DataFrame, keys: Sequence[str], part: str, order: Sequence[str]
 ) -> DataFrame:
-    """Inversions of the last column of ``order`` within each ``part`` of a group."""
-    values = F.sort_array(F.collect_list(F.struct(*order)))[order[-1]]
-    count = F.arrow_udf(inversions_per_list, "bigint")
-    return (
-        rows.groupBy(*keys, part)
-        .agg(F.count("*").alias("rows"), values.alias("_values"))
-        .select(*keys, "rows", count("_values").alias("inversions"))
-    )
+    """Inversions of the last column of ``order`` within each ``part`` of a group.
+
+    The rows must be partitioned so that no part is divided.
+    """
+    owner, value = [*keys, part], order[-1]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, offsets in _whole_lists(batches, owner):
+            inversions = inversions_per_list(pa.ListArray.from_arrays(offsets, batch[value]))
+            owners = batch.select(keys).take(offsets[:-1])
+            counted = owners.append_column("rows", pa.array(np.diff(offsets)))
+            yield counted.append_column("inversions", inversions)
+
+    schema = f"{rows.select(*keys).schema.toDDL()}, rows bigint, inversions bigint"
+    in_order = rows.sortWithinPartitions(*owner, *order)
+    return in_order.select(*owner, value).mapInArrow(count, schema)
+
+
+def _whole_lists(
+    batches: Iterator[pa.RecordBatch], owner: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut sorted batches so that none ends within an owner's list, and add the offsets."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        row_before = unfinished[-1][-1:] if unfinished else batch[:1]
+        starts = _changes(pa.concat_batches([row_before, batch]).select(owner))
+        if len(starts):
+            offsets = np.r_[0, starts + sum(map(len, unfinished))]
+            yield pa.concat_batches([*unfinished, batch[: starts[-1]]]), offsets
+            unfinished, batch = [], batch[starts[-1] :]
+        unfinished.append(batch)
+    if unfinished:
+        yield pa.concat_batches(unfinished), np.array([0, sum(map(len, unfinished))])
+
+
+def _changes(rows: pa.RecordBatch) -> np.ndarray:
+    """The indexes of the rows that differ from the next, null being a value like any other."""
+    differs = np.zeros(len(rows) - 1, bool)
+    for column in rows.columns:
+        this, following = column[:-1], column[1:]
+        one_is_null = pc.xor(this.is_null(), following.is_null())
+        differs |= np.asarray(pc.coalesce(pc.not_equal(this, following), one_is_null))
+    return np.flatnonzero(differs)
 
 
 def _across_runs_and_bands(rows: DataFrame, keys: Sequence[str], last_run: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.columns import or_zero
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ROW = 32
 
@@ -16,6 +18,12 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``rows``, and mark them for a broadcast if they fit. Otherwise a join shuffles."""
+    (size,) = rows.agg(_size_in_bytes(rows.columns)).first()
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
 class KeyFilter:
     """Narrows a large table to the keys that occur in ``wanted``.
 
@@ -27,11 +35,10 @@ class KeyFilter:
         self, wanted: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     ):
         self._keys, self._wanted = keys, wanted.select(*keys)
-        row_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ROW
         size, *ranges = self._wanted.agg(
-            F.sum(row_bytes), *(F.array(F.min(k), F.max(k)).cast("array<string>") for k in keys)
+            _size_in_bytes(keys), *(F.array(F.min(k), F.max(k)).cast("array<string>") for k in keys)
         ).first()
-        self._is_short = (size or 0) <= max_broadcast_bytes
+        self._is_short = size <= max_broadcast_bytes
         self._in_range = F.lit(True)
         for (key, kind), ends in zip(self._wanted.dtypes, ranges, strict=True):
             low, high = (F.lit(end).cast(kind) for end in ends)
@@ -45,3 +52,7 @@ class KeyFilter:
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The matches and whatever only a shuffle could rule out, for a join that follows."""
         return self.matches(rows) if self._is_short else rows.where(self._in_range)
+
+
+def _size_in_bytes(columns: Sequence[str]) -> Column:
+    return or_zero(F.sum(F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_ROW))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.clock import epoch_micros, from_epoch_micros, micros
 from tallylake.functions.columns import or_zero
 
-_WINDOWS_PER_STRETCH = 100
+_WINDOWS_PER_STRETCH = 20
 
 
 def sliding_peak(rows: DataFrame, keys: Sequence[str], at: str, width: timedelta) -> DataFrame:

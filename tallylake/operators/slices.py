@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import computed_once
+from tallylake.session import shuffle_partitions
 
 ROWS_PER_SLICE = "spark.tallylake.rowsPerSlice"
 
@@ -31,7 +32,7 @@ class Sliced(NamedTuple):
 
 def rows_per_slice(spark: SparkSession) -> int:
     """The size aimed at. The default keeps the sample under 2% of one shuffle partition."""
-    default = max(100_000, 500 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    default = max(100_000, 500 * shuffle_partitions(spark))
     return int(spark.conf.get(ROWS_PER_SLICE, str(default)))
 
 

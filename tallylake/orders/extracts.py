@@ -47,7 +47,8 @@ def poll_orders(
     """Extract the orders updated strictly after ``mark``, and store the mark for the next poll.
 
     Without a ``mark`` the stored one is used, and the very first poll takes everything. The mark
-    moves only once the extract is complete, so a stopped poll can be repeated.
+    moves only once the extract is complete, so a stopped poll can be repeated. A finished one
+    cannot: give the next poll a new label, or it replaces this extract with what came later.
     """
     spark = source.sparkSession
     marks = StoredTable(spark, f"{destination}/.poll-mark", "mark timestamp_ntz")

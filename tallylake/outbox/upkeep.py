@@ -127,12 +127,15 @@ def merge_statuses(outbox: StoredTable, log: DataFrame) -> int:
 
 
 def clean_up(outbox: StoredTable, now: datetime, retention: timedelta = RETENTION) -> int:
-    """Delete long-completed rows and return their number.
+    """Rewrite the outbox without its long-completed rows, and return their number.
 
     Failed rows stay however old they are, as they are the only evidence of a loss.
     """
     expired = (F.col("status") == COMPLETED) & (F.col("updated_at") < moment(now - retention))
-    return outbox.upsert(outbox.read().where(expired), delete_where=F.lit(True))
+    deleted = outbox.read().where(expired).count()
+    if deleted:
+        outbox.replace(outbox.read().where(~expired))
+    return deleted
 
 
 def outbox_sweep(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

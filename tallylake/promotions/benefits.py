@@ -2,20 +2,24 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import within
-from tallylake.functions.columns import or_zero
+from tallylake.functions.columns import or_false, or_zero, sum_where
+from tallylake.operators.joins import broadcast_if_small
+from tallylake.operators.picks import first_per_key
 from tallylake.operators.running import running, total
 from tallylake.plans.scans import run_through, scans_of
-from tallylake.session import side_by_side, work_folder
+from tallylake.session import cut_lineage, side_by_side, work_folder
 from tallylake.sources.files import read_files, replace_files
 from tallylake.sources.tables import literal_table, read_table
 
 PERIOD_START = datetime(2026, 6, 1)
 PERIOD_END = datetime(2026, 7, 1)
 
+_BENEFIT_DAY = ["benefit_id", "paid_on"]
+
 
 def charged(payments: DataFrame) -> DataFrame:
     """The payments that count against a budget: those that were not refunded."""
@@ -96,30 +100,28 @@ def account_for_rows(
 def find_exhaustion(benefits: DataFrame, payments: DataFrame) -> DataFrame:
     """The payment with which each benefit reached its budget, and what was granted beyond it.
 
-    A budget opens its benefit's running balance as a row of its own, so payments need no join.
+    Daily sums show on which day that can have happened. Only that day's payments are put in order.
     """
-    opening = benefits.select("benefit_id", "budget", (-F.col("budget")).alias("discount"))
-    ledger = charged(payments).select("benefit_id", "paid_at", "payment_id", "discount")
-    is_payment = F.col("payment_id").isNotNull()
-    balances = running(
-        ledger.unionByName(opening, allowMissingColumns=True),
-        ["benefit_id"],
+    ledger = charged(payments).select(
+        "benefit_id", F.to_date("paid_at").alias("paid_on"), "paid_at", "payment_id", "discount"
+    )
+    days = cut_lineage(_deciding_days(benefits, ledger))
+    in_order = running(
+        ledger.join(broadcast_if_small(days), _BENEFIT_DAY),
+        _BENEFIT_DAY,
         ["paid_at", "payment_id"],
-        over_budget=total("discount"),
-        payment_no=total(is_payment.cast("int")),
+        spent=total("discount"),
+        payment_no=total(F.lit(1)),
     )
-    exhausted_no = F.when(is_payment & (F.col("over_budget") >= 0), F.col("payment_no"))
-    return (
-        balances.groupBy("benefit_id")
-        .agg(
-            F.max("budget").alias("budget"),
-            F.min_by("payment_id", exhausted_no).alias("payment_id"),
-            F.min_by("paid_at", exhausted_no).alias("exhausted_at"),
-            (F.max("payment_no") - F.min(exhausted_no)).alias("later_payments"),
-            F.sum("discount").alias("overspend"),
-        )
-        .dropna(subset=["budget", "payment_id"])
+    reached = in_order.where(F.col("spent") >= F.col("budget_left")).select(
+        "benefit_id",
+        "budget",
+        "payment_id",
+        F.col("paid_at").alias("exhausted_at"),
+        (F.col("payments_left") - F.col("payment_no")).alias("later_payments"),
+        "overspend",
     )
+    return first_per_key(reached, ["benefit_id"], ["exhausted_at", "payment_id"])
 
 
 def benefit_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,5 +155,34 @@ def benefit_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exhaustion(*_benefits_and_payments(spark, data_dir))
 
 
+def _deciding_days(benefits: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The days on which a budget may have run out, with what was left when each began.
+
+    That is one day per exhausted benefit, unless negative discounts bring a balance down again.
+    """
+    whole = Window.partitionBy("benefit_id")
+    earlier = whole.orderBy("paid_on").rowsBetween(Window.unboundedPreceding, -1)
+    ends_exhausted = F.col("discount") >= F.col("budget_left")
+    return (
+        ledger.groupBy(_BENEFIT_DAY)
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("discount").alias("discount"),
+            sum_where(F.col("discount") > 0, "discount").alias("granted"),
+        )
+        .join(benefits, "benefit_id")
+        .withColumns(
+            {
+                "budget_left": F.col("budget") - or_zero(F.sum("discount").over(earlier)),
+                "payments_left": F.sum("payments").over(whole.orderBy(F.desc("paid_on"))),
+                "overspend": F.sum("discount").over(whole) - F.col("budget"),
+            }
+        )
+        .withColumn("is_decided", or_false(F.bool_or(ends_exhausted).over(earlier)))
+        .where((F.col("granted") >= F.col("budget_left")) & ~F.col("is_decided"))
+        .select(*_BENEFIT_DAY, "budget", "budget_left", "payments_left", "overspend")
+    )
+
+
 def _benefits_and_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "benefits"), read_table(spark, data_dir, "payments")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.defaults import FUNNEL
 from tallylake.functions.clock import business_day, minute_start, on_business_day
 from tallylake.functions.columns import first_that_applies, or_false, or_zero
+from tallylake.lake.days import filed_near
 from tallylake.operators.running import latest, previous, running
 from tallylake.reconcile.routing import funnel_events
 from tallylake.session import cut_lineage
@@ -110,10 +111,21 @@ def loss_exposure(matched: DataFrame, schedules: Sequence[int] = SCHEDULES) -> D
 
 
 def daily_reconciliation(
-    spark: SparkSession, data_dir: str, day: date | None = None, funnel: Sequence[str] = FUNNEL
+    spark: SparkSession,
+    data_dir: str,
+    day: date | None = None,
+    funnel: Sequence[str] = FUNNEL,
+    neighbours: int | None = None,
 ) -> DataFrame:
-    """The lake's and the tool's counts per day and funnel event, with the lake as the yardstick."""
-    return reconcile_counts(*_lake_and_tool(spark, data_dir), day, funnel)
+    """The lake's and the tool's counts per day and funnel event, with the lake as the yardstick.
+
+    One ``day`` is looked for in every folder, unless you know that no row is filed more than
+    ``neighbours`` away from its day. ``day_read_coverage`` tells that number.
+    """
+    lake, tool = _lake_and_tool(spark, data_dir)
+    if day and neighbours is not None:
+        lake = lake.where(filed_near([day], neighbours))
+    return reconcile_counts(lake, tool, day, funnel)
 
 
 def reconcile_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

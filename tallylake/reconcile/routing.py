@@ -6,8 +6,8 @@ their own, so nothing that happens to the tool can hold up or undo a write to th
 
 import logging
 import operator
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, time
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +29,8 @@ from tallylake.streaming.runner import COUNTS, Counts, Run, run_batches, run_str
 
 log = logging.getLogger(__name__)
 
+NIGHTLY_DOWNTIME = (time(1), time(1, 30))
+
 TOOL_STORE = "event_id string, name string, event_day date, resent boolean"
 SENDS = "batch_no bigint, business_day date, to_tool bigint, tool_failed bigint"
 
@@ -56,9 +58,13 @@ def sends_table(spark: SparkSession, state: str) -> StoredTable:
     return StoredTable(spark, f"{state}/sends", SENDS)
 
 
-def daily_downtime(sent_at: Column) -> Column:
-    """The tool takes nothing from 01:00 to 01:30 UTC."""
-    return (F.hour(sent_at) == 1) & (F.minute(sent_at) < 30)
+def in_downtime(sent_at: str, downtime: Sequence[time]) -> Column:
+    """Whether a send falls from the start of the daily ``downtime`` up to but excluding its end."""
+    if not downtime:
+        return F.lit(False)
+    start, end = downtime
+    started, ended = (F.date_format(sent_at, "HH:mm:ss") >= edge.isoformat() for edge in downtime)
+    return started & ~ended if start <= end else started | ~ended
 
 
 def send(
@@ -78,13 +84,16 @@ def route_events(
     tool: str,
     state: str,
     funnel: Sequence[str] = FUNNEL,
-    tool_is_down: Callable[[Column], Column] = daily_downtime,
+    downtime: Sequence[time] = (),
     pace: Pace = CATCH_UP,
 ) -> Routes:
-    """Run both routes. Failed sends are counted in ``sends_table`` and left for ``resend``."""
+    """Run both routes. Failed sends are counted in ``sends_table`` and left for ``resend``.
+
+    ``downtime`` is the UTC start and end of a daily stretch in which the tool takes nothing.
+    """
     events = read_stream(spark, source, schemas.LAKE_EVENTS, pace).drop("dt")
     sends = funnel_events(events, funnel).select(
-        "event_id", "name", "received_at", tool_is_down(F.col("received_at")).alias("failed")
+        "event_id", "name", "received_at", in_downtime("received_at", downtime).alias("failed")
     )
     routes = (
         partial(_route_to_lake, events, lake, f"{state}/lake", pace),
@@ -142,11 +151,13 @@ def name_shares(events: DataFrame, funnel: Sequence[str] = FUNNEL) -> DataFrame:
     )
 
 
-def dual_route_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def dual_route_delivery(
+    spark: SparkSession, data_dir: str, downtime: Sequence[time] = NIGHTLY_DOWNTIME
+) -> DataFrame:
     """Send all events to the lake and funnel events to the tool, and count both per day."""
     folder = work_folder(spark, "routes")
     locations = [f"{folder}/{name}" for name in ("lake", "tool", "state")]
-    route_events(spark, table_path(data_dir, "lake_events"), *locations)
+    route_events(spark, table_path(data_dir, "lake_events"), *locations, downtime=downtime)
     return route_report(spark, *locations)
 
 

@@ -11,26 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources import store
 
-# Results depend on these: stored times are UTC, and a repeated JSON key means its last value.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A repeated JSON key means its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Otherwise a few cached rows are written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# Results do not depend on these.
+# Nothing that is written or returned depends on these.
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Lets streams, each of which gets a session of its own, share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On one machine Hadoop starts a process for every file it creates, checksum files included.
 LOCAL_TUNING = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    # On one machine Hadoop starts a process for every file it creates, checksum files included.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -65,6 +67,21 @@ def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_few_partitions(spark: SparkSession, most: int) -> SparkSession:
+    """``spark``, or a copy of it, that shuffles into at most so many partitions."""
+    if shuffle_partitions(spark) <= most:
+        return spark
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set("spark.sql.shuffle.partitions", most)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

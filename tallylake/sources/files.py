@@ -54,6 +54,7 @@ def write_files(
     location: str,
     file_format: str = PARQUET,
     folders: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
     **options: str | int,
 ) -> int:
     """Write ``rows`` to a new ``location``, and return their number.
@@ -61,14 +62,18 @@ def write_files(
     Each column of ``folders`` makes a level of folders. Parquet, which is kept and queried, is then
     rebalanced first, so that a small folder gets one file and a huge one gets many writers. Text is
     raw data on its way there, and is written without a shuffle by the tasks that hold it.
+
+    ``sort_by`` orders the rows of each file, so that a filter on those columns skips most of it.
     """
     if folders and file_format == PARQUET:
         rows = rows.hint("rebalance", *folders)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*folders, *sort_by)
     written = Observation()
     options = {**_WRITE_OPTIONS.get(file_format, {}), **options}
     writer = rows.observe(written, F.count("*").alias("rows")).write
     writer.save(location, file_format, partitionBy=list(folders) or None, **options)
-    return observed(written, "rows")
+    return written.get["rows"]
 
 
 def replace_files(
@@ -76,6 +81,7 @@ def replace_files(
     location: str,
     file_format: str = PARQUET,
     folders: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
     **options: str | int,
 ) -> int:
     """``write_files`` in place of whatever ``location`` holds.
@@ -85,10 +91,10 @@ def replace_files(
     """
     spark = rows.sparkSession
     if not store.exists(spark, location):
-        return write_files(rows, location, file_format, folders, **options)
+        return write_files(rows, location, file_format, folders, sort_by, **options)
     parent, name = store.qualified(spark, location).rsplit("/", 1)
     swap = f"{parent}/_replaced/{name}-{uuid.uuid4().hex}"
-    count = write_files(rows, f"{swap}/new", file_format, folders, **options)
+    count = write_files(rows, f"{swap}/new", file_format, folders, sort_by, **options)
     store.move(spark, location, f"{swap}/old")
     store.move(spark, f"{swap}/new", location)
     return count
@@ -113,11 +119,6 @@ def add_files_once(
     return is_first
 
 
-def observed(observation: Observation, name: str) -> int:
-    """A count taken during a write; 0 if Spark found the input empty and skipped the counting."""
-    return observation.get.get(name, 0)
-
-
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output that lies inside its source or around it."""
     first, second = (store.qualified(spark, path).rstrip("/") + "/" for path in (source, output))

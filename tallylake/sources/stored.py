@@ -22,8 +22,9 @@ from tallylake.sources.commits import Batch, CommitLog, Folders
 from tallylake.sources.files import PARQUET, read_files, write_files
 from tallylake.sources.tables import literal_table
 
-# Beyond this many folders of inserts, or of updates, the small ones are merged.
-MAX_FOLDERS = 48
+# At this many folders of inserts, or of updates, the small ones are merged. For any more, Spark
+# would start a job just to list them.
+MAX_FOLDERS = 32
 
 _DEFINITION = ("schema", "key", "file_format", "folders")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.clock import hour_start, parse_iso
 from tallylake.functions.json_fields import as_string, field
 from tallylake.ingest import archive
-from tallylake.session import work_folder
+from tallylake.session import with_few_partitions, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.lines import stream_lines
@@ -23,6 +23,9 @@ from tallylake.streaming.runner import Counts, Run, run_updates
 
 log = logging.getLogger(__name__)
 
+# Spark opens a state store per shuffle partition, and each writes a file with every batch.
+STATE_PARTITIONS = 8
+
 HOURLY = "hour_start timestamp_ntz, name string, events bigint, amount bigint"
 VERSION_DAYS = "dt date, schema_version int, events bigint, first_seen_at timestamp_ntz"
 VERSION_ALERTS = "schema_version int, first_seen_at timestamp_ntz"
@@ -44,6 +47,7 @@ def count_hourly(
     spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
     """Keep events and amounts per hour of receipt and name. Batches report the rows ``changed``."""
+    spark = with_few_partitions(spark, STATE_PARTITIONS)
     table = hourly_table(spark, output)
     hours = (
         read_stream(spark, source, schemas.LAKE_EVENTS, pace)
@@ -61,6 +65,7 @@ def watch_versions(
     spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
     """Count archived events per day and schema version, and record one alert per new version."""
+    spark = with_few_partitions(spark, STATE_PARTITIONS)
     days, alerts = version_days_table(spark, output), version_alerts_table(spark, output)
     received_at = parse_iso(as_string(field("receivedAt")))
     counted = (

@@ -57,10 +57,15 @@ def load_by_minute(log: DataFrame) -> DataFrame:
 
 
 def latencies_by_company(log: DataFrame, heavy: Sequence[str] = HEAVY_ENDPOINTS) -> DataFrame:
-    """The other endpoints' latencies, by whether a ``heavy`` request was in flight on arrival."""
+    """The other endpoints' latencies, by whether a ``heavy`` request was in flight on arrival.
+
+    Rejected requests are answered at once and would make a crowded server look fast, so they do
+    not count.
+    """
+    served = log.where(~F.col("outcome").eqNullSafe("rejected"))
     is_light = ~or_false(F.col("label").isin(list(heavy)))
     heavy_end = F.when(~F.col("is_light"), F.col("start") + _micros_in_flight())
-    requests = distinct_requests(log, "label", "arrived_at", "latency_ms").withColumns(
+    requests = distinct_requests(served, "label", "arrived_at", "latency_ms").withColumns(
         {"start": epoch_micros("arrived_at"), "is_light": is_light}
     )
     order = ["start", "is_light", "call_id", "attempt_no"]

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import hour_start
-from tallylake.functions.columns import if_finite
+from tallylake.functions.columns import if_finite, merge_group
 from tallylake.operators.peaks import sliding_peak
 from tallylake.operators.percentiles import rank_percentiles
 from tallylake.sources.tables import read_table
 
 BURST_WINDOW = timedelta(milliseconds=10)
 
-# A sketched percentile is off by about one part in this many rows.
-SKETCH_ACCURACY = 10_000
+# A sketch is exact up to this many rows. Beyond, a rank is off by some 0.04% of them.
+SKETCH_SIZE = 8192
 
 
 def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
@@ -37,15 +37,22 @@ def exact_latencies(log: DataFrame) -> DataFrame:
 def sketched_latencies(log: DataFrame) -> DataFrame:
     """Per hour and endpoint, latency percentiles from mergeable sketches, in one pass."""
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    estimates = F.percentile_approx("latency_ms", list(quantiles.values()), SKETCH_ACCURACY)
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(quantiles.values())))
     return (
         log.where(if_finite("latency_ms").isNotNull())
-        .groupBy(hour_start("arrived_at").alias("hour_start"), "label")
+        .groupBy(hour_start("arrived_at").alias("hour_start"), "label", merge_group())
         .agg(
             F.count("*").alias("measured"),
-            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+            F.kll_sketch_agg_double("latency_ms", SKETCH_SIZE).alias("sketch"),
             F.max("latency_ms").alias("worst"),
         )
+        .groupBy("hour_start", "label")
+        .agg(
+            F.sum("measured").alias("measured"),
+            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+            F.max("worst").alias("worst"),
+        )
     )
 
 

@@ -27,9 +27,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sliced_spark(spark):
-    """A session in which a few dozen rows already make a hot group."""
+    """A session in which a few dozen rows already make a hot group and span Arrow batches."""
     session = configure(spark.newSession())
     session.conf.set(ROWS_PER_SLICE, "12")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     return session
 
 

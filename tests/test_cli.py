@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallylake import cli
 from tallylake.jobs import read_stored
@@ -48,6 +49,13 @@ def test_a_query_is_saved_and_a_job_reports_its_counts(run, tmp_path):
     assert "{'changed': 2}" in report
 
 
+def test_a_live_job_fails_when_its_stream_does(run, tmp_path):
+    events = Feed(tmp_path, "lake_events").add({})
+    (tmp_path / "hours").write_text("a file where the table should be")
+    with pytest.raises(StreamingQueryException):
+        run("count_hourly", events.path, tmp_path / "hours", tmp_path / "state", "--pace", "live")
+
+
 def test_the_summary_is_built_and_refreshed(run, stored, tmp_path):
     lake, summary = Feed(tmp_path, "lake_events").add({}, {}).path, tmp_path / "summary"
     with pytest.raises(FileNotFoundError):
@@ -58,6 +66,17 @@ def test_the_summary_is_built_and_refreshed(run, stored, tmp_path):
     assert run("list_expirable", summary) == str(min(summary.glob("commit=*")))
 
 
+def test_an_existing_lake_is_measured_in_place(run, tmp_path):
+    lake, scan, folders = (tmp_path / name for name in ("lake", "scan", "folders"))
+    for day in (DAY, DAY + timedelta(days=1)):
+        Feed(lake / f"dt={day}", "lake_events").add({})
+    run("measure_scan", lake, DAY, "name", "amount", "--save-to", scan)
+    (cost,) = pq.read_table(scan).to_pylist()
+    assert cost["files_read"] == 1 and 0 < cost["share_of_all_columns"] < 1
+    run("inventory_folder", lake, "--save-to", folders)
+    assert max(pq.read_table(folders)["files"].to_pylist()) == 2
+
+
 def test_orders_are_dumped_polled_and_given_a_history(run, stored, tmp_path):
     orders = Feed(tmp_path, "order_snapshot").add(dict(order_id=1), dict(order_id=2)).path
     delete = dict(change_seq=1, order_id=2, op="DELETE", logged_at=after(hours=1))
@@ -95,7 +114,7 @@ def test_a_loss_between_the_routes_is_found_and_repaired(run, stored, tmp_path):
     next_day = dict(event_id="later", name="purchase", received_at=after(hours=22))
     source = Feed(tmp_path, "lake_events").add(in_downtime, next_day).path
     lake, tool, gaps = (tmp_path / name for name in ("lake", "tool", "gaps"))
-    run("route_events", source, lake, tool, tmp_path / "state")
+    run("route_events", source, lake, tool, tmp_path / "state", "--downtime", "23:00", "01:30")
     run("reconcile_routes", lake, tool, "--day", DAY, "--save-to", gaps)
     assert pq.read_table(gaps)["missing"].to_pylist() == [1]
     assert run("resend_to_tool", lake, tool, DAY) == "Resend(before=0, after=1)"

@@ -3,7 +3,9 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallylake.functions.clock import moment
 from tallylake.lake import compaction, costs, days, drift, layouts, refine, summary
 from tallylake.plans.scans import scans_of
 from tallylake.sources import store
@@ -44,6 +46,23 @@ class TestRefining:
         ]
         assert contents(raw) == before
 
+    def test_lines_are_counted_even_if_none_is_readable(self, spark, tmp_path):
+        raw = tmp_path / "raw"
+        raw.mkdir()
+        # Made up for the test: a line without a time, a blank one and a torn one.
+        (raw / "broken.jsonl").write_text('{"event_id":"x"}\n\n{"event_id":"y","rec')
+        assert refine.refine(spark, str(raw), str(tmp_path / "refined")) == (0, 2)
+
+    def test_a_question_about_one_name_skips_most_of_the_day(self, spark, tmp_path):
+        raw, refined = str(tmp_path / "raw"), str(tmp_path / "refined")
+        name = F.when(F.col("id") % 100 == 0, "purchase").otherwise("page_view")
+        columns = {"name": name, "received_at": moment(NOON), "dt": F.lit(DAY)}
+        refine.land_raw(spark.range(100_000, numPartitions=1).withColumns(columns), raw)
+        refine.refine(spark, raw, refined)
+        purchases = refine.read_refined(spark, refined).where(F.col("name") == "purchase")
+        assert len(purchases.collect()) == 1000
+        assert scans_of(purchases)[0].rows <= 25_000
+
     def test_an_output_around_the_raw_files_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="overlaps"):
             refine.refine(spark, str(tmp_path / "raw"), str(tmp_path))
@@ -162,6 +181,8 @@ class TestSummary:
             (DAY, "search", 1, None, 0, 1),
             (day(1), "page_view", 1, None, 1, 1),
         ]
+        report = summary.refresh_report(stored.read(), 1)
+        assert [row[-1] for row in rows_of(report)] == [False, True, True, True]
         assert summary.look_up(stored.read(), DAY, "page_view").first().events == 2
         assert summary.look_up(stored.read(), DAY, "Page_view").first().events == 0
 
@@ -187,12 +208,28 @@ class TestCompaction:
         assert self.rows(spark, lake) == rows and contents(lake / f"dt={DAY}") == today
         assert compaction.compact_finished_days(spark, str(lake), DAY) == []
 
+    def test_the_report_tells_each_days_events_and_files(self, spark, tmp_path):
+        for offset in (-1, 0):
+            for part in "ab":
+                put_file(tmp_path, offset, part, event_id=["twice", part], amount=[None, 2])
+        assert rows_of(compaction.compact_and_report(spark, str(tmp_path), DAY)) == [
+            (day(-1), True, 4, 3, 4, 2, 1),
+            (DAY, False, 4, 3, 4, 2, 2),
+        ]
+
     def test_a_large_day_gets_as_many_files_as_its_size_needs(self, spark, lake):
         rows, folder = self.rows(spark, lake), lake / f"dt={day(-2)}"
         a_third = sum(map(len, contents(folder).values())) // 3 + 1
         compaction.compact_finished_days(spark, str(lake), day(-1), target_bytes=a_third)
         assert len(data_files(folder)) == 3 and self.rows(spark, lake) == rows
 
+    def test_days_with_different_types_each_keep_their_own(self, spark, lake):
+        for part in "ab":
+            put_file(lake, -3, part, value=[part])
+        assert compaction.compact_finished_days(spark, str(lake), day(-1)) == [day(-3), day(-2)]
+        (merged,) = data_files(lake / f"dt={day(-3)}")
+        assert sorted(pq.read_table(merged)["value"].to_pylist()) == ["a", "b"]
+
     @pytest.mark.parametrize("moves_before_stop", [0, 1, 3])
     def test_a_stopped_run_is_completed_by_the_next(
         self, spark, lake, monkeypatch, moves_before_stop

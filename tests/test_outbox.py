@@ -1,10 +1,13 @@
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallylake.outbox import policy, relay, upkeep
 from tallylake.outbox.policy import EventRule
+from tallylake.sources import topics
 from tests.support import NOON, Feed, after, rows_of, table
 
 
@@ -73,6 +76,18 @@ def test_the_relay_catches_up_and_publishes_nothing_twice(spark, tmp_path):
     ]
 
 
+def test_a_batch_that_the_broker_refused_is_sent_again(spark, tmp_path, monkeypatch):
+    inserts = Feed(tmp_path, "event_outbox").add(dict(outbox_id=1))
+    arguments = [spark, inserts.path, "kafka://broker/orders", str(tmp_path / "state")]
+    publish = Mock(side_effect=[OSError("refused"), None])
+    monkeypatch.setattr(topics, "publish", publish)
+    with pytest.raises(StreamingQueryException):
+        relay.run_relay(*arguments)
+    relay.run_relay(*arguments)
+    sent = [rows_of(call.args[0], "key", "value") for call in publish.call_args_list]
+    assert sent == [[("1", '{"code":"1","outboxId":1}')]] * 2
+
+
 def test_a_replay_reads_everything_again_and_doubles_no_receipt(spark, tmp_path):
     log, consumer = Feed(tmp_path, "delivery_log"), str(tmp_path / "consumer")
     log.add(dict(record_seq=9, outbox_id=1, http_status=200), dict(record_seq=8, outbox_id=3))

@@ -4,6 +4,9 @@ The odd rows run with tiny slices, so that they also take the paths meant for ho
 without SQL only has to run here; its values are tested with its package.
 """
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallylake import catalog
@@ -42,3 +45,11 @@ def test_query_returns_what_its_sql_states(request, results, inputs, name, data)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if statement_of(QUERIES[name]):
         assert_same_rows(actual, expected_of(QUERIES[name], inputs[data][1]))
+
+
+def test_every_query_is_documented_with_its_columns(empty_dir):
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    documented = dict(re.findall(r"^\| \[`(\w+)`.*\| (.*) \|$", page, re.MULTILINE))
+    assert documented.keys() == QUERIES.keys()
+    for query in filter(statement_of, QUERIES.values()):
+        assert documented[query.__name__] == ", ".join(expected_of(query, empty_dir).column_names)

@@ -36,6 +36,14 @@ def test_a_surplus_in_one_name_hides_no_loss_in_another(spark):
     ]
 
 
+def test_one_day_is_looked_for_in_every_folder_unless_told_otherwise(spark, tmp_path):
+    filed = (dict(name="purchase", dt=DAY + timedelta(days=n)) for n in (0, -1, 5))
+    Feed(tmp_path, "lake_events").add(*filed)
+    Feed(tmp_path, "tool_events").add()
+    found = (gaps.daily_reconciliation(spark, str(tmp_path), DAY, neighbours=n) for n in (None, 1))
+    assert [counts.first().in_lake for counts in found] == [3, 2]
+
+
 def test_a_loss_is_noticed_at_the_next_check(spark):
     cases = [(0, 1, 1), (0, 7, 7), (5, 7, 2), (7, 7, 7)]
     rows = literal_table(spark, [case[:2] for case in cases], "day int, every int")

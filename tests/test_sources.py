@@ -10,7 +10,7 @@ from tallylake import session
 from tallylake.sources import databases, store, topics
 from tallylake.sources.files import JSON_LINES, read_files
 from tallylake.sources.lines import read_lines
-from tallylake.sources.tables import literal_table
+from tallylake.sources.tables import literal_table, read_source
 from tests.support import NOON, after, rows_of
 
 
@@ -95,6 +95,19 @@ class TestDatabases:
         expected = dict(url="jdbc:mysql://db/shop?a=b", dbtable="shop.orders", numPartitions="3")
         assert expected.items() <= options.items()
 
+    def test_a_table_is_read_in_ranges_between_the_ends_of_its_key(self, spark, monkeypatch):
+        stand_in = Mock()
+        options = stand_in.read.format.return_value.options
+        options.return_value.load.side_effect = [
+            literal_table(spark, [(3, 9)], "low int, high int"),
+            literal_table(spark, [("x", 3)], "unwanted string, id int"),
+        ]
+        monkeypatch.setattr(databases, "configure", lambda _: stand_in)
+        rows = read_source(spark, "jdbc:mysql://db/shop#orders", "id bigint")
+        assert rows.dtypes == [("id", "bigint")]
+        expected = dict(dbtable="orders", partitionColumn="id", lowerBound=3, upperBound=9)
+        assert expected.items() <= options.call_args.kwargs.items()
+
     @pytest.mark.parametrize("location", ["jdbc:mysql://db/shop", "jdbc:mysql://db/shop#a; b"])
     def test_anything_but_a_table_name_is_refused(self, spark, location):
         with pytest.raises(ValueError, match="table"):

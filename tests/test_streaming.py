@@ -26,6 +26,16 @@ def test_a_dropped_repeat_renews_its_id_and_silent_ids_are_forgotten(spark, tmp_
     assert rows_of(dedup.memory_table(spark, state).read()) == [("e", after(hours=73))]
 
 
+def test_hourly_counts_keep_few_state_stores_on_a_wide_cluster(spark, tmp_path):
+    output, state = locations(tmp_path)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "5000")
+    counts.count_hourly(wide, Feed(tmp_path, "lake_events").add({}).path, output, state)
+    assert rows_of(counts.hourly_table(spark, output).read()) == [(NOON, "page_view", 1, None)]
+    assert len(list(tmp_path.glob("state/position/state/0/[0-9]*"))) == counts.STATE_PARTITIONS
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_only_the_open_minutes_counters_are_kept(spark, tmp_path):
     output, state = locations(tmp_path)
     feed = Feed(tmp_path, "ingest_requests")
