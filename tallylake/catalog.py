@@ -35,6 +35,7 @@ _JOBS = (
     drift.totals_across_types,
     extracts.capture_changes,
     merge.merge_orders,
+    merge.current_orders,
     revenue.viewer_revenue,
     csv_load.load_exports,
     relay.run_relay,

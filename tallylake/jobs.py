@@ -1,7 +1,7 @@
 """Batch jobs as a scheduler starts them, with every table named by its location.
 
-Each opens its tables and hands them to the function that does the work. An input is a Parquet file
-or folder, or a database table. The streaming jobs take locations themselves.
+Each opens its tables and hands them to the function that does the work. An input is Parquet, JSON
+lines or a database table. The streaming jobs take locations themselves.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +21,7 @@ from tallylake.sources import schemas
 from tallylake.sources.footers import list_files, read_footers
 from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import read_source
+from tallylake.traffic import features
 
 
 def refresh_daily_summary(spark: SparkSession, arrivals: str, summary: str, refresh_no: int) -> int:
@@ -139,6 +140,19 @@ def resend_to_tool(
     return routing.resend(routing.tool_store(spark, tool), events, days, funnel)
 
 
+def gate_features(spark: SparkSession, log: str, rules: str) -> DataFrame:
+    """The features that each logged request gets under the rules in a JSON-lines file."""
+    requests = read_source(spark, log, schemas.REQUEST_LOG)
+    return features.gate_requests(requests, features.read_rules(spark, rules))
+
+
+def compare_rule_files(spark: SparkSession, log: str, old: str, new: str) -> DataFrame:
+    """The logged clients and features that a change from one rule file to another would affect."""
+    clients = features.observed_clients(read_source(spark, log, schemas.REQUEST_LOG))
+    tables = (features.read_rules(spark, location) for location in (old, new))
+    return features.compare_rules(clients, *tables)
+
+
 def read_stored(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of any table that a job keeps."""
     return StoredTable.open(spark, table).read()

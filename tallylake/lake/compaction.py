@@ -49,6 +49,7 @@ def compact_finished_days(
         rows.coalesce(needed).write.parquet(f"{run}/merged/{folder}")
         return day.dt if _swap(spark, lake, run, folder, day.files) else None
 
+    # One row per day.
     finished = sorted(files_per_day(spark, lake).where(F.col("dt") < today).collect())
     return [day for day in side_by_side(spark, compact, finished) if day]
 

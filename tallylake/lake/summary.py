@@ -10,9 +10,8 @@ from tallylake.functions.columns import or_zero
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
-from tallylake.sources.files import read_files
 from tallylake.sources.stored import StoredTable
-from tallylake.sources.tables import table_path
+from tallylake.sources.tables import read_source, table_path
 
 # refresh_no is the refresh that last wrote the row's day, 0 for a full build.
 SUMMARY = "dt date, name string, events bigint, amount bigint, added_events bigint, refresh_no int"
@@ -36,7 +35,7 @@ def rebuild_summary(summary: StoredTable, events: DataFrame) -> int:
 
 def build_summary(spark: SparkSession, lake: str, summary: str) -> int:
     """Replace the summary with that of the whole lake, and return its number of rows."""
-    events = read_files(spark, lake, schemas.LAKE_EVENTS)
+    events = read_source(spark, lake, schemas.LAKE_EVENTS)
     return rebuild_summary(summary_table(spark, summary), events)
 
 

@@ -1,9 +1,13 @@
-"""The busiest sliding window of a series of arrivals."""
+"""The busiest sliding window of a series of arrivals.
+
+Arrivals are counted per microsecond and cut into stretches of time, which bounds a task's rows
+whatever the traffic. Each stretch also sees the first window's worth of the next.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import epoch_micros, from_epoch_micros, micros
@@ -15,30 +19,65 @@ _WINDOWS_PER_STRETCH = 20
 def sliding_peak(rows: DataFrame, keys: Sequence[str], at: str, width: timedelta) -> DataFrame:
     """Per group: ``arrivals``, the ``peak`` number within any ``width``, and the ``peak_start``.
 
-    A window includes its start and excludes its end; the earliest fullest one is reported. Arrivals
-    are counted per microsecond and cut into stretches of time, which bounds a task's rows whatever
-    the traffic. Each stretch also sees the first window's worth of the next.
+    A window includes its start and excludes its end; the earliest fullest one is reported.
     """
-    window, instant = micros(width), F.col("_instant")
-    stretch = window * _WINDOWS_PER_STRETCH
-    offset = F.pmod(instant, F.lit(stretch))
-    own = instant - offset
-    seen_by = F.when(offset < window, F.array(own, own - stretch)).otherwise(F.array(own))
-
-    in_order = Window.partitionBy(*keys, "_stretch").orderBy(instant)
-    before_end = F.sum("_count").over(in_order.rangeBetween(Window.unboundedPreceding, window - 1))
-    up_to_start = F.sum("_count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-    fullest = F.max(F.struct("_in_window", (-instant).alias("earliness")))
+    windows = _in_stretches(rows, keys, at, width).withColumn("_fill", _fill(keys, width))
+    return _fullest(windows.where("_is_own"), keys)
+
+
+def sliding_peak_with_total(rows: DataFrame, key: str, at: str, width: timedelta) -> DataFrame:
+    """``sliding_peak`` per ``key`` and, from the same shuffle, in one row that ``is_total``."""
+    windows = (
+        _in_stretches(rows, [key], at, width)
+        .repartition("_stretch")
+        .withColumns({"_of_key": _fill([key], width), "_of_all": _fill([], width)})
+        .where("_is_own")
+    )
+    fills = F.create_map(F.lit(False), "_of_key", F.lit(True), "_of_all")
+    even_if_empty = rows.sparkSession.sql("SELECT true AS is_total")
+    both = (
+        windows.select(key, "_instant", "_count", F.explode(fills).alias("is_total", "_fill"))
+        .withColumn(key, F.when(~F.col("is_total"), F.col(key)))
+        .unionByName(even_if_empty, allowMissingColumns=True)
+    )
+    return _fullest(both, ["is_total", key])
+
+
+def _in_stretches(rows: DataFrame, keys: Sequence[str], at: str, width: timedelta) -> DataFrame:
+    stretch = micros(width) * _WINDOWS_PER_STRETCH
+    offset = F.pmod("_instant", F.lit(stretch))
+    own = F.col("_instant") - offset
+    seen_by = F.when(offset < micros(width), F.array(own, own - stretch)).otherwise(F.array(own))
     return (
         rows.groupBy(*keys, epoch_micros(at).alias("_instant"))
         .agg(F.count("*").alias("_count"))
         .withColumn("_stretch", F.explode(seen_by))
-        .withColumn("_in_window", before_end - up_to_start + F.col("_count"))
-        .where(F.col("_stretch") == own)
+        .withColumn("_is_own", F.col("_stretch") == own)
+    )
+
+
+def _fill(keys: Sequence[str], width: timedelta) -> Column:
+    """The arrivals in the window that starts at the row.
+
+    This is a difference of running sums, as Spark would add up a sliding frame anew for every row.
+    """
+    in_order = Window.partitionBy("_stretch", *keys).orderBy("_instant")
+    before_end, before_start = (
+        F.sum("_count").over(in_order.rangeBetween(Window.unboundedPreceding, edge - 1))
+        for edge in (micros(width), 0)
+    )
+    return before_end - or_zero(before_start)
+
+
+def _fullest(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Few fills occur, and grouping by them first spares Spark a sort of all windows.
+    return (
+        windows.groupBy(*keys, "_fill")
+        .agg(F.sum("_count").alias("_count"), F.min("_instant").alias("_instant"))
         .groupBy(*keys)
         .agg(
             or_zero(F.sum("_count")).alias("arrivals"),
-            or_zero(fullest["_in_window"]).alias("peak"),
-            from_epoch_micros(-fullest["earliness"]).alias("peak_start"),
+            or_zero(F.max("_fill")).alias("peak"),
+            from_epoch_micros(F.max_by("_instant", "_fill")).alias("peak_start"),
         )
     )

@@ -17,8 +17,7 @@ from tallylake.orders.extracts import read_versions
 from tallylake.orders.versions import as_versions, is_paid, newest_versions, snapshot_and_changes
 from tallylake.session import cut_lineage
 from tallylake.sources import schemas
-from tallylake.sources.files import read_files
-from tallylake.sources.tables import read_table, table_path
+from tallylake.sources.tables import read_source, read_table, table_path
 
 
 def viewers_on(events: DataFrame, day: date) -> DataFrame:
@@ -50,7 +49,7 @@ def revenue_by_day(events: DataFrame, versions: DataFrame) -> DataFrame:
 
 def viewer_revenue(spark: SparkSession, lake: str, extracts: Sequence[str]) -> DataFrame:
     """``revenue_by_day`` from a snapshot alone, or from a snapshot and any later extracts."""
-    events = read_files(spark, lake, schemas.LAKE_EVENTS)
+    events = read_source(spark, lake, schemas.LAKE_EVENTS)
     return revenue_by_day(events, read_versions(spark, extracts))
 
 

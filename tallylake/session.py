@@ -4,9 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources import store
@@ -77,19 +78,23 @@ def with_few_partitions(spark: SparkSession, most: int) -> SparkSession:
         return spark
     copy = spark.newSession()
     for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        # Spark refuses those settings that belong to the application, which both sessions share.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
     copy.conf.set("spark.sql.shuffle.partitions", most)
     return copy
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        if not named and not context.master.startswith("local"):
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if named and not (current and current.startswith(store.qualified(spark, named) + "/")):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallylake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
     return context.getCheckpointDir()
 
 

@@ -19,6 +19,11 @@ TEXT = "text"
 _WRITE_OPTIONS = {JSON_LINES: {"timestampNTZFormat": ISO_UTC_FORMAT}}
 
 
+def is_json_lines(location: str) -> bool:
+    """Whether ``location`` names a ``.jsonl`` file, or a pattern such as ``feed/*.jsonl``."""
+    return location.endswith(".jsonl")
+
+
 def read_files(
     spark: SparkSession,
     locations: str | list[str],

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallylake.session import configure
 from tallylake.sources import store, topics
-from tallylake.sources.files import PARQUET
+from tallylake.sources.files import JSON_LINES, PARQUET, is_json_lines, with_utc_times, zoned
 
 
 @dataclass(frozen=True)
@@ -29,17 +30,25 @@ CATCH_UP = Pace()
 LIVE = Pace(every="10 seconds")
 
 
-def read_stream(
+def read_stream(spark: SparkSession, location: str, schema: str, pace: Pace) -> DataFrame:
+    """Rows that arrive in Parquet, in JSON lines or on a topic. A damaged one fails the read."""
+    if topics.is_topic(location):
+        return topics.stream_topic(spark, location, schema, pace.max_messages)
+    if is_json_lines(location):
+        lines = stream_files(spark, location, zoned(schema), pace, JSON_LINES, mode="FAILFAST")
+        return with_utc_times(lines)
+    return stream_files(spark, location, schema, pace, PARQUET)
+
+
+def stream_files(
     spark: SparkSession,
     location: str,
-    schema: str,
-    pace: Pace = CATCH_UP,
-    file_format: str = PARQUET,
+    schema: str | StructType,
+    pace: Pace,
+    file_format: str,
     **options: str,
 ) -> DataFrame:
-    """The files that appear under ``location``, or the one file or the topic that it names."""
-    if topics.is_topic(location):
-        return topics.stream_topic(spark, location, schema, pace.max_messages)
+    """The files that appear under ``location``, or the one file it names, as a stream."""
     if store.is_file(spark, location):
         # The source accepts a folder or a pattern, so a file is named by a pattern of its own.
         location = f"{location[:-1]}[{location[-1]}]"

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallylake.sources import databases, schemas
-from tallylake.sources.files import read_files
+from tallylake.sources.files import JSON_LINES, is_json_lines, read_files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,9 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """A table that lies anywhere: in a Parquet file or folder, or in a database."""
-    read = databases.read_database if databases.is_database(location) else read_files
-    return read(spark, location, schema)
+    """A table in Parquet, in JSON lines or in a database. A damaged line fails the read."""
+    if databases.is_database(location):
+        return databases.read_database(spark, location, schema)
+    if is_json_lines(location):
+        return read_files(spark, location, schema, JSON_LINES, mode="FAILFAST")
+    return read_files(spark, location, schema)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

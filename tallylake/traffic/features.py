@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.columns import or_false
 from tallylake.functions.versions import is_complete_version, parse_version, version_text
+from tallylake.sources.files import JSON_LINES, read_files
 from tallylake.sources.tables import literal_table, read_table
 from tallylake.traffic.load import distinct_requests
 
@@ -20,6 +21,7 @@ RULE = "feature string, platform string, since string, channels array<string>"
 # Rules become part of the query's plan, so their number is checked.
 MAX_RULES = 1000
 
+CLIENT = ("platform", "channel", "app_version")
 PLATFORMS = ("ios", "android", "web")
 CHANNELS = ("production", "beta", "internal")
 EARLY = ["beta", "internal"]
@@ -56,6 +58,11 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple] = RULES) -> DataFrame
     return literal_table(spark, rules, RULE)
 
 
+def read_rules(spark: SparkSession, location: str) -> DataFrame:
+    """A rule table from JSON lines with the fields of ``RULE``. A damaged line fails the read."""
+    return read_files(spark, location, RULE, JSON_LINES, mode="FAILFAST")
+
+
 def feature_conditions(rules: DataFrame) -> dict[str, Column]:
     """Per feature, whether a row's ``platform``, ``channel`` and parsed ``version`` get it."""
     listed = rules.withColumn("minimum", parse_version("since")).take(MAX_RULES + 1)
@@ -83,6 +90,11 @@ def gate(clients: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def gate_requests(log: DataFrame, rules: DataFrame) -> DataFrame:
+    """``gate`` for each distinct request of the log."""
+    return gate(distinct_requests(log, *CLIENT), rules).drop(*CLIENT)
+
+
 def compare_rules(clients: DataFrame, legacy: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per client and feature on which two rule tables disagree."""
     old, new = feature_conditions(legacy), feature_conditions(rules)
@@ -104,10 +116,9 @@ def compare_rules(clients: DataFrame, legacy: DataFrame, rules: DataFrame) -> Da
 
 def observed_clients(log: DataFrame) -> DataFrame:
     """The well-formed combinations of platform, channel and version, with their ``requests``."""
-    client = ["platform", "channel", "app_version"]
     known = F.col("platform").isin(*PLATFORMS) & F.col("channel").isin(*CHANNELS)
-    requests = distinct_requests(log.where(known & is_complete_version("app_version")), *client)
-    return requests.groupBy(client).agg(F.count("*").alias("requests"))
+    requests = distinct_requests(log.where(known & is_complete_version("app_version")), *CLIENT)
+    return requests.groupBy(*CLIENT).agg(F.count("*").alias("requests"))
 
 
 def version_adoption(log: DataFrame) -> DataFrame:
@@ -126,23 +137,15 @@ def version_adoption(log: DataFrame) -> DataFrame:
 
 def feature_gate(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
     """The features that each request's client gets, by platform, app version and channel."""
-    client = ["platform", "channel", "app_version"]
-    requests = distinct_requests(read_table(spark, data_dir, "request_log"), *client)
-    return gate(requests, rule_table(spark) if rules is None else rules).drop(*client)
+    log = read_table(spark, data_dir, "request_log")
+    return gate_requests(log, rule_table(spark) if rules is None else rules)
 
 
 def feature_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed clients and features on which the legacy branches and the rule table differ."""
     clients = observed_clients(read_table(spark, data_dir, "request_log"))
     return compare_rules(clients, rule_table(spark, LEGACY_RULES), rule_table(spark)).select(
-        "feature",
-        "platform",
-        "channel",
-        "app_version",
-        "legacy_allows",
-        "table_allows",
-        "requests",
-        "feature_differences",
+        "feature", *CLIENT, "legacy_allows", "table_allows", "requests", "feature_differences"
     )
 
 

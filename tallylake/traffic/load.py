@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.clock import hour_start
 from tallylake.functions.columns import if_finite, merge_group
-from tallylake.operators.peaks import sliding_peak
+from tallylake.operators.peaks import sliding_peak_with_total
 from tallylake.operators.percentiles import rank_percentiles
 from tallylake.sources.tables import read_table
 
@@ -59,12 +59,9 @@ def sketched_latencies(log: DataFrame) -> DataFrame:
 def arrival_peaks(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFrame:
     """The fullest ``window`` of each endpoint and of the whole server."""
     requests = distinct_requests(log, "label", "arrived_at")
-    by_label, overall = (
-        sliding_peak(requests, keys, "arrived_at", window).withColumn("scope", F.lit(scope))
-        for scope, keys in (("label", ["label"]), ("all", []))
-    )
-    return by_label.unionByName(overall, allowMissingColumns=True).select(
-        "scope", "label", F.col("arrivals").alias("requests"), "peak", "peak_start"
+    scope = F.when(F.col("is_total"), "all").otherwise("label").alias("scope")
+    return sliding_peak_with_total(requests, "label", "arrived_at", window).select(
+        scope, "label", F.col("arrivals").alias("requests"), "peak", "peak_start"
     )
 
 

@@ -49,6 +49,18 @@ def test_a_query_is_saved_and_a_job_reports_its_counts(run, tmp_path):
     assert "{'changed': 2}" in report
 
 
+def test_streams_and_batch_jobs_take_json_lines(run, stored, tmp_path):
+    (tmp_path / "feed").mkdir()
+    event = '{"name":"search","amount":2,"received_at":"2026-09-16T03:10:00Z","dt":"2026-09-16"}'
+    for name in "ab":
+        (tmp_path / f"feed/{name}.jsonl").write_text(event)
+    feed, hours, summary = (tmp_path / name for name in ("feed/*.jsonl", "hours", "summary"))
+    run("count_hourly", feed, hours, tmp_path / "state")
+    assert stored(hours) == [(NOON, "search", 2, 4)]
+    run("build_summary", feed, summary)
+    assert stored(summary, "dt", "events") == [(DAY, 2)]
+
+
 def test_a_live_job_fails_when_its_stream_does(run, tmp_path):
     events = Feed(tmp_path, "lake_events").add({})
     (tmp_path / "hours").write_text("a file where the table should be")
@@ -109,6 +121,17 @@ def test_discount_links_are_loaded_added_and_repaired(run, stored, tmp_path):
     assert stored(links) == [(7, 1, NOON), (7, 2, NOON)]
 
 
+def test_a_change_of_rule_file_shows_the_clients_it_affects(run, tmp_path):
+    client = dict(call_id=1, platform="ios", channel="beta", app_version="3.10.0")
+    log = Feed(tmp_path, "request_log").add(client).path
+    old, new = tmp_path / "old.jsonl", tmp_path / "new.jsonl"
+    old.write_text('{"feature":"chat","platform":"ios","since":"4"}')
+    new.write_text('{"feature":"chat","platform":"ios","since":"3.9","channels":["beta"]}')
+    assert "false" in run("gate_features", log, old) and "true" in run("gate_features", log, new)
+    assert "3.10.0" in run("compare_rule_files", log, old, new)
+    assert "3.10.0" not in run("compare_rule_files", log, new, new)
+
+
 def test_a_loss_between_the_routes_is_found_and_repaired(run, stored, tmp_path):
     in_downtime = dict(event_id="lost", name="purchase", received_at=after(hours=-2))
     next_day = dict(event_id="later", name="purchase", received_at=after(hours=22))

@@ -52,6 +52,15 @@ def test_of_many_racing_creators_exactly_one_wins(spark, tmp_path):
     assert len(list(tmp_path.rglob("*"))) == 2
 
 
+def test_a_narrower_session_keeps_the_other_settings(own_spark):
+    own_spark.conf.set("spark.tallylake.rowsPerSlice", "5")
+    # As when a second builder hands application settings to a session that already runs.
+    own_spark._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    narrower = session.with_few_partitions(own_spark, 1)
+    assert narrower.conf.get("spark.tallylake.rowsPerSlice") == "5"
+    assert session.shuffle_partitions(narrower) == 1 < session.shuffle_partitions(own_spark)
+
+
 class TestSharedFolder:
     @staticmethod
     def cluster_session(named_folder):
@@ -65,6 +74,14 @@ class TestSharedFolder:
         session.shared_folder(spark)
         spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
+    @pytest.mark.parametrize("current, is_kept", [("hdfs:/shared/1", True), ("hdfs:/old/1", False)])
+    def test_an_earlier_folder_is_kept_only_inside_the_named(self, monkeypatch, current, is_kept):
+        monkeypatch.setattr(store, "qualified", lambda _, location: location)
+        spark = self.cluster_session("hdfs:/shared")
+        spark.sparkContext.getCheckpointDir.return_value = current
+        session.shared_folder(spark)
+        assert spark.sparkContext.setCheckpointDir.called != is_kept
+
     def test_a_cluster_without_one_is_refused(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             session.shared_folder(self.cluster_session(None))
