@@ -17,6 +17,18 @@ from tallylake.outbox import relay
 from tallylake.reconcile import routing
 from tallylake.streaming import counts, dead_letters, dedup, live_revenue, minute_quota, unconfirmed
 
+_QUERY_PACKAGES = (
+    "ingest",
+    "insights",
+    "lake",
+    "orders",
+    "outbox",
+    "promotions",
+    "reconcile",
+    "streaming",
+    "traffic",
+)
+
 # The jobs outside ``tallylake.jobs``.
 _JOBS = (
     collector.run_collector,
@@ -60,9 +72,11 @@ def jobs() -> dict[str, Callable]:
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions that need only ``(spark, data_dir)`` and return a DataFrame."""
+    packages = (importlib.import_module(f"tallylake.{name}") for name in _QUERY_PACKAGES)
     functions = (
         function
-        for module in pkgutil.walk_packages(tallylake.__path__, "tallylake.")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for function in _public_functions(importlib.import_module(module.name)).values()
     )
     return {function.__name__: function for function in functions if _is_query(function)}

@@ -92,3 +92,10 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early that ``make_temporary_folder`` made. Any other is left alone."""
+    system, path = _locate(spark, folder)
+    if system.cancelDeleteOnExit(path):
+        system.delete(path, True)
