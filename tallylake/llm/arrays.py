@@ -58,7 +58,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 
 def sizes_of(values: pa.Array) -> np.ndarray:
-    """The length of each text or list, plus an allowance that bounds the rows of a chunk."""
+    """The length of each text or list, plus an allowance that bounds the rows of a chunk.
+
+    A struct is measured by its first field.
+    """
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return length(values).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
 
@@ -116,6 +120,10 @@ def list_array(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def struct_lists(bounds: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.Array:
+    return list_array(pa.StructArray.from_arrays(list(fields.values()), list(fields)), bounds)
+
+
 def byte_set(members: str) -> np.ndarray:
     """For each byte, whether it is one of these ASCII characters."""
     return np.isin(np.arange(256), list(members.encode("ascii")))
@@ -134,6 +142,10 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
+
 class Texts:
     """The UTF-8 ``data`` of some texts and their ``bounds`` in it. Null is the empty text."""
 
@@ -154,6 +166,16 @@ class Texts:
         joined[self.bounds] = False
         return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
+    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts and ends of the runs between ASCII white space, and each text's among them."""
+        starts, ends = self.runs(_in_word(self.data))
+        return starts, ends, np.searchsorted(starts, self.bounds)
+
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Likewise for the lines, each with its line feed."""
+        cuts = np.union1d(self.bounds, np.flatnonzero(self.data == ord("\n")) + 1)
+        return cuts[:-1], cuts[1:], np.searchsorted(cuts, self.bounds)
+
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The text that holds each of these bytes."""
         return np.searchsorted(self.bounds, positions, "right") - 1
@@ -166,21 +188,16 @@ class Texts:
         return (positions - starts - skipped).astype(np.int32)
 
 
-_IN_WORD = ~byte_set(" \t\n\v\f\r")
-
-
 class Words:
-    """The words of some texts: what lies between ASCII white space, in lower case.
+    """The words of some texts, in lower case.
 
     ``starts`` and ``ends`` are byte positions, ``bounds`` delimits each text's words, and ``ids``
     points into ``vocabulary``, so that work per word is done once for each spelling.
     """
 
     def __init__(self, texts: Texts):
-        inside = _IN_WORD.take(texts.data)
-        self.starts, self.ends = texts.runs(inside)
-        self.bounds = np.searchsorted(self.starts, texts.bounds)
-        spelled = binary_array(texts.data[inside], bounds_of(self.ends - self.starts))
+        self.starts, self.ends, self.bounds = texts.words()
+        spelled = binary_array(texts.data[_in_word(texts.data)], bounds_of(self.ends - self.starts))
         encoded = spelled.dictionary_encode()
         self.ids = encoded.indices.to_numpy()
         self.vocabulary = pc.utf8_lower(encoded.dictionary.cast(pa.large_string()))

@@ -249,16 +249,13 @@ def _identify(texts: Texts, model: LanguageModel, penalty: int) -> list:
     probability = odds[np.arange(len(texts)), winners] / odds.sum(axis=1)
 
     n_words, names = np.diff(bounds), pa.array([*model.languages, UNDETERMINED])
-    spans = pa.StructArray.from_arrays(
-        [
-            texts.offsets(words.starts[lettered[starts]], owners),
-            texts.offsets(words.ends[lettered[ends - 1]], owners),
-            names.take(labels),
-        ],
-        ["start", "end", "lang"],
-    )
     return [
         names.take(np.where(n_words > 0, winners, len(model.languages))),
         votes.max(axis=1) / np.maximum(n_words, 1) * probability,
-        arrays.list_array(spans, np.searchsorted(starts, bounds)),
+        arrays.struct_lists(
+            np.searchsorted(starts, bounds),
+            start=texts.offsets(words.starts[lettered[starts]], owners),
+            end=texts.offsets(words.ends[lettered[ends - 1]], owners),
+            lang=names.take(labels),
+        ),
     ]
