@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import if_finite, or_zero
-from tallylake.llm.corpus import IDENTITY, identity, read_documents, text_of, with_decisions
+from tallylake.llm.corpus import (
+    IDENTITY,
+    free_name,
+    identity,
+    read_documents,
+    text_of,
+    with_decisions,
+)
 from tallylake.llm.offsets import with_offsets
 from tallylake.llm.scratch import saved
 from tallylake.operators.joins import join_on_keys
@@ -63,16 +70,20 @@ def plan_mix(
     )
 
 
-def mix_sources(docs: DataFrame, schedule: DataFrame, **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, schedule: DataFrame, position: str | None = None, **options
+) -> DataFrame:
     """The curriculum: each row of ``docs`` as often as ``plan_mix`` takes it, sorted by position.
 
-    Adds or replaces ``epoch`` and ``position``. The ``options`` are those of ``plan_mix``.
+    The rows are unchanged unless ``position`` names a column to hold theirs. The ``options`` are
+    those of ``plan_mix``.
     """
-    turns = plan_mix(docs, schedule, **options).select(
-        *IDENTITY, "source", F.posexplode("positions").alias("epoch", "position")
-    )
+    name = position or free_name(docs, "position")
+    plan = plan_mix(docs, schedule, **options)
+    turns = plan.select(*IDENTITY, "source", F.explode("positions").alias(name))
     taken = with_decisions(docs, turns, "inner", also_by=["source"], once=True)
-    return taken.orderBy("position", "doc_id")
+    ordered = taken.orderBy(name, "doc_id")
+    return ordered if position else ordered.drop(name)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
