@@ -109,18 +109,21 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
         F.max("rewound_at").over(in_part),
     )
     inherited = F.when(kind != "message", F.min("role").over(in_turn))
-    judged = log.unionByName(_rewinds(log), allowMissingColumns=True).withColumns(
-        {
-            "place": F.row_number().over(order),
-            "message": F.count_if(kind != "delta").over(so_far),
-            "is_repeat": seq.isNotNull() & event.eqNullSafe(F.lag(event).over(order)),
-            "is_gone": (kind == "delete") | (F.array(seq) < F.array(superseded_before)),
-            "speaker": F.coalesce("role", inherited, F.lit("")),
-        }
+    judged = (
+        log.unionByName(_rewinds(log), allowMissingColumns=True)
+        .withColumn("is_repeat", seq.isNotNull() & event.eqNullSafe(F.lag(event).over(order)))
+        .where(~F.col("is_repeat"))
+        .select(
+            "*",
+            F.row_number().over(order).alias("place"),
+            F.count_if(kind != "delta").over(so_far).alias("message"),
+            ((kind == "delete") | (F.array(seq) < F.array(superseded_before))).alias("is_gone"),
+            F.coalesce("role", inherited, F.lit("")).alias("speaker"),
+        )
     )
     pieces = F.sort_array(F.collect_list(F.struct("place", "speaker", "text")))
     return (
-        judged.where(kind.isNotNull() & ~F.col("is_repeat"))
+        judged.where(kind.isNotNull())
         .groupBy(*_PART, "turn", "message")
         .agg(pieces.alias("pieces"), F.bool_or("is_gone").alias("is_gone"))
         .where(~F.col("is_gone"))
