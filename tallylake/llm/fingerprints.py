@@ -82,7 +82,7 @@ def _descend(nodes: DataFrame, children: str) -> DataFrame:
     on_the_other = F.count("node").over(equals) - F.count("node").over(on_this_side)
     size = F.col("node.size")
     return (
-        nodes.withColumnRenamed("start", "parent")
+        nodes.withColumn("parent", F.col("start"))
         .select("doc_id", "change", "parent", opened.alias("index", "node"))
         .withColumn("start", F.col("parent") + F.sum(size).over(siblings) - size)
         .withColumn("differs", F.count("node").over(on_this_side.orderBy("start")) > on_the_other)
