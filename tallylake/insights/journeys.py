@@ -10,6 +10,7 @@ from tallylake.defaults import CHECKOUT_VIEW, FUNNEL
 from tallylake.functions.clock import business_day
 from tallylake.operators.asof import asof_join
 from tallylake.operators.running import greatest, least, running
+from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
 
 ATTRIBUTION_WINDOW = timedelta(minutes=30)
@@ -22,7 +23,7 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFram
     the first view, and the steps on either side of it follow from least and greatest times.
     """
     step = F.array_position(F.lit(list(steps)), F.col("name"))
-    moments = (
+    moments = cut_lineage(
         events.dropna(subset="session_id")
         .select(
             "session_id",

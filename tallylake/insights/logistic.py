@@ -1,12 +1,13 @@
 """Logistic regression in one pass over the data.
 
-Features are rounded onto a bounded grid, and Spark counts the rows per grid cell and label. MLlib
-is fitted to those counts, so its iterations never read the data again, and since they are whole
-numbers it gives the same model however the data is partitioned. Scoring is a column expression.
+Features are rounded onto a grid, and Spark counts the rows per grid cell and label. MLlib is fitted
+to those counts, so its iterations never read the data again, and since they are whole numbers it
+gives the same model however the data is partitioned. Scoring is a column expression. Features on
+a logarithmic scale keep the grid small without cutting off any value.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,59 +15,53 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.columns import ColumnOrName, as_column, or_zero
+from tallylake.operators.joins import join_on_keys
 from tallylake.session import cut_lineage, side_by_side
 
-# The ridge penalty against the summed loss. It holds back rare levels and fades as data grows.
+FOLDS = 5
+
+# The ridge penalty against the summed loss. It fades as data grows.
 _PENALTY = 2.0
+# A value's rate is pulled towards the overall one as if by so many further rows.
+_PRIOR_ROWS = 20
+_CELLS_PER_TASK = 1_000_000
 
 
-class Measure(NamedTuple):
-    """A numeric feature, held between ``low`` and ``high`` and counted in cells of ``step``."""
+class Feature(NamedTuple):
+    """A number that is never null, counted in cells of ``step``."""
 
     value: Column
-    low: float
-    high: float
     step: float
 
-    @property
-    def width(self) -> int:
-        return 1
-
-    def cell(self) -> Column:
-        return F.round(self._clamped() / self.step).cast("int")
-
-    def encode(self, cell: Column) -> Column:
-        return F.array(cell * float(self.step))
 
-    def effect(self, weights: list[float]) -> Column:
-        return self._clamped() * weights[0]
+def signed_log(value: ColumnOrName) -> Column:
+    value = as_column(value).cast("double")
+    return F.signum(value) * F.log1p(F.abs(value))
 
-    def _clamped(self) -> Column:
-        return F.least(F.greatest(self.value, F.lit(self.low)), F.lit(self.high))
 
+def with_lifts(rows: DataFrame, columns: Sequence[str], label: str, key: str) -> DataFrame:
+    """Replace each of ``columns`` by how far its value moves the log-odds of ``label``.
 
-class Category(NamedTuple):
-    """A text feature with a weight for each of ``levels`` and one for all other values."""
-
-    value: Column
-    levels: Sequence[str]
-
-    @property
-    def width(self) -> int:
-        return len(self.levels) + 1
+    Every value has a smoothed rate of its own, null too. Rows whose label is null are only scored.
+    The others get the rate from the other folds of ``key``, or rare values would give away their
+    rows' labels.
+    """
+    labelled, fold = rows.where(F.col(label).isNotNull()), _fold(key)
+    hits, seen = labelled.agg(F.count_if(label), F.count("*")).first()
+    overall = (hits + 1) / (seen + 2)
+    left_out = F.when(F.col(label).isNotNull(), fold).otherwise(FOLDS)
 
-    def cell(self) -> Column:
-        levels = F.lit(list(self.levels)).cast("array<string>")
-        return F.coalesce(F.array_position(levels, self.value), F.lit(0)).cast("int")
+    def lift_without(number: int) -> Column:
+        yes = F.count_if((fold != number) & F.col(label)) / overall + _PRIOR_ROWS
+        no = F.count_if((fold != number) & ~F.col(label)) / (1 - overall) + _PRIOR_ROWS
+        return F.log(yes / no)
 
-    def encode(self, cell: Column) -> Column:
-        return F.array_insert(F.array_repeat(F.lit(0.0), self.width - 1), cell + 1, F.lit(1.0))
-
-    def effect(self, weights: list[float]) -> Column:
-        return F.lit(weights)[self.cell()]
-
-
-type Feature = Measure | Category
+    lifts = F.array(*map(lift_without, range(FOLDS + 1))).alias("_lifts")
+    for name in columns:
+        joined = join_on_keys(rows, labelled.groupBy(name).agg(lifts), [name], "left")
+        rows = joined.withColumn(name, or_zero(F.get("_lifts", left_out))).drop("_lifts")
+    return rows
 
 
 def fit(rows: DataFrame, features: Sequence[Feature], label: str) -> Column:
@@ -74,33 +69,31 @@ def fit(rows: DataFrame, features: Sequence[Feature], label: str) -> Column:
     return _model(features, _count_cells(rows, features, label, fold=F.lit(0)))
 
 
-def cross_fit(
-    rows: DataFrame, features: Sequence[Feature], label: str, key: str, folds: int = 5
-) -> Column:
+def cross_fit(rows: DataFrame, features: Sequence[Feature], label: str, key: str) -> Column:
     """The probability of ``label``, learned for each row from the other folds of ``key``."""
-    fold = F.pmod(F.xxhash64(key), F.lit(folds))
+    fold = _fold(key)
     cells = _count_cells(rows, features, label, fold)
 
     def for_fold(held_out: int) -> Column:
         return F.when(fold == held_out, _model(features, cells.where(F.col("fold") != held_out)))
 
-    return F.coalesce(*side_by_side(rows.sparkSession, for_fold, range(folds)))
+    return F.coalesce(*side_by_side(rows.sparkSession, for_fold, range(FOLDS)))
+
+
+def _fold(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FOLDS)).cast("int")
 
 
 def _count_cells(
     rows: DataFrame, features: Sequence[Feature], label: str, fold: Column
 ) -> DataFrame:
-    """The occupied cells in a fixed order. The grid bounds their number, whatever the data."""
-    places = {f"place_{number}": feature.cell() for number, feature in enumerate(features)}
-    cell = {"fold": fold, "label": F.col(label).cast("double"), **places}
-    encoded = (feature.encode(F.col(name)) for feature, name in zip(features, places, strict=True))
-    return cut_lineage(
-        rows.groupBy(*(value.alias(name) for name, value in cell.items()))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions(*cell)
-        .select("fold", "label", "count", array_to_vector(F.concat(*encoded)).alias("features"))
-    )
+    """The occupied cells in a fixed order, in as few tasks as their number allows."""
+    rounded = F.array(*(F.rint(value / step) * step for value, step in features))
+    cell = {"fold": fold, "label": F.col(label).cast("double"), "features": rounded}
+    cells = cut_lineage(rows.groupBy(*(value.alias(name) for name, value in cell.items())).count())
+    tasks = max(1, math.ceil(cells.count() / _CELLS_PER_TASK))
+    ordered = cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
+    return cut_lineage(ordered.withColumn("features", array_to_vector(F.col("features"))))
 
 
 def _model(features: Sequence[Feature], cells: DataFrame) -> Column:
@@ -110,6 +103,6 @@ def _model(features: Sequence[Feature], cells: DataFrame) -> Column:
     model = LogisticRegression(
         family="binomial", weightCol="count", regParam=_PENALTY / row_count, standardization=False
     ).fit(cells)
-    weights = iter(model.coefficients.toArray().tolist())
-    effects = (feature.effect(list(islice(weights, feature.width))) for feature in features)
+    weights = model.coefficients.toArray().tolist()
+    effects = (feature.value * weight for feature, weight in zip(features, weights, strict=True))
     return 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))

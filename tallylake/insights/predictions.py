@@ -1,9 +1,8 @@
 """Three small models: which orders get cancelled, which sessions buy, and how busy an hour is."""
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.defaults import LAST_DUMP_AT, NOW, PURCHASE
@@ -13,21 +12,18 @@ from tallylake.functions.clock import (
     micros_between,
     moment,
     whole_spans_between,
-    within,
 )
 from tallylake.functions.columns import or_false
-from tallylake.insights.logistic import Category, Measure, cross_fit, fit
-from tallylake.operators.picks import first_per_key, top_per_key
+from tallylake.insights.logistic import Feature, cross_fit, fit, signed_log, with_lifts
+from tallylake.operators.picks import first_per_key
 from tallylake.orders.versions import CANCELED, PAID, snapshot_and_changes
 from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
 
 PROPENSITY_CUTOFF = NOW - timedelta(days=3)
 FORECAST_START = NOW - timedelta(days=2)
-FORECAST_HISTORY = timedelta(weeks=8)
 
-# How many of a column's commonest values get a weight of their own; the rest share one.
-_SESSION_LEVELS = {"referrer": 32, "device": 6, "name": 12}
+_SESSION_TRAITS = ("referrer", "device", "name")
 _TYPICAL_DURATION_MS = 2500
 _HOUR = timedelta(hours=1)
 
@@ -48,7 +44,7 @@ def cancel_risk(snapshot: DataFrame, changes: DataFrame, dumped_at: datetime) ->
         .select("order_id", "amount", "created_at", or_false("canceled").alias("canceled"))
     )
     age_in_days = micros_between("created_at", moment(dumped_at)) / micros(timedelta(days=1))
-    features = [Measure(F.log1p("amount"), 0, 25, 0.125), Measure(age_in_days, 0, 30, 0.5)]
+    features = [Feature(signed_log("amount"), 0.125), Feature(signed_log(age_in_days), 0.125)]
     risk = cross_fit(orders, features, "canceled", key="order_id")
     return orders.select("order_id", "canceled", risk.alias("risk"))
 
@@ -59,24 +55,20 @@ def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     The model sees only rows received before ``cutoff``, for its labels too.
     """
     is_purchase, in_training = F.col("name") == PURCHASE, F.col("received_at") < moment(cutoff)
-    used = ["session_id", "received_at", "event_id", "duration_ms", *_SESSION_LEVELS]
+    used = ["session_id", "received_at", "event_id", "duration_ms", *_SESSION_TRAITS]
     sessions = cut_lineage(
         first_per_key(
             events.dropna(subset="session_id").select(used),
             ["session_id"],
             ["received_at", "event_id"],
             purchased=F.bool_or(is_purchase),
-            purchased_in_training=F.bool_or(is_purchase & in_training),
+            label=F.bool_or(F.when(in_training, is_purchase)),
         ).drop("event_id")
     )
-    training = sessions.where(in_training)
-    levels = _commonest_values(training, _SESSION_LEVELS)
-    dwell = F.log1p(F.coalesce("duration_ms", F.lit(_TYPICAL_DURATION_MS)))
-    features = [
-        *(Category(_as_level(name), values) for name, values in levels.items()),
-        Measure(dwell, 3, 13, 0.5),
-    ]
-    propensity = fit(training, features, "purchased_in_training")
+    sessions = with_lifts(sessions, _SESSION_TRAITS, "label", key="session_id")
+    dwell = signed_log(F.coalesce("duration_ms", F.lit(_TYPICAL_DURATION_MS)))
+    features = [*(Feature(F.col(name), 0.0625) for name in _SESSION_TRAITS), Feature(dwell, 0.5)]
+    propensity = fit(sessions.where(in_training), features, "label")
     return sessions.where(~in_training).select(
         "session_id",
         F.col("received_at").alias("started_at"),
@@ -85,17 +77,15 @@ def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def forecast_volume(
-    events: DataFrame, start: datetime, hours: int, history: timedelta = FORECAST_HISTORY
-) -> DataFrame:
-    """Actual and expected events for the ``hours`` from ``start``, learned from the time before.
+def forecast_volume(events: DataFrame, start: datetime, hours: int) -> DataFrame:
+    """Actual and expected events for the ``hours`` from ``start``, learned from all time before.
 
     An hour is expected to bring the median of its time of day, scaled by how its weekday usually
     compares. Medians keep past outages and bursts out of what counts as normal.
     """
     hour = F.col("hour")
     counts = cut_lineage(
-        events.where(within("received_at", start - history, start + hours * _HOUR))
+        events.where(F.col("received_at") < moment(start + hours * _HOUR))
         .groupBy(whole_spans_between(moment(start), "received_at", _HOUR).alias("hour"))
         .agg(F.count("*").alias("actual"))
     )
@@ -146,23 +136,3 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """Hourly events against their forecast, so that a silent loss shows as a shortfall."""
     return forecast_volume(read_table(spark, data_dir, "lake_events"), start, hours)
-
-
-def _as_level(name: str) -> Column:
-    """A column's text, with null as a value that no text equals."""
-    return F.coalesce(F.concat(F.lit("="), name), F.lit("null"))
-
-
-def _commonest_values(rows: DataFrame, counts: Mapping[str, int]) -> dict[str, list[str]]:
-    tallies = (
-        rows.select(*(_as_level(name).alias(name) for name in counts))
-        .unpivot([], list(counts), "column", "value")
-        .groupBy("column", "value")
-        .count()
-    )
-    top = top_per_key(tallies, ["column"], [F.desc("count"), "value"], max(counts.values()))
-    found = sorted(top.select("column", "place", "value").collect())
-    return {
-        name: [value for column, place, value in found if column == name and place <= count]
-        for name, count in counts.items()
-    }

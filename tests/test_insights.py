@@ -67,7 +67,8 @@ def test_the_logistic_fit_recovers_known_weights(spark):
     rows["truth"] = 1 / (1 + np.exp(3 - 0.8 * rows.x - (rows.kind == "a")))
     rows["label"] = rng.random(len(rows)) < rows.truth
     frame = spark.createDataFrame(rows)
-    features = [logistic.Measure(F.col("x"), 0, 4, 0.25), logistic.Category(F.col("kind"), ["a"])]
+    is_a = (F.col("kind") == "a").cast("double")
+    features = [logistic.Feature(F.col("x"), 0.25), logistic.Feature(is_a, 1)]
     error = F.abs(logistic.fit(frame, features, "label") - F.col("truth"))
     assert frame.agg(F.max(error)).first()[0] < 0.02
 
@@ -117,6 +118,35 @@ def test_propensity_beats_the_referrer_alone_on_later_sessions(spark, larger_dir
     assert rows.propensity.mean() == pytest.approx(rows.truth.mean(), abs=0.06)
 
 
+def test_propensity_beats_the_referrer_alone_among_hundreds_of_referrers(spark):
+    rng, size = np.random.default_rng(6), 60_000
+    rows = pd.DataFrame(rng.integers(0, [200, 20], (size, 2)), columns=["referrer", "device"])
+    odds = np.exp(rng.normal(-2, 1, 200)[rows.referrer] + rows.device / 20)
+    rows["name"] = np.where(rng.random(size) < odds / (1 + odds), "purchase", "search")
+    rows["session_id"], is_new = rows.index.astype(str), rows.index % 4 == 0
+    rows["day"] = np.where(is_new, 1, -2)
+    at = moment(predictions.PROPENSITY_CUTOFF) + F.col("day") * F.lit(timedelta(days=1))
+    last = spark.createDataFrame(rows).withColumns(
+        {"received_at": at, "event_id": F.lit("b"), "duration_ms": F.lit(None)}
+    )
+    events = last.union(last.withColumns({"event_id": F.lit("a"), "name": F.lit("page_view")}))
+
+    scored = predictions.purchase_propensity(events, predictions.PROPENSITY_CUTOFF).toPandas()
+    shares = (rows.name == "purchase")[~is_new].groupby(rows.referrer).mean()
+    baseline = scored.merge(rows).referrer.map(shares)
+    own, other = (area_under_roc(x, scored.purchased) for x in (scored.propensity, baseline))
+    assert own > other > 0.7
+
+
+def test_old_orders_and_huge_amounts_keep_risks_of_their_own(spark, sample_dir):
+    snapshot, changes = snapshot_and_changes(spark, sample_dir)
+    extremes = [dict(order_id=-n, created_at=after(days=-40 * n)) for n in (1, 2)]
+    extremes += [dict(order_id=-n, amount=2**n) for n in (50, 60)]
+    snapshot = snapshot.union(table(spark, "order_snapshot", *extremes))
+    risks = predictions.cancel_risk(snapshot, changes, LAST_DUMP_AT).where("order_id < 0")
+    assert len(set(rows_of(risks, "risk"))) == 4
+
+
 def test_later_purchases_do_not_move_any_propensity(spark, sample_dir):
     events, cutoff = read_table(spark, sample_dir, "lake_events"), predictions.PROPENSITY_CUTOFF
     purchase = {"name": F.lit("purchase"), "received_at": moment(after(days=9))}
@@ -152,3 +182,9 @@ def test_the_forecast_ignores_a_past_burst_and_shows_a_present_loss(spark):
         (after(hours=0), 0, 3.0, 3.0),
         (after(hours=1), 9, 3.0, -6.0),
     ]
+
+
+def test_the_forecast_learns_from_rows_of_any_age(spark):
+    events = table(spark, "lake_events", *[dict(received_at=after(weeks=-60))] * 4)
+    forecast = predictions.forecast_volume(events, after(hours=0), hours=1)
+    assert rows_of(forecast, "actual", "expected") == [(0, 4.0)]
