@@ -42,6 +42,10 @@ REQUEST_LOG = """
     call_id bigint, attempt_no int, label string, platform string, app_version string,
     channel string, arrived_at timestamp_ntz, latency_ms double, outcome string
 """
+SERVER_WORK = """
+    call_id bigint, attempt_no int, server_id bigint, workers int,
+    started_at timestamp_ntz, finished_at timestamp_ntz
+"""
 
 TABLES = {
     "lake_events": LAKE_EVENTS,
@@ -56,4 +60,5 @@ TABLES = {
     "payments": PAYMENTS,
     "catalog_items": CATALOG_ITEMS,
     "request_log": REQUEST_LOG,
+    "server_work": SERVER_WORK,
 }

@@ -5,55 +5,37 @@ never paired: their starts and ends form one timeline, along which a running val
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import epoch_micros, from_epoch_micros, micros, minute_start
-from tallylake.functions.columns import if_finite, or_false, or_zero, sum_where
+from tallylake.functions.clock import epoch_micros, moment
+from tallylake.functions.columns import if_finite, or_false
+from tallylake.operators.occupancy import occupancy_by_minute
 from tallylake.operators.percentiles import rank_percentiles
-from tallylake.operators.running import greatest, running, total
+from tallylake.operators.running import greatest, running
 from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
-from tallylake.traffic.load import distinct_requests
+from tallylake.traffic.load import distinct_requests, latency_micros
 
 HEAVY_ENDPOINTS = ("report.export",)
 
-# A longer latency is a faulty measurement, as is a negative one, and occupies no time.
-_LONGEST_REQUEST = timedelta(days=1)
-
 
 def load_by_minute(log: DataFrame) -> DataFrame:
-    """Per minute of arrival: the requests, the most in flight when one came, and their work.
+    """Per minute that was not idle: the arrivals, the most requests in flight, and their time.
 
-    ``wasted_us`` is the part of ``busy_us`` spent on requests whose client had stopped waiting.
+    A request adds to ``busy_us`` in every minute that it lasts, and to ``wasted_us`` too if its
+    client timed out. ``unmeasured`` counts the arrivals whose latency is missing, negative or would
+    outlast the calendar; they take no time.
     """
-    start, work = epoch_micros("arrived_at"), _micros_in_flight()
-    edges = F.create_map(F.lit(1), start, F.lit(-1), start + work)
-    is_start = F.col("change") == 1
-    instants = (
-        distinct_requests(log, "arrived_at", "latency_ms", "outcome")
-        .select(F.explode(edges).alias("change", "instant"), work.alias("work"), "outcome")
-        .groupBy("instant")
-        .agg(
-            F.sum("change").alias("change"),
-            F.count_if(is_start).alias("requests"),
-            sum_where(is_start, "work").alias("busy_us"),
-            sum_where(is_start & (F.col("outcome") == "timeout"), "work").alias("wasted_us"),
-        )
-    )
-    return (
-        running(cut_lineage(instants), [], ["instant"], in_flight=total("change"))
-        .where(F.col("requests") > 0)
-        .groupBy(minute_start(from_epoch_micros("instant")).alias("minute_start"))
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.max("in_flight").alias("peak_in_flight"),
-            F.sum("busy_us").alias("busy_us"),
-            F.sum("wasted_us").alias("wasted_us"),
-        )
+    start, latency = epoch_micros("arrived_at"), latency_micros()
+    end = F.when(start + latency < epoch_micros(moment(datetime.max)), start + latency.cast("long"))
+    spans = distinct_requests(log, "arrived_at", "latency_ms", "outcome").withColumns(
+        {"start": start, "end": end, "is_wasted": F.col("outcome") == "timeout"}
     )
+    names = {"started": "requests", "peak": "peak_in_flight"}
+    return occupancy_by_minute(spans, []).withColumnsRenamed(names)
 
 
 def latencies_by_company(log: DataFrame, heavy: Sequence[str] = HEAVY_ENDPOINTS) -> DataFrame:
@@ -64,13 +46,13 @@ def latencies_by_company(log: DataFrame, heavy: Sequence[str] = HEAVY_ENDPOINTS)
     """
     served = log.where(~F.col("outcome").eqNullSafe("rejected"))
     is_light = ~or_false(F.col("label").isin(list(heavy)))
-    heavy_end = F.when(~F.col("is_light"), F.col("start") + _micros_in_flight())
+    heavy_end = F.when(~F.col("is_light"), F.col("start") + latency_micros())
     requests = distinct_requests(served, "label", "arrived_at", "latency_ms").withColumns(
         {"start": epoch_micros("arrived_at"), "is_light": is_light}
     )
     order = ["start", "is_light", "call_id", "attempt_no"]
     light = (
-        running(requests, [], order, heavy_until=greatest(heavy_end))
+        running(cut_lineage(requests), [], order, heavy_until=greatest(heavy_end))
         .where("is_light")
         .withColumn("shared", or_false(F.col("heavy_until") > F.col("start")))
         .select("label", "shared", "latency_ms")
@@ -91,8 +73,3 @@ def latency_under_contention(
 ) -> DataFrame:
     """Each endpoint's latency alone and beside heavy work, to tell whether to separate the two."""
     return latencies_by_company(read_table(spark, data_dir, "request_log"), heavy)
-
-
-def _micros_in_flight() -> Column:
-    measured = F.col("latency_ms") * 1000
-    return or_zero(F.when(measured.between(0, micros(_LONGEST_REQUEST)), F.floor(measured)))

@@ -1,26 +1,24 @@
 """Which client gets which feature, decided from a table of rules instead of branches in code.
 
 A rule opens a feature on a platform from a version on, for some release channels or, where it
-names none, for all. A client gets a feature if any rule opens it.
+names none, for all. A client gets a feature if any rule opens it. The rules are joined to the
+distinct clients, never to the requests, so there may be any number of them.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import or_false
 from tallylake.functions.versions import is_complete_version, parse_version, version_text
+from tallylake.operators.joins import join_on_keys
 from tallylake.sources.files import JSON_LINES, read_files
 from tallylake.sources.tables import literal_table, read_table
 from tallylake.traffic.load import distinct_requests
 
 RULE = "feature string, platform string, since string, channels array<string>"
 
-# Rules become part of the query's plan, so their number is checked.
-MAX_RULES = 1000
-
 CLIENT = ("platform", "channel", "app_version")
 PLATFORMS = ("ios", "android", "web")
 CHANNELS = ("production", "beta", "internal")
@@ -63,30 +61,35 @@ def read_rules(spark: SparkSession, location: str) -> DataFrame:
     return read_files(spark, location, RULE, JSON_LINES, mode="FAILFAST")
 
 
-def feature_conditions(rules: DataFrame) -> dict[str, Column]:
-    """Per feature, whether a row's ``platform``, ``channel`` and parsed ``version`` get it."""
-    listed = rules.withColumn("minimum", parse_version("since")).take(MAX_RULES + 1)
-    if len(listed) > MAX_RULES:
-        raise ValueError(f"a rule table may have {MAX_RULES} rows at most")
-    conditions: dict[str, Column] = {}
-    for rule in listed:
-        if rule.minimum is None:
-            raise ValueError(f"{rule.feature} has the unreadable version {rule.since!r}")
-        opens = (F.col("platform") == rule.platform) & (F.col("version") >= F.lit(rule.minimum))
-        if rule.channels is not None:
-            opens &= F.col("channel").isin(rule.channels)
-        conditions[rule.feature] = conditions.get(rule.feature, F.lit(False)) | opens
-    return {feature: or_false(condition) for feature, condition in conditions.items()}
+def with_parsed_version(rules: DataFrame, column: str) -> DataFrame:
+    """``rules`` with the version in ``column`` parsed. An unreadable one is refused."""
+    if bad := rules.where(parse_version(column).isNull()).first():
+        raise ValueError(f"{bad.feature} has the unreadable version {bad[column]!r}")
+    return rules.withColumn(column, parse_version(column))
+
+
+def openings(clients: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each of the ``clients`` with each rule that opens a feature to it."""
+    in_channel = F.col("channels").isNull() | F.array_contains("channels", F.col("channel"))
+    return (
+        clients.withColumn("_version", parse_version("app_version"))
+        .join(with_parsed_version(rules, "since"), "platform")
+        .where(in_channel & (F.col("_version") >= F.col("since")))
+        .drop("_version")
+    )
 
 
-def gate(clients: DataFrame, rules: DataFrame) -> DataFrame:
+def gate(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the normalised ``version`` and a flag per feature, all null for an unreadable version."""
-    flags = {
-        _snake_case(feature): F.when(F.col("version").isNotNull(), condition)
-        for feature, condition in feature_conditions(rules).items()
-    }
-    return clients.withColumn("version", parse_version("app_version")).withColumns(
-        {"version": version_text("version"), **flags}
+    opened = openings(requests.select(*CLIENT).distinct(), rules)
+    granted = opened.groupBy(*CLIENT).agg(F.collect_set("feature").alias("_features"))
+    features = F.when(F.col("version").isNotNull(), F.coalesce("_features", F.array()))
+    flags = {_snake_case(name): F.array_contains(features, name) for name in _feature_names(rules)}
+    return (
+        join_on_keys(requests, granted, CLIENT, "left")
+        .withColumn("version", version_text(parse_version("app_version")))
+        .withColumns(flags)
+        .drop("_features")
     )
 
 
@@ -96,19 +99,15 @@ def gate_requests(log: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def compare_rules(clients: DataFrame, legacy: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per client and feature on which two rule tables disagree."""
-    old, new = feature_conditions(legacy), feature_conditions(rules)
-    verdicts = (
-        F.struct(
-            F.lit(feature).alias("feature"),
-            old.get(feature, F.lit(False)).alias("legacy_allows"),
-            new.get(feature, F.lit(False)).alias("table_allows"),
-        )
-        for feature in old | new
-    )
+    """One row per distinct client and feature on which two rule tables disagree."""
+    both = legacy.withColumn("is_legacy", F.lit(True)).unionByName(rules, allowMissingColumns=True)
     return (
-        clients.withColumn("version", parse_version("app_version"))
-        .select(*clients.columns, F.inline(F.array(*verdicts)))
+        openings(clients, both)
+        .groupBy(*clients.columns, "feature")
+        .agg(
+            F.bool_or(F.col("is_legacy").isNotNull()).alias("legacy_allows"),
+            F.bool_or(F.col("is_legacy").isNull()).alias("table_allows"),
+        )
         .where(F.col("legacy_allows") != F.col("table_allows"))
         .withColumn("feature_differences", F.count("*").over(Window.partitionBy("feature")))
     )
@@ -154,5 +153,12 @@ def app_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_adoption(read_table(spark, data_dir, "request_log"))
 
 
+def _feature_names(rules: DataFrame) -> list[str]:
+    """The features in the order of their first rules. Each becomes a column."""
+    numbered = rules.withColumn("row", F.monotonically_increasing_id())
+    first_rows = dict(numbered.groupBy("feature").agg(F.min("row")).collect())
+    return sorted(first_rows, key=first_rows.get)
+
+
 def _snake_case(name: str) -> str:
     return re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()

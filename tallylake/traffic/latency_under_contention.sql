@@ -1,7 +1,6 @@
 WITH requests AS (
     SELECT DISTINCT *, epoch_us(arrived_at) AS start,
-        CASE WHEN latency_ms BETWEEN 0 AND 86400000 THEN CAST(floor(latency_ms * 1000) AS BIGINT)
-            ELSE 0 END AS work
+        CASE WHEN isfinite(latency_ms) AND latency_ms >= 0 THEN round(latency_ms * 1000) END AS work
     FROM request_log WHERE outcome IS DISTINCT FROM 'rejected'
 ), light AS (
     SELECT label, latency_ms, EXISTS (

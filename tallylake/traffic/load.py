@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import hour_start
 from tallylake.functions.columns import if_finite, merge_group
 from tallylake.operators.peaks import sliding_peak_with_total
 from tallylake.operators.percentiles import rank_percentiles
+from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
 
 BURST_WINDOW = timedelta(milliseconds=10)
@@ -22,10 +23,16 @@ def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("call_id", "attempt_no", *columns).distinct()
 
 
+def latency_micros() -> Column:
+    """The latency to the nearest microsecond, as a double; null unless finite and not negative."""
+    return F.when(if_finite("latency_ms") >= 0, F.round(F.col("latency_ms") * 1000))
+
+
 def exact_latencies(log: DataFrame) -> DataFrame:
     """Per endpoint, the median and tail latencies that were really observed."""
+    requests = distinct_requests(log, "label", "latency_ms", "outcome")
     return rank_percentiles(
-        distinct_requests(log, "label", "latency_ms", "outcome"),
+        cut_lineage(requests.drop("call_id", "attempt_no")),
         ["label"],
         if_finite("latency_ms"),
         {"p50": 50, "p95": 95, "p99": 99, "p999": 99.9, "worst": 100},

@@ -2,30 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import micros_between
+from tallylake.functions.clock import epoch_micros, micros_between
 from tallylake.functions.columns import if_finite, or_zero
 from tallylake.operators.joins import join_on_keys
 from tallylake.operators.peaks import sliding_peak
 from tallylake.operators.percentiles import rank_percentiles
+from tallylake.operators.running import latest, running, total
 from tallylake.session import cut_lineage
 from tallylake.sources.tables import read_table
-from tallylake.traffic.load import BURST_WINDOW, distinct_requests
+from tallylake.traffic.load import BURST_WINDOW, distinct_requests, latency_micros
 
 
 def retry_outcomes(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFrame:
     """Per endpoint: the load its calls caused, how they ended, and the sharpest retry burst."""
-    outcome = F.col("outcome")
-    successful_no = F.when(outcome == "ok", F.col("attempt_no"))
+    successful_no = F.when(F.col("outcome") == "ok", F.col("attempt_no"))
     waited = micros_between(F.min("arrived_at"), F.min_by("arrived_at", successful_no)) / 1000
     served = F.min_by(or_zero(if_finite("latency_ms")), successful_no)
-    load = {
-        "requests": F.count("*"),
-        "rejected": F.count_if(outcome == "rejected"),
-        "timed_out": F.count_if(outcome == "timeout"),
-    }
+    load = _load()
     calls = (
         distinct_requests(log, "label", "arrived_at", "latency_ms", "outcome")
         .groupBy("label", "call_id")
@@ -53,20 +49,19 @@ def retry_outcomes(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFram
 
 
 def backoff_profile(log: DataFrame) -> DataFrame:
-    """Per endpoint and attempt number, the milliseconds since the attempt before it arrived.
+    """Per endpoint and attempt number, the milliseconds since the attempt before it ended.
 
     ``spread`` is the distance from the 10th to the 90th percentile, relative to the median. It is
     0 for clients without jitter, and about 1.6 for those that draw the whole wait at random.
     """
-    earlier = distinct_requests(log, "arrived_at").select(
+    earlier = distinct_requests(log, "arrived_at", "latency_ms", "outcome").select(
         "call_id",
         (F.col("attempt_no").cast("bigint") + 1).alias("attempt_no"),
-        F.col("arrived_at").alias("earlier_at"),
+        _attempt_end().alias("earlier_end"),
     )
     paired = _retries(log).join(earlier, ["call_id", "attempt_no"])
-    waits = paired.select(
-        "label", "attempt_no", (micros_between("earlier_at", "arrived_at") / 1000).alias("wait_ms")
-    )
+    wait_ms = (epoch_micros("arrived_at") - F.col("earlier_end")) / 1000
+    waits = paired.select("label", "attempt_no", wait_ms.alias("wait_ms"))
     percents = {"p10_ms": 10, "p50_ms": 50, "p90_ms": 90}
     return (
         rank_percentiles(cut_lineage(waits), ["label", "attempt_no"], "wait_ms", percents)
@@ -75,6 +70,40 @@ def backoff_profile(log: DataFrame) -> DataFrame:
     )
 
 
+def storm_episodes(log: DataFrame, window: timedelta = BURST_WINDOW) -> DataFrame:
+    """One row per stretch of time in which two or more failing calls overlap or touch.
+
+    A call fails if an attempt is rejected or times out, and lasts from its first arrival to its
+    last end. ``start_peak`` is the most calls of the episode that begin within one ``window``.
+    Calls are not paired: an episode opens wherever the running number of open calls rises to one.
+    """
+    load = {"gave_up": (F.count_if(F.col("outcome") == "ok") == 0).cast("int")} | _load()
+    edges = F.create_map(F.lit(False), epoch_micros("began_at").cast("double"), F.lit(True), "end")
+    timeline = (
+        distinct_requests(log, "arrived_at", "latency_ms", "outcome")
+        .groupBy("call_id")
+        .agg(
+            F.min("arrived_at").alias("began_at"),
+            F.max(_attempt_end()).alias("end"),
+            *(count.alias(name) for name, count in load.items()),
+        )
+        .where(F.col("rejected") + F.col("timed_out") > 0)
+        .select("*", F.explode(edges).alias("is_end", "instant"))
+    )
+    order, change = ["instant", "is_end", "call_id"], F.when(F.col("is_end"), -1).otherwise(1)
+    starts = running(cut_lineage(timeline), [], order, open=total(change)).where(~F.col("is_end"))
+    opening = latest(F.when(F.col("open") == 1, F.col("began_at")))
+    calls = cut_lineage(running(cut_lineage(starts), [], order, started_at=opening))
+    episodes = calls.groupBy("started_at").agg(
+        ((F.max("end") - epoch_micros("started_at")) / 1000).alias("settled_ms"),
+        F.count("*").alias("calls"),
+        *(F.sum(name).alias(name) for name in load),
+    )
+    peaks = sliding_peak(calls, ["started_at"], "began_at", window)
+    peaks = peaks.select("started_at", F.col("peak").alias("start_peak"))
+    return episodes.where(F.col("calls") > 1).join(peaks, "started_at")
+
+
 def retry_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's retry behaviour: load, calls given up, time to success and sharpest burst."""
     return retry_outcomes(read_table(spark, data_dir, "request_log"))
@@ -85,5 +114,24 @@ def retry_backoff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return backoff_profile(read_table(spark, data_dir, "request_log"))
 
 
+def retry_storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents in which clients failed together, with their load and how long they took."""
+    return storm_episodes(read_table(spark, data_dir, "request_log"))
+
+
+def _load() -> dict[str, Column]:
+    return {
+        "requests": F.count("*"),
+        "rejected": F.count_if(F.col("outcome") == "rejected"),
+        "timed_out": F.count_if(F.col("outcome") == "timeout"),
+    }
+
+
+def _attempt_end() -> Column:
+    """In epoch microseconds. A rejection ends on arrival, as does an attempt without a latency."""
+    was_served = ~F.col("outcome").eqNullSafe("rejected")
+    return epoch_micros("arrived_at") + or_zero(F.when(was_served, latency_micros()))
+
+
 def _retries(log: DataFrame) -> DataFrame:
     return distinct_requests(log.where(F.col("attempt_no") > 1), "label", "arrived_at")

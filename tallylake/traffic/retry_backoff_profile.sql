@@ -1,8 +1,11 @@
 WITH requests AS (
-    SELECT DISTINCT * FROM request_log
+    SELECT DISTINCT *, epoch_us(arrived_at) + CASE
+        WHEN outcome IS DISTINCT FROM 'rejected' AND isfinite(latency_ms) AND latency_ms >= 0
+        THEN round(latency_ms * 1000) ELSE 0 END AS stop
+    FROM request_log
 ), grouped AS (
     SELECT r.label, r.attempt_no, count(*) AS retries,
-        list_sort(list((epoch_us(r.arrived_at) - epoch_us(e.arrived_at)) / 1000)) AS sorted
+        list_sort(list((epoch_us(r.arrived_at) - e.stop) / 1000)) AS sorted
     FROM requests r JOIN requests e ON e.call_id = r.call_id AND e.attempt_no = r.attempt_no - 1
     WHERE r.attempt_no > 1
     GROUP BY r.label, r.attempt_no

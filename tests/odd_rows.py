@@ -267,6 +267,23 @@ def _request_log(rng: random.Random) -> Iterator[dict]:
     for n, latency in enumerate([3.0, 3.001, 0.0, None, 1e300]):
         started = after(milliseconds=7 * n - 18)
         yield dict(call_id=-2 - n, label="report.export", arrived_at=started, latency_ms=latency)
+    yield dict(call_id=-9, arrived_at=after(days=-3), latency_ms=9e7, outcome="timeout")
+
+
+def _server_work(rng: random.Random) -> Iterator[dict]:
+    for n in range(400):
+        started_at = after(seconds=rng.randrange(-2, 3) * 30, microseconds=rng.randrange(2))
+        finished_at = started_at + timedelta(seconds=rng.choice([-1, 0, 0.5, 30, 60, 150]))
+        work = dict(
+            call_id=1,
+            attempt_no=n + 1,
+            server_id=rng.choice([1, 1, 2]),
+            workers=rng.choice([2, 2, 8]),
+            started_at=rng.choice([None, *[started_at] * 5]),
+            finished_at=rng.choice([None, *[finished_at] * 5]),
+        )
+        yield from [work] * rng.choice([1, 2])
+    yield dict(call_id=-1, server_id=3)
 
 
 _ROUTES = ("collector", "gateway", "server", "Gateway")
@@ -283,4 +300,5 @@ _MAKERS = {
     "payments": _payments,
     "catalog_items": _catalog_items,
     "request_log": _request_log,
+    "server_work": _server_work,
 }

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -42,6 +43,7 @@ _USUAL = {
     "payments": dict(amount=1000, discount=10, refunded=0, paid_at=NOON),
     "catalog_items": dict(discounts=[]),
     "request_log": dict(attempt_no=1, arrived_at=NOON),
+    "server_work": dict(attempt_no=1, server_id=1, workers=2),
 }
 
 
@@ -89,6 +91,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that go into each shuffle of the plan."""
+    mode = result._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = result._jdf.queryExecution().explainString(mode)
+    inputs = re.findall(r"\) Exchange\nInput .*", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def data_files(folder: Path | str) -> list[Path]:
     """The files under ``folder`` that Spark's readers see."""
     return sorted(

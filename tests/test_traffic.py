@@ -5,8 +5,8 @@ from itertools import product
 import pytest
 
 from tallylake.sources.tables import literal_table
-from tallylake.traffic import features, load
-from tests.support import rows_of, table
+from tallylake.traffic import contention, features, load, retries, rollout, servers
+from tests.support import NOON, after, rows_of, shuffled_columns, table
 
 CLIENT = "platform string, channel string, app_version string"
 
@@ -27,15 +27,113 @@ def test_another_rule_table_brings_its_own_features_and_platforms(spark):
     rules = [("voiceSearch", "tv", "2.0.1", None), ("voiceSearch", "tv", "1", ["lab"])]
     clients = [("tv", None, "2.0.1"), ("tv", None, "2"), ("tv", "lab", "2"), ("tv", "lab", "x")]
     gated = features.gate(literal_table(spark, clients, CLIENT), features.rule_table(spark, rules))
-    assert [row.voice_search for row in gated.collect()] == [True, False, True, None]
+    found = {row[:3]: row.voice_search for row in gated.collect()}
+    assert [found[client] for client in clients] == [True, False, True, None]
 
 
-@pytest.mark.parametrize(
-    "rules", [[("a", "ios", "v1", None)], [("a", "ios", "1", None)] * (features.MAX_RULES + 1)]
-)
-def test_an_unreadable_or_oversized_rule_table_is_refused(spark, rules):
+def test_an_unreadable_rule_table_is_refused(spark):
+    rules = features.rule_table(spark, [("a", "ios", "v1", None)])
     with pytest.raises(ValueError):
-        features.feature_conditions(features.rule_table(spark, rules))
+        features.gate(literal_table(spark, [], CLIENT), rules)
+
+
+def test_thousands_of_rules_gate_and_compare(spark):
+    rules = [(f"feature{n % 10}", f"tv-{n // 10}", f"1.{n}", None) for n in range(5000)]
+    clients = literal_table(spark, [("tv-0", None, "1.2"), ("tv-499", "beta", "1.4999")], CLIENT)
+    gated = features.gate(clients, features.rule_table(spark, rules))
+    assert [row[4:] for row in rows_of(gated)] == [(True,) * 3 + (False,) * 7, (True,) * 10]
+    tables = (features.rule_table(spark, listed) for listed in (rules[:-1], rules))
+    differences = features.compare_rules(clients, *tables)
+    assert rows_of(differences, "platform", "feature") == [("tv-499", "feature9")]
+
+
+def test_a_faulty_proposal_counts_each_call_between_its_minimums_once(spark):
+    proposals = [("late", "ios", "4.7", "4.10", ["beta"]), ("plain", "ios", "1", None, None)]
+    versions = [(1, "4.7.0"), (1, "4.9.0"), (2, "4.9.9"), (3, "4.10.0"), (4, "4.6.9"), (5, "4.8")]
+    client = dict(platform="ios", channel="beta")
+    calls = (dict(client, call_id=call_id, app_version=version) for call_id, version in versions)
+    log = table(spark, "request_log", *calls)
+    found = rollout.check_proposals(literal_table(spark, proposals, rollout.PROPOSAL), log)
+    assert rows_of(found, "channel", "fault", "calls") == [
+        ("beta", "early_above_general", 2),
+        ("internal", "channel_missing", 0),
+    ]
+
+
+def test_a_fixed_backoff_shows_no_spread_however_long_the_attempts_took(spark):
+    rows = []
+    for call_id, latency in enumerate([5.0, 250.0, 3000.0, 30_000.0, 7.0]):
+        outcome, ended = ("rejected", 0) if latency == 7 else ("timeout", latency)
+        rows.append(dict(call_id=call_id, latency_ms=latency, outcome=outcome))
+        rows.append(dict(call_id=call_id, attempt_no=2, arrived_at=after(milliseconds=ended + 100)))
+    profile = retries.backoff_profile(table(spark, "request_log", *rows))
+    assert rows_of(profile) == [(None, 2, 5, 100, 100, 100, 0)]
+
+
+def test_calls_that_touch_form_one_episode_and_a_lone_failure_none(spark):
+    log = table(
+        spark,
+        "request_log",
+        dict(call_id=1, latency_ms=30.0, outcome="timeout"),
+        dict(call_id=2, arrived_at=after(milliseconds=9), latency_ms=500.0, outcome="rejected"),
+        dict(call_id=3, arrived_at=after(milliseconds=30), outcome="rejected"),
+        dict(call_id=3, attempt_no=2, arrived_at=after(seconds=1), latency_ms=0.5, outcome="ok"),
+        dict(call_id=4, latency_ms=9000.0, outcome="ok"),
+        dict(call_id=5, arrived_at=after(microseconds=1_000_501), outcome="rejected"),
+    )
+    assert rows_of(retries.storm_episodes(log)) == [(NOON, 1000.5, 3, 2, 4, 2, 1, 2)]
+
+
+def test_a_request_loads_every_minute_that_it_lasts(spark):
+    long = dict(call_id=1, arrived_at=after(seconds=50), latency_ms=150_000.0)
+    brief = dict(call_id=2, arrived_at=after(minutes=2), latency_ms=1.0, outcome="timeout")
+    unmeasured = dict(call_id=3, arrived_at=after(minutes=9), latency_ms=-1.0)
+    log = table(spark, "request_log", long, brief, unmeasured)
+    assert rows_of(contention.load_by_minute(log)) == [
+        (after(minutes=0), 1, 0, 1, 10_000_000, 0),
+        (after(minutes=1), 0, 0, 1, 60_000_000, 0),
+        (after(minutes=2), 1, 0, 2, 60_001_000, 1000),
+        (after(minutes=3), 0, 0, 1, 20_000_000, 0),
+        (after(minutes=9), 1, 1, 0, 0, 0),
+    ]
+
+
+def test_a_request_of_over_a_day_counts_in_full(spark):
+    export = dict(call_id=0, label="report.export", latency_ms=25 * 3_600_000.0, outcome="timeout")
+    minutes = rows_of(contention.load_by_minute(table(spark, "request_log", export)), "wasted_us")
+    assert minutes == [(60_000_000,)] * 25 * 60
+
+    latencies = {-1: 4.0, 0: 40.0, 24: 50.0, 25: 6.0}
+    light = (
+        dict(call_id=hour + 9, arrived_at=after(hours=hour), latency_ms=latency)
+        for hour, latency in latencies.items()
+    )
+    log = table(spark, "request_log", export, *light)
+    assert rows_of(contention.latencies_by_company(log)) == [
+        (None, False, 2, 6.0, 6.0, 6.0),
+        (None, True, 2, 50.0, 50.0, 50.0),
+    ]
+
+
+def test_a_worker_stays_busy_after_its_client_has_left(spark):
+    log = table(spark, "request_log", dict(call_id=1, outcome="timeout"), dict(call_id=2))
+    work = table(
+        spark,
+        "server_work",
+        dict(call_id=1, started_at=after(seconds=30), finished_at=after(seconds=90)),
+        dict(call_id=2, started_at=NOON, finished_at=after(seconds=60)),
+        dict(call_id=3, started_at=NOON, finished_at=after(seconds=-1)),
+    )
+    assert rows_of(servers.utilisation_by_minute(work, log)) == [
+        (1, 2, NOON, 3, 1, 2, 90_000_000, 30_000_000, 0.75),
+        (1, 2, after(minutes=1), 0, 0, 1, 30_000_000, 30_000_000, 0.25),
+    ]
+    assert rows_of(servers.queue_waits(work, log)) == [(1, 3, 2, 30_000, 30_000, 30_000, 0.2)]
+
+
+def test_exact_percentiles_drop_the_copies_only_once(sliced_spark, odd_dir):
+    shuffles = shuffled_columns(load.latency_percentiles(sliced_spark, odd_dir))
+    assert shuffles and not any("call_id" in columns for columns in shuffles)
 
 
 def test_sketched_percentiles_are_observed_values_of_nearly_the_right_rank(spark):
