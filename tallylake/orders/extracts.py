@@ -81,7 +81,7 @@ def capture_changes(
 def changes_table(spark: SparkSession, location: str) -> StoredTable:
     """Captured changes. A record read twice has the same hour, so only that folder is searched."""
     schema, key = f"{VERSION}, log_hour string", ["log_hour", "change_seq"]
-    return StoredTable(spark, location, schema, key, JSON_LINES, folders=["log_hour"])
+    return StoredTable(spark, location, schema, key, JSON_LINES, partition="log_hour")
 
 
 def extract_folder(destination: str, label: str) -> str:

@@ -10,7 +10,7 @@ from tallylake.functions.clock import moment, whole_spans_between
 from tallylake.functions.columns import or_false, or_zero
 from tallylake.operators.running import following, previous, running, total
 from tallylake.orders.versions import is_delete, is_paid, snapshot_and_changes
-from tallylake.session import work_folder
+from tallylake.session import cut_lineage, work_folder
 from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def rebuild_history(
     history: StoredTable, snapshot: DataFrame, changes: DataFrame, dumped_at: datetime
 ) -> int:
     """Replace the history with that of a dump and the log since; return its number of versions."""
-    records = changes.drop("created_at", "updated_at").distinct()
+    records = cut_lineage(changes.drop("created_at", "updated_at").distinct())
     return history.replace(history_intervals(timeline(snapshot, records, dumped_at)))
 
 

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from tallylake.orders.extracts import read_versions
 from tallylake.orders.versions import ORDER_COLUMNS, RECENCY, VERSION, newest_versions
 from tallylake.session import work_folder
-from tallylake.sources.stored import StoredTable
+from tallylake.sources.stored import StoredTable, buckets_for
 from tallylake.sources.tables import table_path
 
 
 def orders_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, VERSION, key=["order_id"])
+    return StoredTable(spark, location, VERSION, key=["order_id"], buckets=buckets_for(spark))
 
 
-def superseding(orders: StoredTable, versions: DataFrame) -> DataFrame:
-    """The newest of ``versions`` that are newer than the stored row, with that row as ``old``."""
-    stored = orders.candidates(versions).select("order_id", F.struct("*").alias("old"))
+def superseding(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """The newest of ``versions`` that are newer than the ``current`` row, with that as ``old``."""
+    stored = current.select("order_id", F.struct("*").alias("old"))
     is_newer = F.struct(*RECENCY) > F.struct(*(f"old.{name}" for name in RECENCY))
     return (
         newest_versions(versions)
@@ -31,8 +31,8 @@ def superseding(orders: StoredTable, versions: DataFrame) -> DataFrame:
 
 def merge_orders(spark: SparkSession, snapshot: str, changes: str, target: str) -> int:
     """Apply a snapshot and a change log to ``target``; return how many orders were affected."""
-    orders = orders_table(spark, target)
-    return orders.upsert(superseding(orders, read_versions(spark, [snapshot, changes])))
+    orders, versions = orders_table(spark, target), read_versions(spark, [snapshot, changes])
+    return orders.upsert(superseding(orders.candidates(versions), versions))
 
 
 def current_orders(spark: SparkSession, location: str) -> DataFrame:

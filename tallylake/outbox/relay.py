@@ -13,7 +13,7 @@ from tallylake.outbox.progress import is_delivery
 from tallylake.session import work_folder
 from tallylake.sources import schemas, store, topics
 from tallylake.sources.commits import Batch
-from tallylake.sources.stored import StoredTable
+from tallylake.sources.stored import StoredTable, buckets_for
 from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import Counts, Run, run_batches
@@ -37,7 +37,8 @@ def topic_table(spark: SparkSession, location: str) -> StoredTable:
 
 
 def receipts_table(spark: SparkSession, consumer: str) -> StoredTable:
-    return StoredTable(spark, f"{consumer}/receipts", RECEIPTS, key=["outbox_id"])
+    location = f"{consumer}/receipts"
+    return StoredTable(spark, location, RECEIPTS, key=["outbox_id"], buckets=buckets_for(spark))
 
 
 def as_messages(outbox: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tallylake.outbox.progress import (
 )
 from tallylake.session import cut_lineage, work_folder
 from tallylake.sources import schemas
-from tallylake.sources.stored import StoredTable
+from tallylake.sources.stored import StoredTable, buckets_for
 from tallylake.sources.tables import read_table
 
 STALE_AFTER = timedelta(minutes=5)
@@ -33,7 +33,8 @@ JOBS = "outbox_id bigint, job_id string, event_type string, payload string"
 
 
 def outbox_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, schemas.EVENT_OUTBOX, key=["outbox_id"])
+    schema = schemas.EVENT_OUTBOX
+    return StoredTable(spark, location, schema, key=["outbox_id"], buckets=buckets_for(spark))
 
 
 def queue_table(spark: SparkSession, location: str) -> StoredTable:
@@ -67,7 +68,7 @@ def sweep(
     outbox.upsert(taken.withColumns({"status": F.lit(ENQUEUED), "updated_at": moment(now)}))
     queued = queue.last_written().select("outbox_id", F.col("job_id").alias("new_job"))
     return (
-        outbox.last_written()
+        outbox.lookup(taken)
         .join(queued, "outbox_id", "left")
         .select(
             "outbox_id",

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources import store
 
+# Parquet skips pages for a list of wanted values only if Spark hands it over value by value.
+MAX_PUSHED_VALUES = 256
+
 REQUIRED_SETTINGS = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_VALUES),
     "spark.sql.session.timeZone": "UTC",
     # A repeated JSON key means its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -1,16 +1,14 @@
-"""The numbered commits that say which folders make up a stored table."""
+"""Publishing a table's folders in one step, together with the batches that they contain."""
 
 import json
 import uuid
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
 from tallylake.sources import store
 
-# Folder names, oldest first, with their numbers of rows.
-type Folders = dict[str, int]
-
 
 class ConcurrentWrite(RuntimeError):
     """Another writer committed after this one had read the table."""
@@ -23,73 +21,40 @@ class Batch(NamedTuple):
     number: int
 
 
-class CommitLog:
-    """The latest commit at the time of opening, and the way to add the next.
-
-    Every commit also holds the table's ``definition``. Without one, that of the latest is used.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, definition: dict | None = None):
-        self._spark, self._location = spark, location
-        self.version = self._find_last_version()
-        text = store.read_text(spark, self._path(self.version)) if self.version else "{}"
-        record = json.loads(text)
-        self.definition = definition or record.get("definition")
-        self._take(record)
-
-    @property
-    def is_empty(self) -> bool:
-        return not (self.inserts or self.updates)
-
-    def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self._batches.get(batch.writer, -1)
-
-    def new_folder(self) -> str:
-        """A name that no other attempt has, and that sorts after those of earlier commits."""
-        return f"{self._next_prefix()}-{uuid.uuid4().hex[:12]}"
-
-    def commit(
-        self, written: Folders, batch: Batch | None, inserts: Folders, updates: Folders
-    ) -> int:
-        """Make ``inserts`` and ``updates`` the table, and return the rows just ``written``."""
-        record = {
-            "definition": self.definition,
-            "inserts": inserts,
-            "updates": updates,
-            "written": written,
-            "batches": self._batches | dict([batch] if batch else []),
-        }
-        next_path = self._path(self.version + 1)
-        if not store.create_if_absent(self._spark, next_path, json.dumps(record)):
-            raise ConcurrentWrite(f"another writer has changed {self._location}")
-        self.version += 1
-        self._take(record)
-        return sum(written.values())
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes, but none that may yet be committed."""
-        names = set(store.child_names(self._spark, self._location)) - {*self.inserts, *self.updates}
-        past = (name for name in sorted(names) if "commit=" < name < self._next_prefix())
-        return [f"{self._location}/{name}" for name in past]
-
-    def _take(self, record: dict) -> None:
-        self.inserts: Folders = record.get("inserts", {})
-        self.updates: Folders = record.get("updates", {})
-        self.written: Folders = record.get("written", {})
-        self._batches: dict[str, int] = record.get("batches", {})
-
-    def _next_prefix(self) -> str:
-        return f"commit={self.version + 1:010d}"
-
-    def _path(self, version: int) -> str:
-        return f"{self._location}/_commits/{version:010d}"
-
-    def _find_last_version(self) -> int:
+class Commit(NamedTuple):
+    """One version of a table: how it is defined, its folders, and each writer's last batch."""
+
+    version: int = 0
+    definition: Mapping = {}
+    folders: Sequence[str] = ()
+    batches: Mapping[str, int] = {}
+
+    @classmethod
+    def latest(cls, spark: SparkSession, location: str) -> Self:
         # Versions have no gaps, so doubling steps find the last one without listing them all.
         version, step = 0, 1
         while step:
-            if store.exists(self._spark, self._path(version + step)):
+            if store.exists(spark, _path(location, version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return version
+        text = store.read_text(spark, _path(location, version)) if version else "{}"
+        return cls(**json.loads(text))
+
+    def publish(self, spark: SparkSession, location: str) -> None:
+        text = json.dumps(self._asdict())
+        if not store.create_if_absent(spark, _path(location, self.version), text):
+            raise ConcurrentWrite(f"another writer has changed {location}")
+
+
+def folder_prefix(version: int) -> str:
+    return f"commit={version:010d}"
+
+
+def new_folder(version: int) -> str:
+    """A name that no other attempt has, and that sorts after those of earlier versions."""
+    return f"{folder_prefix(version)}-{uuid.uuid4().hex[:12]}"
+
+
+def _path(location: str, version: int) -> str:
+    return f"{location}/_commits/{version:010d}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tallylake.functions.clock import ISO_UTC_FORMAT
+from tallylake.functions.columns import ColumnOrName
 from tallylake.session import configure
 from tallylake.sources import store
 
@@ -60,6 +61,7 @@ def write_files(
     file_format: str = PARQUET,
     folders: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    spread_by: Sequence[ColumnOrName] | None = None,
     **options: str | int,
 ) -> int:
     """Write ``rows`` to a new ``location``, and return their number.
@@ -69,9 +71,12 @@ def write_files(
     raw data on its way there, and is written without a shuffle by the tasks that hold it.
 
     ``sort_by`` orders the rows of each file, so that a filter on those columns skips most of it.
+    ``spread_by`` replaces the folders as the values that the rebalancing brings together.
     """
-    if folders and file_format == PARQUET:
-        rows = rows.hint("rebalance", *folders)
+    spread_by = folders if spread_by is None else spread_by
+    if spread_by and file_format == PARQUET:
+        keyed = rows.withColumn("_spread", F.struct(*spread_by))
+        rows = keyed.hint("rebalance", "_spread").drop("_spread")
     if sort_by:
         rows = rows.sortWithinPartitions(*folders, *sort_by)
     written = Observation()

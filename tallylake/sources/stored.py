@@ -1,38 +1,52 @@
-"""Stored tables that jobs can insert into, update and delete from, on plain files.
+"""Stored tables: Spark's own partitioned writes, published in one step and once per batch.
 
-Every write is an ordinary Spark write into a folder of its own, which becomes visible when a commit
-lists it. So a stopped write leaves the previous table readable, a replayed micro-batch is skipped,
-and of two overlapping writers only one commits, without any lock.
+Every write goes into a folder of its own, which becomes visible when a commit lists it. So a
+stopped write leaves the previous table readable, a replayed micro-batch is skipped, and of two
+overlapping writers only one commits. An update rewrites the partitions that it touches, so a read
+is always a plain scan.
 
-Nothing is rewritten in place or removed. Expire ``unused_folders()`` once no reader needs them.
+Nothing is merged or removed behind the owner's back. Call ``compact`` when small writes have piled
+up, and expire ``unused_folders`` once no reader needs them.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallylake.functions.columns import or_false
 from tallylake.operators.joins import KeyFilter, join_on_keys
-from tallylake.operators.picks import last_per_key
-from tallylake.session import cached
-from tallylake.sources.commits import Batch, CommitLog, Folders
+from tallylake.session import MAX_PUSHED_VALUES, cached, shuffle_partitions
+from tallylake.sources import store
+from tallylake.sources.commits import Batch, Commit, folder_prefix, new_folder
 from tallylake.sources.files import PARQUET, read_files, write_files
 from tallylake.sources.tables import literal_table
 
-# At this many folders of inserts, or of updates, the small ones are merged. For any more, Spark
-# would start a job just to list them.
-MAX_FOLDERS = 32
+_DEFINITION = ("schema", "key", "file_format", "partition", "buckets")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_TASKS_PER_BUCKET = 8
 
-_DEFINITION = ("schema", "key", "file_format", "folders")
+# A lookup decodes one Parquet page per key.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
+
+def buckets_for(spark: SparkSession) -> int:
+    """A number of buckets that suits the cluster, for a table whose rows are updated."""
+    return max(1, shuffle_partitions(spark) // _TASKS_PER_BUCKET)
 
 
 @dataclass
 class StoredTable:
     """A table as it stood when it was opened, plus the writes made through this object.
 
+    Its partitions are the values of the column ``partition``, or else ``buckets`` ranges of its
+    key's hash. An existing table keeps the number of buckets that it began with. Parquet files are
+    sorted by that hash, so that their statistics lead a lookup to the few pages with its keys.
+
     Every write returns its number of rows, or 0 if its ``batch`` was already applied.
     """
 
@@ -41,69 +55,71 @@ class StoredTable:
     schema: str
     key: Sequence[str] = ()
     file_format: str = PARQUET
-    folders: Sequence[str] = ()
+    partition: str | None = None
+    buckets: int = 1
 
     def __post_init__(self) -> None:
         self._struct = StructType.fromDDL(self.schema)
-        definition = {name: getattr(self, name) for name in _DEFINITION}
-        self._log = CommitLog(self.spark, self.location, definition)
+        self._commit = Commit.latest(self.spark, self.location)
+        self.buckets = self._commit.definition.get("buckets", self.buckets)
+        self._is_hashed = bool(self.key) and self.file_format == PARQUET
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Self:
         """An existing table, as its last writer defined it."""
-        if definition := CommitLog(spark, location).definition:
+        if definition := Commit.latest(spark, location).definition:
             return cls(spark, location, **definition)
         raise FileNotFoundError(f"there is no stored table at {location}")
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return self._log.version == 0
+        return self._commit.version == 0
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return self._log.has_applied(batch)
+        return batch is not None and batch.number <= self._commit.batches.get(batch.writer, -1)
 
     def unused_folders(self) -> list[str]:
-        return self._log.unused_folders()
+        """Folders of earlier versions and of stopped writes, but none that may yet be committed."""
+        found = store.matches(self.spark, self.location, "commit=*/*=*")
+        coming = folder_prefix(self._commit.version + 1)
+        unused = sorted(set(found) - set(self._commit.folders))
+        return [f"{self.location}/{folder}" for folder in unused if folder < coming]
 
     def read(self) -> DataFrame:
-        return self._current(lambda rows: rows)
+        return self._scan(self._commit.folders)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        if self._log.is_empty:
+        if not self._commit.folders:
             return self.read()
-        return self._current(KeyFilter(rows, self.key).matches)
+        return KeyFilter(rows, self.key).matches(self._probe(rows))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """A cheaper ``lookup`` that may return other rows too, to be joined with ``rows``."""
-        if self._log.is_empty:
+        if not self._commit.folders:
             return self.read()
-        return self._current(KeyFilter(rows, self.key).candidates)
+        return KeyFilter(rows, self.key).candidates(self._probe(rows))
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write."""
-        return self._scan(self._log.written).select(self._struct.names)
+        """The rows that the latest write added, or the partitions that it rewrote."""
+        prefix = folder_prefix(self._commit.version)
+        return self._scan([folder for folder in self._commit.folders if folder.startswith(prefix)])
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        if self.has_applied(batch):
-            return 0
-        new = self._write(rows)
-        return self._log.commit(new, batch, inserts=new, updates={})
+        return self._write(rows, batch, keeping=[])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows. In a table that has had upserts, their keys must be new."""
-        if self.has_applied(batch):
-            return 0
-        if self._log.updates:
-            return self.upsert(rows, batch)
-        self._merge_small_inserts()
-        new = self._write(rows)
-        return self._log.commit(new, batch, inserts=self._log.inserts | new, updates={})
+    def start_over(self, rows: DataFrame) -> int:
+        """``replace``, and forget which batches were applied."""
+        return self._write(rows, None, keeping=[], forget_batches=True)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, **options: str | int) -> int:
+        """Add rows, whatever their keys. ``options`` go to Spark's writer."""
+        return self._write(rows, batch, keeping=self._commit.folders, **options)
 
     def insert_missing(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add those of ``rows``, one per key, whose key the table lacks."""
-        if self.has_applied(batch) or self._log.is_empty:
+        if self.has_applied(batch) or not self._commit.folders:
             return self.append(rows, batch)
         with cached(rows):
             missing = join_on_keys(rows, self.candidates(rows), self.key, "left_anti")
@@ -114,69 +130,91 @@ class StoredTable:
     ) -> int:
         """Store ``rows``, one per key, in place of the stored rows with those keys.
 
-        Rows that meet ``delete_where`` remove their key instead. Only ``rows`` are written; the
-        rows that they replace are passed over on reading.
+        Rows that meet ``delete_where`` remove their key instead. A key must keep its partition.
         """
+        stays = F.lit(True) if delete_where is None else ~or_false(delete_where)
+        if self.has_applied(batch) or not self._commit.folders:
+            return self.replace(rows.where(stays), batch)
+        with cached(rows):
+            value = F.coalesce(self._partition_value().cast("string"), F.lit(_NULL_PARTITION))
+            touched = dict(self._declared(rows).groupBy(value).count().collect())
+            rewritten, others = self._split_folders(touched.__contains__)
+            rest = join_on_keys(self._scan(rewritten), rows, self.key, "left_anti")
+            self._write(rest.union(self._declared(rows.where(stays))), batch, keeping=others)
+        return sum(touched.values())
+
+    def drop_partitions(self, is_expired: Callable[[str], bool]) -> None:
+        """Take the partitions whose value, as text, ``is_expired`` out of the table unread."""
+        expired, others = self._split_folders(is_expired)
+        if expired:
+            self._publish(others, self._commit.batches)
+
+    def compact(self) -> int:
+        """Rewrite the table as one folder of well-sized files per partition."""
+        return self.replace(self.read().hint("rebalance"))
+
+    def _key_hash(self) -> Column:
+        return F.hash(*(F.col(name).cast(self._struct[name].dataType) for name in self.key))
+
+    def _hash_range(self, ranges: int) -> Column:
+        return F.shiftright((self._key_hash().cast("bigint") + 2**31) * ranges, 32)
+
+    def _partition_value(self) -> Column:
+        if self.partition:
+            return F.col(self.partition)
+        return self._hash_range(self.buckets) if self.buckets > 1 else F.lit(0)
+
+    def _split_folders(self, is_chosen: Callable[[str], bool]) -> tuple[list[str], list[str]]:
+        chosen, others = [], []
+        for folder in self._commit.folders:
+            (chosen if is_chosen(unquote(folder.rpartition("=")[2])) else others).append(folder)
+        return chosen, others
+
+    def _probe(self, rows: DataFrame) -> DataFrame:
+        """The table, narrowed within the scan to the hashes of the keys if they are few."""
+        if self._is_hashed:
+            hashes = rows.select(self._key_hash()).distinct().take(MAX_PUSHED_VALUES + 1)
+            if len(hashes) <= MAX_PUSHED_VALUES:
+                is_wanted = F.col("_key_hash").isin([value for (value,) in hashes])
+                return self._scan(self._commit.folders, is_wanted)
+        return self.read()
+
+    def _scan(self, folders: Sequence[str], where: Column | None = None) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        paths, schema = [f"{self.location}/{f}" for f in folders], f"{self.schema}, _key_hash int"
+        rows = read_files(self.spark, paths, schema, self.file_format, basePath=self.location)
+        return (rows if where is None else rows.where(where)).select(self._struct.names)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._struct))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        keeping: Sequence[str],
+        forget_batches: bool = False,
+        **options: str | int,
+    ) -> int:
         if self.has_applied(batch):
             return 0
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        if self._log.is_empty:
-            return self.replace(rows.where(~deleted), batch)
-        self._merge_updates()
-        new = self._write(rows, deleted.alias("_deleted"))
-        return self._log.commit(new, batch, self._log.inserts, updates=self._log.updates | new)
-
-    def compact(self, retain_where: Column | None = None) -> int:
-        """Rewrite the table, or its rows that meet ``retain_where``, as well-sized files."""
-        rows = self.read() if retain_where is None else self.read().where(retain_where)
-        return self.replace(rows.hint("rebalance"))
-
-    def _merge_small_inserts(self) -> None:
-        """Merge the latest folders, leaving each older one that outweighs all after it."""
-        if len(self._log.inserts) < MAX_FOLDERS:
-            return
-        kept, small = {}, dict(self._log.inserts)
-        for name, count in list(small.items())[:-2]:
-            if 2 * count <= sum(small.values()):
-                break
-            kept[name] = small.pop(name)
-        merged = self._write(self._scan(small).hint("rebalance"))
-        self._log.commit(merged, None, inserts=kept | merged, updates={})
-
-    def _merge_updates(self) -> None:
-        """Rewrite the whole table only once its updates amount to a quarter of it."""
-        inserts, updates = self._log.inserts, self._log.updates
-        if len(updates) < MAX_FOLDERS:
-            return
-        if 4 * sum(updates.values()) >= sum(inserts.values()):
-            self.compact()
-            return
-        merged = self._write(self._newest(self._scan(updates)), F.col("_deleted"))
-        self._log.commit(merged, None, inserts, updates=merged)
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        columns = self._struct.names
-        inserted = narrow(self._scan(self._log.inserts)).select(columns)
-        if not self._log.updates:
-            return inserted
-        updates = narrow(self._scan(self._log.updates))
-        updated = self._newest(updates).where(~F.col("_deleted")).select(columns)
-        return join_on_keys(inserted, updates, self.key, "left_anti").unionByName(updated)
-
-    def _newest(self, updates: DataFrame) -> DataFrame:
-        if len(self._log.updates) == 1:
-            return updates
-        return last_per_key(updates, self.key, ["commit"])
-
-    def _scan(self, folders: Folders) -> DataFrame:
-        schema = f"{self.schema}, _deleted boolean, commit string"
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        paths = [f"{self.location}/{name}" for name in folders]
-        return read_files(self.spark, paths, schema, self.file_format, basePath=self.location)
-
-    def _write(self, rows: DataFrame, *extra: Column) -> Folders:
-        name = self._log.new_folder()
-        declared = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._struct), *extra)
-        count = write_files(declared, f"{self.location}/{name}", self.file_format, self.folders)
-        return {name: count} if count else {}
+        name, column = new_folder(self._commit.version + 1), self.partition or "bucket"
+        rows = self._declared(rows).withColumn(column, self._partition_value())
+        spread = [column] if self.partition else []
+        if self._is_hashed:
+            rows = rows.withColumn("_key_hash", self._key_hash())
+            spread = spread or [self._hash_range(shuffle_partitions(self.spark) * 2)]
+            options |= {"sort_by": ["_key_hash"], **_SMALL_PAGES}
+        folder = f"{self.location}/{name}"
+        count = write_files(rows, folder, self.file_format, [column], spread_by=spread, **options)
+        written = store.matches(self.spark, self.location, f"{name}/*=*")
+        batches = {} if forget_batches else dict(self._commit.batches)
+        self._publish([*keeping, *written], batches | dict([batch] if batch else []))
+        return count
+
+    def _publish(self, folders: Sequence[str], batches: dict[str, int]) -> None:
+        definition = {name: getattr(self, name) for name in _DEFINITION}
+        commit = Commit(self._commit.version + 1, definition, folders, batches)
+        commit.publish(self.spark, self.location)
+        self._commit = commit

@@ -1,17 +1,15 @@
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallylake.plans.scans import scans_of
-from tallylake.sources import stored
 from tallylake.sources.commits import Batch, ConcurrentWrite
 from tallylake.sources.files import JSON_LINES
 from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import literal_table
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SCHEMA = "id string, value int"
 
@@ -65,39 +63,38 @@ def test_of_two_overlapping_writers_one_commits(opened, rows):
     assert rows_of(opened().read()) == [("a", 1)]
 
 
-def test_piled_up_updates_are_folded_in_and_earlier_reads_stay_valid(opened, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
-    table = opened()
-    table.replace(rows(("a", 0), ("b", 0)))
+def test_an_upsert_rewrites_only_its_buckets_and_earlier_reads_stay_valid(spark, tmp_path, rows):
+    bulk = [(f"id-{n}", 0) for n in range(100)]
+    StoredTable(spark, str(tmp_path), SCHEMA, ["id"], buckets=8).replace(rows(*bulk))
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"], buckets=3)
     earlier = table.read()
-    for value in (1, 2, 3):
-        table.upsert(rows(("a", value)), Batch("writer", value))
-    assert rows_of(opened().read()) == [("a", 3), ("b", 0)]
-    assert rows_of(earlier) == [("a", 0), ("b", 0)]
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    unused = {Path(folder).name for folder in table.unused_folders()}
-    assert len(in_use) == 2 and len(unused) == 3 and not in_use & unused
-
-
-@pytest.mark.parametrize("write", ["append", "upsert"])
-def test_small_writes_are_merged_without_rewriting_the_bulk(opened, rows, monkeypatch, write):
-    monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
-    bulk, small = [(f"bulk-{n}", n) for n in range(100)], [(f"small-{n}", n) for n in range(5)]
-    table = opened()
-    table.replace(rows(*bulk))
-    bulk_files = set(table.read().inputFiles())
-    if write == "upsert":
-        table.upsert(rows(bulk.pop()), delete_where=F.lit(True))
-    for row in small:
-        getattr(table, write)(rows(row))
-    files = set(opened().read().inputFiles())
-    assert rows_of(opened().read()) == sorted(bulk + small)
-    assert bulk_files < files and len({Path(file).parent for file in files}) <= 3
+    assert table.upsert(rows(("id-0", 1))) == 1
+    assert rows_of(table.read()) == sorted([("id-0", 1), *bulk[1:]])
+    assert rows_of(earlier) == sorted(bulk) and "Join" not in plan_of(table.read())
+
+    before, now = set(earlier.inputFiles()), set(table.read().inputFiles())
+    (replaced,), (unused,) = before - now, table.unused_folders()
+    assert len(before) == len(now) == 8 and unused in replaced
+
+
+def test_compaction_keeps_the_rows_and_the_applied_batches(opened, rows):
+    for number in range(3):
+        opened().append(rows(("a", number)), Batch("writer", number))
+    assert opened().compact() == 3 and len(opened().read().inputFiles()) == 1
+    assert opened().append(rows(("a", 2)), Batch("writer", 2)) == 0
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, opened):
+    random_id = F.md5(F.col("id").cast("string")).alias("id")
+    opened().append(spark.range(1_000_000).select(random_id, F.lit(1).alias("value")))
+    found = opened().lookup(spark.range(999_990, 1_000_010).select(random_id))
+    assert len(found.collect()) == 10
+    assert sum(scan.rows for scan in scans_of(found)) <= 60_000
 
 
 def test_a_lookup_opens_only_the_folders_of_its_keys(spark, tmp_path):
     schema = "id int, dt date"
-    table = StoredTable(spark, str(tmp_path), schema, ["dt", "id"], JSON_LINES, folders=["dt"])
+    table = StoredTable(spark, str(tmp_path), schema, ["dt", "id"], JSON_LINES, partition="dt")
     table.append(literal_table(spark, [(n, date(2026, 9, n)) for n in range(1, 6)], schema))
     found = table.lookup(literal_table(spark, [(2, date(2026, 9, 2))], schema))
     assert len(found.collect()) == 1
