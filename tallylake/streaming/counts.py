@@ -68,8 +68,9 @@ def watch_versions(
     spark = with_few_partitions(spark, STATE_PARTITIONS)
     days, alerts = version_days_table(spark, output), version_alerts_table(spark, output)
     received_at = parse_iso(as_string(field("receivedAt")))
+    lines = stream_lines(spark, source, archive.is_archived(), pace, numbered=False)
     counted = (
-        archive.parse_lines(stream_lines(spark, source, archive.SUFFIX, pace, numbered=False))
+        archive.parse_lines(lines)
         .where(archive.is_event())
         .select(archive.schema_version().alias("schema_version"), received_at.alias("received_at"))
         .dropna()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.joins import join_on_keys
 from tallylake.outbox.progress import (
     MAX_ATTEMPTS,
     RECORD,
@@ -15,7 +16,7 @@ from tallylake.outbox.progress import (
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
-from tallylake.sources.stored import StoredTable
+from tallylake.sources.stored import StoredTable, buckets_for
 from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import Counts, Run, run_batches
@@ -24,10 +25,11 @@ DEAD_LETTERS = """
     outbox_id bigint, cause string, attempts int, http_status int, failed_at timestamp_ntz,
     delivered_later boolean
 """
+_KEY = ["outbox_id"]
 
 
 def dead_letter_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, DEAD_LETTERS, key=["outbox_id"])
+    return StoredTable(spark, location, DEAD_LETTERS, _KEY, buckets=buckets_for(spark))
 
 
 def failed_for_good(progress: DataFrame) -> DataFrame:
@@ -53,18 +55,23 @@ def collect_dead_letters(
 ) -> Run:
     """Follow the delivery log. Each batch reports the ``dead_letters`` it added or updated.
 
-    The state holds each id's decisive records rather than a counter, so a stretch of the log that
-    is read twice counts once.
+    Of an id that was delivered, as nearly all are, the state keeps only the id. Of the others it
+    keeps the decisive records rather than a counter, so that a stretch of the log that is read
+    twice counts once.
     """
     letters = dead_letter_table(spark, output)
     schema = f"outbox_id bigint, records array<{RECORD}>"
-    known = StoredTable(spark, f"{state}/attempts", schema, key=["outbox_id"])
+    undelivered = StoredTable(spark, f"{state}/attempts", schema, _KEY, buckets=buckets_for(spark))
+    delivered = StoredTable(spark, f"{state}/delivered", "outbox_id bigint", _KEY)
 
     def step(attempts: DataFrame, batch: Batch) -> Counts:
-        earlier = known.lookup(attempts).select("outbox_id", F.inline("records"))
+        attempts = join_on_keys(attempts, delivered.candidates(attempts), _KEY, "left_anti")
+        earlier = undelivered.lookup(attempts).select("outbox_id", F.inline("records"))
+        is_delivered = was_accepted(F.col("settled_by"))
         with cached(delivery_progress(attempts.unionByName(earlier), max_attempts)) as progress:
             count = letters.upsert(failed_for_good(progress), batch)
-            known.upsert(progress, batch)
+            undelivered.upsert(progress, batch, delete_where=is_delivered)
+            delivered.append(progress.where(is_delivered), batch)
         return {"dead_letters": count}
 
     log = read_stream(spark, source, schemas.DELIVERY_LOG, pace).where(is_attempt())

@@ -18,13 +18,11 @@ from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
 from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
+from tallylake.streaming.hours import forget_before, hour_of
 from tallylake.streaming.runner import Counts, Run, run_batches
 
 MEMORY = timedelta(hours=24)
 
-# Expired ids change no result, so the memory is rewritten only once they are this far overdue.
-_EXPIRY_SLACK = timedelta(hours=1)
-
 _FIRST_PERIOD = datetime(1970, 1, 1)
 _ARRIVAL = "event_id string, received_at timestamp_ntz"
 
@@ -34,8 +32,9 @@ def passed_table(spark: SparkSession, location: str) -> StoredTable:
 
 
 def memory_table(spark: SparkSession, state: str) -> StoredTable:
-    """The latest arrival of each id that is still remembered."""
-    return StoredTable(spark, f"{state}/memory", _ARRIVAL, key=["event_id"])
+    """Each batch's latest arrival of each id, for the hours that are still remembered."""
+    schema = f"{_ARRIVAL}, hour bigint"
+    return StoredTable(spark, f"{state}/memory", schema, key=["event_id"], partition="hour")
 
 
 def drop_repeats(arrivals: DataFrame, remembered: DataFrame, memory: timedelta) -> DataFrame:
@@ -78,11 +77,10 @@ def deduplicate(
         if newest is None:
             return {"passed": 0}
         count = passed.append(drop_repeats(arrivals, seen.candidates(arrivals), memory), batch)
-        recent = received_at >= moment(newest - memory)
-        renewed = arrivals.where(recent).groupBy("event_id")
-        seen.upsert(renewed.agg(F.max(received_at).alias("received_at")), batch)
-        if not seen.read().where(received_at < moment(newest - memory - _EXPIRY_SLACK)).isEmpty():
-            seen.compact(retain_where=recent)
+        recent = arrivals.where(received_at >= moment(newest - memory))
+        renewed = recent.groupBy("event_id").agg(F.max(received_at).alias("received_at"))
+        seen.append(renewed.withColumn("hour", hour_of(received_at)), batch)
+        forget_before(seen, newest - memory)
         return {"passed": count}
 
     events = read_stream(spark, source, schemas.LAKE_EVENTS, pace)

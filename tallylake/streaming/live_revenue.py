@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.orders.extracts import read_versions
-from tallylake.orders.merge import orders_table, superseding
-from tallylake.orders.versions import PAID, as_versions, is_paid
+from tallylake.orders.merge import superseding
+from tallylake.orders.versions import PAID, VERSION, as_versions, is_paid, newest_versions
 from tallylake.session import cached, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
-from tallylake.sources.stored import StoredTable
+from tallylake.sources.stored import StoredTable, buckets_for
 from tallylake.sources.streams import CATCH_UP, Pace, read_stream
 from tallylake.sources.tables import table_path
 from tallylake.streaming.runner import Counts, Run, run_batches
@@ -22,24 +22,26 @@ REVENUE = "user_id string, paid_orders bigint, amount bigint"
 
 
 def revenue_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, REVENUE, key=["user_id"])
+    return StoredTable(spark, location, REVENUE, key=["user_id"], buckets=buckets_for(spark))
 
 
 def track_revenue(
     spark: SparkSession, snapshot: str, changes: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
     """Start from the snapshot and follow the changes. Batches report ``users`` and ``orders``."""
-    revenue, orders = revenue_table(spark, output), orders_table(spark, f"{state}/orders")
+    revenue = revenue_table(spark, output)
+    # Only ever appended to, so that a batch does not rewrite the orders around those that it moves.
+    orders = StoredTable(spark, f"{state}/orders", VERSION, key=["order_id"])
 
     def step(versions: DataFrame, batch: Batch) -> Counts:
         if orders.has_applied(batch):
             return {}
-        with cached(superseding(orders, versions)) as moved:
+        with cached(superseding(newest_versions(orders.candidates(versions)), versions)) as moved:
             both = F.array(_contribution(F.struct("*"), 1), _contribution(F.col("old"), -1))
             differences = moved.select(F.inline(F.array_compact(both)))
             totals = _per_user(differences.unionByName(revenue.lookup(differences)))
             users = revenue.upsert(totals, batch, delete_where=F.col("paid_orders") == 0)
-            return {"users": users, "orders": orders.upsert(moved, batch)}
+            return {"users": users, "orders": orders.append(moved, batch)}
 
     if orders.is_new:
         dumped = read_versions(spark, [snapshot])

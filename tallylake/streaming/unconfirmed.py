@@ -4,39 +4,68 @@ Both streams arrive in the order of their own clocks, and either may run ahead.
 once the tool's clock has passed its deadline; a confirmation is useless once the lake's clock
 has passed it. Whatever is neither waits in the state. Matching is an as-of join, as a join of the
 two streams would pair every send of a much-repeated id with every one of its confirmations.
+
+A tool that is down altogether never moves its clock, and so makes no send overdue. That shows in
+the lag between the two clocks instead, which every batch reports.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.defaults import FUNNEL
-from tallylake.functions.clock import moment
+from tallylake.functions.clock import moment, within
 from tallylake.operators.asof import asof_join
 from tallylake.reconcile.routing import funnel_events
-from tallylake.session import cached, work_folder
+from tallylake.session import work_folder
 from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
 from tallylake.sources.stored import StoredTable
 from tallylake.sources.streams import CATCH_UP, Pace, read_stream
-from tallylake.sources.tables import table_path
+from tallylake.sources.tables import literal_table, table_path
+from tallylake.streaming.hours import forget_before, hour_of
 from tallylake.streaming.runner import Counts, Run, run_batches
 
+log = logging.getLogger(__name__)
+
 DEADLINE = timedelta(minutes=10)
 
 _SEND = "event_id string, received_at timestamp_ntz, name string"
+_PROGRESS = """
+    lake_clock timestamp_ntz, tool_clock timestamp_ntz, judged_before timestamp_ntz,
+    waiting bigint, since timestamp_ntz
+"""
+
+
+class Progress(NamedTuple):
+    """The two clocks, the time before which sends are judged, and how many later ones there are."""
+
+    lake_clock: datetime = datetime.min
+    tool_clock: datetime = datetime.min
+    judged_before: datetime = datetime.min
+    waiting: int = 0
+    since: datetime | None = None
+
+    @property
+    def lag(self) -> timedelta:
+        """How far the tool is behind; one that has never logged is so ``since`` the first send."""
+        return max(self.lake_clock - max(self.tool_clock, self.since or datetime.min), timedelta())
 
 
 def alerts_table(spark: SparkSession, location: str) -> StoredTable:
     """The alerts. ``dt``, their UTC day, lets the check for a repeat skip earlier days' files."""
-    return StoredTable(spark, location, f"{_SEND}, dt date", key=["dt", "received_at", "event_id"])
+    key = ["dt", "received_at", "event_id"]
+    return StoredTable(spark, location, f"{_SEND}, dt date", key, partition="dt")
 
 
 def waiting_table(spark: SparkSession, state: str) -> StoredTable:
-    """Open sends, which have a ``received_at``, and confirmations, which have a ``logged_at``."""
-    return StoredTable(spark, f"{state}/waiting", f"{_SEND}, logged_at timestamp_ntz")
+    """Recent sends, which have a ``received_at``, and confirmations, which have a ``logged_at``."""
+    schema = f"{_SEND}, logged_at timestamp_ntz, hour bigint"
+    return StoredTable(spark, f"{state}/waiting", schema, partition="hour")
 
 
 def without_confirmation(rows: DataFrame, deadline: timedelta) -> DataFrame:
@@ -59,19 +88,41 @@ def watch_confirmations(
     funnel: Sequence[str] = FUNNEL,
     pace: Pace = CATCH_UP,
 ) -> Run:
-    """Append an alert for each overdue send. Each batch reports its ``alerts``."""
+    """Append an alert for each overdue send that the tool has not confirmed.
+
+    Each batch reports its ``alerts``, the sends that are ``waiting`` to be judged, and by how many
+    seconds the tool's clock lags behind the lake's. A lag beyond the deadline is also logged.
+    """
     alerts, waiting = alerts_table(spark, output), waiting_table(spark, state)
+    recorded, sent_at = _progress_table(spark, state), F.col("received_at")
 
     def step(arrived: DataFrame, batch: Batch) -> Counts:
-        rows = arrived.unionByName(waiting.read())
-        clocks = rows.agg(F.max("received_at"), F.max("logged_at")).first()
-        lake_clock, tool_clock = (moment(clock or datetime.min) for clock in clocks)
-        overdue = F.col("received_at") + F.lit(deadline) < tool_clock
-        useful = rows.where(F.col("logged_at") >= lake_clock).distinct()
-        with cached(without_confirmation(rows, deadline)) as unconfirmed:
-            count = _alert(alerts, unconfirmed.where(overdue), batch)
-            waiting.replace(useful.unionByName(unconfirmed.where(~overdue), True), batch)
-        return {"alerts": count}
+        if recorded.has_applied(batch):
+            return {}
+        before = _progress_in(recorded)
+        first, *clocks = arrived.agg(F.min(sent_at), F.max(sent_at), F.max("logged_at")).first()
+        lake_clock, tool_clock = (max(new or old, old) for new, old in zip(clocks, before))
+        judged_before = max(tool_clock, datetime.min + deadline) - deadline
+        is_due = within(sent_at, before.judged_before, judged_before)
+
+        # While the tool is silent, the hours that pile up after its clock are not even read.
+        last_of_use = min(tool_clock, lake_clock + deadline)
+        held = waiting.read().where(F.col("hour") <= hour_of(moment(last_of_use))).drop("hour")
+        is_judged, is_open = sent_at < moment(judged_before), sent_at >= moment(judged_before)
+        rows = held.where(is_due | sent_at.isNull()).unionByName(arrived)
+        count = _alert(alerts, without_confirmation(rows, deadline).where(is_judged), batch)
+
+        oldest_needed = min(lake_clock, judged_before)
+        kept = arrived.where(is_open | (F.col("logged_at") >= moment(oldest_needed))).distinct()
+        waiting.append(kept.withColumn("hour", hour_of(F.coalesce(sent_at, "logged_at"))), batch)
+        open_sends = before.waiting + kept.where(is_open).count() - held.where(is_due).count()
+        now = Progress(lake_clock, tool_clock, judged_before, open_sends, before.since or first)
+        recorded.replace(literal_table(spark, [now], _PROGRESS), batch)
+        forget_before(waiting, oldest_needed)
+
+        if now.lag > deadline:
+            log.warning("the tool is %s behind the lake; %d sends are waiting", now.lag, open_sends)
+        return {"alerts": count, "waiting": open_sends, "lag_s": int(now.lag.total_seconds())}
 
     sends = funnel_events(read_stream(spark, lake, schemas.LAKE_EVENTS, pace), funnel)
     confirmations = read_stream(spark, tool, schemas.TOOL_EVENTS, pace)
@@ -81,9 +132,11 @@ def watch_confirmations(
     return run_batches(both, step, state, pace)
 
 
-def close_out(spark: SparkSession, output: str, state: str) -> int:
+def close_out(spark: SparkSession, output: str, state: str, deadline: timedelta = DEADLINE) -> int:
     """Once both streams have ended for good, alert on the sends that are still waiting."""
-    open_sends = waiting_table(spark, state).read().dropna(subset="received_at")
+    judged_before = _progress_in(_progress_table(spark, state)).judged_before
+    unconfirmed = without_confirmation(waiting_table(spark, state).read().drop("hour"), deadline)
+    open_sends = unconfirmed.where(F.col("received_at") >= moment(judged_before))
     return _alert(alerts_table(spark, output), open_sends)
 
 
@@ -97,5 +150,13 @@ def stream_unconfirmed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts_table(spark, output).read().drop("dt")
 
 
+def _progress_table(spark: SparkSession, state: str) -> StoredTable:
+    return StoredTable(spark, f"{state}/progress", _PROGRESS)
+
+
+def _progress_in(table: StoredTable) -> Progress:
+    return Progress() if table.is_new else Progress(**table.read().toArrow().to_pylist()[0])
+
+
 def _alert(alerts: StoredTable, sends: DataFrame, batch: Batch | None = None) -> int:
     return alerts.insert_missing(sends.withColumn("dt", F.col("received_at").cast("date")), batch)

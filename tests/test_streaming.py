@@ -1,9 +1,10 @@
 """What the live jobs remember, and that they let go of it."""
 
+from tallylake.jobs import read_stored
 from tallylake.sources.streams import Pace
-from tallylake.streaming import counts, dedup, live_revenue, minute_quota, unconfirmed
+from tallylake.streaming import counts, dead_letters, dedup, live_revenue, minute_quota, unconfirmed
 from tests.odd_rows import collector_event
-from tests.support import NOON, Feed, after, rows_of
+from tests.support import NOON, Feed, after, data_files, rows_of
 
 ONE_FILE = Pace(max_files=1)
 
@@ -23,7 +24,8 @@ def test_a_dropped_repeat_renews_its_id_and_silent_ids_are_forgotten(spark, tmp_
         ("e", after(hours=73)),
         ("quiet", NOON),
     ]
-    assert rows_of(dedup.memory_table(spark, state).read()) == [("e", after(hours=73))]
+    assert rows_of(dedup.memory_table(spark, state).read(), "received_at") == [(after(hours=73),)]
+    assert len(data_files(f"{state}/memory")) == 4
 
 
 def test_hourly_counts_keep_few_state_stores_on_a_wide_cluster(spark, tmp_path):
@@ -66,7 +68,34 @@ def test_a_send_is_reported_once_the_tools_clock_passes_its_deadline(spark, tmp_
     )
     assert alerts().total("alerts") == 1
     assert rows_of(unconfirmed.alerts_table(spark, output).read(), "event_id") == [("too late",)]
-    assert rows_of(unconfirmed.waiting_table(spark, state).read(), "event_id") == [("open",)]
+    lake.add(dict(event_id="next hour", name="purchase", received_at=after(minutes=70)))
+    tool.add(dict(event_id="other", logged_at=after(minutes=70)))
+    assert alerts().batches() == [{"alerts": 1, "waiting": 1, "lag_s": 0}]
+    held = unconfirmed.waiting_table(spark, state).read()
+    assert rows_of(held, "event_id") == [("next hour",), ("other",)]
+
+
+def test_a_silent_tool_shows_in_the_lag_and_no_waiting_send_is_rewritten(spark, tmp_path, caplog):
+    output, state = locations(tmp_path)
+    lake, tool = Feed(tmp_path, "lake_events"), Feed(tmp_path, "tool_events")
+    for minutes in (0, 5, 30):
+        lake.add(dict(name="purchase", received_at=after(minutes=minutes)))
+    run = unconfirmed.watch_confirmations(spark, lake.path, tool.path, output, state, pace=ONE_FILE)
+    assert [(b["waiting"], b["lag_s"]) for b in run.batches()] == [(1, 0), (2, 300), (3, 1800)]
+    assert "the tool is 0:30:00 behind" in caplog.text
+    assert len(data_files(f"{state}/waiting")) == 3
+
+
+def test_a_delivered_id_leaves_only_a_marker_and_never_fails_later(spark, tmp_path):
+    output, state = locations(tmp_path)
+    log = Feed(tmp_path, "delivery_log")
+    for seq, status in enumerate((500, 200, 404)):
+        failing = dict(record_seq=10 + seq, outbox_id=2, http_status=500)
+        log.add(dict(record_seq=seq, outbox_id=1, http_status=status), failing)
+    dead_letters.collect_dead_letters(spark, log.path, output, state, pace=ONE_FILE)
+    assert rows_of(read_stored(spark, output)) == []
+    assert rows_of(read_stored(spark, f"{state}/delivered")) == [(1,)]
+    assert rows_of(read_stored(spark, f"{state}/attempts"), "outbox_id") == [(2,)]
 
 
 def test_each_schema_version_raises_one_alert(spark, tmp_path):
