@@ -6,18 +6,18 @@ The sender is screened first, then its quota, then the entry. Only accepted entr
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import iso_text, parse_iso
-from tallylake.functions.columns import computed_once, first_that_applies, or_false
+from tallylake.functions.columns import computed_once, first_that_applies, or_false, or_zero
 from tallylake.functions.json_fields import as_string, field, is_filled_string, is_number
 from tallylake.functions.text import longer_than
 from tallylake.ingest import landing
-from tallylake.operators.quotas import grant_quota
+from tallylake.operators.joins import broadcast_if_small, join_on_keys
+from tallylake.operators.picks import top_per_key
 from tallylake.session import cached, work_folder
 from tallylake.sources.commits import Batch
-from tallylake.sources.files import TEXT, add_files_once
 from tallylake.sources.stored import StoredTable
 from tallylake.sources.streams import CATCH_UP, Pace
 from tallylake.sources.tables import table_path
@@ -34,6 +34,8 @@ MAX_EVENT_TYPE_LENGTH = 64
 MAX_ENTRY_LENGTH = 32_768
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 
+_ARRIVAL = ("received_at", "request_id", "entry_no")
+
 
 def sender_refusal(allowed_origins: Sequence[str]) -> Column:
     return first_that_applies(
@@ -74,17 +76,36 @@ def screen(requests: DataFrame, allowed_origins: Sequence[str] = ALLOWED_ORIGINS
         landing.entries_of(checked.drop("route", "user_agent", "origin"))
         .withColumn("occurred_at", computed_once(parse_iso(as_string(field("occurredAt")))))
         .withColumn("flaw", F.coalesce(field_flaw(), time_or_size_flaw()))
-        .withColumn("demand", F.coalesce("refusal", "flaw").isNull().cast("bigint"))
         .drop("occurred_at")
     )
 
 
-def apply_quota(screened: DataFrame, quota: int, already_used: DataFrame) -> DataFrame:
+def quota_use(screened: DataFrame, quota: int, earlier: DataFrame) -> DataFrame:
+    """Per device, the entries now ``admitted``, and what its quota has ``left`` after them.
+
+    ``earlier`` has what devices have ``used`` before. Only positions are shuffled, and of those at
+    most ``quota`` per device and task, however much a device sends.
+    """
+    valid = screened.where(F.col("refusal").isNull() & F.col("flaw").isNull())
+    positions = valid.select("device_id", F.struct(*_ARRIVAL).alias("position"))
+    left = F.greatest(quota - or_zero(F.sum("used")), F.lit(0)).cast("int")
+    admitted = F.slice(F.sort_array(F.collect_list("position")), 1, left)
+    return (
+        top_per_key(positions, ["device_id"], ["position"], quota)
+        .unionByName(earlier, allowMissingColumns=True)
+        .groupBy("device_id")
+        .agg(admitted.alias("admitted"), (left - F.size(admitted)).alias("left"))
+    )
+
+
+def apply_quota(screened: DataFrame, use: DataFrame) -> DataFrame:
     """Screened entries with their final ``reason``, which is null for the accepted."""
-    arrival = ["received_at", "request_id", "entry_no"]
-    granted = grant_quota(screened, ["device_id"], arrival, "demand", quota, already_used)
-    over_quota = F.when(F.col("left") == 0, "quota")
-    return granted.withColumn("reason", F.coalesce("refusal", over_quota, "flaw"))
+    last = {f"last_{name}": F.try_element_at("admitted", F.lit(-1))[name] for name in _ARRIVAL}
+    exhausted = broadcast_if_small(use.where(F.col("left") == 0).withColumns(last).drop("admitted"))
+    # Where this batch admitted nothing, the last position is all nulls and so sorts first.
+    is_over = F.col("left").isNotNull() & (F.struct(*_ARRIVAL) > F.struct(*last))
+    reason = F.coalesce("refusal", F.when(is_over, "quota"), "flaw")
+    return join_on_keys(screened, exhausted, ["device_id"], "left").withColumn("reason", reason)
 
 
 def run_gateway(
@@ -100,21 +121,25 @@ def run_gateway(
 
     Each batch reports ``accepted`` and ``rejected``.
     """
+    if quota < 1:
+        raise ValueError("the quota must admit at least one entry")
+    # A row per batch in which a device used some of its quota, and so at most ``quota`` of them.
     devices = StoredTable(spark, f"{state}/devices", "device_id string, used bigint", ["device_id"])
 
     def step(requests: DataFrame, batch: Batch) -> Counts:
         if devices.has_applied(batch):
             return {}
-        with cached(screen(requests, allowed_origins)) as screened:
-            before = devices.lookup(screened)
-            counts = _land_batch(apply_quota(screened, quota, before), output, batch)
-            valid = screened.where(F.col("demand") > 0)
-            after = (
-                before.unionByName(valid.select("device_id", F.col("demand").alias("used")))
-                .groupBy("device_id")
-                .agg(F.least(F.sum("used"), F.lit(quota)).alias("used"))
+        screened = screen(requests, allowed_origins)
+        with cached(quota_use(screened, quota, devices.lookup(requests))) as use:
+            lines = landing.as_lines(
+                apply_quota(screened, use),
+                folders={"dt": F.col("received_at").cast("date")},
+                identity=["insertId"],
+                stamps={"receivedAt": iso_text("received_at")},
             )
-            devices.upsert(after, batch)
+            counts = landing.land_batch(lines, output, batch)
+            used = use.withColumn("used", F.size("admitted"))
+            devices.append(used.where(F.col("used") > 0), batch)
         return counts
 
     return run_batches(landing.stream_requests(spark, source, ROUTE, pace), step, state, pace)
@@ -131,16 +156,3 @@ def gateway_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "ingest_requests")
     run_gateway(spark, source, f"{folder}/events", f"{folder}/state")
     return read_outcomes(spark, f"{folder}/events")
-
-
-def _land_batch(entries: DataFrame, output: str, batch: Batch) -> Counts:
-    counts = Observation()
-    lines = landing.as_lines(
-        entries,
-        folders={"dt": F.col("received_at").cast("date")},
-        identity=["insertId"],
-        stamps={"receivedAt": iso_text("received_at")},
-    ).observe(counts, *landing.status_counts())
-    name = f"batch={batch.number}-of-{batch.writer}"
-    is_first_attempt = add_files_once(lines, output, name, TEXT, landing.folders_of(lines))
-    return counts.get if is_first_attempt else {}

@@ -9,10 +9,9 @@ from tallylake.ingest import landing
 from tallylake.session import work_folder
 from tallylake.sources.streams import CATCH_UP, Pace
 from tallylake.sources.tables import table_path
-from tallylake.streaming.runner import Run
+from tallylake.streaming.runner import Run, run_batches
 
 ROUTE = "server"
-_NO_LIMIT = 0
 
 
 def event_time(received_at: Column, occurred_at: Column) -> Column:
@@ -30,7 +29,8 @@ def run_server_route(
 ) -> Run:
     """Land server events unchecked and unstamped, in day folders cut ``offset_hours`` from UTC.
 
-    An entry without a usable time is set aside under the day of its request.
+    An entry without a usable time is set aside under the day of its request. Cut at UTC, the
+    ``output`` may be that of the gateway.
     """
     entries = (
         landing.entries_of(landing.stream_requests(spark, source, ROUTE, pace))
@@ -39,7 +39,7 @@ def run_server_route(
     )
     day = business_day(F.coalesce("event_time", "received_at"), offset_hours)
     lines = landing.as_lines(entries, {"dt": day}, identity=["insertId", "eventType"])
-    return landing.land(lines, output, state, pace, events_per_file=_NO_LIMIT)
+    return run_batches(lines, lambda rows, at: landing.land_batch(rows, output, at), state, pace)
 
 
 def read_server_events(spark: SparkSession, output: str) -> DataFrame:

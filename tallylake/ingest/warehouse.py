@@ -4,17 +4,16 @@ The first event with an id wins for good, so producers may retry and files may b
 A warehouse location holds ``events``, the ``quarantine`` of torn lines, and the loader's ``state``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import parse_iso
-from tallylake.functions.columns import ColumnOrName, sum_where
+from tallylake.functions.columns import sum_where
 from tallylake.functions.json_fields import (
     as_array,
     as_integer,
     as_string,
+    exact_json,
     field,
     is_present,
     member,
@@ -45,20 +44,24 @@ def quarantine_table(spark: SparkSession, warehouse: str) -> StoredTable:
     return StoredTable(spark, f"{warehouse}/quarantine", QUARANTINE, key=archive.FILE_ORDER)
 
 
-def warehouse_rows(
-    lines: DataFrame, arrival: Sequence[ColumnOrName] = archive.FILE_ORDER
-) -> DataFrame:
-    """Each line in the warehouse's columns, with its ``arrival`` order and any ``broken_text``."""
-    payload = field("payload")
+def warehouse_rows(lines: DataFrame) -> DataFrame:
+    """Each line in the warehouse's columns, with its ``arrival`` order and any ``broken_text``.
+
+    Files arrive in the order of their paths. The collector's have random names, so among them the
+    order is that of its stamps.
+    """
+    lineage = (as_integer(member(field(landing.LINEAGE), key)) for key in ("requestId", "entryNo"))
+    stamp = F.struct(as_string(field("receivedAt")), *lineage)
+    payload = exact_json("line_text", lambda fields: fields["payload"])
     return archive.parse_lines(lines).select(
         "event_id",
         as_string(field("name")).alias("name"),
         as_string(field("occurredAt")).alias("occurred_at"),
         as_string(field("receivedAt")).alias("received_at"),
         archive.schema_version().alias("schema_version"),
-        F.when(is_present(payload), F.to_json(payload)).alias("payload"),
+        F.when(is_present(field("payload")), payload).alias("payload"),
         *archive.FILE_ORDER,
-        F.struct(*arrival).alias("arrival"),
+        F.struct(F.when(archive.is_collected(), stamp), *archive.FILE_ORDER).alias("arrival"),
         F.when(archive.is_broken(), F.col("line_text")).alias("broken_text"),
     )
 
@@ -70,30 +73,27 @@ def insert_events(events: StoredTable, rows: DataFrame, batch: Batch | None = No
 
 
 def load_archive(spark: SparkSession, source: str, warehouse: str, pace: Pace = CATCH_UP) -> Run:
-    """Load the archive's ``.jsonl`` files that have appeared since the last run.
+    """Load the archive's files that have appeared since the last run.
 
     Each batch reports the events ``inserted`` and the lines ``quarantined``.
     """
-    return _load(warehouse_rows(stream_lines(spark, source, archive.SUFFIX, pace)), warehouse, pace)
+    lines = stream_lines(spark, source, archive.is_archived(), pace)
+    events, quarantine = events_table(spark, warehouse), quarantine_table(spark, warehouse)
 
+    def step(rows: DataFrame, batch: Batch) -> Counts:
+        with cached(rows):
+            return {
+                "inserted": insert_events(events, rows, batch),
+                "quarantined": quarantine.insert_missing(rows.dropna(subset="broken_text"), batch),
+            }
 
-def load_collected(spark: SparkSession, landed: str, warehouse: str, pace: Pace = CATCH_UP) -> Run:
-    """``load_archive`` for the events that ``run_collector`` has accepted into ``landed``."""
-    accepted = F.col("file_path").contains(f"/status={landing.ACCEPTED}/")
-    # File names are random, so the order of arrival is taken from what the collector stamped.
-    arrival = [
-        as_string(field("receivedAt")),
-        as_integer(field("requestId")),
-        as_integer(field("entryNo")),
-    ]
-    lines = stream_lines(spark, landed, suffix="", pace=pace, numbered=False).where(accepted)
-    return _load(warehouse_rows(lines, arrival), warehouse, pace)
+    return run_batches(warehouse_rows(lines), step, f"{warehouse}/state", pace)
 
 
 def reload_archive(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     """Run the whole archive through the loader again, and tell what each file added."""
     events = events_table(spark, warehouse)
-    rows = cut_lineage(warehouse_rows(read_lines(spark, source, archive.SUFFIX)))
+    rows = cut_lineage(warehouse_rows(read_lines(spark, source, archive.is_archived())))
     insert_events(events, rows)
     added = events.last_written().select("file_path", F.lit(True).alias("added"))
     return (
@@ -126,7 +126,7 @@ def collect_and_report(spark: SparkSession, requests: str, root: str) -> DataFra
     """Collect new requests, archive and load them under ``root``, and report per schema version."""
     landed, warehouse = f"{root}/archive", f"{root}/warehouse"
     run_collector(spark, requests, landed, f"{root}/collector-state")
-    load_collected(spark, landed, warehouse)
+    load_archive(spark, landed, warehouse)
     return version_report(events_table(spark, warehouse).read())
 
 
@@ -141,17 +141,3 @@ def collector_to_version_report(spark: SparkSession, data_dir: str) -> DataFrame
     """Collect, archive and load end to end, then count events and viewed items per version."""
     requests = table_path(data_dir, "ingest_requests")
     return collect_and_report(spark, requests, work_folder(spark, "collect-and-report"))
-
-
-def _load(stream: DataFrame, warehouse: str, pace: Pace) -> Run:
-    events = events_table(stream.sparkSession, warehouse)
-    quarantine = quarantine_table(stream.sparkSession, warehouse)
-
-    def step(rows: DataFrame, batch: Batch) -> Counts:
-        with cached(rows):
-            return {
-                "inserted": insert_events(events, rows, batch),
-                "quarantined": quarantine.insert_missing(rows.dropna(subset="broken_text"), batch),
-            }
-
-    return run_batches(stream, step, f"{warehouse}/state", pace)

@@ -3,11 +3,16 @@
 import json
 import time
 from datetime import date
+from decimal import Decimal
 
-from tallylake.ingest import collector, gateway, server, warehouse
+from tallylake.ingest import collector, day_report, gateway, server, warehouse
 from tallylake.sources.streams import Pace
+from tallylake.sources.tables import literal_table, read_table
+from tallylake.streaming import counts
 from tests.odd_rows import collector_event, gateway_event
-from tests.support import NOON, Feed, after, data_files, rows_of
+from tests.support import DAY, NOON, Feed, after, data_files, rows_of, shuffled_columns
+
+FIRST_ENTRY = {"requestId": 1, "entryNo": 1}
 
 
 def lines_under(folder) -> list[dict]:
@@ -31,7 +36,7 @@ def test_the_collector_stamps_and_files_events_and_keeps_the_rejects(spark, tmp_
 
     assert run.batches() == [{"accepted": 2101, "rejected": 3}]
     day = tmp_path / "events/status=accepted/dt=2026-09-16"
-    stamps = {"receivedAt": "2026-09-16T03:00:00.000000Z", "requestId": 1, "entryNo": 1}
+    stamps = {"receivedAt": "2026-09-16T03:00:00.000000Z", "_ingest": FIRST_ENTRY}
     assert lines_under(day / "hour=03") == [json.loads(forged) | stamps]
     sizes = sorted(len(file.read_text().splitlines()) for file in data_files(day / "hour=04"))
     assert sizes == [100, 1000, 1000]
@@ -78,13 +83,14 @@ def test_only_accepted_entries_use_up_the_gateways_quota(spark, tmp_path):
 
 def test_server_events_are_filed_by_their_own_time_on_the_chosen_clock(spark, tmp_path):
     evening = "2026-03-01T15:30:00Z"
-    texts = [json.dumps({"occurredAt": evening} | extra) for extra in ({}, {"receivedAt": 5})]
+    extras = ({"requestId": "trace-abc"}, {"receivedAt": 5})
+    texts = [json.dumps({"occurredAt": evening} | extra) for extra in extras]
     feed = Feed(tmp_path, "ingest_requests")
     feed.add(dict(request_id=1, route="server", event_texts=texts))
     server.run_server_route(spark, feed.path, *locations(tmp_path), offset_hours=9)
 
     assert lines_under(tmp_path / "events/status=accepted/dt=2026-03-02") == [
-        {"requestId": 1, "entryNo": 1, "occurredAt": evening}
+        {"_ingest": FIRST_ENTRY, "occurredAt": evening, "requestId": "trace-abc"}
     ]
     assert [line["text"] for line in lines_under(tmp_path / "events/status=rejected")] == texts[1:]
     landed = server.read_server_events(spark, str(tmp_path / "events"))
@@ -127,3 +133,58 @@ def test_a_query_for_the_old_field_misses_the_new_versions_items(spark, tmp_path
     feed.add(dict(request_id=2, event_texts=old + new, received_at=after(hours=1)))
     report = warehouse.collect_and_report(spark, feed.path, str(tmp_path / "run"))
     assert rows_of(report) == [(1, 2, 2, 2, NOON), (2, 3, 0, 6, after(hours=1))]
+
+
+def test_every_archive_job_reads_what_the_collector_wrote(spark, tmp_path):
+    landed, state = locations(tmp_path)
+    texts = [collector_event(eventId="a"), collector_event(eventId="rejected", name="")]
+    feed = Feed(tmp_path, "ingest_requests").add(dict(request_id=1, event_texts=texts))
+    collector.run_collector(spark, feed.path, landed, state)
+    target, versions = str(tmp_path / "warehouse"), str(tmp_path / "versions")
+    loaded = warehouse.load_archive(spark, landed, target)
+    assert loaded.batches() == [{"inserted": 1, "quarantined": 0}]
+
+    feed.add(dict(request_id=2, event_texts=[collector_event(eventId="b", schemaVersion=2)]))
+    collector.run_collector(spark, feed.path, landed, state)
+    reloaded = warehouse.reload_archive(spark, landed, target)
+    assert rows_of(reloaded, "events", "inserted") == [(1, 0), (1, 1)]
+    assert counts.watch_versions(spark, landed, versions, f"{versions}/state").total("alerts") == 2
+
+
+def test_extreme_values_are_kept_exactly_or_quarantined(spark, tmp_path):
+    text = r"\ud800 😀 \\ud800 1e5"
+    payload = f'{{"big":{"9" * 43},"far":[1e400,-0.1E-2],"text":"{text}"}}'
+    usual = f'"name":"n","schemaVersion":1,"receivedAt":"forged","payload":{payload}'
+    ids = [r"\ud800", r"\uD801", "?", r"\ud83d\ude00"]
+    texts = [f'{{"eventId":"{event_id}",{usual}}}' for event_id in ids]
+    feed = Feed(tmp_path, "ingest_requests").add(dict(request_id=1, event_texts=texts))
+    warehouse.collect_and_report(spark, feed.path, str(tmp_path))
+
+    stored = warehouse.events_table(spark, f"{tmp_path}/warehouse").read().collect()
+    kept = {row.event_id: json.loads(row.payload, parse_float=Decimal) for row in stored}
+    assert kept == dict.fromkeys("?😀", json.loads(payload, parse_float=Decimal))
+    refused = warehouse.quarantine_table(spark, f"{tmp_path}/warehouse").read().collect()
+    assert {json.loads(row.broken_text)["eventId"] for row in refused} == {"\ud800", "\ud801"}
+
+
+def test_the_quota_shuffles_no_payload(spark, sample_dir):
+    screened = gateway.screen(read_table(spark, sample_dir, "ingest_requests"))
+    use = gateway.quota_use(screened, 40, literal_table(spark, [], "device_id string, used bigint"))
+    shuffled = set().union(*shuffled_columns(gateway.apply_quota(screened, use)))
+    assert "position" in shuffled and not shuffled & {"text", "fields", "event_texts"}
+
+
+def test_both_routes_share_a_lake_and_a_repeat_counts_once(spark, tmp_path):
+    lake, state = locations(tmp_path)
+    browser = gateway_event(producerType="browser", occurredAt="2026-09-15T16:00:00Z")
+    trusted = gateway_event(producerType="server", insertId=None)
+    feed = Feed(tmp_path, "ingest_requests").add(
+        dict(request_id=1, route="gateway", event_texts=[browser], received_at=after(hours=-11)),
+        dict(request_id=2, route="gateway", event_texts=[browser, trusted]),
+        dict(request_id=3, route="server", event_texts=[trusted] * 2),
+    )
+    expected = [(DAY, "browser", "viewed", 2, 1), (DAY, "server", "viewed", 2, 2)]
+    for _ in range(2):
+        assert rows_of(day_report.land_and_count(spark, feed.path, lake, state)) == expected
+    assert rows_of(day_report.count_landed(spark, lake, DAY)) == expected
+    assert len(lines_under(tmp_path / f"events/status=accepted/dt={DAY}")) == 3
