@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.session import cut_lineage, side_by_side
-from tallylake.sources import schemas, store
-from tallylake.sources.files import read_files
+from tallylake.sources import store
 from tallylake.sources.footers import list_files
+from tallylake.sources.lakes import day_key, read_lake
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -38,10 +38,10 @@ def compact_finished_days(
     One compaction may run on a lake at a time. A day that gains a file meanwhile is left as it is.
     """
     _undo_stopped_swaps(spark, lake)
-    run = f"{lake}/_compaction/{uuid.uuid4().hex}"
+    key, run = day_key(spark, lake), f"{lake}/_compaction/{uuid.uuid4().hex}"
 
     def compact(day: Row) -> date | None:
-        folder, needed = f"dt={day.dt}", math.ceil(day.size_bytes / target_bytes)
+        folder, needed = f"{key}={day.dt}", math.ceil(day.size_bytes / target_bytes)
         if day.files <= needed:
             return None
         # The files' own schemas are used, so that no column is lost, expected or not.
@@ -63,7 +63,7 @@ def compact_and_report(spark: SparkSession, lake: str, today: date) -> DataFrame
     before = cut_lineage(file_counts("files_before"))
     compact_finished_days(spark, lake, today)
     return (
-        read_files(spark, lake, schemas.LAKE_EVENTS)
+        read_lake(spark, lake)
         .groupBy("dt")
         .agg(
             (F.col("dt") < today).alias("compacted"),

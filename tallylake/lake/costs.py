@@ -42,8 +42,8 @@ def projection_costs(footers: DataFrame, projections: Mapping[str, Sequence[str]
 
 def measure_summary_costs(spark: SparkSession, lake: str, summary: str, day: date) -> DataFrame:
     """One row: the bytes to count a name on ``day`` in the lake, to summarise, and to look up."""
-    lookup = read_footers(spark, summary).agg(
-        or_zero(F.sum(bytes_of_columns(F.lit(["dt", "name", "events"]))))
+    lookup = read_footers(spark, summary, F.col("dt") == day).agg(
+        or_zero(F.sum(bytes_of_columns(F.lit(["name", "events"]))))
     )
     of_lake = read_footers(spark, lake).agg(
         sum_where(F.col("dt") == day, bytes_of_columns(F.lit(["name"]))).alias("direct_bytes"),

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tallylake.functions.columns import first_that_applies
 from tallylake.sources.files import read_files
 from tallylake.sources.footers import read_footers
+from tallylake.sources.lakes import day_key
 from tallylake.sources.tables import literal_table
 
 _READER_RESULT = "reader string, ok boolean, rows_read bigint, with_value bigint, avg_value bigint"
@@ -56,14 +57,15 @@ def find_drift(spark: SparkSession, lake: str, schema: str) -> DataFrame:
 
 def read_by_name(spark: SparkSession, lake: str, schema: str) -> DataFrame:
     """Read ``schema`` and ``dt``, with null wherever a file lacks a column."""
-    return read_files(spark, lake, f"{schema}, dt date")
+    key = day_key(spark, lake)
+    return read_files(spark, lake, f"{schema}, {key} date").withColumnRenamed(key, "dt")
 
 
 def read_strictly(spark: SparkSession, lake: str, schema: str) -> DataFrame:
     """``read_by_name``, but raise ``SchemaDrift`` rather than lose values."""
     drift = find_drift(spark, lake, schema).where(F.col("issue") != "unexpected")
     if first := drift.orderBy("dt", "column_name").first():
-        raise SchemaDrift(f"{first.column_name} is {first.issue} in {lake}/dt={first.dt}")
+        raise SchemaDrift(f"{first.column_name} is {first.issue} in {lake} on {first.dt}")
     return read_by_name(spark, lake, schema)
 
 
@@ -87,11 +89,11 @@ def read_with_casts(spark: SparkSession, lake: str, schema: str) -> DataFrame:
 
     ``stored_types`` tells each row's original types. A value that cannot be cast fails the read.
     """
-    types = _types_of(schema)
+    types, key = _types_of(schema), day_key(spark, lake)
     parts = [
-        read_files(spark, paths, f"{_ddl(dict(stored))}, dt date", basePath=lake).select(
+        read_files(spark, paths, f"{_ddl(dict(stored))}, {key} date", basePath=lake).select(
             *(F.col(name).cast(kind) for name, kind in types.items()),
-            "dt",
+            F.col(key).alias("dt"),
             F.struct(*(F.lit(kind).alias(name) for name, kind in stored)).alias("stored_types"),
         )
         for stored, paths in _paths_by_stored_types(spark, lake, types).items()

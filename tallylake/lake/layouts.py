@@ -1,5 +1,6 @@
 """What the way events are stored costs, while the answers stay the same."""
 
+import time
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -11,15 +12,24 @@ from pyspark.sql import functions as F
 from tallylake.defaults import CHECKOUT_VIEW, REPORT_DAY
 from tallylake.functions.clock import business_day, on_business_day
 from tallylake.functions.columns import or_zero, sum_where
+from tallylake.plans.scans import scans_of
 from tallylake.session import side_by_side, work_folder
 from tallylake.sources import schemas
 from tallylake.sources.files import JSON_LINES, PARQUET, read_files, replace_files
 from tallylake.sources.footers import bytes_of_columns, list_files, read_footers
-from tallylake.sources.tables import read_table
+from tallylake.sources.tables import literal_table, read_table
 
 # One file a day, one an hour, and one every six minutes.
 CHUNK_COUNTS = (1, 24, 240)
 
+# The same three buffers on a day of 50,000 events, as rows per file.
+FILE_SIZES = (50_000, 2_000, 200)
+
+_TIMINGS = """
+    layout string, run_no int, checkout_views bigint, elapsed_ms double, best_ms double,
+    files_stored bigint, files_read bigint
+"""
+
 
 class Layout(NamedTuple):
     file_format: str
@@ -29,6 +39,13 @@ class Layout(NamedTuple):
     def name(self) -> str:
         return f"{self.file_format}_{'dated' if self.dated else 'flat'}"
 
+    def read(self, spark: SparkSession, location: str) -> DataFrame:
+        schema = schemas.LAKE_EVENTS if self.dated else schemas.EVENT
+        return read_files(spark, location, schema, self.file_format)
+
+    def on_day(self, day: date) -> Column:
+        return F.col("dt") == day if self.dated else on_business_day("received_at", day)
+
 
 LAYOUTS = tuple(Layout(kind, dated) for kind in (JSON_LINES, PARQUET) for dated in (False, True))
 
@@ -38,12 +55,9 @@ def write_layout(events: DataFrame, location: str, layout: Layout) -> DataFrame:
 
     A dated layout has one folder per business day of receipt.
     """
-    rows, folders, schema = events.drop("dt"), [], schemas.EVENT
-    if layout.dated:
-        rows = rows.withColumn("dt", business_day("received_at"))
-        folders, schema = ["dt"], schemas.LAKE_EVENTS
-    replace_files(rows, location, layout.file_format, folders)
-    return read_files(events.sparkSession, location, schema, layout.file_format)
+    folders = {"dt": business_day("received_at")} if layout.dated else {}
+    replace_files(events.drop("dt").withColumns(folders), location, layout.file_format, [*folders])
+    return layout.read(events.sparkSession, location)
 
 
 def compare_layouts(events: DataFrame, root: str, day: date) -> DataFrame:
@@ -52,11 +66,10 @@ def compare_layouts(events: DataFrame, root: str, day: date) -> DataFrame:
 
     def measure(layout: Layout) -> DataFrame:
         location = f"{root}/{layout.name}"
-        on_day = F.col("dt") == day if layout.dated else on_business_day("received_at", day)
         answer = write_layout(events, location, layout).agg(
             F.lit(layout.name).alias("layout"),
             F.count("*").alias("total_rows"),
-            F.count_if(on_day & _is_checkout_view()).alias("checkout_views"),
+            F.count_if(layout.on_day(day) & _is_checkout_view()).alias("checkout_views"),
         )
         return _beside(answer, _bytes_for_day(spark, location, layout, day))
 
@@ -66,25 +79,64 @@ def compare_layouts(events: DataFrame, root: str, day: date) -> DataFrame:
 def compare_file_counts(
     events: DataFrame, root: str, chunk_counts: Sequence[int] = CHUNK_COUNTS
 ) -> DataFrame:
-    """Store ``events`` under ``root`` once per number of files, and measure each copy."""
+    """Store ``events`` under ``root`` once per number of files, and measure each copy.
+
+    One file takes one task, so this suits a small day only. ``compare_file_sizes`` suits any.
+    """
     spark = events.sparkSession
 
     def measure(chunks: int) -> DataFrame:
         location = f"{root}/in-{chunks}-files"
         replace_files(events.repartition(chunks), location)
-        answer = read_files(spark, location, schemas.EVENT).agg(
-            F.lit(chunks).alias("chunks"),
-            F.count("*").alias("events"),
-            F.count_if(_is_checkout_view()).alias("checkout_views"),
-        )
-        size = list_files(spark, location).agg(
-            F.count("*").alias("files"), or_zero(F.sum("size_bytes")).alias("stored_bytes")
-        )
-        return _beside(answer, size)
+        return _measure_copy(spark, location, F.lit(chunks).alias("chunks"))
 
     return reduce(DataFrame.unionByName, side_by_side(spark, measure, chunk_counts))
 
 
+def compare_file_sizes(
+    events: DataFrame, root: str, sizes: Sequence[int] = FILE_SIZES
+) -> DataFrame:
+    """Store ``events`` under ``root`` once per bound on a file's rows, and measure each copy.
+
+    Every task cuts its own rows into files, so nothing is shuffled and files grow with the data.
+    """
+    spark = events.sparkSession
+
+    def measure(rows: int) -> DataFrame:
+        location = f"{root}/{rows}-rows-each"
+        replace_files(events, location, maxRecordsPerFile=rows)
+        return _measure_copy(spark, location, F.lit(rows).alias("rows_per_file"))
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, measure, sizes))
+
+
+def time_layouts(events: DataFrame, root: str, day: date, runs: int = 3) -> DataFrame:
+    """Store ``events`` in every layout, then time a day's count of checkout views on each.
+
+    The runs take turns, and each opens the files anew, so its time includes listing them.
+    """
+    spark, rows = events.sparkSession, []
+
+    def write(layout: Layout) -> int:
+        write_layout(events, f"{root}/{layout.name}", layout)
+        return list_files(spark, f"{root}/{layout.name}").count()
+
+    def ask(layout: Layout) -> tuple[int, float, int]:
+        start = time.perf_counter()
+        stored = layout.read(spark, f"{root}/{layout.name}")
+        question = stored.where(layout.on_day(day) & _is_checkout_view()).groupBy().count()
+        ((views,),) = question.collect()
+        elapsed_ms = (time.perf_counter() - start) * 1000
+        return views, elapsed_ms, sum(scan.files for scan in scans_of(question))
+
+    for layout, files in zip(LAYOUTS, side_by_side(spark, write, LAYOUTS), strict=True):
+        timed = [ask(layout) for _ in range(runs)]
+        best_ms = min(elapsed_ms for _, elapsed_ms, _ in timed)
+        for run_no, (views, elapsed_ms, files_read) in enumerate(timed, 1):
+            rows.append((layout.name, run_no, views, elapsed_ms, best_ms, files, files_read))
+    return literal_table(spark, rows, _TIMINGS)
+
+
 def lake_layout_comparison(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The bytes that one day's question scans in JSON and Parquet, with and without day folders."""
     events = read_table(spark, data_dir, "lake_events")
@@ -97,6 +149,28 @@ def small_file_cost(spark: SparkSession, data_dir: str, day: date = REPORT_DAY)
     return compare_file_counts(events, work_folder(spark, "small-files"))
 
 
+def file_size_cost(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """The files and storage that one day takes when buffers flush every 50,000 to 200 rows."""
+    events = read_table(spark, data_dir, "lake_events").where(F.col("dt") == day).drop("dt")
+    return compare_file_sizes(events, work_folder(spark, "file-sizes"))
+
+
+def layout_query_timing(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """How long one day's question takes in JSON and Parquet, with and without day folders."""
+    events = read_table(spark, data_dir, "lake_events")
+    return time_layouts(events, work_folder(spark, "layouts"), day)
+
+
+def _measure_copy(spark: SparkSession, location: str, label: Column) -> DataFrame:
+    answer = read_files(spark, location, schemas.EVENT).agg(
+        label, F.count("*").alias("events"), F.count_if(_is_checkout_view()).alias("checkout_views")
+    )
+    size = list_files(spark, location).agg(
+        F.count("*").alias("files"), or_zero(F.sum("size_bytes")).alias("stored_bytes")
+    )
+    return _beside(answer, size)
+
+
 def _is_checkout_view() -> Column:
     return F.col("name") == CHECKOUT_VIEW
 

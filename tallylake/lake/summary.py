@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tallylake.defaults import CHECKOUT_VIEW, REPORT_DAY
 from tallylake.functions.columns import or_zero
 from tallylake.session import cached, work_folder
-from tallylake.sources import schemas
 from tallylake.sources.commits import Batch
+from tallylake.sources.lakes import read_lake
 from tallylake.sources.stored import StoredTable
-from tallylake.sources.tables import read_source, table_path
+from tallylake.sources.tables import read_table, table_path
 
 # refresh_no is the refresh that last wrote the row's day, 0 for a full build.
 SUMMARY = "dt date, name string, events bigint, amount bigint, added_events bigint, refresh_no int"
 
 
 def summary_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, SUMMARY, key=["dt", "name"])
+    return StoredTable(spark, location, SUMMARY, key=["dt", "name"], partition="dt")
 
 
 def summarise(events: DataFrame) -> DataFrame:
@@ -30,22 +30,21 @@ def summarise(events: DataFrame) -> DataFrame:
 def rebuild_summary(summary: StoredTable, events: DataFrame) -> int:
     """Replace the summary with that of ``events``, and return its number of rows."""
     built = {"added_events": F.lit(0), "refresh_no": F.lit(0)}
-    return summary.replace(summarise(events).withColumns(built))
+    return summary.start_over(summarise(events).withColumns(built))
 
 
 def build_summary(spark: SparkSession, lake: str, summary: str) -> int:
     """Replace the summary with that of the whole lake, and return its number of rows."""
-    events = read_source(spark, lake, schemas.LAKE_EVENTS)
-    return rebuild_summary(summary_table(spark, summary), events)
+    return rebuild_summary(summary_table(spark, summary), read_lake(spark, lake))
 
 
 def refresh_summary(summary: StoredTable, arrivals: DataFrame, refresh_no: int) -> int:
     """Add newly arrived events, rewriting only the days they touch, and return the rows written.
 
-    The lake is not read. Refreshes are numbered upwards from 1, and one that was already applied is
-    skipped, so a rerun doubles nothing.
+    The lake is not read. Refreshes are numbered from 1 and may come in any order. Each is applied
+    once since the last rebuild, so a rerun doubles nothing.
     """
-    batch = Batch("refresh", refresh_no)
+    batch = Batch(f"refresh-{refresh_no}", 0)
     if summary.has_applied(batch):
         return 0
     with cached(summarise(arrivals).withColumn("added_events", F.col("events"))) as added:
@@ -73,6 +72,11 @@ def look_up(summary: DataFrame, day: date, name: str) -> DataFrame:
     )
 
 
+def look_up_summary(spark: SparkSession, summary: str, day: date, name: str) -> DataFrame:
+    """The events of one day and name, from that day's folder of a stored summary alone."""
+    return look_up(StoredTable.open(spark, summary).read(), day, name)
+
+
 def daily_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of event counts and amounts per day and name, and return it."""
     location = work_folder(spark, "summary")
@@ -83,5 +87,12 @@ def daily_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary_lookup(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, name: str = CHECKOUT_VIEW
 ) -> DataFrame:
-    """Build the daily summary and answer one day and name from it alone."""
-    return look_up(daily_summary_build(spark, data_dir), day, name)
+    """The events of one day and name, from the data folder's stored ``daily_summary``.
+
+    The lake is read only if there is no such summary, and then only to summarise that day.
+    """
+    summary = f"{data_dir}/daily_summary"
+    if summary_table(spark, summary).is_new:
+        summary, events = work_folder(spark, "summary"), read_table(spark, data_dir, "lake_events")
+        rebuild_summary(summary_table(spark, summary), events.where(F.col("dt") == day))
+    return look_up_summary(spark, summary, day, name)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallylake.functions.columns import ColumnOrName
+from tallylake.sources.lakes import DAY_KEYS
 
 FOOTERS = """
     path string, dt date, size_bytes bigint, row_count bigint,
@@ -22,12 +23,12 @@ FOOTERS = """
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per data file under ``location``: its URI, its ``dt=`` folder if any, its size."""
+    """One row per data file under ``location``: its URI, its day folder if any, and its size."""
     listing = spark.read.load(location, "binaryFile", recursiveFileLookup="true")
-    path = F.col("_metadata.file_path")
+    path, day_folder = F.col("_metadata.file_path"), f".*/(?:{'|'.join(DAY_KEYS)})=([^/]+)/"
     return listing.select(
         path.alias("path"),
-        F.regexp_extract(path, ".*/dt=([^/]+)/", 1).try_cast("date").alias("dt"),
+        F.regexp_extract(path, day_folder, 1).try_cast("date").alias("dt"),
         F.col("length").alias("size_bytes"),
     )
 

@@ -3,15 +3,19 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallylake import jobs
 from tallylake.functions.clock import moment
 from tallylake.lake import compaction, costs, days, drift, layouts, refine, summary
+from tallylake.orders.revenue import viewer_revenue
 from tallylake.plans.scans import scans_of
 from tallylake.sources import store
 from tallylake.sources.footers import list_files, read_footers
+from tallylake.sources.lakes import NoDayKey
 from tallylake.sources.tables import literal_table, read_table
-from tests.support import DAY, NOON, after, data_files, rows_of, run_sql, table
+from tests.support import DAY, NOON, Feed, after, data_files, rows_of, run_sql, table
 
 
 def day(offset: int) -> date:
@@ -68,6 +72,38 @@ class TestRefining:
             refine.refine(spark, str(tmp_path / "raw"), str(tmp_path))
 
 
+class TestChaining:
+    def test_every_job_reads_the_refined_lake(self, spark, tmp_path):
+        raw, lake, stored = (str(tmp_path / name) for name in ("raw", "lake", "summary"))
+        view = dict(name="checkout_view", user_id="u-1")
+        refine.land_raw(table(spark, "lake_events", view, dict(received_at=after(days=1))), raw)
+        refine.refine(spark, raw, lake)
+        late = table(spark, "lake_events", view).drop("dt").coalesce(1)
+        late.write.parquet(f"{lake}/dt_kst={DAY}", "append")
+
+        assert summary.build_summary(spark, lake, stored) == 2
+        assert summary.look_up_summary(spark, stored, DAY, "checkout_view").first().events == 2
+        orders = Feed(tmp_path, "order_snapshot").add(dict(order_id=1)).path
+        revenue = viewer_revenue(spark, lake, [orders])
+        assert rows_of(revenue, "dt", "amount") == [(DAY, 1000), (day(1), 0)]
+        scan = jobs.measure_scan(spark, lake, DAY, ["name"]).first()
+        assert scan.files_read == 2 and scan.scanned_bytes > 0
+        totals = drift.totals_across_types(spark, lake, "amount")
+        assert rows_of(totals, "dt") == [(DAY,), (day(1),)]
+        report = compaction.compact_and_report(spark, lake, day(1))
+        assert rows_of(report, "dt", "events", "files_after") == [(DAY, 2, 1), (day(1), 1, 1)]
+
+    def test_a_lake_without_a_day_key_is_refused(self, spark, tmp_path):
+        lake = str(tmp_path / "lake")
+        table(spark, "lake_events", {}).drop("dt").write.parquet(lake)
+        with pytest.raises(PySparkException, match="no day key"):
+            summary.build_summary(spark, lake, str(tmp_path / "summary"))
+        with pytest.raises(NoDayKey):
+            compaction.compact_finished_days(spark, lake, DAY)
+        with pytest.raises(NoDayKey):
+            jobs.measure_scan(spark, lake, DAY, ["name"])
+
+
 class TestDays:
     @pytest.fixture(scope="class")
     @staticmethod
@@ -127,6 +163,24 @@ class TestCosts:
         assert (one, six) == ([1, 100, 10, 1], [6, 100, 10, 6])
         assert 0 < one_bytes < six_bytes
 
+    def test_smaller_files_cost_more_bytes_and_every_task_writes_its_own(self, spark, tmp_path):
+        events = spark.range(120, numPartitions=4).select(F.lit("checkout_view").alias("name"))
+        result = layouts.compare_file_sizes(events, str(tmp_path), [10, 1000])
+        (*small, small_bytes), (*large, large_bytes) = rows_of(result)
+        assert (small, large) == ([10, 120, 120, 12], [1000, 120, 120, 4])
+        assert small_bytes > large_bytes > 0
+
+    def test_every_timed_run_answers_from_the_files_of_its_layout(self, spark, tmp_path):
+        views = (dict(name="checkout_view", received_at=after(days=n)) for n in (0, 0, 1, 2))
+        events = table(spark, "lake_events", *views)
+        runs = layouts.time_layouts(events, str(tmp_path), DAY).collect()
+        assert sorted(run.run_no for run in runs) == sorted([1, 2, 3] * 4)
+        for run in runs:
+            assert 0 < run.best_ms == min(r.elapsed_ms for r in runs if r.layout == run.layout)
+            assert run.checkout_views == 2
+            assert run.files_stored == len(data_files(tmp_path / run.layout))
+            assert (run.files_read < run.files_stored) == run.layout.endswith("dated")
+
     def test_a_projection_costs_its_column_chunks(self, spark, tmp_path):
         lake = tmp_path / "a lake"
         put_file(lake, 0, "part", wide=[str(n) * 9 for n in range(500)], narrow=[1] * 500)
@@ -186,6 +240,20 @@ class TestSummary:
         assert summary.look_up(stored.read(), DAY, "page_view").first().events == 2
         assert summary.look_up(stored.read(), DAY, "Page_view").first().events == 0
 
+    def test_a_refresh_counts_out_of_order_and_again_after_a_rebuild(self, spark, tmp_path):
+        stored, event = summary.summary_table(spark, str(tmp_path)), table(spark, "lake_events", {})
+        summary.rebuild_summary(stored, event)
+        assert [summary.refresh_summary(stored, event, number) for number in (3, 2, 3)] == [1, 1, 0]
+        assert stored.read().first().events == 3
+        summary.rebuild_summary(stored, event)
+        assert summary.refresh_summary(stored, event, 2) == 1
+
+    def test_a_stored_summary_answers_without_any_lake(self, spark, tmp_path):
+        stored = summary.summary_table(spark, f"{tmp_path}/daily_summary")
+        summary.rebuild_summary(stored, table(spark, "lake_events", {}, {}, dict(dt=day(1))))
+        answer = summary.daily_summary_lookup(spark, str(tmp_path), DAY, "page_view")
+        assert answer.collect() == [(DAY, "page_view", 2)] and scans_of(answer)[0].files == 1
+
 
 class TestCompaction:
     @pytest.fixture
