@@ -4,7 +4,7 @@ The exports know no quoting, so a line is split at every comma: a CSV parser wou
 quote swallow the fields after it. A number or time that cannot be read is null, never 0.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import parse_iso
@@ -22,23 +22,29 @@ EXPORTED_ORDER = """
     id bigint, user_id bigint, sku string, qty int, amount bigint, status string,
     created_at timestamp_ntz
 """
+SUFFIX = ".csv"
 BOUNDED = Pace(max_bytes=64 * 1024**3)
 
 _FIELD_COUNT = 7
 _WHOLE_SECONDS_UTC = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
-def parse_orders(lines: DataFrame) -> DataFrame:
-    """The orders in ``line_text``. Headers, which begin with an i, and short lines are skipped."""
+def is_order_line() -> Column:
+    """Not a header, which begins with an i, and not a line with too few fields."""
+    return F.col("line_text").rlike(rf"\A(?!i)(?:[^,]*+,){{{_FIELD_COUNT - 1}}}")
+
+
+def parse_orders(lines: DataFrame, *kept: str) -> DataFrame:
+    """The orders in ``line_text``, after the ``kept`` columns of their lines."""
     cells = F.split(F.regexp_replace("line_text", r"\r\z", ""), ",")
     order_id, user_id, sku, qty, amount, status, created_at = (
         F.col("cells")[index] for index in range(_FIELD_COUNT)
     )
     return (
-        lines.where(~F.col("line_text").startswith("i"))
-        .select(computed_once(cells).alias("cells"))
-        .where(F.size("cells") >= _FIELD_COUNT)
+        lines.where(is_order_line())
+        .select(*kept, computed_once(cells).alias("cells"))
         .select(
+            *kept,
             parse_integer(order_id).alias("id"),
             parse_integer(user_id).alias("user_id"),
             sku.alias("sku"),
@@ -58,14 +64,15 @@ def load_exports(spark: SparkSession, source: str, destination: str, pace: Pace
     """Append the orders of new export files. Each batch reports the rows ``loaded``.
 
     A batch is read only when the one before it is stored, so a slow destination slows the reading,
-    and a failing one fails the run.
+    and a failing one fails the run. A batch takes whole files; where a single file is too much for
+    the destination, use ``load_with_ledger``.
     """
     orders = exported_orders_table(spark, destination)
 
     def step(rows: DataFrame, batch: Batch) -> Counts:
         return {"loaded": orders.append(rows, batch)}
 
-    lines = stream_lines(spark, source, ".csv", pace, numbered=False)
+    lines = stream_lines(spark, source, SUFFIX, pace, numbered=False)
     return run_batches(parse_orders(lines), step, f"{destination}/state", pace)
 
 

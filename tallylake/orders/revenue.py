@@ -16,8 +16,8 @@ from tallylake.operators.joins import KeyFilter
 from tallylake.orders.extracts import read_versions
 from tallylake.orders.versions import as_versions, is_paid, newest_versions, snapshot_and_changes
 from tallylake.session import cut_lineage
-from tallylake.sources import schemas
-from tallylake.sources.tables import read_source, read_table, table_path
+from tallylake.sources.lakes import read_lake
+from tallylake.sources.tables import read_table, table_path
 
 
 def viewers_on(events: DataFrame, day: date) -> DataFrame:
@@ -49,19 +49,21 @@ def revenue_by_day(events: DataFrame, versions: DataFrame) -> DataFrame:
 
 def viewer_revenue(spark: SparkSession, lake: str, extracts: Sequence[str]) -> DataFrame:
     """``revenue_by_day`` from a snapshot alone, or from a snapshot and any later extracts."""
-    events = read_source(spark, lake, schemas.LAKE_EVENTS)
-    return revenue_by_day(events, read_versions(spark, extracts))
+    return revenue_by_day(read_lake(spark, lake), read_versions(spark, extracts))
 
 
-def revenue_of_users(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row: the distinct ``users``, and the number and amount of their ``orders``.
+def revenue_of_users(users: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row: the distinct ``users``, and the number and amount of their paid orders.
 
-    The list of users is taken to the orders, which are not shuffled if it is short enough.
+    The list of users is taken to the order versions, and then the list of the orders that they ever
+    held. While the lists are short enough, only those orders are shuffled to find their newest
+    version, which may belong to somebody else by now.
     """
     users = cut_lineage(users)
+    of_users = KeyFilter(users, ["user_id"])
+    ever_held = KeyFilter(cut_lineage(of_users.matches(versions).select("order_id")), ["order_id"])
     return (
-        KeyFilter(users, ["user_id"])
-        .matches(orders)
+        of_users.matches(paid_orders(ever_held.matches(versions)))
         .agg(F.count("*").alias("paid_orders"), *_sums("amount"))
         .select(users.agg(F.count("*")).scalar().alias("viewers"), "paid_orders", "amount")
     )
@@ -97,8 +99,7 @@ def checkout_viewer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_list_revenue(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's viewer revenue, found by taking the list of viewers to the current orders."""
     viewers = viewers_on(read_table(spark, data_dir, "lake_events"), day)
-    versions = as_versions(*snapshot_and_changes(spark, data_dir))
-    return revenue_of_users(viewers, paid_orders(versions))
+    return revenue_of_users(viewers, as_versions(*snapshot_and_changes(spark, data_dir)))
 
 
 def revenue_freshness_error(

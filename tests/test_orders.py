@@ -1,12 +1,14 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallylake.orders import coverage, csv_load, extracts, merge, revenue
+from tallylake.orders import coverage, csv_ledger, csv_load, extracts, merge, revenue
+from tallylake.sources import store
 from tallylake.sources.streams import Pace
-from tests.support import DAY, NOON, Feed, after, data_files, rows_of, table
+from tests.support import DAY, NOON, Feed, after, data_files, plan_of, rows_of, table
 
 
 def orders(spark, *rows):
@@ -117,3 +119,40 @@ def test_csv_files_load_in_bounded_batches_and_a_broken_destination_shows(spark,
     assert rows_of(csv_load.exported_orders_table(spark, str(destination)).read()) == [
         (size, 7, '"sku', 1, n, "PAID", NOON) for size in (1, 2, 3) for n in range(size)
     ]
+
+
+def test_one_large_file_loads_in_bounded_writes_and_resumes_in_its_middle(
+    sliced_spark, tmp_path, monkeypatch
+):
+    (tmp_path / "exports").mkdir()
+    lines = (f"{n},7,sku,1,{n},PAID,\nshort" for n in range(95))
+    (tmp_path / "exports/large.csv").write_text("\n".join(["id,a,b,c,d,e,f", *lines]))
+    destination, create = str(tmp_path / "loaded"), store.create_if_absent
+    arguments = [sliced_spark, str(tmp_path / "exports"), destination]
+
+    def fail_the_third_round(spark, location, text):
+        if location.endswith("orders/_commits/0000000003"):
+            raise OSError("stopped by the test")
+        return create(spark, location, text)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(store, "create_if_absent", fail_the_third_round)
+        csv_ledger.load_with_ledger(*arguments, rows_per_write=10, writes_per_round=3)
+    assert csv_ledger.ledger_table(sliced_spark, destination).read().count() == 6
+    with pytest.raises(ValueError):
+        csv_ledger.load_with_ledger(*arguments, rows_per_write=20, writes_per_round=3)
+    assert csv_ledger.load_with_ledger(*arguments, 10, 3).total("writes") == 4
+
+    writes = [range(95)[first : first + 10] for first in range(0, 95, 10)]
+    assert rows_of(csv_ledger.ledger_table(sliced_spark, destination).read().drop("file_path")) == [
+        (number, len(ids), ids[0], ids[-1], sum(ids)) for number, ids in enumerate(writes, 1)
+    ]
+    loaded = csv_ledger.loaded_table(sliced_spark, destination).read()
+    assert rows_of(loaded, "id") == [(n,) for n in range(95)]
+    assert max(pq.read_metadata(f).num_rows for f in data_files(f"{destination}/orders")) == 10
+
+
+def test_a_list_of_viewers_narrows_the_orders_before_they_are_shuffled(spark, sample_dir):
+    plan = plan_of(revenue.viewer_list_revenue(spark, sample_dir))
+    below_the_shuffle = plan.partition("Exchange hashpartitioning(order_id")[2]
+    assert below_the_shuffle.count("LeftSemi") == below_the_shuffle.count("FileScan") == 2
