@@ -8,11 +8,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import tallylake
 import tallylake.jobs
-from tallylake.ingest import collector, gateway, server, warehouse
-from tallylake.lake import compaction, drift, refine, summary
-from tallylake.orders import csv_load, extracts, merge, revenue
+from tallylake.ingest import collector, day_report, gateway, server, warehouse
+from tallylake.lake import compaction, drift, nightly, refine, summary
+from tallylake.orders import csv_ledger, csv_load, extracts, merge, revenue
 from tallylake.outbox import relay
 from tallylake.reconcile import routing
 from tallylake.streaming import counts, dead_letters, dedup, live_revenue, minute_quota, unconfirmed
@@ -34,12 +33,15 @@ _JOBS = (
     collector.run_collector,
     gateway.run_gateway,
     server.run_server_route,
+    day_report.land_and_count,
+    day_report.count_landed,
     warehouse.load_archive,
-    warehouse.load_collected,
     warehouse.reload_archive,
     warehouse.collect_and_report,
     refine.refine,
     summary.build_summary,
+    summary.look_up_summary,
+    nightly.run_nightly,
     compaction.compact_finished_days,
     compaction.compact_and_report,
     drift.find_drift,
@@ -50,6 +52,7 @@ _JOBS = (
     merge.current_orders,
     revenue.viewer_revenue,
     csv_load.load_exports,
+    csv_ledger.load_with_ledger,
     relay.run_relay,
     relay.consume,
     relay.rewind,

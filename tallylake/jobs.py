@@ -19,20 +19,20 @@ from tallylake.promotions import discounts
 from tallylake.reconcile import gaps, routing
 from tallylake.sources import schemas
 from tallylake.sources.footers import list_files, read_footers
+from tallylake.sources.lakes import day_key, read_lake
 from tallylake.sources.stored import StoredTable
 from tallylake.sources.tables import read_source
-from tallylake.traffic import features
+from tallylake.traffic import features, rollout
 
 
 def refresh_daily_summary(spark: SparkSession, arrivals: str, summary: str, refresh_no: int) -> int:
     """Add newly arrived events to the summary, once per refresh number; return the rows written."""
-    events = read_source(spark, arrivals, schemas.LAKE_EVENTS)
-    return refresh_summary(summary_table(spark, summary), events, refresh_no)
+    return refresh_summary(summary_table(spark, summary), read_lake(spark, arrivals), refresh_no)
 
 
 def measure_scan(spark: SparkSession, lake: str, day: date, columns: Sequence[str]) -> DataFrame:
     """The bytes that reading some columns of one day scans in a Parquet lake, from its footers."""
-    footers = read_footers(spark, lake, F.col("dt") == day)
+    footers = read_footers(spark, lake, F.col("path").contains(f"/{day_key(spark, lake)}={day}/"))
     return costs.projection_costs(footers, {", ".join(columns): columns})
 
 
@@ -153,6 +153,17 @@ def compare_rule_files(spark: SparkSession, log: str, old: str, new: str) -> Dat
     return features.compare_rules(clients, *tables)
 
 
+def check_proposed_rules(spark: SparkSession, log: str, proposals: str) -> DataFrame:
+    """The faults in a table of proposed feature rules, with the logged calls that they concern."""
+    requests = read_source(spark, log, schemas.REQUEST_LOG)
+    return rollout.check_proposals(read_source(spark, proposals, rollout.PROPOSAL), requests)
+
+
+def compact_stored(spark: SparkSession, table: str) -> int:
+    """Merge the small writes of a stored table, between two runs of its job; return its rows."""
+    return StoredTable.open(spark, table).compact()
+
+
 def read_stored(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of any table that a job keeps."""
     return StoredTable.open(spark, table).read()

@@ -75,7 +75,7 @@ def test_the_summary_is_built_and_refreshed(run, stored, tmp_path):
     assert [run("build_summary", lake, summary) for _ in range(2)] == ["1", "1"]
     assert [run("refresh_daily_summary", lake, summary, 1) for _ in range(2)] == ["1", "0"]
     assert stored(summary, "dt", "events") == [(DAY, 4)]
-    assert run("list_expirable", summary) == str(min(summary.glob("commit=*")))
+    assert run("list_expirable", summary).split() == sorted(map(str, summary.glob("*/dt=*")))[:2]
 
 
 def test_an_existing_lake_is_measured_in_place(run, tmp_path):
