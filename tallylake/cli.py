@@ -6,7 +6,7 @@ import logging
 import re
 import types
 import typing
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +65,13 @@ _PARSERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser for ``commands``, by default the jobs and queries of the catalog."""
     parser = argparse.ArgumentParser(prog="tallylake")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in (catalog.jobs() | catalog.queries()).items():
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, function in (commands or catalog.jobs() | catalog.queries()).items():
         text = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(function=function, save_to=None)
         signature = inspect.signature(function)
         for parameter in list(signature.parameters.values())[1:]:
@@ -80,8 +81,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    commands: Mapping[str, Callable] | None = None,
+) -> None:
+    arguments = vars(build_parser(commands).parse_args(argv))
     function, save_to = arguments.pop("function"), arguments.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tallylake").setLevel(logging.INFO)
