@@ -4,31 +4,27 @@ Pairs are never listed. Equal texts are merged first. The least text in a band's
 leader, and all buckets with one leader form a neighbourhood. A task gets the texts of a
 neighbourhood, searches them for chains of truly similar ones, and returns one link per text.
 
-A neighbourhood too large for one task is searched in blocks. Afterwards most of it is one cluster.
-Only the strays outside that cluster can still have a link to another block, so only they are
-taken round to all blocks. No bucket is capped and no candidate is dropped.
+A neighbourhood too large for one task is searched in blocks, each of which also gets its most
+typical text, and ``crowds`` then finds the links between blocks. No bucket is capped and no
+candidate is dropped.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import sum_where
 from tallylake.llm import arrays
 from tallylake.llm.components import connected_components
+from tallylake.llm.crowds import stray_tiles
 from tallylake.llm.scratch import Scratch
 from tallylake.llm.shingles import Bags, Similarity
 from tallylake.llm.summaries import with_summary
-
-# The bytes of text that a block aims at. A task holds two blocks at most.
-BLOCK_BYTES = "spark.tallylake.llm.blockBytes"
-_USUAL_BLOCK_BYTES = 4 << 20
-_BYTES_PER_TEXT = 2048
+from tallylake.llm.tiles import all_blocks, block_bytes, load_of, one_block, search_tiles
 
 
 class Banding(NamedTuple):
@@ -65,22 +61,21 @@ def with_clusters(
     def band_keys(texts: pa.Array) -> list[pa.Array]:
         return [banding.keys(sign(similarity.bags(texts), banding.bands * banding.rows))]
 
-    block_bytes = int(rows.sparkSession.conf.get(BLOCK_BYTES, str(_USUAL_BLOCK_BYTES)))
     nodes = scratch.save(
         arrays.with_computed(rows, F.col("text"), "bands array<long>", band_keys).withColumns(
             {
                 "node": F.monotonically_increasing_id(),
                 "digest": F.substring(F.unhex(F.sha2("text", 256)), 1, 16),
-                "load": (F.octet_length("text") + _BYTES_PER_TEXT).cast("bigint"),
+                "load": load_of("text"),
             }
         )
     )
     distinct = nodes.groupBy("digest").agg(F.min("node").alias("node"))
-    members = scratch.save(_neighbourhoods(nodes.join(distinct, "node", "left_semi"), block_bytes))
-    links = connected_components(_search(_blocks(members), nodes, similarity), scratch)
-    visits = scratch.save(_stray_visits(members, links, block_bytes))
-    if not visits.isEmpty():
-        links = connected_components(links.union(_search(visits, nodes, similarity)), scratch)
+    members = scratch.save(_neighbourhoods(nodes.join(distinct, "node", "left_semi")))
+    links = connected_components(search_tiles(_blocks(members), nodes, similarity), scratch)
+    crowded = _labelled(members.where(F.col("blocks") > 1), links)
+    if tiles := stray_tiles(crowded, nodes, similarity, scratch):
+        links = connected_components(links.union(search_tiles(tiles, nodes, similarity)), scratch)
     labelled = with_summary(nodes.drop("node"), _labelled(distinct, links), ["digest"])
     return labelled.select(*rows.drop("text").columns, "cluster")
 
@@ -89,118 +84,29 @@ def _labelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(links, "node", "left").withColumn("cluster", F.coalesce("parent", "node"))
 
 
-def _neighbourhoods(nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """``leader, node, load, blocks`` for each text that shares a band with another."""
-    bands = nodes.select("node", "load", F.explode("bands").alias("band"))
-    leaders = (
-        bands.groupBy("band")
-        .agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-        .where(F.col("leader") < F.col("last"))
-    )
-    members = with_summary(bands, leaders, ["band"]).select("leader", "node", "load").distinct()
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("load") / block_bytes).alias("blocks"))
-    return with_summary(members, sizes, ["leader"])
-
-
-def _one_of(blocks: str, group: str) -> Column:
-    return F.pmod(F.xxhash64(group, "node"), F.col(blocks))
-
-
-def _up_to(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
-def _blocks(members: DataFrame) -> DataFrame:
-    """``tile, node``: each member in one block of its neighbourhood, and the leader in all."""
-    blocks = F.when(F.col("node") == F.col("leader"), _up_to(F.col("blocks")))
-    block = F.explode(blocks.otherwise(F.array(_one_of("blocks", "leader"))))
-    placed = members.withColumn("block", block)
-    return placed.select(F.xxhash64("leader", "block").alias("tile"), "node")
-
-
-def _stray_visits(members: DataFrame, links: DataFrame, block_bytes: int) -> DataFrame:
-    """``tile, node``: each block of strays together with each other block of its crowd.
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """``leader, node, load, blocks, hub`` for each text that shares a band with another.
 
-    A crowd is all large neighbourhoods that have the same largest cluster, its ``core``.
+    The hub is the member with the most collisions: of many variants of one text, the original.
     """
-    large = _labelled(members.where(F.col("blocks") > 1), links)
-    cores = (
-        large.groupBy("leader", "cluster")
-        .count()
-        .groupBy("leader")
-        .agg(F.max(F.struct("count", "cluster")).cluster.alias("core"))
-    )
-    crowds = with_summary(large, cores, ["leader"]).select("core", "cluster", "node", "load")
-    crowds, is_stray = crowds.distinct(), F.col("cluster") != F.col("core")
-    sizes = crowds.groupBy("core").agg(
-        F.ceil(sum_where(is_stray, "load") / block_bytes).alias("stray_blocks"),
-        F.ceil(sum_where(~is_stray, "load") / block_bytes).alias("core_blocks"),
+    bands = nodes.select("node", "load", F.explode("bands").alias("band"))
+    buckets = bands.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    members = (
+        with_summary(bands, buckets.where(F.col("size") > 1), ["band"])
+        .withColumn("collisions", F.sum("size").over(Window.partitionBy("node")))
+        .select("leader", "node", "load", "collisions")
+        .distinct()
     )
-    # The blocks of strays are numbered first.
-    strays = F.col("stray_blocks")
-    own = F.when(is_stray, _one_of("stray_blocks", "core"))
-    own = own.otherwise(strays + _one_of("core_blocks", "core"))
-    others = _up_to(F.when(is_stray, strays + F.col("core_blocks")).otherwise(strays))
-    tile = F.xxhash64("core", F.least(own, "other"), F.greatest(own, "other"))
-    return (
-        with_summary(crowds, sizes.where(strays > 0), ["core"])
-        .withColumn("other", F.explode(others))
-        .where(F.col("other") != own)
-        .select(tile.alias("tile"), "node")
+    sizes = members.groupBy("leader").agg(
+        F.ceil(F.sum("load") / block_bytes(nodes.sparkSession)).alias("blocks"),
+        F.max(F.struct("collisions", "node")).node.alias("hub"),
     )
+    return with_summary(members, sizes, ["leader"]).drop("collisions")
 
 
-def _search(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, parent``: each text's link to the least text that it reaches within a tile."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (b[chunk] for b in batches for chunk in arrays.chunks(arrays.sizes_of(b["text"])))
-        for batch in arrays.whole_groups(pieces, "tile"):
-            bags, ids = similarity.bags(batch["text"]), batch["node"].to_numpy()
-            parents = ids.copy()
-            for tile in arrays.slices(arrays.run_bounds(batch["tile"].to_numpy())):
-                parents[tile] = ids[tile][_first_reached(bags.part(tile), similarity)]
-            yield pa.record_batch({"node": ids, "parent": parents}).filter(ids != parents)
-
-    return (
-        tiles.join(nodes, "node")
-        .select("tile", "node", "text")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(search, "node long, parent long")
-    )
-
-
-def _first_reached(bags: Bags, similarity: Similarity) -> np.ndarray:
-    """For each bag, the first bag that a chain of similar ones leads to.
-
-    A bag that has been reached is not compared again, so close copies cost one pass. Shingles
-    that only one bag has are set aside, which rules out most other comparisons by weight alone.
-    """
-    _, columns, holders = np.unique(bags.shingles, return_inverse=True, return_counts=True)
-    is_shared = holders[columns] > 1
-    totals, shared = bags.sums(bags.weights), bags.sums(bags.weights * is_shared)
-    columns, weights, sizes = columns[is_shared], bags.weights[is_shared], bags.sums(is_shared)
-    bounds, own = arrays.bounds_of(sizes), np.zeros(len(holders), weights.dtype)
-
-    def similar_to(bag: int, others: np.ndarray) -> np.ndarray:
-        needed = similarity.least_overlap(totals[bag], totals[others])
-        is_possible = np.minimum(shared[bag], shared[others]) >= needed
-        others, needed = others[is_possible], needed[is_possible]
-        if not len(others):
-            return others
-        mine, theirs = slice(*bounds[bag : bag + 2]), arrays.ranges(bounds[others], sizes[others])
-        own[columns[mine]] = weights[mine]
-        common = np.minimum(own.take(columns.take(theirs)), weights.take(theirs))
-        own[columns[mine]] = 0
-        return others[np.add.reduceat(common, arrays.bounds_of(sizes[others])[:-1]) >= needed]
-
-    firsts, is_open = np.arange(len(totals)), shared >= similarity.least_overlap(totals, shared)
-    for first in np.flatnonzero(is_open):
-        reached = [first] if is_open[first] else []
-        is_open[first] = False
-        while reached and len(others := np.flatnonzero(is_open)):
-            found = similar_to(reached.pop(), others)
-            firsts[found], is_open[found] = first, False
-            reached += found.tolist()
-    return firsts
+def _blocks(members: DataFrame) -> DataFrame:
+    """``tile, node``: each member in one block of its neighbourhood, and the hub in all."""
+    blocks = F.col("blocks")
+    own = F.when(F.col("node") != F.col("hub"), F.array(one_block(blocks, "leader")))
+    placed = members.withColumn("block", F.explode(own.otherwise(all_blocks(blocks))))
+    return placed.select(F.xxhash64("leader", "block").alias("tile"), "node")

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallylake.llm.bpe import Codec
-from tallylake.llm.clusters import BLOCK_BYTES
+from tallylake.llm.tiles import BLOCK_BYTES
 from tallylake.session import configure
 
 

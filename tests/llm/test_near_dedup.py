@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallylake.llm import near_dedup, signatures
-from tallylake.llm.clusters import Banding
+from tallylake.llm import crowds, near_dedup, signatures
+from tallylake.llm.clusters import Banding, with_clusters
 from tallylake.llm.components import connected_components
 from tallylake.llm.corpus import only_kept, read_documents
 from tallylake.llm.scratch import Scratch
@@ -69,8 +69,11 @@ def test_long_chains_and_hubs_collapse_into_stars(spark):
         }
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
-def test_classes_are_those_of_all_pairs_in_crowds_too(request, session):
+@pytest.mark.parametrize(
+    "session, few_blocks", [("spark", 8), ("cramped_spark", 0), ("cramped_spark", 999)]
+)
+def test_classes_are_those_of_all_pairs_in_crowds_too(request, monkeypatch, session, few_blocks):
+    monkeypatch.setattr(crowds, "_FEW_BLOCKS", few_blocks)
     rng, base, template = random.Random(9), prose(3, 150), prose(4, 100)
     crowd = [edited(base, rng.randint(1, 5), seed) for seed in range(70)]
     forms = [template + prose(100 + seed // 2, 18) + [str(seed)] for seed in range(50)]
@@ -85,6 +88,29 @@ def test_classes_are_those_of_all_pairs_in_crowds_too(request, session):
     assert rows_of(found.drop("checksum")) == classes_by_all_pairs(texts)
 
 
+def test_no_link_is_lost_even_if_all_texts_fall_into_one_bucket(cramped_spark):
+    base, template = prose(12, 150), prose(13, 100)
+    texts = [" ".join(edited(base, 2 + seed % 3, seed)) for seed in range(60)]
+    texts += [" ".join(template + prose(seed, 11 + seed % 20)) for seed in range(60)]
+    docs = documents(cramped_spark, enumerate(texts))
+
+    def all_alike(bags, length):
+        return np.zeros((len(bags.sizes), length), np.uint64)
+
+    with Scratch(cramped_spark, "test") as scratch:
+        found = with_clusters(docs, Similarity(weighted=True), Banding(1, 1), all_alike, scratch)
+        clusters = [cluster for _, cluster in rows_of(found)]
+    expected = [label for _, label, _, _ in classes_by_all_pairs(texts)]
+    assert list(map(clusters.index, clusters)) == expected and 20 < len(set(expected)) < 110
+
+
+def test_texts_that_only_share_a_template_are_not_taken_round(cramped_spark):
+    rows = [(n, " ".join(prose(0, 100) + prose(n, 20)), n, n, 0, 3000) for n in range(1, 80)]
+    members = documents(cramped_spark, rows, "node long, cluster long, leader long, load long")
+    with Scratch(cramped_spark, "test") as scratch:
+        assert crowds.stray_tiles(members, members, Similarity(), scratch) is None
+
+
 def test_one_row_of_a_class_stays_and_long_texts_count_to_their_end(spark):
     head, tail = prose(10, 60_000), prose(11, 60_000)
     texts = [" ".join(words) for words in (head + tail, head + edited(tail, 99, 1), head + head)]
