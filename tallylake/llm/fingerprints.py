@@ -10,10 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import computed_once
+from tallylake.functions.columns import computed_once, or_zero
 from tallylake.llm.corpus import text_of
 
-_BETWEEN_SENTENCES = r" (?<=[.!?] )"
+# A sentence that runs on is cut into several leaves, so that an edit changes only some of them.
+_SENTENCE = r"[^.!?。]{1,256}+[.!?。]*+ ?|[.!?。]++ ?"
 _DIGITS_BELOW_ROOT = 32
 # Digests that sort before this close a section, which makes eight paragraphs on average.
 _SECTION_CLOSERS = "2"
@@ -39,8 +40,8 @@ def fingerprint(docs: DataFrame, text: str = "text", name: str = "tree") -> Data
 def likeness(one: Column, other: Column) -> Column:
     """From 0 to 1, the share of the two trees' distinct leaves that both have."""
     leaves = [F.flatten(F.flatten(tree.sections.paragraphs).sentences) for tree in (one, other)]
-    shared = F.size(F.array_intersect(*leaves)) / F.size(F.array_union(*leaves))
-    return F.when(one.root == other.root, 1.0).otherwise(shared)
+    shared = F.try_divide(F.size(F.array_intersect(*leaves)), F.size(F.array_union(*leaves)))
+    return F.when(one.root == other.root, 1.0).otherwise(or_zero(shared))
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -101,8 +102,9 @@ def _digest(level: str, content: Column) -> Column:
 
 
 def _paragraph(line: Column) -> Column:
+    leaves = F.regexp_extract_all(line, F.lit(_SENTENCE), 0)
     return _let(
-        F.transform(F.split(line, _BETWEEN_SENTENCES), lambda text: _digest("sentence", text)),
+        F.transform(leaves, lambda text: _digest("sentence", text)),
         lambda sentences: F.struct(
             _digest("paragraph", sentences).alias("digest"),
             (F.length(line) + 1).alias("size"),

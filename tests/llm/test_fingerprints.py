@@ -24,7 +24,9 @@ def root_of(text: str | None) -> str:
 
     sections = [[]]
     for line in (text or "").split("\n"):
-        sentences = [digest("sentence", part)[:32] for part in re.split(r"(?<=[.!?]) ", line)]
+        leaves = re.findall(r"[^.!?。]{1,256}[.!?。]* ?|[.!?。]+ ?", line)
+        assert "".join(leaves) == line
+        sentences = [digest("sentence", leaf)[:32] for leaf in leaves]
         sections[-1].append(digest("paragraph", *sentences)[:32])
         if not line or sections[-1][-1][0] in "01":
             sections.append([])
@@ -51,9 +53,10 @@ def test_an_insertion_changes_only_the_section_around_it(spark):
 
 def test_likeness_is_the_share_of_common_sentences(spark):
     rows = [(1, "A. B.\nC.", "A. X.\nC."), (2, "A.", "B."), (3, None, ""), (4, "A.\nB.", "A.\nB.")]
+    rows += [(5, "", "\n"), (6, "a" * 256 + "b", "a" * 256)]
     trees = fingerprint(fingerprint(documents(spark, rows, "other string")), "other", "other")
     alike = trees.select("doc_id", likeness(F.col("tree"), F.col("other")))
-    assert rows_of(alike) == [(1, 0.5), (2, 0.0), (3, 1.0), (4, 1.0)]
+    assert rows_of(alike) == [(1, 0.5), (2, 0.0), (3, 1.0), (4, 1.0), (5, 0.0), (6, 0.5)]
 
 
 def test_differing_branches_lead_to_the_edited_paragraphs(spark):
