@@ -1,11 +1,13 @@
-"""Laying documents end to end in a seeded random order, without sorting them in one place."""
+"""Laying rows end to end, without sorting them in one place."""
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.corpus import IDENTITY
+from tallylake.llm.corpus import IDENTITY, free_name
+from tallylake.operators.joins import broadcast_if_small
 from tallylake.session import shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 8
@@ -39,3 +41,21 @@ def with_offsets(
         .withColumn("offset", F.col("block_start") + F.col("offset"))
         .drop("block", "block_start")
     )
+
+
+def with_written_order(table: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: the rows' numbers from 0, in the order in which they were written.
+
+    Spark reads files by size, so a sorted Parquet table does not come back sorted. Rows that do
+    not come straight from one get rising numbers in the order that they have.
+    """
+    file, first = free_name(table, "file"), free_name(table, "first")
+    try:
+        stored = table.metadataColumn("_metadata")
+        rows = table.withColumns({file: stored.file_path, name: stored.row_index})
+    except AnalysisException:
+        return table.withColumn(name, F.monotonically_increasing_id())
+    so_far = F.sum("count").over(Window.orderBy(F.length(file), file))
+    firsts = rows.groupBy(file).count().select(file, (so_far - F.col("count")).alias(first))
+    numbered = rows.join(broadcast_if_small(firsts), file)
+    return numbered.withColumn(name, F.col(first) + F.col(name)).drop(file, first)
