@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again,
-so that a lost executor never sends the job back further than one stage.
+so that a lost executor never sends the job back further than one stage. Every stage passes
+extra columns through, accepts nulls and repeated rows, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import bpe, exact_dedup, languages, mixing, near_dedup
 from tallylake.llm.corpus import only_kept, read_documents, text_of
+from tallylake.llm.offsets import with_written_order
 from tallylake.llm.scratch import saved
 from tallylake.session import build_session
 
@@ -40,13 +42,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them until each source has its weight, in curriculum order."""
+    """Leave documents out or repeat them until each source has its weight, in curriculum order.
+
+    Null is a source like any other, and texts without words are left out.
+    """
     return mixing.mix_sources(docs, mixing.rotating_schedule(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``ids`` and ``n_tokens``; ``round_trips`` tells if they decode to it."""
-    encoded = bpe.encode_and_decode(docs, bpe.Codec())
+    """Replace ``text`` by ``ids`` and ``n_tokens``; ``round_trips`` tells if they decode to it.
+
+    ``position`` numbers the rows in the order in which the stage before wrote them.
+    """
+    encoded = bpe.encode_and_decode(with_written_order(docs, "position"), bpe.Codec())
     checks = {"n_tokens": F.size("ids").cast("bigint"), "round_trips": encoded.decoded == text_of()}
     return encoded.withColumns(checks).drop("text", "decoded")
 
