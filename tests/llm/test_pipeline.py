@@ -1,12 +1,20 @@
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tallylake.llm.corpus import read_documents
 from tallylake.llm.scratch import saved
-from tests.llm.support import documents, edited, keeps_clashing_columns, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    keeps_clashing_columns,
+    with_clashing_columns,
+)
+from tests.support import rows_of
 
 COLUMNS = "lang string, source string, n_chars long"
 
@@ -36,7 +44,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, codec):
     texts = dict(before.select("doc_id", "text").collect())
     for row in docs.collect():
         assert row.round_trips and codec.decode(pa.array([row.ids]))[0].as_py() == texts[row.doc_id]
-    assert keeps_clashing_columns(docs, "ids")
+    assert keeps_clashing_columns(docs, "ids", "position")
+    mixed = pa.concat_tables(pq.read_table(file) for file in sorted(before.inputFiles()))
+    assert rows_of(docs, "position", "doc_id") == list(enumerate(mixed["doc_id"].to_pylist()))
+
+
+@pytest.mark.parametrize(
+    "name, survivors",
+    [("language_id", 7), ("exact_dedup", 10), ("near_dedup", 8), ("source_mix", 8), ("bpe", 12)],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, sample_dir, name, survivors):
+    texts = [*enumerate(ODD_TEXTS), (None, "no id"), *[(9, "twice")] * 2, (10, "ab " * 10**5)]
+    docs = documents(spark, [(*row, "en", None, None) for row in texts], COLUMNS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), sample_dir)
+    assert len(result.collect()) == survivors
 
 
 @pytest.mark.parametrize("texts, tokens", [([], []), (["?", "Hello world"], [[15496, 995]])])
