@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
-from tallylake.llm.arrays import Texts
+from tallylake.llm.arrays import Texts, with_computed
 from tallylake.llm.corpus import read_documents, text_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -169,29 +169,22 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
 
     Every row is encoded by itself, without a shuffle. An earlier ``ids`` column is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
-    return arrays.with_computed(
-        docs, text_of(), "ids array<int>", lambda texts: [shared.value.encode(texts)]
-    )
+    return with_computed(docs, text_of(), "ids array<int>", lambda texts: [codec.encode(texts)])
 
 
 def decode(rows: DataFrame, codec: Codec) -> DataFrame:
     """Add or replace ``decoded``, the text of ``ids`` with special tokens; empty for null."""
-    shared = rows.sparkSession.sparkContext.broadcast(codec)
-    return arrays.with_computed(
-        rows, F.col("ids"), "decoded string", lambda ids: [shared.value.decode(ids)]
-    )
+    return with_computed(rows, F.col("ids"), "decoded string", lambda ids: [codec.decode(ids)])
 
 
 def encode_and_decode(docs: DataFrame, codec: Codec) -> DataFrame:
     """``encode``, then ``decode``, with one exchange between Spark and Python instead of two."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
-        ids = shared.value.encode(texts)
-        return [ids, shared.value.decode(ids)]
+        ids = codec.encode(texts)
+        return [ids, codec.decode(ids)]
 
-    return arrays.with_computed(docs, text_of(), "ids array<int>, decoded string", there_and_back)
+    return with_computed(docs, text_of(), "ids array<int>, decoded string", there_and_back)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

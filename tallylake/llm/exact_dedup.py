@@ -93,7 +93,7 @@ def index_texts(
         )
         entries = rows.where(F.col("row") == F.col("entry"))
         _make_room(directory, entries, bucket_bytes)
-        pages = spark.sparkContext.broadcast(directory.pages)
+        pages = spark.sparkContext.broadcast({b: page.path for b, page in directory.pages.items()})
         verdicts = scratch.save(
             _by_owner(entries, directory).mapInArrow(
                 lambda batches: _own(batches, pages.value, folder, keep_largest),
@@ -168,7 +168,7 @@ def _by_owner(entries: DataFrame, directory: Directory) -> DataFrame:
 
 
 def _own(
-    batches: Iterator[pa.RecordBatch], pages: dict[int, Page], folder: str, keep_largest: bool
+    batches: Iterator[pa.RecordBatch], pages: dict[int, str | None], folder: str, keep_largest: bool
 ) -> Iterator[pa.RecordBatch]:
     """Insert the entries into their buckets, one bucket in memory at a time."""
 
@@ -208,11 +208,11 @@ def _page_path(folder: str, bucket: int) -> str:
     return f"{folder}/pages/{bucket}.parquet"
 
 
-def _read_chains(page: Page, bucket: int) -> dict[int, list[_Link]]:
+def _read_chains(page: str | None, bucket: int) -> dict[int, list[_Link]]:
     chains, keys = defaultdict(list), prefixes_of(bucket, KEY_BITS)
-    if page.path:
+    if page:
         in_bucket = [("key", ">=", keys.start), ("key", "<=", keys.stop - 1)]
-        with open_file(page.path) as file:
+        with open_file(page) as file:
             own = pq.read_table(file, filters=in_bucket)
         for row in own.to_pylist():
             chains[row["key"]].append(_Link(**row))

@@ -122,13 +122,12 @@ def identify_languages(
     of language must outweigh. A null text, one without a letter, and any text under a model that
     has learned nothing give ``und``, 0 and no spans.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     penalty = round(switch_penalty * _UNITS_PER_NAT)
     return arrays.with_computed(
         docs,
         text_of(),
         "lang_pred string, score double, lang_spans array<struct<start int, end int, lang string>>",
-        lambda texts: _identify(Texts(texts), shared.value, penalty),
+        lambda texts: _identify(Texts(texts), model, penalty),
         arrays.CHUNK_BYTES * 8 // max(len(model.languages), 8),
     )
 

@@ -93,10 +93,9 @@ def write_shards(
     """
     spark, separator_id = docs.sparkSession, codec.special[separator]
     folder, dtype = store.qualified(spark, folder), "<u2" if codec.size <= 1 << 16 else "<u4"
-    shared = spark.sparkContext.broadcast(codec)
 
     def packed(texts: pa.Array) -> list:
-        ids = shared.value.encode(texts)
+        ids = codec.encode(texts)
         bounds = ids.offsets.to_numpy()
         tokens = np.insert(ids.values.to_numpy().astype(dtype), bounds[1:], separator_id)
         bounds = bounds + np.arange(len(bounds))

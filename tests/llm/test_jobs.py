@@ -1,5 +1,10 @@
 """The jobs through their command line. The texts and chat turns are made up for the test."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -47,3 +52,16 @@ def test_a_curriculum_is_built_and_sharded(run, stored, tmp_path):
     run("shard_documents", tmp_path / "mixed", tmp_path / "the shards", "--sequence-length", 3)
     sequences = read_sequences(str(tmp_path / "the shards"))
     assert [sequence.tolist() for sequence in sequences] == [[15496, 995, 50256]] * 2
+
+
+def test_executors_need_no_copy_of_the_package(sample_dir, tmp_path):
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(cli.__file__).parents[1])!r})
+from tallylake.llm import exact_dedup, languages, shards
+from tallylake.session import local_session
+for query in (exact_dedup.exact_duplicates, languages.language_predictions, shards.training_shards):
+    assert query(local_session(2), {sample_dir!r}).collect()
+"""
+    elsewhere = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=elsewhere, check=True)
