@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import computed_once
+from tallylake.plans.scans import estimated_bytes
 from tallylake.session import shuffle_partitions
 
 ROWS_PER_SLICE = "spark.tallylake.rowsPerSlice"
@@ -24,6 +25,10 @@ MAX_CUTS = 100_000
 # Cutting at every sampled row would make some slices ten times as long as others.
 _SAMPLES_PER_CUT = 10
 
+# What a task may have to hold of a slice, and what a row is taken to weigh.
+_TASK_BYTES = 128_000_000
+_BYTES_PER_ROW = 64
+
 
 class Sliced(NamedTuple):
     rows: DataFrame
@@ -31,8 +36,8 @@ class Sliced(NamedTuple):
 
 
 def rows_per_slice(spark: SparkSession) -> int:
-    """The size aimed at. The default keeps the sample under 2% of one shuffle partition."""
-    default = max(100_000, 500 * shuffle_partitions(spark))
+    """The size aimed at. It grows with the cluster to keep the sample small, as memory allows."""
+    default = min(max(100_000, 500 * shuffle_partitions(spark)), _TASK_BYTES // _BYTES_PER_ROW)
     return int(spark.conf.get(ROWS_PER_SLICE, str(default)))
 
 
@@ -43,12 +48,15 @@ def slice_hot_groups(
 
     It is null in groups small enough for one task, and ``last_slice`` is 0 if all are. Rows equal
     in keys and order share a slice and count as one, so merge them before a shuffle by slice.
-    Runs one sampling job.
+    Runs one sampling job, unless the whole input is no larger than a slice, as most batches are.
     """
+    unsliced = Sliced(rows.withColumn(name, F.lit(None).cast("int")), 0)
+    if estimated_bytes(rows) <= rows_per_slice(rows.sparkSession) * _BYTES_PER_ROW:
+        return unsliced
     cuts = _draw_cuts(rows, keys, order)
     drawn = cuts.toArrow()
     if not drawn.num_rows:
-        return Sliced(rows.withColumn(name, F.lit(None).cast("int")), 0)
+        return unsliced
 
     last_slice = pc.max(pc.list_value_length(drawn["_cuts"])).as_py()
     pinned = F.broadcast(rows.sparkSession.createDataFrame(drawn, cuts.schema))

@@ -30,6 +30,11 @@ def run_through(query: DataFrame) -> int:
     return query._jdf.queryExecution().toRdd().count()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as Spark estimates it from their files, without running anything."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _scan_nodes(node) -> Iterator:
     kind = node.getClass().getSimpleName()
     if kind == "FileSourceScanExec":
