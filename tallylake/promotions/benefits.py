@@ -12,8 +12,9 @@ from tallylake.operators.picks import first_per_key
 from tallylake.operators.running import running, total
 from tallylake.plans.scans import run_through, scans_of
 from tallylake.session import cut_lineage, side_by_side, work_folder
+from tallylake.sources import schemas, store
 from tallylake.sources.files import read_files, replace_files
-from tallylake.sources.tables import literal_table, read_table
+from tallylake.sources.tables import literal_table, read_table, table_path
 
 PERIOD_START = datetime(2026, 6, 1)
 PERIOD_END = datetime(2026, 7, 1)
@@ -29,7 +30,8 @@ def charged(payments: DataFrame) -> DataFrame:
 def consumption(benefits: DataFrame, payments: DataFrame) -> DataFrame:
     """Every benefit with what it has ``consumed``. Payments are summed before the join."""
     sums = charged(payments).groupBy("benefit_id").agg(F.sum("discount").alias("consumed"))
-    return benefits.join(sums, "benefit_id", "left").select(
+    # The sums are joined where they come out. Broadcasting them would take a further stage.
+    return benefits.join(sums.hint("shuffle_hash"), "benefit_id", "left").select(
         "benefit_id", "name", "budget", or_zero("consumed").alias("consumed")
     )
 
@@ -137,8 +139,15 @@ def benefit_consumption_correlated(spark: SparkSession, data_dir: str) -> DataFr
 def benefit_consumption_period(
     spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
-    """The budget that each benefit consumed within one period."""
-    return consumption_in_period(*_benefits_and_payments(spark, data_dir), start, end)
+    """The budget that each benefit consumed within one period.
+
+    If the payments lie in ``paid_month=`` folders, only the period's are opened.
+    """
+    payments = table_path(data_dir, "payments")
+    if not store.matches(spark, payments, "paid_month=*"):
+        return consumption_in_period(*_benefits_and_payments(spark, data_dir), start, end)
+    filed = read_files(spark, payments, f"{schemas.PAYMENTS}, paid_month date")
+    return consumption_from_months(read_table(spark, data_dir, "benefits"), filed, start, end)
 
 
 def benefit_rows_read(

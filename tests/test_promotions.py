@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallylake.plans.scans import scans_of
 from tallylake.promotions import benefits, discounts
 from tests.support import NOON, Feed, after, rows_of, table
 
@@ -63,3 +64,12 @@ def test_no_form_reads_a_payment_twice_and_month_folders_skip_the_rest(spark, tm
         ("period_by_month", 10, 110, 310, 3010, False),
         ("pre_aggregated", 10, 310, 310, 3010, False),
     ]
+
+
+def test_the_period_report_opens_only_its_month_where_payments_are_filed_so(spark, tmp_path):
+    Feed(tmp_path, "benefits").add({"benefit_id": 1})
+    paid = (dict(benefit_id=1, paid_at=datetime(2026, month, 1)) for month in (5, 6, 7))
+    benefits.file_by_month(table(spark, "payments", *paid), f"{tmp_path}/payments.parquet")
+    report = benefits.benefit_consumption_period(spark, str(tmp_path))
+    assert [row.consumed for row in report.collect()] == [10]
+    assert [scan.folders for scan in scans_of(report) if scan.pruned] == [1]
