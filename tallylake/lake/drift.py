@@ -4,18 +4,20 @@ Spark reads a renamed column as null without a word, and fails on a retyped one.
 Parquet footers, which are checked before any row is read.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
-from urllib.parse import unquote
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.functions.columns import first_that_applies
+from tallylake.session import cut_lineage
 from tallylake.sources.files import read_files
-from tallylake.sources.footers import read_footers
+from tallylake.sources.footers import read_footers, read_listed
 from tallylake.sources.lakes import day_key
 from tallylake.sources.tables import literal_table
 
@@ -88,16 +90,30 @@ def read_with_casts(spark: SparkSession, lake: str, schema: str) -> DataFrame:
     """Read every file under the types it was written with, and cast those to ``schema``.
 
     ``stored_types`` tells each row's original types. A value that cannot be cast fails the read.
+    A day within which the types change is read file by file, from a list that stays distributed.
     """
     types, key = _types_of(schema), day_key(spark, lake)
-    parts = [
-        read_files(spark, paths, f"{_ddl(dict(stored))}, {key} date", basePath=lake).select(
-            *(F.col(name).cast(kind) for name, kind in types.items()),
-            F.col(key).alias("dt"),
-            F.struct(*(F.lit(kind).alias(name) for name, kind in stored)).alias("stored_types"),
-        )
-        for stored, paths in _paths_by_stored_types(spark, lake, types).items()
-    ]
+    kinds = (F.coalesce(F.col("column_types")[name], F.lit(kind)) for name, kind in types.items())
+    footers = read_footers(spark, lake).withColumn("kinds", F.array(*kinds))
+    files = cut_lineage(footers.select("path", "dt", "kinds"))
+    # One row per day and combination of types.
+    found = sorted(files.select("kinds", "dt").distinct().collect())
+    variants = Counter(day for _, day in found)
+
+    def cast(rows: DataFrame, stored: Mapping[str, str]) -> DataFrame:
+        originals = F.struct(*(F.lit(kind).alias(name) for name, kind in stored.items()))
+        values = (F.col(name).cast(kind) for name, kind in types.items())
+        return rows.select(*values, "dt", originals.alias("stored_types"))
+
+    parts = [cast(literal_table(spark, [], f"{schema}, dt date"), types)]
+    for kinds, rows in groupby(found, itemgetter("kinds")):
+        stored, days = dict(zip(types, kinds, strict=True)), [row.dt for row in rows]
+        if folders := [f"{lake}/{key}={day}" for day in days if variants[day] == 1]:
+            whole = read_files(spark, folders, f"{_ddl(stored)}, {key} date", basePath=lake)
+            parts.append(cast(whole.withColumnRenamed(key, "dt"), stored))
+        if mixed := [day for day in days if variants[day] > 1]:
+            chosen = files.where(F.col("dt").isin(mixed) & (F.col("kinds") == F.lit(kinds)))
+            parts.append(cast(read_listed(chosen, _ddl(stored)), stored))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -136,26 +152,6 @@ def totals_across_types(spark: SparkSession, lake: str, column: str) -> DataFram
     )
 
 
-def _paths_by_stored_types(
-    spark: SparkSession, lake: str, types: Mapping[str, str]
-) -> dict[tuple[tuple[str, str], ...], list[str]]:
-    """Whole folders, and single files only for a folder within which the types change."""
-    stored = (F.coalesce(F.col("column_types")[name], F.lit(kind)) for name, kind in types.items())
-    folder = F.regexp_replace("path", r"/[^/]*\z", "")
-    same_folder = Window.partitionBy(folder)
-    uniform = F.min("stored").over(same_folder) == F.max("stored").over(same_folder)
-    locations = (
-        read_footers(spark, lake)
-        .select("path", F.array(*stored).alias("stored"))
-        .select("stored", F.when(uniform, folder).otherwise(F.col("path")))
-        .distinct()
-    )
-    paths = defaultdict(list)
-    for kinds, uri in sorted(locations.collect()):
-        paths[tuple(zip(types, kinds))].append(unquote(uri))
-    return paths or {tuple(types.items()): [lake]}
-
-
 def _types_of(schema: str) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 

@@ -1,12 +1,13 @@
 """What stored files say about themselves: sizes from the listing, columns from Parquet footers.
 
-No row of data is read, and the footers are opened by executors.
+Describing a file reads no row of data, and the footers are opened by executors.
 """
 
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,19 @@ def read_footers(spark: SparkSession, location: str, where: Column | None = None
     return (files if where is None else files.where(where)).mapInArrow(describe, schema)
 
 
+def read_listed(files: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema`` and ``dt``, from the Parquet files in a listing."""
+    with_day = StructType.fromDDL(f"{schema}, dt date")
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for rows in ds.dataset(_for_arrow(file["path"]), wanted).to_batches():
+                yield rows.append_column("dt", pa.repeat(file["dt"], len(rows)))
+
+    return files.mapInArrow(read, with_day)
+
+
 def bytes_of_columns(names: ColumnOrName) -> Column:
     """The compressed bytes that a footer row holds for the columns in the array ``names``.
 
@@ -59,9 +73,13 @@ def bytes_of_columns(names: ColumnOrName) -> Column:
     return F.aggregate(F.map_values(wanted), F.lit(0).cast("bigint"), lambda a, b: a + b)
 
 
+def _for_arrow(uri: str) -> str:
+    """Hadoop has its own name for S3's scheme."""
+    return re.sub("^s3a:", "s3:", uri)
+
+
 def _footer(uri: str) -> dict:
-    # Hadoop has its own name for S3's scheme.
-    footer = pq.read_metadata(re.sub("^s3a:", "s3:", uri))
+    footer = pq.read_metadata(_for_arrow(uri))
     types = {
         column.name: from_arrow_type(column.type, prefer_timestamp_ntz=True).simpleString()
         for column in footer.schema.to_arrow_schema()
