@@ -82,7 +82,8 @@ def index_texts(
     directory = Directory.read(store.qualified(spark, earlier)) if earlier else Directory()
 
     with Scratch(spark, "copies") as scratch:
-        numbered = docs.select(*identity(), F.monotonically_increasing_id().alias("row"), "text")
+        row, text = F.monotonically_increasing_id().alias("row"), F.col("text").cast("string")
+        numbered = docs.select(*identity(), row, text)
         rows = scratch.save(
             numbered.mapInArrow(
                 lambda batches: (_merge_copies(b, fold_case, keep_largest) for b in batches),

@@ -139,17 +139,44 @@ def read_sequences(folder: str, start: int = 0, stop: int | None = None) -> Iter
         slots = slots[rows:]
 
 
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_index`` with each sequence's padded ``ids``. A damaged shard fails the read."""
+    index, folder = read_index(spark, folder), store.qualified(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows_at_once = 1 + arrays.CHUNK_BYTES // Layout.read(folder).stride
+        for batch in batches:
+            slots, rows = batch["slot"].to_numpy(), np.arange(len(batch))
+            bounds = np.union1d(arrays.run_bounds(slots - rows), rows[::rows_at_once])
+            yield from (_with_ids(batch[run], folder) for run in arrays.slices(bounds))
+
+    return index.mapInArrow(read, f"{INDEX}, ids array<int>")
+
+
 def training_shards(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Write all documents as shards in the shared folder, and list each sequence in them."""
+    """Write all documents as shards in the shared folder, and read each sequence back."""
     folder = work_folder(spark, "shards")
     write_shards(read_documents(spark, data_dir), folder, Codec(vocabulary))
-    return read_index(spark, folder)
+    return read_shards(spark, folder)
 
 
 def _name(shard: int) -> str:
     return f"shard-{shard:06d}"
 
 
+def _with_ids(index: pa.RecordBatch, folder: str) -> pa.RecordBatch:
+    first = index["slot"][0].as_py()
+    sequences = np.stack(list(read_sequences(folder, first, first + len(index))))
+    if _checksums(sequences) != index["sha256"].to_pylist():
+        raise OSError(f"{folder} is damaged within {len(index)} sequences from slot {first}")
+    bounds = np.arange(len(index) + 1) * sequences.shape[1]
+    return index.append_column("ids", arrays.list_array(sequences.ravel().astype(np.int32), bounds))
+
+
+def _checksums(sequences: np.ndarray) -> list[str]:
+    return [hashlib.sha256(sequence).hexdigest() for sequence in sequences]
+
+
 def _claim(spark: SparkSession, folder: str, layout: Layout) -> None:
     if not store.exists(spark, f"{folder}/manifest.json"):
         with new_file(f"{folder}/manifest.json") as file:
@@ -213,7 +240,7 @@ def _write_shard(pieces: pa.RecordBatch, folder: str, layout: Layout) -> None:
     index |= {
         "byte_offset": np.arange(len(sequences)) * layout.stride,
         "n_tokens": n_tokens,
-        "sha256": [hashlib.sha256(sequence).hexdigest() for sequence in sequences],
+        "sha256": _checksums(sequences),
         "doc_ids": arrays.list_array(pieces["doc_id"], bounds),
         "doc_starts": arrays.list_array(pieces["start"], bounds),
     }

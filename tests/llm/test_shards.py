@@ -1,4 +1,5 @@
 import hashlib
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tallylake.llm import shards
 from tallylake.llm.corpus import read_documents
@@ -71,9 +73,18 @@ def test_the_index_points_at_fixed_strides(spark, folder):
     files, layout = contents(folder), shards.Layout.read(folder)
     assert len(files) == layout.shards > 4
     assert {len(files[name]) for name in sorted(files)[:-1]} == {64 * 50 * 2}
-    for row in shards.read_index(spark, folder).collect():
+    for row in shards.read_shards(spark, folder).collect():
         stored = files[f"shard-{row.shard:06d}.bin"][row.byte_offset :][: layout.stride]
         assert hashlib.sha256(stored).hexdigest() == row.sha256
+        assert np.frombuffer(stored, "<u2").tolist() == row.ids
+
+
+def test_a_damaged_shard_is_noticed(spark, folder, tmp_path):
+    copy = shutil.copytree(folder, tmp_path / "copy")
+    # Damage made up for the test: the shard's bytes in reverse.
+    (copy / "shard-000001.bin").write_bytes(contents(folder)["shard-000001.bin"][::-1])
+    with pytest.raises(PySparkException, match="damaged"):
+        shards.read_shards(spark, str(copy)).collect()
 
 
 @pytest.mark.parametrize("start, stop", [(49, 51), (50, 100), (123, None), (10**6, None)])
@@ -108,7 +119,7 @@ def test_a_folder_with_other_shards_is_refused(spark, codec, folder):
 
 def test_an_empty_table_gives_no_shards(spark, codec, tmp_path):
     assert shards.write_shards(documents(spark, []), str(tmp_path), codec).shards == 0
-    assert not shards.read_index(spark, str(tmp_path)).collect()
+    assert not shards.read_shards(spark, str(tmp_path)).collect()
     assert not list(shards.read_sequences(str(tmp_path)))
 
 
