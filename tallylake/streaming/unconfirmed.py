@@ -103,16 +103,16 @@ def watch_confirmations(
         first, *clocks = arrived.agg(F.min(sent_at), F.max(sent_at), F.max("logged_at")).first()
         lake_clock, tool_clock = (max(new or old, old) for new, old in zip(clocks, before))
         judged_before = max(tool_clock, datetime.min + deadline) - deadline
+        oldest_needed = min(lake_clock, judged_before)
         is_due = within(sent_at, before.judged_before, judged_before)
 
         # While the tool is silent, the hours that pile up after its clock are not even read.
-        last_of_use = min(tool_clock, lake_clock + deadline)
-        held = waiting.read().where(F.col("hour") <= hour_of(moment(last_of_use))).drop("hour")
+        last_hour = hour_of(moment(oldest_needed + deadline))
+        held = waiting.read().where(F.col("hour") <= last_hour).drop("hour")
         is_judged, is_open = sent_at < moment(judged_before), sent_at >= moment(judged_before)
         rows = held.where(is_due | sent_at.isNull()).unionByName(arrived)
         count = _alert(alerts, without_confirmation(rows, deadline).where(is_judged), batch)
 
-        oldest_needed = min(lake_clock, judged_before)
         kept = arrived.where(is_open | (F.col("logged_at") >= moment(oldest_needed))).distinct()
         waiting.append(kept.withColumn("hour", hour_of(F.coalesce(sent_at, "logged_at"))), batch)
         open_sends = before.waiting + kept.where(is_open).count() - held.where(is_due).count()
