@@ -167,7 +167,8 @@ class Codec:
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``; none for a null or empty text.
 
-    Every row is encoded by itself, without a shuffle. An earlier ``ids`` column is replaced.
+    Every row is encoded by itself, so repeated rows stay repeated and an empty table stays empty.
+    An earlier ``ids`` column is replaced, and the other columns pass through.
     """
     return with_computed(docs, text_of(), "ids array<int>", lambda texts: [codec.encode(texts)])
 

@@ -86,7 +86,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     without ``seq`` predate the log and all count, repeated or not; ties go by role, then text. Null
     turns come last, null is a ``conv_id`` like any other, a null kind means ``message``, and other
     kinds are ignored. A null text is empty. So is a null role, except that edits, regenerations
-    and deltas inherit their turn's. Other columns are dropped.
+    and deltas inherit their turn's. Other columns are dropped, and an empty log has no messages.
     """
     seq, kind = F.col("seq"), F.col("kind")
     log = events.select(
@@ -147,6 +147,7 @@ def render(
 
     ``loss_spans`` has the ``start`` and ``end`` of each text of ``trained_role`` in ``formatted``,
     in code points with the end exclusive. With ``train_turn_end`` they take in the closing mark.
+    Texts of any length are rendered whole, and an empty one has an empty span.
     """
     start, role_end, end = map(F.lit, template.controls[:3])
     escaped = messages.withColumn("text", template.escape(F.col("text"))).withColumn(

@@ -69,7 +69,8 @@ def index_texts(
     The columns are ``doc_id, checksum, keep_id, group_size, kept, text_sha256``. Texts are equal if
     their bytes are, with ``fold_case`` after lower-casing A to Z; null is the empty text. Exactly
     one row of a group is ``kept``, even if rows repeat: that with the largest ``doc_id``, or else
-    the smallest, and one without an id only if none has one. Other columns are ignored.
+    the smallest, and one without an id only if none has one. Texts of any length are compared
+    whole, other columns are ignored, and an empty table gives an empty index.
 
     Given the folder of an ``earlier`` index with the same options, groups include its documents,
     whose texts are read in place and not shuffled. That folder is not changed, and the new index

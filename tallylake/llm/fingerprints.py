@@ -25,7 +25,8 @@ def fingerprint(docs: DataFrame, text: str = "text", name: str = "tree") -> Data
 
     A tree has ``root`` and ``sections``. A section has ``digest``, ``size`` and ``paragraphs``, and
     a paragraph ``digest``, ``size`` and the digests of its ``sentences``. Sizes are code points,
-    with one for each line's end. Roots are equal exactly if the texts are. There is no shuffle.
+    with one for each line's end. Roots are equal exactly if the texts are. Every row is hashed by
+    itself: repeated rows stay repeated, other columns pass through, and an empty table stays empty.
     """
     paragraphs = F.transform(F.split(text_of(text), "\n"), _paragraph)
     tree = _let(

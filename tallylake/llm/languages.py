@@ -119,8 +119,11 @@ def identify_languages(
     ``score`` is its share of the words times its probability given those words; words in a script
     that no language uses only lower the share. Spans run from their first word to their last, in
     code points with the end exclusive. ``switch_penalty`` is the evidence, in nats, that a change
-    of language must outweigh. A null text, one without a letter, and any text under a model that
-    has learned nothing give ``und``, 0 and no spans.
+    of language must outweigh.
+
+    A null text, one without a letter, and any text under a model that has learned nothing give
+    ``und``, 0 and no spans. Every row is judged by itself and on its whole text, so repeated rows
+    stay repeated, other columns pass through, and an empty table stays empty.
     """
     penalty = round(switch_penalty * _UNITS_PER_NAT)
     return arrays.with_computed(

@@ -51,7 +51,8 @@ def plan_mix(
 
     Null is a source like any other, and repeated rows count as often as they occur. Never taken
     are documents without words, null texts among them, and sources without a weight. Points with a
-    null, negative or infinite value are ignored, and weights at the same point are averaged.
+    null, negative or infinite value are ignored, and weights at the same point are averaged. Other
+    columns are ignored, and an empty table has an empty plan.
     """
     size = F.regexp_count(text_of(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
     sized = docs.select(*identity(), "source", size.alias("size"))
@@ -75,8 +76,8 @@ def mix_sources(
 ) -> DataFrame:
     """The curriculum: each row of ``docs`` as often as ``plan_mix`` takes it, sorted by position.
 
-    The rows are unchanged unless ``position`` names a column to hold theirs. The ``options`` are
-    those of ``plan_mix``.
+    Ties go by ``doc_id``. The rows are unchanged unless ``position`` names a column to hold theirs.
+    The ``options`` are those of ``plan_mix``.
     """
     name = position or free_name(docs, "position")
     plan = plan_mix(docs, schedule, **options)

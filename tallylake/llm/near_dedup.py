@@ -26,7 +26,7 @@ def find_near_copies(
     ``class_id`` is the least ``doc_id`` of the class. Exactly one row of each class is ``kept``,
     even if rows repeat: one with that id, or without an id if none has one. Null, empty and blank
     texts form one class, and a text shorter than a shingle matches only the same words. Other
-    columns are ignored.
+    columns are ignored, and an empty table has no classes.
     """
     banding = Banding.tuned(similarity.threshold, rows_per_band, miss_rate)
     rows = docs.select(

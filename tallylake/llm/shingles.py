@@ -61,7 +61,9 @@ class Similarity(NamedTuple):
     weighted: bool = False
 
     def bags(self, texts: pa.Array) -> Bags:
-        """The bags of at most 65,536 texts, whose numbers share a sort key with the shingles."""
+        """The bags of a chunk of texts, whose numbers share a sort key with the shingles."""
+        if len(texts) > 1 << int(64 - _SHINGLE_BITS):
+            raise ValueError("too many texts at once; use smaller blocks")
         words = Words(Texts(texts))
         lengths = np.diff(words.bounds)
         counts = np.maximum(lengths - self.shingle_words + 1, 1)

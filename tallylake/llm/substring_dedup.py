@@ -39,6 +39,8 @@ def remove_repeats(
 
     Shorter repeats stay, and so do those within one document or among rows with the same id. Rows
     without an id neither lose text nor cause its removal. A null text is cleaned to an empty one.
+    Texts of any length are searched whole. Every row comes back with its other columns, and an
+    empty table stays empty.
     """
     spark = docs.sparkSession
     banding = Banding.tuned(similarity.threshold, rows_per_band, miss_rate)
