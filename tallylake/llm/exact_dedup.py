@@ -38,7 +38,7 @@ _SPARE_DEPTH = 4
 _PAGE = pa.schema(
     {"key": pa.int64(), "text": pa.large_binary(), "keep_id": pa.int64(), "copies": pa.int64()}
 )
-_VERDICTS = pa.schema(
+_OUTCOMES = pa.schema(
     dict.fromkeys(("entry", "keep_id", "keep_row", "group_size", "bucket", "size"), pa.int64())
     | {"text_sha256": pa.string()}
 )
@@ -96,17 +96,17 @@ def index_texts(
         entries = rows.where(F.col("row") == F.col("entry"))
         _make_room(directory, entries, bucket_bytes)
         pages = spark.sparkContext.broadcast({b: page.path for b, page in directory.pages.items()})
-        verdicts = scratch.save(
+        outcomes = scratch.save(
             _by_owner(entries, directory).mapInArrow(
                 lambda batches: _own(batches, pages.value, folder, keep_largest),
-                from_arrow_schema(_VERDICTS),
+                from_arrow_schema(_OUTCOMES),
             )
         )
         kept = F.col("row").eqNullSafe(F.col("keep_row")).alias("kept")
-        decided = rows.join(verdicts, "entry")
+        decided = rows.join(outcomes, "entry")
         decided = decided.select(*IDENTITY, "keep_id", "group_size", kept, "text_sha256")
         decided = write_table(decided, f"{folder}/documents")
-        for bucket, size in verdicts.select("bucket", "size").distinct().collect():
+        for bucket, size in outcomes.select("bucket", "size").distinct().collect():
             directory.pages[bucket] = Page(_page_path(folder, bucket), size)
     directory.write(folder)
     return decided
@@ -195,11 +195,11 @@ def _own(
             link.copies += entry["copies"]
             placed.append((entry["entry"], link))
         size = _write_chains(chains, _page_path(folder, bucket))
-        verdicts = [
+        outcomes = [
             (entry, link.keep_id, link.keep_row, link.copies, bucket, size, _sha256(link.text))
             for entry, link in placed
         ]
-        yield pa.record_batch(list(zip(*verdicts, strict=True)), _VERDICTS)
+        yield pa.record_batch(list(zip(*outcomes, strict=True)), _OUTCOMES)
 
 
 def _sha256(text: bytes) -> str:
