@@ -52,11 +52,13 @@ def with_decisions(
     keys = [*IDENTITY, *also_by]
     names = [name for name in decisions.columns if name not in keys]
     key, copy, decided = (free_name(docs, name) for name in ("key", "copy", "decided"))
-    keyed = docs.withColumn(key, F.struct(*identity(), *also_by))
+    # Keys of one type need no cast in the join, which can then share the window's shuffle.
+    key_type = decisions.select(*keys).schema.simpleString()
+    keyed = docs.withColumn(key, F.struct(*identity(), *also_by).cast(key_type))
     if once:
         numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         keyed = numbered.where(F.col(copy) == 1).drop(copy)
-    packed = decisions.select(F.struct(*keys).alias(key), F.struct(*names).alias(decided))
+    packed = decisions.select(F.struct(*keys).cast(key_type), F.struct(*names)).toDF(key, decided)
     joined = keyed.join(packed, key, how)
     return joined.withColumns({name: F.col(decided)[name] for name in names}).drop(key, decided)
 

@@ -19,7 +19,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_columns
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
@@ -93,6 +93,8 @@ def test_one_row_of_a_group_stays_even_if_ids_repeat_or_are_missing(spark):
     kept = only_kept(docs, found)
     assert rows_of(kept, "doc_id", "text") == [(None, "c"), (2, "a"), (2, "b"), (3, "A")]
     assert kept.columns == docs.columns and keeps_clashing_columns(kept)
+    shuffles = shuffled_columns(only_kept(docs, found.hint("merge")))
+    assert sum("text" in columns for columns in shuffles) == 1
 
 
 def test_an_empty_table_has_no_groups(spark):
