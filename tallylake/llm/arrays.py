@@ -36,6 +36,8 @@ def with_computed(
         for values in batches:
             for chunk in chunks(sizes_of(values), chunk_bytes):
                 yield pa.StructArray.from_arrays(kernel(values[chunk]), struct.names)
+        # The worker outlives the task, and would sit on this memory while other steps run.
+        pa.default_memory_pool().release_unused()
 
     result = free_name(rows, "result")
     computed = rows.withColumn(result, computed_once(F.arrow_udf(compute, struct)(source)))

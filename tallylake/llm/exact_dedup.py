@@ -83,11 +83,11 @@ def index_texts(
     directory = Directory.read(store.qualified(spark, earlier)) if earlier else Directory()
 
     with Scratch(spark, "copies") as scratch:
-        row, text = F.monotonically_increasing_id().alias("row"), F.col("text").cast("string")
+        row, text = F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary")
         numbered = docs.select(*identity(), row, text)
         rows = scratch.save(
             numbered.mapInArrow(
-                lambda batches: (_merge_copies(b, fold_case, keep_largest) for b in batches),
+                lambda batches: _merge_copies(batches, fold_case, keep_largest),
                 "doc_id long, checksum int, row long, entry long, copies long, text binary",
             ).withColumns(
                 {"key": F.shiftrightunsigned(hash_of(F.col("text")), 1), "size": F.length("text")}
@@ -122,20 +122,23 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_documents(spark, data_dir)).drop("checksum")
 
 
-def _merge_copies(batch: pa.RecordBatch, fold_case: bool, keep_largest: bool) -> pa.RecordBatch:
+def _merge_copies(
+    batches: Iterator[pa.RecordBatch], fold_case: bool, keep_largest: bool
+) -> Iterator[pa.RecordBatch]:
     """Of a batch's equal texts, the row that would stay becomes their entry and keeps the text."""
-    batch = batch.sort_by([("doc_id", "descending" if keep_largest else "ascending")])
-    texts = batch["text"].fill_null("")
-    distinct = (pc.ascii_lower(texts) if fold_case else texts).cast(pa.binary()).dictionary_encode()
-    group = distinct.indices.to_numpy()
-    _, firsts, copies = np.unique(group, return_index=True, return_counts=True)
-    own_text = pa.array(group, mask=firsts[group] != np.arange(len(group)))
-    return (
-        batch.drop_columns("text")
-        .append_column("entry", batch["row"].take(firsts[group]))
-        .append_column("copies", pa.array(copies[group]))
-        .append_column("text", distinct.dictionary.take(own_text))
-    )
+    normalise = bytes.lower if fold_case else bytes
+    stays_first = "descending" if keep_largest else "ascending"
+    for batch in batches:
+        numbers, texts = {}, (normalise(text.as_py() or b"") for text in batch["text"])
+        group = np.array([numbers.setdefault(text, len(numbers)) for text in texts])
+        order = pc.sort_indices(batch, [("doc_id", stays_first)]).to_numpy()
+        _, firsts, copies = np.unique(group[order], return_index=True, return_counts=True)
+        entries, kept_texts = order[firsts], np.full(len(batch), None)
+        kept_texts[entries] = np.fromiter(numbers, object)
+        rows = batch.drop_columns("text").append_column("entry", batch["row"].take(entries[group]))
+        rows = rows.append_column("copies", pa.array(copies[group]))
+        for chunk in arrays.chunks(arrays.sizes_of(batch["text"])):
+            yield rows[chunk].append_column("text", pa.array(kept_texts[chunk], pa.binary()))
 
 
 def _prefix(bits: int) -> Column:
