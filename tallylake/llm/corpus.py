@@ -1,7 +1,7 @@
 """The input tables, and what all operators assume about a table of documents.
 
 A document has a ``doc_id`` and a ``text``. Ids are meant to be unique, but nothing breaks if they
-are not: a row is recognised by its id together with a checksum of its text.
+are not: a row is recognised by its id together with a 64-bit checksum of its text.
 """
 
 from collections.abc import Sequence
@@ -31,7 +31,7 @@ def text_of(column: str = "text") -> Column:
 
 def identity() -> list[Column]:
     """The columns ``IDENTITY``, by which a decision finds its way back to a document."""
-    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("checksum")]
+    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("checksum")]
 
 
 def free_name(rows: DataFrame, name: str) -> str:
@@ -69,5 +69,5 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def is_drawn(share: Column | float) -> Column:
-    """True for about this share of the documents, and for the same ones in every run."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) < F.lit(share) * float(1 << 52)
+    """True for about this share of the documents whatever their ids, the same in every run."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) < F.lit(share) * float(1 << 52)

@@ -88,7 +88,7 @@ def index_texts(
         rows = scratch.save(
             numbered.mapInArrow(
                 lambda batches: _merge_copies(batches, fold_case, keep_largest),
-                "doc_id long, checksum int, row long, entry long, copies long, text binary",
+                "doc_id long, checksum long, row long, entry long, copies long, text binary",
             ).withColumns(
                 {"key": F.shiftrightunsigned(hash_of(F.col("text")), 1), "size": F.length("text")}
             )

@@ -75,7 +75,7 @@ def fit_languages(labelled: DataFrame, examples_per_language: int = 10_000) -> L
     """Learn from ``text`` and ``lang``; rows without a language or a letter teach nothing.
 
     A language with more than ``examples_per_language`` documents is learned from a sample of about
-    that many, drawn by ``doc_id``.
+    that many, drawn by a hash of ``doc_id`` and ``text``.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
