@@ -53,7 +53,7 @@ def remove_repeats(
             repeats.unionByName(lines.withColumn("is_line", F.lit(True)))
             .groupBy(*IDENTITY)
             .agg(
-                F.collect_list(F.struct("is_line", "start", "end")).alias("removed"),
+                F.collect_set(F.struct("is_line", "start", "end")).alias("removed"),
                 F.sort_array(F.collect_set("kept_in")).alias("kept_in"),
             ),
             "cuts",
