@@ -3,7 +3,8 @@
 No merge can join two bytes that stand side by side in no token of the vocabulary, so a text can be
 cut between them without changing its ids. These cuts and those of the tokenizer's own split pattern
 leave short fragments. Each distinct fragment of a chunk is encoded once, independently of the
-others, and the ids are concatenated.
+others, and the ids are concatenated. A task remembers the fragments that it met first, which
+include the frequent ones.
 """
 
 import heapq
@@ -32,6 +33,9 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # Merging in rounds takes a round per distinct merge, which only pays for short fragments.
 _LONGEST_IN_ROUNDS = 128
 
+# Bounds the fragments that a task remembers. More would gain little.
+_REMEMBERED_BYTES = 2 << 20
+
 
 class Codec:
     """A byte-level BPE vocabulary in the ``tokenizer.json`` format, ready to encode and decode.
@@ -64,13 +68,14 @@ class Codec:
         self._never_joined = np.ones(1 << 16, bool)
         self._never_joined[_byte_pairs(spelled.data)[same_token]] = False
         self._classes = _character_classes()
+        self._remembered = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text. The string of a special token becomes that token."""
         texts = Texts(texts)
         cuts = self.cuts(texts)
         fragments = arrays.binary_array(texts.data, cuts).dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary).take(fragments.indices)
+        encoded = self._recall_or_encode(fragments.dictionary).take(fragments.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
         return arrays.list_array(encoded.values, bounds)
 
@@ -99,6 +104,14 @@ class Codec:
         spans = [m.span() for s in searched for m in pattern.finditer(texts.data, s.start, s.stop)]
         return np.array(spans, np.int64).reshape(-1, 2)
 
+    def _recall_or_encode(self, fragments: pa.Array) -> pa.Array:
+        known, known_ids = self._remembered
+        met = pa.concat_arrays([known, fragments]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_fragments(met.dictionary[len(known) :])])
+        if met.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = met.dictionary, ids
+        return ids.take(met.indices[len(known) :])
+
     def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
         is_special = pc.is_in(fragments, pa.array(list(self.special), fragments.type))
         alone = pc.or_(is_special, pc.greater(pc.binary_length(fragments), _LONGEST_IN_ROUNDS))

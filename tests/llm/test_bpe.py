@@ -14,7 +14,13 @@ from tokenizers import Tokenizer
 from tallylake.llm import bpe
 from tallylake.llm.arrays import Texts
 from tallylake.sources.tables import literal_table
-from tests.llm.support import ODD_TEXTS, documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0　'stmdA7²!é漢😀", "re", "ve", "ll", "<|endoftext|>", "<|", "aa"]
@@ -51,6 +57,14 @@ def test_very_long_words_are_encoded_whole(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == ids_by(library, texts)
 
 
+def test_ids_do_not_depend_on_what_a_task_remembers(library, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 4000)
+    codec = bpe.Codec()
+    for seed in (1, 1, 2, 3, 4, 5, 1, 5):
+        texts = [" ".join(prose(seed, 100)), "", "<|endoftext|>" + "=" * 200]
+        assert codec.encode(pa.array(texts)).to_pylist() == ids_by(library, texts)
+
+
 def test_a_word_is_cut_between_bytes_that_no_token_joins(codec, library):
     assert not [token for token in library.get_vocab() if "qz" in token]
     assert codec.cuts(Texts(pa.array(["unique eqzone"]))).tolist() == [0, 6, 9, 13]
