@@ -72,10 +72,12 @@ def with_clusters(
     )
     distinct = nodes.groupBy("digest").agg(F.min("node").alias("node"))
     members = scratch.save(_neighbourhoods(nodes.join(distinct, "node", "left_semi")))
-    links = connected_components(search_tiles(_blocks(members), nodes, similarity), scratch)
+    # Up to three joins fetch texts. Those without any collision stay out of them.
+    texts = scratch.save(nodes.select("node", "text").join(members, "node", "left_semi"))
+    links = connected_components(search_tiles(_blocks(members), texts, similarity), scratch)
     crowded = _labelled(members.where(F.col("blocks") > 1), links)
-    if tiles := stray_tiles(crowded, nodes, similarity, scratch):
-        links = connected_components(links.union(search_tiles(tiles, nodes, similarity)), scratch)
+    if tiles := stray_tiles(crowded, texts, similarity, scratch):
+        links = connected_components(links.union(search_tiles(tiles, texts, similarity)), scratch)
     labelled = with_summary(nodes.drop("node"), _labelled(distinct, links), ["digest"])
     return labelled.select(*rows.drop("text").columns, "cluster")
 

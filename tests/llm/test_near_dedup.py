@@ -4,12 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallylake.llm import crowds, near_dedup, signatures
+from tallylake.llm import clusters, crowds, near_dedup, signatures
 from tallylake.llm.clusters import Banding, with_clusters
 from tallylake.llm.components import connected_components
 from tallylake.llm.corpus import only_kept, read_documents
 from tallylake.llm.scratch import Scratch
 from tallylake.llm.shingles import Similarity
+from tallylake.llm.tiles import search_tiles
 from tallylake.sources.tables import literal_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -111,6 +112,19 @@ def test_texts_that_only_share_a_template_are_not_taken_round(cramped_spark):
         assert crowds.stray_tiles(members, members, Similarity(), scratch) is None
 
 
+def test_texts_without_a_collision_stay_out_of_the_search(spark, monkeypatch):
+    searched = []
+
+    def recording_search(tiles, texts, similarity):
+        searched.extend(rows_of(texts, "text"))
+        return search_tiles(tiles, texts, similarity)
+
+    monkeypatch.setattr(clusters, "search_tiles", recording_search)
+    texts = [" ".join(prose(seed, 40)) for seed in range(20)] + [" ".join(prose(0, 41))]
+    near_dedup.find_near_copies(documents(spark, enumerate(texts)))
+    assert searched == [(texts[0],), (texts[-1],)]
+
+
 def test_one_row_of_a_class_stays_and_long_texts_count_to_their_end(spark):
     head, tail = prose(10, 60_000), prose(11, 60_000)
     texts = [" ".join(words) for words in (head + tail, head + edited(tail, 99, 1), head + head)]
