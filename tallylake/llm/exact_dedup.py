@@ -4,19 +4,19 @@ The index holds each distinct text once, in a file per bucket. Before texts go i
 splits the buckets that they would overfill, doubling where it must. Each range of keys then has one
 owner task, which chains the texts under their keys and compares their bytes, so that a collision
 of keys never merges two texts. Copies are merged where they are read, before any shuffle: an owner
-sees a hot text once per batch, and never the ids of all its copies.
+sees a hot text once per task, and never the ids of all its copies.
 """
 
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ _LEAST_BUCKET_BYTES = 64 << 10
 # Arriving bytes are counted this many splits finer than an even spread would need.
 _SPARE_DEPTH = 4
 
+_ROWS = pa.schema(
+    dict.fromkeys((*IDENTITY, "row", "entry", "copies"), pa.int64()) | {"text": pa.binary()}
+)
 _PAGE = pa.schema(
     {"key": pa.int64(), "text": pa.large_binary(), "keep_id": pa.int64(), "copies": pa.int64()}
 )
@@ -88,12 +91,12 @@ def index_texts(
         rows = scratch.save(
             numbered.mapInArrow(
                 lambda batches: _merge_copies(batches, fold_case, keep_largest),
-                "doc_id long, checksum long, row long, entry long, copies long, text binary",
+                from_arrow_schema(_ROWS),
             ).withColumns(
                 {"key": F.shiftrightunsigned(hash_of(F.col("text")), 1), "size": F.length("text")}
             )
         )
-        entries = rows.where(F.col("row") == F.col("entry"))
+        entries = rows.where(F.col("size").isNotNull())
         _make_room(directory, entries, bucket_bytes)
         pages = spark.sparkContext.broadcast({b: page.path for b, page in directory.pages.items()})
         outcomes = scratch.save(
@@ -122,23 +125,41 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_documents(spark, data_dir)).drop("checksum")
 
 
+def _rank(doc_id: int | None, keep_largest: bool) -> tuple:
+    """Of two rows with equal texts, that of the higher rank stays."""
+    return () if doc_id is None else (doc_id if keep_largest else -doc_id,)
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    for batch in batches:
+        for chunk in arrays.chunks(arrays.sizes_of(batch["text"])):
+            yield batch[chunk].to_pylist()
+
+
 def _merge_copies(
     batches: Iterator[pa.RecordBatch], fold_case: bool, keep_largest: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Of a batch's equal texts, the row that would stay becomes their entry and keeps the text."""
-    normalise = bytes.lower if fold_case else bytes
-    stays_first = "descending" if keep_largest else "ascending"
-    for batch in batches:
-        numbers, texts = {}, (normalise(text.as_py() or b"") for text in batch["text"])
-        group = np.array([numbers.setdefault(text, len(numbers)) for text in texts])
-        order = pc.sort_indices(batch, [("doc_id", stays_first)]).to_numpy()
-        _, firsts, copies = np.unique(group[order], return_index=True, return_counts=True)
-        entries, kept_texts = order[firsts], np.full(len(batch), None)
-        kept_texts[entries] = np.fromiter(numbers, object)
-        rows = batch.drop_columns("text").append_column("entry", batch["row"].take(entries[group]))
-        rows = rows.append_column("copies", pa.array(copies[group]))
-        for chunk in arrays.chunks(arrays.sizes_of(batch["text"])):
-            yield rows[chunk].append_column("text", pa.array(kept_texts[chunk], pa.binary()))
+    """Equal texts share an ``entry``, and only the row that would stay keeps its text.
+
+    That row is held back until a chunk brings no further copy. So a hot text leaves a task once,
+    and a task holds no more than two chunks.
+    """
+    normalise, earlier = bytes.lower if fold_case else bytes, {}
+    for rows in _in_chunks(batches):
+        current, beaten = {}, []
+        for row in rows:
+            text = normalise(row["text"] or b"")
+            row |= {"text": text, "entry": row["row"], "copies": 1}
+            if rival := current.get(text) or earlier.pop(text, None):
+                merged = {"entry": rival["entry"], "copies": rival["copies"] + 1}
+                if _rank(rival["doc_id"], keep_largest) >= _rank(row["doc_id"], keep_largest):
+                    row, rival = rival, row
+                row |= merged
+                beaten.append(rival | merged | {"text": None})
+            current[text] = row
+        yield pa.RecordBatch.from_pylist([*beaten, *earlier.values()], _ROWS)
+        earlier = current
+    yield pa.RecordBatch.from_pylist(list(earlier.values()), _ROWS)
 
 
 def _prefix(bits: int) -> Column:
@@ -165,7 +186,7 @@ def _by_owner(entries: DataFrame, directory: Directory) -> DataFrame:
     owner = arrays.owners_of(np.diff(bounds)) * owners // len(directory.pages)
     slots = {"prefix": np.arange(len(owner)), "bucket": directory.slots, "owner": owner}
     return (
-        entries.select(_prefix(directory.depth), "key", "text", "entry", "doc_id", "copies")
+        entries.select(_prefix(directory.depth), "key", "text", "entry", "row", "doc_id", "copies")
         .join(F.broadcast(spark.createDataFrame(pa.table(slots))), "prefix")
         .repartitionById(owners, F.col("owner").cast("int"))
         .sortWithinPartitions("bucket")
@@ -176,16 +197,8 @@ def _own(
     batches: Iterator[pa.RecordBatch], pages: dict[int, str | None], folder: str, keep_largest: bool
 ) -> Iterator[pa.RecordBatch]:
     """Insert the entries into their buckets, one bucket in memory at a time."""
-
-    def rank(doc_id: int | None) -> tuple:
-        return () if doc_id is None else (doc_id if keep_largest else -doc_id,)
-
-    entries = (
-        entry
-        for batch in batches
-        for chunk in arrays.chunks(arrays.sizes_of(batch["text"]))
-        for entry in batch[chunk].to_pylist()
-    )
+    rank = partial(_rank, keep_largest=keep_largest)
+    entries = (entry for chunk in _in_chunks(batches) for entry in chunk)
     for bucket, arriving in groupby(entries, itemgetter("bucket")):
         chains, placed = _read_chains(pages[bucket], bucket), []
         for entry in arriving:
@@ -194,7 +207,7 @@ def _own(
             if link is None:
                 chain.append(link := _Link(entry["key"], entry["text"]))
             if not link.copies or rank(entry["doc_id"]) > rank(link.keep_id):
-                link.keep_id, link.keep_row = entry["doc_id"], entry["entry"]
+                link.keep_id, link.keep_row = entry["doc_id"], entry["row"]
             link.copies += entry["copies"]
             placed.append((entry["entry"], link))
         size = _write_chains(chains, _page_path(folder, bucket))

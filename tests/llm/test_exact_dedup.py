@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,19 @@ def test_groups_are_those_of_equal_bytes_whatever_the_hash(cramped_spark, hash_o
     assert rows_of(found, *COLUMNS) == grouped(rows)
 
 
+@pytest.mark.parametrize("keep_largest, keep_id", [(True, 297), (False, 0)])
+def test_a_hot_text_leaves_a_task_once_however_many_batches_hold_it(keep_largest, keep_id):
+    ids = [*range(150, 300), *range(150)]
+    texts = [b"cold %d" % doc_id if doc_id % 3 else b"Hot" for doc_id in ids]
+    rows = pa.table({"doc_id": ids, "checksum": ids, "row": range(300), "text": texts})
+    batches = exact_dedup._merge_copies(iter(rows.to_batches(7)), True, keep_largest)
+    merged = pa.Table.from_batches(batches).to_pylist()
+    (hot,) = [row for row in merged if row["text"] == b"hot"]
+    assert (hot["doc_id"], hot["copies"]) == (keep_id, 100)
+    assert sorted(row["doc_id"] for row in merged) == sorted(ids)
+    assert all((row["entry"] == hot["entry"]) == (row["doc_id"] % 3 == 0) for row in merged)
+
+
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
     directory = Directory()
     directory.make_room(np.array([1, 1, 1, 1, 2, 2, 9, 4]), capacity=5)
