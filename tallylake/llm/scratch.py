@@ -9,20 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.session import work_folder
 from tallylake.sources import store
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Nothing reads the shuffles behind a written table again, so they need not fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, and tasks work in smaller chunks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` into a new folder and read them back from there."""
     spark = rows.sparkSession
-    with _shuffle_files_dropped(spark):
+    with _write_settings(spark):
         rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def run_for_effect(rows: DataFrame) -> None:
     """Compute ``rows`` for the files that their tasks write."""
-    with _shuffle_files_dropped(rows.sparkSession):
+    with _write_settings(rows.sparkSession):
         rows.write.format("noop").mode("append").save()
 
 
@@ -49,11 +54,12 @@ class Scratch:
 
 
 @contextmanager
-def _shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a written table again, so they need not fill the disks."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+    for name, value in _WRITE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
