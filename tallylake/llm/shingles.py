@@ -61,14 +61,17 @@ class Similarity(NamedTuple):
     weighted: bool = False
 
     def bags(self, texts: pa.Array) -> Bags:
-        """The bags of a chunk of texts, whose numbers share a sort key with the shingles."""
-        if len(texts) > 1 << int(64 - _SHINGLE_BITS):
-            raise ValueError("too many texts at once; use smaller blocks")
+        """The bags of a chunk of texts."""
         words = Words(Texts(texts))
-        lengths = np.diff(words.bounds)
+        return self.bags_of_runs(WordHashes(words), words.bounds[:-1], np.diff(words.bounds))
+
+    def bags_of_runs(self, words: WordHashes, starts: np.ndarray, lengths: np.ndarray) -> Bags:
+        """The bags of runs of words, whose numbers share a sort key with the shingles."""
+        if len(starts) > 1 << int(64 - _SHINGLE_BITS):
+            raise ValueError("too many texts at once; use smaller blocks")
         counts = np.maximum(lengths - self.shingle_words + 1, 1)
-        hashes = WordHashes(words).of_runs(
-            arrays.ranges(words.bounds[:-1], counts),
+        hashes = words.of_runs(
+            arrays.ranges(starts, counts),
             np.minimum(lengths, self.shingle_words).repeat(counts),
         )
         owners = arrays.owners_of(counts).astype(np.uint64)

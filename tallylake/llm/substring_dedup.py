@@ -2,8 +2,9 @@
 
 Paragraphs are banded by MinHash, with as many bands as the wanted recall takes. Those that collide
 are verified by exact Jaccard similarity and clustered by connected components, and each cluster
-stays only in its first document. A passage pasted into the middle of a paragraph makes no
-paragraph similar, so ``passages`` adds the repeats that are word for word.
+stays only in its first document. ``line_runs`` bands passages that span several lines, however
+short. A passage pasted into the middle of a paragraph makes no paragraph similar, so ``passages``
+adds the repeats that are word for word.
 """
 
 import numpy as np
@@ -16,6 +17,7 @@ from tallylake.llm import arrays
 from tallylake.llm.arrays import Texts
 from tallylake.llm.clusters import Banding, with_clusters
 from tallylake.llm.corpus import IDENTITY, identity, read_documents, text_of, with_decisions
+from tallylake.llm.line_runs import colliding_runs, repeated_runs
 from tallylake.llm.passages import repeated_passages
 from tallylake.llm.scratch import Scratch, saved
 from tallylake.llm.shingles import Similarity
@@ -34,8 +36,10 @@ def remove_repeats(
 
     A paragraph, which is a line, of at least ``min_words`` goes with its line feed if its cluster
     reaches into a document of lesser ``doc_id``. So does any run of that many words that such a
-    document has too. Case and white space are ignored. Spans are code points with the end
-    exclusive, and ``kept_in`` lists the documents in which the removed text first occurs.
+    document has too. Shorter lines are joined with their neighbours until they have that many
+    words, and go together if such a document has a similar line or run of lines. Case and white
+    space are ignored. Spans are code points with the end exclusive, and ``kept_in`` lists the
+    documents in which the removed text first occurs.
 
     Shorter repeats stay, and so do those within one document or among rows with the same id. Rows
     without an id neither lose text nor cause its removal. A null text is cleaned to an empty one.
@@ -46,7 +50,11 @@ def remove_repeats(
     banding = Banding.tuned(similarity.threshold, rows_per_band, miss_rate)
     rows = docs.select(*identity(), text_of().alias("text")).where(F.col("doc_id").isNotNull())
     with Scratch(spark, "paragraphs") as scratch:
-        lines = saved(_repeated_paragraphs(rows, min_words, similarity, banding, scratch), "lines")
+        # A paragraph is a run of one line, so only these documents can share a cluster.
+        colliding = colliding_runs(rows, min_words, similarity, banding, scratch)
+        paragraphs = _repeated_paragraphs(colliding, min_words, similarity, banding, scratch)
+        runs = repeated_runs(colliding, min_words, similarity, scratch)
+        lines = saved(paragraphs.union(runs), "lines")
     with Scratch(spark, "passages") as scratch:
         repeats = repeated_passages(rows, min_words, scratch).withColumn("is_line", F.lit(False))
         cuts = saved(

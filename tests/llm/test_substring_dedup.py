@@ -1,6 +1,8 @@
 import random
 import re
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 
@@ -21,8 +23,48 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 
+def in_lines(words: list[str], *lengths: int) -> str:
+    bounds = list(accumulate(lengths, initial=0))
+    assert bounds[-1] == len(words)
+    return "\n".join(" ".join(words[start:end]) for start, end in pairwise(bounds))
+
+
+def runs_of_lines(text: str, min_words: int) -> list[list[re.Match]]:
+    """The fewest lines with enough words from each line on, and back from the last."""
+    lines = [line for line in re.finditer(r"[^\n]+\n?", text) if words_of(line[0])]
+
+    def fewest(lines: list) -> list:
+        totals = accumulate(len(words_of(line[0])) for line in lines)
+        return next((lines[:n] for n, total in enumerate(totals, 1) if total >= min_words), [])
+
+    runs = [*(fewest(lines[n:]) for n in range(len(lines))), fewest(lines[::-1])[::-1]]
+    return list(filter(None, runs))
+
+
+def repeated_runs_of_lines(texts: list[str], min_words: int) -> Iterator[tuple]:
+    """``doc_id, start, end, kept_in`` from all pairs of runs that have a shingle in common."""
+    seen, holders = [], defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for run in runs_of_lines(text, min_words):
+            words = words_of(text[run[0].start() : run[-1].end()])
+            shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+            head = set(shingles[: len(words_of(run[0][0]))])
+            own, tail = set(shingles), set(shingles[-len(words_of(run[-1][0])) :])
+            for number in sorted(set().union(*(holders[shingle] for shingle in own))):
+                first, other, is_padded = seen[number]
+                if is_padded and len(run) == 1:
+                    continue
+                is_alike = len(own & other) / len(own | other) >= 0.8
+                if first < doc_id and is_alike and head & other and tail & other:
+                    yield doc_id, run[0].start(), run[-1].end(), first
+                    break
+            for shingle in own:
+                holders[shingle].add(len(seen))
+            seen.append((doc_id, own, len(run) > 1 and len(words_of(run[0][0])) >= min_words))
+
+
 def by_brute_force(texts: list, min_words: int) -> list[tuple]:
-    """``doc_id, cleaned, removed, kept_in`` from all pairs of paragraphs and all windows."""
+    """``doc_id, cleaned, removed, kept_in`` from all paragraphs, runs of lines and windows."""
     texts = [text or "" for text in texts]
     paragraphs = [
         (doc_id, line)
@@ -43,6 +85,9 @@ def by_brute_force(texts: list, min_words: int) -> list[tuple]:
         if first_in.setdefault(content, doc_id) < doc_id:
             gone[doc_id].update(range(start, end))
             kept_in[doc_id].add(first_in[content])
+    for doc_id, start, end, first in repeated_runs_of_lines(texts, min_words):
+        gone[doc_id].update(range(start, end))
+        kept_in[doc_id].add(first)
 
     def spans_of(offsets: set) -> list[tuple]:
         runs = [list(run) for _, run in groupby(enumerate(sorted(offsets)), lambda p: p[1] - p[0])]
@@ -68,6 +113,36 @@ def test_a_reworded_paragraph_and_a_pasted_passage_stay_only_in_their_first_docu
     ]
 
 
+def test_an_edited_passage_goes_across_line_breaks_and_the_lines_around_it_stay(spark):
+    # The texts and their edits are made up for the test. No 50 words in a row are left unchanged.
+    def changed(words: list[str], *places: int) -> list[str]:
+        return [f"edit{i}" if i in places else word for i, word in enumerate(words)]
+
+    short, mixed, verse, own = prose(6, 60), prose(7, 110), prose(8, 60), prose(9, 200)
+    own_verse = in_lines(own, *[2] * 100)
+    rows = [
+        (1, f"{in_lines(short, 20, 20, 20)}\nAll rights reserved"),
+        (2, f"Title\n{in_lines(changed(short, 30), 20, 20, 20)}\nEnd"),
+        (3, in_lines(changed(short, 29), 60)),
+        (4, f"{in_lines(prose(10, 60), 30, 30)}\nAll rights reserved"),
+        (5, in_lines(mixed, 45, 65)),
+        (6, in_lines(changed(mixed, 49, 80), 45, 65)),
+        (7, in_lines(verse, *[2] * 30)),
+        (8, f"{in_lines(changed(verse, 30), *[2] * 30)}\n{own_verse}"),
+    ]
+    result = substring_dedup.remove_repeats(documents(spark, rows))
+    assert rows_of(result, "doc_id", "cleaned", "kept_in") == [
+        (*rows[0], []),
+        (2, "Title\nEnd", [1]),
+        (3, "", [1]),
+        (*rows[3], []),
+        (*rows[4], []),
+        (6, "", [5]),
+        (*rows[6], []),
+        (8, own_verse, [7]),
+    ]
+
+
 @pytest.mark.parametrize("min_words", [7, 50])
 def test_removals_are_those_of_brute_force(cramped_spark, min_words):
     rng, pool = random.Random(min_words), [prose(seed, 130) for seed in range(5)]
