@@ -1,3 +1,4 @@
+import gzip
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -156,6 +157,17 @@ class TestCosts:
         assert 0 < scanned["parquet_dated"] < scanned["parquet_flat"] < scanned["json_flat"]
         assert scanned["parquet_dated"] < scanned["json_dated"] < scanned["json_flat"]
 
+    def test_json_layouts_hold_the_same_lines_in_far_fewer_bytes(self, spark, odd_dir, tmp_path):
+        events = read_table(spark, odd_dir, "lake_events")
+        layouts.compare_layouts(events, str(tmp_path), DAY)
+        for layout in layouts.LAYOUTS[:2]:
+            packed = b"".join(contents(tmp_path / layout.name).values())
+            lines, folder = gzip.decompress(packed).splitlines(), tmp_path / "plain" / layout.name
+            layouts.write_layout(events, str(folder), layout, json_codec="none")
+            plain = b"".join(contents(folder).values())
+            assert sorted(lines) == sorted(plain.splitlines()) and len(lines) == events.count()
+            assert len(packed) < len(plain) / 4
+
     def test_more_files_cost_more_bytes_for_the_same_answer(self, spark, tmp_path):
         events = table(spark, "lake_events", *[{}] * 90, *[dict(name="checkout_view")] * 10)
         result = layouts.compare_file_counts(events.drop("dt"), str(tmp_path), [1, 6])
