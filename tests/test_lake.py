@@ -193,6 +193,26 @@ class TestCosts:
             assert run.files_stored == len(data_files(tmp_path / run.layout))
             assert (run.files_read < run.files_stored) == run.layout.endswith("dated")
 
+    def test_timed_layouts_are_compressed_and_need_no_sort(self, spark, tmp_path, monkeypatch):
+        setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+        before, replace_files = spark.conf.get(setting), layouts.replace_files
+
+        def watched(*args, **options) -> int:
+            open_files.append(int(spark.conf.get(setting)))
+            return replace_files(*args, **options)
+
+        monkeypatch.setattr(layouts, "replace_files", watched)
+        # One task meets more days than it may keep files open for, and each of them twice.
+        views = (dict(name="checkout_view", received_at=after(days=n % 70)) for n in range(140))
+        events = table(spark, "lake_events", *views).coalesce(1)
+        runs = layouts.time_layouts(events, str(tmp_path), DAY)
+        assert rows_of(runs, "checkout_views") == [(2,)] * 12
+        assert len(open_files) == 4 and all(1 < most < 70 for most in open_files)
+        assert spark.conf.get(setting) == before
+        for layout, suffix in zip(layouts.LAYOUTS, [".gz"] * 2 + [".parquet"] * 2, strict=True):
+            assert {file.suffix for file in data_files(tmp_path / layout.name)} == {suffix}
+            assert layout.read(spark, str(tmp_path / layout.name)).count() == 140
+
     def test_a_projection_costs_its_column_chunks(self, spark, tmp_path):
         lake = tmp_path / "a lake"
         put_file(lake, 0, "part", wide=[str(n) * 9 for n in range(500)], narrow=[1] * 500)
