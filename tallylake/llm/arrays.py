@@ -118,6 +118,17 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def record_array(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists of records as bytes, which Spark moves without looking at each."""
+    return binary_array(records.view(np.uint8), bounds * records.itemsize).cast(pa.binary())
+
+
+def records_of(values: pa.Array, fields: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of such lists laid end to end, and how many each has."""
+    lists = Texts(values)
+    return lists.data.view(fields), np.diff(lists.bounds) // fields.itemsize
+
+
 def list_array(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

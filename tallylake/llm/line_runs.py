@@ -9,6 +9,7 @@ passage through all the new text around it. A run must itself be like one of an
 """
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,50 +19,42 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.columns import sum_where
 from tallylake.llm import arrays
-from tallylake.llm.arrays import Texts, Words
+from tallylake.llm.arrays import Texts
 from tallylake.llm.clusters import Banding
+from tallylake.llm.collisions import Entries, shared_entries
 from tallylake.llm.corpus import IDENTITY
 from tallylake.llm.scratch import Scratch
 from tallylake.llm.shingles import Bags, Similarity, WordHashes
-from tallylake.llm.signatures import min_hashes
+from tallylake.llm.signatures import min_hashes_of_spans
 from tallylake.llm.summaries import with_summary
 from tallylake.llm.tiles import all_blocks, block_bytes, load_of, one_block
 
-_RUNS = "runs array<struct<start int, end int, bands array<long>>>"
+RUNS = "runs array<struct<start int, end int, bands binary>>"
+_BANDS = Entries(np.dtype([("band", "<i8")]), keys=("band",))
 
-# Runs overlap, so they are signed a few at a time. The allowance bounds their number.
-_WORDS_AT_ONCE = 1 << 16
-_WORDS_PER_RUN = 2
+# Runs are signed a few at a time, within the processor's cache. The allowance bounds their number.
+_WORDS_AT_ONCE = 1 << 15
+_WORDS_PER_RUN = 8
 
 
-def colliding_runs(
-    docs: DataFrame, min_words: int, similarity: Similarity, banding: Banding, scratch: Scratch
-) -> DataFrame:
+def colliding_runs(runs: DataFrame) -> DataFrame:
     """The documents that share a band with another, and the ``runs`` of lines by which they do.
 
-    A run has ``start``, ``end`` and ``leaders``: the least ``doc_id`` of each such band.
+    It takes a row for each of the ``banded_runs``, numbered by ``run``. In the result a run has
+    ``start``, ``end`` and ``leaders``: the least ``doc_id`` of each such band.
     """
 
-    def runs_of(texts: pa.Array) -> list[pa.Array]:
-        return [_banded_runs(texts, min_words, similarity, banding)]
+    def leaders_of(bands: pa.Table) -> pa.Table:
+        led = bands.group_by("run", use_threads=False).aggregate([("kept_in", "distinct")])
+        return led.rename_columns({"kept_in_distinct": "leaders"})
 
-    runs = scratch.save(
-        arrays.with_computed(docs, F.col("text"), _RUNS, runs_of)
-        .select(*IDENTITY, F.inline("runs"))
-        .withColumn("run", F.monotonically_increasing_id())
-    )
-    bands = runs.select("run", "doc_id", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(
-        F.min("doc_id").alias("leader"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    )
-    shared = scratch.save(buckets.where("is_shared").select("band", "leader"))
-    led = bands.join(shared, "band").groupBy("run").agg(F.collect_set("leader").alias("leaders"))
-    colliding = scratch.save(
+    bands = runs.select("run", "doc_id", F.col("bands").alias("entries"))
+    led = shared_entries(bands, _BANDS, leaders_of, "run long, leaders array<long>")
+    return (
         runs.join(led, "run")
         .groupBy(*IDENTITY)
         .agg(F.collect_set(F.struct("start", "end", "leaders")).alias("runs"))
     )
-    return scratch.save(docs.join(colliding, list(IDENTITY)))
 
 
 def repeated_runs(
@@ -101,12 +94,12 @@ def repeated_runs(
     )
 
 
-def _banded_runs(
-    texts: pa.Array, min_words: int, similarity: Similarity, banding: Banding
+def banded_runs(
+    texts: Texts, words: WordHashes, min_words: int, similarity: Similarity, banding: Banding
 ) -> pa.Array:
-    texts = Texts(texts)
-    words, (line_starts, _, line_bounds) = Words(texts), texts.lines()
-    before = np.append(np.searchsorted(words.starts, line_starts), len(words.ids))
+    """Each text's runs of lines with the keys of their bands, as in ``RUNS``."""
+    line_starts, _, line_bounds = texts.lines()
+    before = np.append(np.searchsorted(words.starts, line_starts), len(words.starts))
     owners = arrays.owners_of(np.diff(line_bounds))
 
     starts = np.flatnonzero(np.diff(before))
@@ -118,17 +111,18 @@ def _banded_runs(
     lasts, text_ends = lasts[has_rest], text_ends[has_rest]
     starts, ends = np.insert(starts, lasts, starts[lasts]), np.insert(ends, lasts, text_ends)
 
-    hashes, sizes = WordHashes(words), before[ends] - before[starts]
-    keys = [pa.array([], pa.list_(pa.int64()))]
-    for part in arrays.chunks(sizes + _WORDS_PER_RUN, _WORDS_AT_ONCE):
-        bags = similarity.bags_of_runs(hashes, before[starts[part]], sizes[part])
-        keys.append(banding.keys(min_hashes(bags, banding.bands * banding.rows)))
+    firsts, sizes = before[starts], before[ends] - before[starts]
+    keys = np.empty((len(starts), banding.bands), np.int64)
+    for part in arrays.chunks(np.diff(firsts, append=before[-1]) + _WORDS_PER_RUN, _WORDS_AT_ONCE):
+        spans = similarity.spans_of_runs(words, firsts[part], sizes[part])
+        signatures = min_hashes_of_spans(*spans, banding.bands * banding.rows)
+        keys[part] = banding.keys(signatures).values.to_numpy().reshape(-1, banding.bands)
     first_lines = line_bounds[owners[starts]]
     return arrays.struct_lists(
         np.searchsorted(starts, line_bounds),
         start=(starts - first_lines).astype(np.int32),
         end=(ends - first_lines).astype(np.int32),
-        bands=pa.concat_arrays(keys),
+        bands=arrays.record_array(keys.reshape(-1), np.arange(len(starts) + 1) * banding.bands),
     )
 
 
@@ -190,14 +184,14 @@ class _Runs(NamedTuple):
 
     @classmethod
     def of(cls, texts: Texts, min_words: int, similarity: Similarity) -> Self:
-        words, (line_starts, line_ends, bounds) = Words(texts), texts.lines()
-        hashes, starts, ends = WordHashes(words), words.bounds[:-1], words.bounds[1:]
+        words, (line_starts, line_ends, bounds) = WordHashes(texts), texts.lines()
+        starts, ends = words.bounds[:-1], words.bounds[1:]
         first_ends = np.searchsorted(words.starts, line_ends[bounds[:-1]])
         last_starts = np.searchsorted(words.starts, line_starts[bounds[1:] - 1])
         reach, is_paragraph = similarity.shingle_words - 1, first_ends == ends
         heads, tails = np.minimum(first_ends + reach, ends), np.maximum(last_starts - reach, starts)
         spans = (starts, ends), (starts, heads), (tails, ends)
-        bags = (similarity.bags_of_runs(hashes, start, end - start) for start, end in spans)
+        bags = (similarity.bags_of_runs(words, start, end - start) for start, end in spans)
         return cls(*bags, is_paragraph, ~is_paragraph & (first_ends - starts >= min_words))
 
     def part(self, runs: slice) -> Self:
@@ -226,16 +220,22 @@ def _first_alike(
     np.maximum.at(last_ask, columns[asks], holders[asks])
     shared = bags.sums(np.where(asks, first_offer[columns] < holders, last_ask[columns] > holders))
     is_open = shared >= similarity.least_overlap(bags.sizes, shared)
+    for edge in (heads, tails):
+        offers = first_offer[np.searchsorted(distinct, edge.shingles)]
+        is_open &= ~is_asked | (np.minimum.reduceat(offers, edge.bounds[:-1]) < ids)
 
-    offered, firsts = np.flatnonzero(is_open & ~is_asked), ids.copy()
-    offers = [(ids[run], set_of(bags, run), is_padded[run]) for run in offered]
-    earlier = np.searchsorted(ids[offered], ids)
+    offered, firsts, sizes = np.flatnonzero(is_open & ~is_asked), ids.copy(), bags.sizes
+    earlier, offer_of = np.searchsorted(ids[offered], ids), cache(lambda run: set_of(bags, run))
     for run in np.flatnonzero(is_open & is_asked):
+        others = offered[: earlier[run]]
+        needed = similarity.least_overlap(sizes[run], sizes[others])
+        is_possible = np.minimum(shared[run], shared[others]) >= needed
+        if is_paragraph[run]:
+            is_possible &= ~is_padded[others]
         own, head, tail = (set_of(kind, run) for kind in (bags, heads, tails))
-        for doc_id, other, padded in offers[: earlier[run]]:
-            if (padded and is_paragraph[run]) or head.isdisjoint(other) or tail.isdisjoint(other):
-                continue
-            if len(own & other) >= similarity.least_overlap(len(own), len(other)):
-                firsts[run] = doc_id
+        for other, least in zip(others[is_possible], needed[is_possible]):
+            offer = offer_of(other)
+            if not (head.isdisjoint(offer) or tail.isdisjoint(offer)) and len(own & offer) >= least:
+                firsts[run] = ids[other]
                 break
     return firsts

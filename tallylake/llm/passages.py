@@ -13,58 +13,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
-from tallylake.llm.arrays import Texts, Words
+from tallylake.llm.arrays import Texts
+from tallylake.llm.collisions import Entries, shared_entries
 from tallylake.llm.corpus import IDENTITY
 from tallylake.llm.scratch import Scratch
 from tallylake.llm.shingles import WordHashes
-from tallylake.llm.summaries import with_summary
 
-_RUNS = "runs array<struct<anchor long, content long, start int, end int>>"
+_RUN = np.dtype([("anchor", "<i8"), ("content", "<i8"), ("start", "<i4"), ("end", "<i4")])
+_STRETCHES = Entries(_RUN, keys=("anchor",), compared=("content",))
+_WINDOWS = Entries(_RUN, keys=("content", "anchor"))
+_REPEATS = "doc_id long, checksum long, start int, end int, kept_in long"
 
 
-def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """``doc_id, checksum, start, end, kept_in``: runs of words that a lesser ``doc_id`` has too.
+def shared_stretches(docs: DataFrame) -> DataFrame:
+    """The ``stretches`` whose anchor occurs under several ids, the least of which is ``kept_in``.
 
-    Offsets count words. The runs overlap, and together cover exactly the repeated windows.
+    One ``is_uniform`` if all at its anchor are the same words.
     """
-    is_repeat = F.col("doc_id") > F.col("kept_in")
-    columns = (*IDENTITY, "start", "end", "kept_in")
-    stretches = arrays.with_computed(
-        docs, F.col("text"), _RUNS, lambda texts: [_stretches(texts, min_words)]
+    return shared_entries(
+        docs.select(*IDENTITY, F.col("stretches").alias("entries")),
+        _STRETCHES,
+        lambda found: found.select([*IDENTITY, "start", "end", "kept_in", "anchor", "is_uniform"]),
+        f"{_REPEATS}, anchor long, is_uniform boolean",
     )
-    stretches = scratch.save(_shared(stretches, ["anchor"], scratch))
 
-    unsettled = (
-        stretches.where(~F.col("is_uniform"))
+
+def unsettled_stretches(shared: DataFrame) -> DataFrame:
+    """Per document, the ``stretches`` that have to be compared window by window."""
+    return (
+        shared.where(~F.col("is_uniform"))
         .groupBy(*IDENTITY)
         .agg(F.collect_set(F.struct("anchor", "start", "end")).alias("stretches"))
     )
+
+
+def repeated_passages(
+    shared: DataFrame, unsettled: DataFrame, min_words: int, scratch: Scratch
+) -> DataFrame:
+    """``doc_id, checksum, start, end, kept_in``: runs of words that a lesser ``doc_id`` has too.
+
+    It takes the ``shared`` stretches, and the ``unsettled`` ones with their document's ``text``.
+    Offsets count words. The runs overlap, and together cover exactly the repeated windows.
+    """
+    columns = [*IDENTITY, "start", "end", "kept_in"]
+
+    def joined(windows: pa.Table) -> pa.Table:
+        """Windows that start less than their length apart leave no gap, and so make one run."""
+        repeats = windows.filter(pc.greater(windows["doc_id"], windows["kept_in"]))
+        return (
+            repeats.append_column("part", pc.divide(repeats["start"], min_words))
+            .group_by([*IDENTITY, "kept_in", "part"], use_threads=False)
+            .aggregate([("start", "min"), ("end", "max")])
+            .rename_columns({"start_min": "start", "end_max": "end"})
+            .select(columns)
+        )
+
     windows = arrays.with_computed(
-        docs.join(unsettled, list(IDENTITY)),
+        unsettled,
         F.struct("text", "stretches"),
-        _RUNS,
+        "entries binary",
         lambda rows: [_windows(*rows.flatten(), min_words)],
     )
-    windows = _shared(windows, ["anchor", "content"], scratch)
-    settled = stretches.where("is_uniform").select(*columns)
-    return settled.union(windows.select(*columns)).where(is_repeat)
-
-
-def _shared(docs: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
-    """The runs whose ``keys`` occur under several ids, with the least of these as ``kept_in``."""
-    runs = scratch.save(docs.select(*IDENTITY, "runs")).select(*IDENTITY, F.inline("runs"))
-    summary = runs.groupBy(*keys).agg(
-        F.min("doc_id").alias("kept_in"),
-        (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
-        (F.min("content") == F.max("content")).alias("is_uniform"),
-    )
-    return with_summary(runs, summary.where("is_shared"), keys).drop("is_shared", "content")
+    windows = scratch.save(windows.select(*IDENTITY, "entries"))
+    settled = shared.where(F.col("is_uniform") & (F.col("doc_id") > F.col("kept_in")))
+    return settled.select(columns).union(shared_entries(windows, _WINDOWS, joined, _REPEATS))
 
 
-def _stretches(texts: pa.Array, window: int) -> pa.Array:
-    words = Words(Texts(texts))
-    hashes, shingle = WordHashes(words), max(1, window // 3)
-    least, reach = hashes.of_runs(np.arange(len(words.ids) - shingle + 1), shingle), shingle
+def stretches_of(words: WordHashes, window: int) -> pa.Array:
+    """Each text's stretches, as bytes."""
+    shingle = max(1, window // 3)
+    least, reach = words.of_runs(np.arange(len(words.starts) - shingle + 1), shingle), shingle
     while reach < window:
         step = min(reach - shingle + 1, window - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -74,31 +92,28 @@ def _stretches(texts: pa.Array, window: int) -> pa.Array:
     anchors = least.take(starts)
     bounds = np.union1d(arrays.run_bounds(anchors), arrays.bounds_of(counts))
     firsts, sizes = bounds[:-1], np.diff(bounds) + window - 1
-    return _runs(words, hashes, owners[firsts], anchors[firsts], starts[firsts], sizes)
+    return _runs(words, owners[firsts], anchors[firsts], starts[firsts], sizes)
 
 
 def _windows(texts: pa.Array, stretches: pa.Array, window: int) -> pa.Array:
-    words = Words(Texts(texts))
+    words = WordHashes(Texts(texts))
     anchors, starts, ends = (field.to_numpy() for field in stretches.flatten().flatten())
     owners = arrays.owners_of(pc.list_value_length(stretches).to_numpy())
     counts = ends - starts - window + 1
     starts, owners = arrays.ranges(words.bounds[owners] + starts, counts), owners.repeat(counts)
-    return _runs(words, WordHashes(words), owners, anchors.repeat(counts), starts, window)
+    return _runs(words, owners, anchors.repeat(counts), starts, window)
 
 
 def _runs(
-    words: Words,
-    hashes: WordHashes,
+    words: WordHashes,
     owners: np.ndarray,
     anchors: np.ndarray,
     starts: np.ndarray,
     sizes: np.ndarray | int,
 ) -> pa.Array:
-    offsets = starts - words.bounds[owners]
-    return arrays.struct_lists(
-        np.searchsorted(owners, np.arange(len(words.bounds))),
-        anchor=anchors.view(np.int64),
-        content=hashes.of_runs(starts, sizes).view(np.int64),
-        start=offsets.astype(np.int32),
-        end=(offsets + sizes).astype(np.int32),
-    )
+    runs = np.empty(len(starts), _RUN)
+    runs["anchor"] = anchors.view(np.int64)
+    runs["content"] = words.of_runs(starts, sizes).view(np.int64)
+    runs["start"] = starts - words.bounds[owners]
+    runs["end"] = runs["start"] + sizes
+    return arrays.record_array(runs, np.searchsorted(owners, np.arange(len(words.bounds))))

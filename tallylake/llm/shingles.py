@@ -4,23 +4,26 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from tallylake.llm import arrays
-from tallylake.llm.arrays import Texts, Words
+from tallylake.llm.arrays import Texts
+from tallylake.llm.word_digests import word_digests
 
 _BASE = 0x9E3779B97F4A7C15
 _SHINGLE_BITS = np.uint64(48)
 
 
 class WordHashes:
-    """Hashes any run of ``words`` in constant time, from the prefix sums of a polynomial."""
+    """Hashes any run of words in constant time, from the prefix sums of a polynomial.
 
-    def __init__(self, words: Words):
-        spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        self._sums = np.zeros(len(words.ids) + 1, np.uint64)
-        np.cumsum(hashes.take(words.ids) * _powers(_BASE, len(words.ids)), out=self._sums[1:])
+    ``starts`` are the words' byte positions, and ``bounds`` delimits each text's words.
+    """
+
+    def __init__(self, texts: Texts):
+        self.starts, ends, self.bounds = texts.words()
+        hashes = word_digests(texts.data, self.starts, ends)
+        self._sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * _powers(_BASE, len(hashes)), out=self._sums[1:])
         self._inverses = _powers(pow(_BASE, -1, 1 << 64), len(self._sums))
 
     def of_runs(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
@@ -62,8 +65,8 @@ class Similarity(NamedTuple):
 
     def bags(self, texts: pa.Array) -> Bags:
         """The bags of a chunk of texts."""
-        words = Words(Texts(texts))
-        return self.bags_of_runs(WordHashes(words), words.bounds[:-1], np.diff(words.bounds))
+        words = WordHashes(Texts(texts))
+        return self.bags_of_runs(words, words.bounds[:-1], np.diff(words.bounds))
 
     def bags_of_runs(self, words: WordHashes, starts: np.ndarray, lengths: np.ndarray) -> Bags:
         """The bags of runs of words, whose numbers share a sort key with the shingles."""
@@ -81,6 +84,20 @@ class Similarity(NamedTuple):
         weights = uses if self.weighted else np.ones_like(uses)
         return Bags(keys << (64 - _SHINGLE_BITS), weights, arrays.run_bounds(keys >> _SHINGLE_BITS))
 
+    def spans_of_runs(
+        self, words: WordHashes, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shingles under neighbouring runs of words, and where each run's start and end."""
+        first, is_short = starts.min(), lengths < self.shingle_words
+        places = np.arange(first, (starts + lengths).max() - self.shingle_words + 1)
+        hashes = np.append(
+            words.of_runs(places, self.shingle_words),
+            words.of_runs(starts[is_short], lengths[is_short]),
+        )
+        starts = np.where(is_short, len(places) + np.cumsum(is_short) - 1, starts - first)
+        ends = starts + np.maximum(lengths - self.shingle_words + 1, 1)
+        return hashes >> (64 - _SHINGLE_BITS) << (64 - _SHINGLE_BITS), starts, ends
+
     def least_overlap(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The weight that two bags of these total weights must have in common to be alike."""
         return (one + other) * (self.threshold / (1 + self.threshold)) - 1e-6

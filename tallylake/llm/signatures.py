@@ -14,7 +14,7 @@ _CELLS_AT_ONCE = 1 << 15
 
 def min_hashes(bags: Bags, length: int) -> np.ndarray:
     """Classic MinHash: each bag's least shingle under ``length`` hash functions. Has no weights."""
-    factors = arrays.mix(np.arange(length, dtype=np.uint64)) | np.uint64(1)
+    factors = _factors(length)
     signatures = np.empty((len(bags.sizes), length), np.uint64)
     for rows in arrays.chunks(bags.sizes, _CELLS_AT_ONCE):
         part = bags.part(rows)
@@ -24,6 +24,29 @@ def min_hashes(bags: Bags, length: int) -> np.ndarray:
     return signatures
 
 
+def min_hashes_of_spans(
+    shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int
+) -> np.ndarray:
+    """The ``min_hashes`` of spans of ``shingles``, each shingle hashed once however many have it.
+
+    The spans' ends cut the shingles into pieces, and a span's minimum is the least of its pieces'.
+    """
+    cuts, places = np.unique(np.append(starts, ends), return_inverse=True)
+    shingles, cuts = arrays.mix(shingles[cuts[0] : cuts[-1]]), cuts[:-1] - cuts[0]
+    least, hashed = np.empty((length, len(cuts)), np.uint64), np.empty_like(shingles)
+    for coordinate, factor in enumerate(_factors(length)):
+        np.minimum.reduceat(np.multiply(shingles, factor, out=hashed), cuts, out=least[coordinate])
+
+    firsts, lasts = np.split(places, 2)
+    least, signatures = least.T.copy(), np.empty((len(starts), length), np.uint64)
+    pieces, reach = lasts - firsts, 1
+    while reach <= pieces.max():
+        spans = np.flatnonzero((reach <= pieces) & (pieces < 2 * reach))
+        signatures[spans] = np.minimum(least[firsts[spans]], least[lasts[spans] - reach])
+        least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
+    return signatures
+
+
 def dart_min_hashes(bags: Bags, length: int) -> np.ndarray:
     """DartMinHash (Christiani, 2020), for the weighted Jaccard similarity.
 
@@ -42,6 +65,10 @@ def dart_min_hashes(bags: Bags, length: int) -> np.ndarray:
     return signatures
 
 
+def _factors(length: int) -> np.ndarray:
+    return arrays.mix(np.arange(length, dtype=np.uint64)) | np.uint64(1)
+
+
 def _poisson_quantiles() -> np.ndarray:
     """Turns 16 random bits into a Poisson number with mean 1."""
     at_most = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(9)])

@@ -17,10 +17,15 @@ from tallylake.llm import arrays
 from tallylake.llm.arrays import Texts
 from tallylake.llm.clusters import Banding, with_clusters
 from tallylake.llm.corpus import IDENTITY, identity, read_documents, text_of, with_decisions
-from tallylake.llm.line_runs import colliding_runs, repeated_runs
-from tallylake.llm.passages import repeated_passages
+from tallylake.llm.line_runs import RUNS, banded_runs, colliding_runs, repeated_runs
+from tallylake.llm.passages import (
+    repeated_passages,
+    shared_stretches,
+    stretches_of,
+    unsettled_stretches,
+)
 from tallylake.llm.scratch import Scratch, saved
-from tallylake.llm.shingles import Similarity
+from tallylake.llm.shingles import Similarity, WordHashes
 from tallylake.llm.signatures import min_hashes
 from tallylake.llm.summaries import with_summary
 
@@ -49,16 +54,24 @@ def remove_repeats(
     spark = docs.sparkSession
     banding = Banding.tuned(similarity.threshold, rows_per_band, miss_rate)
     rows = docs.select(*identity(), text_of().alias("text")).where(F.col("doc_id").isNotNull())
-    with Scratch(spark, "paragraphs") as scratch:
-        # A paragraph is a run of one line, so only these documents can share a cluster.
-        colliding = colliding_runs(rows, min_words, similarity, banding, scratch)
-        paragraphs = _repeated_paragraphs(colliding, min_words, similarity, banding, scratch)
-        runs = repeated_runs(colliding, min_words, similarity, scratch)
-        lines = saved(paragraphs.union(runs), "lines")
-    with Scratch(spark, "passages") as scratch:
-        repeats = repeated_passages(rows, min_words, scratch).withColumn("is_line", F.lit(False))
+    with Scratch(spark, "repeats") as scratch:
+        with Scratch(spark, "sketches") as brief:
+            sketches = brief.save(_sketches(rows, min_words, similarity, banding))
+            shared = scratch.save(shared_stretches(sketches.where(F.col("stretches").isNotNull())))
+            runs, stretches = colliding_runs(sketches), unsettled_stretches(shared)
+            suspects = scratch.save(runs.join(stretches, list(IDENTITY), "full"))
+        suspects = scratch.save(rows.join(suspects, list(IDENTITY)))
+        with Scratch(spark, "paragraphs") as brief:
+            # A paragraph is a run of one line, so only these documents can share a cluster.
+            colliding = suspects.where(F.col("runs").isNotNull())
+            paragraphs = _repeated_paragraphs(colliding, min_words, similarity, banding, brief)
+            runs = repeated_runs(colliding, min_words, similarity, brief)
+            lines = scratch.save(paragraphs.union(runs))
+        unsettled = suspects.where(F.col("stretches").isNotNull())
         cuts = saved(
-            repeats.unionByName(lines.withColumn("is_line", F.lit(True)))
+            repeated_passages(shared, unsettled, min_words, scratch)
+            .withColumn("is_line", F.lit(False))
+            .unionByName(lines.withColumn("is_line", F.lit(True)))
             .groupBy(*IDENTITY)
             .agg(
                 F.collect_set(F.struct("is_line", "start", "end")).alias("removed"),
@@ -66,12 +79,15 @@ def remove_repeats(
             ),
             "cuts",
         )
-    return arrays.with_computed(
+    # A text without a cut need not leave the JVM.
+    result = arrays.with_computed(
         with_decisions(docs, cuts, "left").withColumn("kept_in", F.coalesce("kept_in", F.array())),
-        F.struct(text_of(), "removed"),
+        F.struct(F.when(F.col("removed").isNotNull(), text_of()), "removed"),
         "cleaned string, removed array<struct<start int, end int>>",
         lambda rows: _cut_out(*rows.flatten()),
     )
+    is_cut = F.size("removed") > 0
+    return result.withColumn("cleaned", F.when(is_cut, F.col("cleaned")).otherwise(text_of()))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +103,28 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _sketches(
+    docs: DataFrame, min_words: int, similarity: Similarity, banding: Banding
+) -> DataFrame:
+    """A row for each ``run`` of lines. A text's first also has the text's ``stretches``.
+
+    Both come from one reading of the words. A text with too few for a run has no stretch either.
+    """
+
+    def sketch(texts: pa.Array) -> list[pa.Array]:
+        texts = Texts(texts)
+        words = WordHashes(texts)
+        runs = banded_runs(texts, words, min_words, similarity, banding)
+        return [runs, stretches_of(words, min_words)]
+
+    stretches = F.when(F.col("number") == 0, F.col("stretches")).alias("stretches")
+    return (
+        arrays.with_computed(docs, F.col("text"), f"{RUNS}, stretches binary", sketch)
+        .select(*IDENTITY, "stretches", F.posexplode("runs").alias("number", "lines"))
+        .select(*IDENTITY, "lines.*", stretches, F.monotonically_increasing_id().alias("run"))
+    )
+
+
 def _repeated_paragraphs(
     docs: DataFrame, min_words: int, similarity: Similarity, banding: Banding, scratch: Scratch
 ) -> DataFrame:

@@ -4,10 +4,15 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallylake.llm import substring_dedup
+from tallylake.llm import scratch, signatures, substring_dedup
+from tallylake.llm.arrays import Texts
 from tallylake.llm.corpus import read_documents
+from tallylake.llm.shingles import Similarity, WordHashes
+from tallylake.plans.scans import run_through
 from tests.llm.support import (
     ODD_TEXTS,
     classes_of,
@@ -97,6 +102,16 @@ def by_brute_force(texts: list, min_words: int) -> list[tuple]:
     return list(zip(range(len(texts)), cleaned, map(spans_of, gone), map(sorted, kept_in)))
 
 
+def rows_shuffled(plan) -> int:
+    kind, children, metrics = plan.getClass().getSimpleName(), plan.children(), plan.metrics()
+    if kind == "AdaptiveSparkPlanExec":
+        return rows_shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return rows_shuffled(plan.plan())
+    own = metrics.apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(rows_shuffled(children.apply(index)) for index in range(children.size()))
+
+
 def test_a_reworded_paragraph_and_a_pasted_passage_stay_only_in_their_first_document(spark):
     paragraph, passage, short = (" ".join(prose(*size)) for size in ((1, 90), (2, 50), (3, 49)))
     reworded = " ".join([*prose(1, 90)[:44], "otherwise", *prose(1, 90)[45:]])
@@ -170,6 +185,30 @@ def test_rows_without_an_id_or_with_the_same_one_do_not_cut_each_other(spark):
     assert keeps_clashing_columns(result)
 
 
+def test_bands_that_nothing_shares_are_not_shuffled_row_by_row(spark, monkeypatch):
+    shuffled, write_table = [], scratch.write_table
+
+    def counted(rows, folder):
+        run_through(rows)
+        shuffled.append(rows_shuffled(rows._jdf.queryExecution().executedPlan()))
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(scratch, "write_table", counted)
+    texts = [in_lines(prose(seed, 1000), *[10] * 100) for seed in range(100)]
+    result = substring_dedup.remove_repeats(documents(spark, enumerate([*texts, texts[0]])))
+    assert rows_of(result, "doc_id", "cleaned") == list(enumerate([*texts, ""]))
+    assert 0 < sum(shuffled) < 3 * sum(len(text.splitlines()) for text in texts)
+
+
+@pytest.mark.parametrize("longest", [4, 120])
+def test_overlapping_runs_are_signed_as_each_would_be_alone(longest):
+    rng, similarity = np.random.default_rng(longest), Similarity()
+    words = WordHashes(Texts(pa.array([" ".join(prose(11, 300) + ["la"] * 120)])))
+    runs = words, rng.integers(5, 300, 200), rng.integers(1, longest + 1, 200)
+    together = signatures.min_hashes_of_spans(*similarity.spans_of_runs(*runs), 90)
+    assert np.array_equal(together, signatures.min_hashes(similarity.bags_of_runs(*runs), 90))
+
+
 def test_an_empty_table_loses_nothing(spark):
     assert not substring_dedup.remove_repeats(documents(spark, [])).collect()
 
